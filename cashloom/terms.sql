@@ -1,0 +1,374 @@
+-- The ledger's terms over the raw tables. A column named s_<name> is <name> in standard form.
+WITH
+arap_text AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, *,
+           coalesce(trim(COLUMNS('^(doc_category|user_doc|acctno)$'), $WS), '') AS "s_\1",
+           regexp_replace(upper(coalesce(trim(COLUMNS('^(curency_base|curency_conv)$'), $WS), '')), '^RMB$', 'CNY') AS "s_\1"
+    FROM account_ar_ap
+),
+line_text AS (
+    SELECT *, coalesce(trim(COLUMNS('^(doc_category|pay_user_doc|pay_doc_category|acctno)$'), $WS), '') AS "s_\1"
+    FROM check_line
+),
+payment_text AS (
+    SELECT *,
+           coalesce(trim(COLUMNS('^(input_hdr_group_id|bank_id|account_currency|pay_user_doc|acctno|note)$'), $WS), '') AS "s_\1"
+    FROM payments
+    WHERE input_hdr_group_id IS NOT NULL AND pay_user_doc IS NOT NULL AND acctno IS NOT NULL
+),
+file_titles AS (
+    SELECT file_id, regexp_split_to_array(content, '\r?\n') AS lines,
+           [upper(trim(title, $WS)) FOR title IN string_split(lines[1], chr(9))] AS titles,
+           CASE WHEN 'INPUT_HDR_GROUP_ID' IN titles THEN 'INPUT_HDR_GROUP_ID' ELSE 'RECEIPT_KEY' END AS group_title,
+           CASE WHEN 'C_PAID_AMOUNT' IN titles THEN 'C_PAID_AMOUNT' ELSE 'C_PAID_TOTAL' END AS amount_title,
+           coalesce(array_to_string([
+               name FOR name IN ['ACCOUNT_CURRENCY', 'ACCTNO', 'BANK_ID', 'CHECK_DATE', 'C_PAID_AMOUNT',
+                                 'GL_CODE_DISC', 'INPUT_HDR_GROUP_ID', 'PAY_USER_DOC']
+               IF NOT list_contains(titles, CASE name WHEN 'INPUT_HDR_GROUP_ID' THEN group_title
+                                                      WHEN 'C_PAID_AMOUNT' THEN amount_title ELSE name END)
+           ], ','), '') AS missing_columns
+    FROM upload_files
+),
+file_cells AS (
+    SELECT file_id, line_no, trim(nullif(COLUMNS(* EXCLUDE (file_id, line_no)), ''), $WS)
+    FROM (
+        SELECT file_id, line_no::INT AS line_no,
+               cells[list_position(titles, group_title)] AS input_hdr_group_id,
+               cells[list_position(titles, 'BANK_ID')] AS bank_id,
+               cells[list_position(titles, 'ACCOUNT_CURRENCY')] AS account_currency,
+               cells[list_position(titles, amount_title)] AS amount_text,
+               cells[list_position(titles, 'CHECK_DATE')] AS date_text,
+               cells[list_position(titles, 'PAY_USER_DOC')] AS pay_user_doc,
+               cells[list_position(titles, 'ACCTNO')] AS acctno,
+               cells[list_position(titles, 'GL_CODE_DISC')] AS gl_code_disc,
+               cells[list_position(titles, 'NOTE')] AS note
+        FROM (SELECT * EXCLUDE (lines), generate_subscripts(lines, 1) AS line_no, string_split(unnest(lines), chr(9)) AS cells
+              FROM file_titles)
+        WHERE line_no > 1
+    )
+),
+file_lines AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(amount_text, '-?[0-9]{1,16}(\.[0-9]{1,12})?')
+                THEN try_cast(amount_text AS DECIMAL(28, 12)) END AS c_paid_amount,
+           CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?') AND date_text >= '0001'
+                THEN try_strptime(date_text, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) END AS check_date,
+           coalesce((amount_text <> '' AND c_paid_amount IS NULL) OR (date_text <> '' AND check_date IS NULL), false) AS unreadable,
+           input_hdr_group_id IS NOT NULL AND pay_user_doc IS NOT NULL AND acctno IS NOT NULL AS is_payment
+    FROM file_cells
+),
+invoice_numbers AS (
+    SELECT typed,
+           CASE WHEN regexp_full_match(typed, '[0-9]+(\.0)?')
+                THEN repeat('0', 8 - length(split_part(typed, '.', 1))) || split_part(typed, '.', 1)
+                ELSE typed END AS invoice_number
+    FROM (SELECT s_user_doc FROM arap_text UNION SELECT s_pay_user_doc FROM line_text
+          UNION SELECT s_pay_user_doc FROM payment_text UNION SELECT pay_user_doc FROM file_cells) AS spellings(typed)
+),
+balance_rows AS (SELECT a.*, invoice_number FROM arap_text a JOIN invoice_numbers ON typed = s_user_doc WHERE coalesce(line, 0) = 0),
+invoice_rows AS (SELECT * FROM balance_rows WHERE s_doc_category = 'IV'),
+lines AS (SELECT l.*, invoice_number FROM line_text l JOIN invoice_numbers ON typed = s_pay_user_doc),
+pays AS (SELECT p.*, s_input_hdr_group_id AS grp, invoice_number FROM payment_text p JOIN invoice_numbers ON typed = s_pay_user_doc),
+headers AS (
+    SELECT *, coalesce(trim(COLUMNS('^(doc_type|doc_category|check_no|bank_id|acctno|subc|company)$'), $WS), '') AS "s_\1",
+           regexp_replace(upper(coalesce(trim(COLUMNS('^(account_currency|curency_base|curency_conv)$'), $WS), '')), '^RMB$', 'CNY') AS "s_\1",
+           CASE WHEN division IS NULL THEN '<NULL>' ELSE coalesce(nullif(trim(division, $WS), ''), '<BLANK>') END AS division_key
+    FROM check_hdr
+),
+standard_headers AS (SELECT * FROM headers WHERE s_doc_type = 'AR' AND s_doc_category = 'R2'),
+only_invoices AS (
+    SELECT * FROM invoice_rows WHERE invoice_number <> '' QUALIFY count(*) OVER (PARTITION BY invoice_number, s_acctno) = 1
+),
+only_inv_hdr AS (
+    SELECT *, regexp_replace(upper(coalesce(trim(COLUMNS('^(curency_base|curency_conv)$'), $WS), '')), '^RMB$', 'CNY') AS "s_\1"
+    FROM inv_hdr QUALIFY count(*) OVER (PARTITION BY doc_no) = 1
+),
+bank_rows AS (
+    SELECT *, coalesce(trim(bank_id, $WS), '') AS s_bank_id,
+           regexp_replace(upper(coalesce(trim(curency_base, $WS), '')), '^RMB$', 'CNY') AS s_curency_base
+    FROM banks_accounts
+),
+customer_rows AS (
+    SELECT *, coalesce(trim(COLUMNS('^(acctno|subc|name)$'), $WS), '') AS "s_\1" FROM custvend WHERE trim(cust_vend, $WS) = 'C'
+),
+rate_rows AS (
+    SELECT *, regexp_replace(upper(coalesce(trim(COLUMNS('^(fr_code|to_code)$'), $WS), '')), '^RMB$', 'CNY') AS "s_\1" FROM tblconv
+),
+rates AS (
+    SELECT s_fr_code AS fr_code, s_to_code AS to_code, factor, coalesce(convdate, added_dte) AS factor_date, tblconv_doc_no
+    FROM rate_rows
+    WHERE isfinite(factor) AND factor <> 0 AND s_fr_code <> '' AND s_to_code <> '' AND s_fr_code <> s_to_code
+    QUALIFY row_number() OVER (PARTITION BY s_fr_code, s_to_code
+                               ORDER BY added_dte DESC NULLS LAST, convdate DESC NULLS LAST, tblconv_doc_no DESC, factor DESC) = 1
+),
+counter_rows AS (
+    SELECT *, coalesce(trim(COLUMNS('^(snapshot_label|doc_category|doc_type)$'), $WS), '') AS "s_\1",
+           CASE trim(doc_category, $WS) || '/' || trim(doc_type, $WS)
+                WHEN 'CHECK/D' THEN 'CHECK_DOC_NO' WHEN 'R2/D' THEN 'R2_CHECK_NO' WHEN 'ACRN/D' THEN 'ACRN_CHECK_COUNTER'
+                WHEN 'BC/D' THEN 'BC_BATCH_NO' WHEN 'R2/L' THEN 'R2_LINE_NO' END AS role,
+           CASE WHEN division IS NULL THEN '<NULL>' ELSE coalesce(nullif(trim(division, $WS), ''), '<BLANK>') END AS division_key
+    FROM counterstbl
+),
+counters AS (
+    SELECT role, companyno, division_key, count(DISTINCT coalesce(counter, 0)) > 1 AS conflicting,
+           CASE WHEN NOT conflicting THEN max(coalesce(counter, 0)) END AS counter_value, count(*) AS source_row_count
+    FROM counter_rows WHERE s_snapshot_label = 'LIVE' AND role IS NOT NULL GROUP BY role, companyno, division_key
+),
+used_numbers AS (
+    SELECT 'CHECK_DOC_NO' AS role, s_company AS company, division_key, doc_no AS number FROM headers
+    UNION SELECT 'ACRN_CHECK_COUNTER', s_company, division_key, check_counter FROM headers
+    UNION SELECT 'BC_BATCH_NO', s_company, division_key, batch_no FROM headers
+    UNION SELECT 'R2_CHECK_NO', s_company, division_key, try_cast(s_check_no AS BIGINT) FROM headers
+          WHERE s_doc_category = 'R2' AND regexp_full_match(s_check_no, '[0-9]{1,18}')
+    UNION SELECT 'R2_LINE_NO', companyno::VARCHAR,
+                 CASE WHEN division IS NULL THEN '<NULL>' ELSE coalesce(nullif(trim(division, $WS), ''), '<BLANK>') END, line
+          FROM line_text WHERE s_doc_category = 'R2'
+),
+
+-- Planning. a is a payment's invoice and i its invoice header, each null as a whole if there is none.
+paid AS MATERIALIZED (
+    SELECT p.*, CASE WHEN a.doc_no IS NOT NULL THEN a END AS a, CASE WHEN i.doc_no IS NOT NULL THEN i END AS i,
+           (SELECT count(*) FROM invoice_rows r
+            WHERE r.invoice_number = p.invoice_number AND r.s_acctno = p.s_acctno AND r.invoice_number <> '') AS match_count,
+           (SELECT count(*) FROM inv_hdr r WHERE r.doc_no = a.doc_no) AS inv_hdr_count
+    FROM pays p
+    LEFT JOIN only_invoices a ON a.invoice_number = p.invoice_number AND a.s_acctno = p.s_acctno
+    LEFT JOIN only_inv_hdr i ON i.doc_no = a.doc_no
+),
+receipt_values AS (
+    SELECT grp, min(input_row) AS first_row, count(*) AS payment_count,
+           arg_min(s_bank_id, input_row) FILTER (s_bank_id <> '') AS bank_id,
+           regexp_replace(upper(arg_min(s_account_currency, input_row) FILTER (s_account_currency <> '')), '^RMB$', 'CNY') AS currency,
+           arg_min(check_date, input_row) AS check_date,
+           arg_min(s_acctno, input_row) FILTER (s_acctno <> '') AS acctno,
+           arg_min(s_note, input_row) FILTER (s_note <> '') AS note,
+           count(DISTINCT nullif(s_bank_id, '')) AS banks, count(DISTINCT nullif(s_account_currency, '')) AS currencies,
+           count(DISTINCT check_date) AS dates, count(DISTINCT nullif(s_acctno, '')) AS accounts,
+           count(DISTINCT nullif(s_note, '')) AS notes,
+           coalesce(min(nullif(a.s_curency_base, '')), 'USD') AS home_currency,
+           arg_min(trim(a.subc, $WS), input_row) AS subc, count(DISTINCT trim(a.subc, $WS)) AS subcs,
+           arg_min(a.companyno, input_row) AS companyno, count(DISTINCT a.companyno) AS companies,
+           arg_min(trim(a.division, $WS), input_row) AS division, arg_min(trim(a.depart, $WS), input_row) AS depart
+    FROM paid GROUP BY grp
+),
+receipts AS MATERIALIZED (
+    SELECT r.*, b AS bank,
+           (SELECT count(*) FROM bank_rows x
+            WHERE x.s_bank_id = coalesce(r.bank_id, '') AND x.s_curency_base = coalesce(r.currency, '')) AS bank_count,
+           CASE WHEN home_currency = currency THEN 1 ELSE rates.factor END AS account_factor,
+           rates.factor_date AS account_factor_date,
+           CASE WHEN trim(b.division, $WS) <> '' THEN trim(b.division, $WS)
+                WHEN r.division = '' THEN '<BLANK>' ELSE coalesce(r.division, '<NULL>') END AS scope_division,
+           coalesce(c.row_count, 0) AS customer_count, coalesce(c.name_count, 0) AS name_count,
+           CASE WHEN c.name_count = 1 THEN c.name END AS payee
+    FROM receipt_values r
+    LEFT JOIN (SELECT * FROM bank_rows QUALIFY count(*) OVER (PARTITION BY s_bank_id, s_curency_base) = 1) b
+           ON b.s_bank_id = coalesce(r.bank_id, '') AND b.s_curency_base = coalesce(r.currency, '')
+    LEFT JOIN rates ON fr_code = home_currency AND to_code = currency
+    LEFT JOIN (SELECT s_acctno, s_subc, count(*) AS row_count, count(DISTINCT nullif(s_name, '')) AS name_count, max(s_name) AS name
+               FROM customer_rows GROUP BY ALL) c ON c.s_acctno = coalesce(r.acctno, '') AND c.s_subc = coalesce(r.subc, '')
+),
+converted AS MATERIALIZED (
+    SELECT p.*,
+           CASE WHEN base_currency = invoice_currency THEN 'SAME_CURRENCY_PAIR'
+                WHEN isfinite(i.curency_factor) AND i.curency_factor <> 0 THEN 'INV_HDR'
+                WHEN isfinite(a.curency_factor) AND a.curency_factor <> 0 THEN 'ARAP'
+                WHEN rates.factor IS NOT NULL THEN 'TBLCONV_FALLBACK:LOOKUP' ELSE 'TBLCONV_FALLBACK:NO_RATE' END AS factor_source,
+           CASE factor_source WHEN 'SAME_CURRENCY_PAIR' THEN 1 WHEN 'INV_HDR' THEN i.curency_factor
+                              WHEN 'ARAP' THEN a.curency_factor ELSE rates.factor END AS factor,
+           CASE factor_source WHEN 'SAME_CURRENCY_PAIR' THEN coalesce(i.curency_date, a.curency_date)
+                              WHEN 'INV_HDR' THEN i.curency_date WHEN 'ARAP' THEN a.curency_date
+                              ELSE rates.factor_date END AS factor_date
+    FROM (SELECT paid.*, r.first_row, r.account_factor, r.currency, r.check_date AS receipt_date,
+                 coalesce(nullif(i.s_curency_base, ''), nullif(a.s_curency_base, ''), home_currency) AS base_currency,
+                 coalesce(nullif(i.s_curency_conv, ''), nullif(a.s_curency_conv, ''), base_currency) AS invoice_currency
+          FROM paid JOIN receipts r USING (grp)) p
+    LEFT JOIN rates ON fr_code = base_currency AND to_code = invoice_currency
+),
+accepted AS (
+    SELECT *, round(c_paid_amount / factor, 12) AS netamount, round(i.c_doc_total / factor, 12) AS amount
+    FROM converted
+    WHERE c_paid_amount IS NOT NULL AND i.doc_total IS NOT NULL AND i.c_doc_total IS NOT NULL
+      AND factor IS NOT NULL AND account_factor IS NOT NULL
+),
+receipt_sums AS (
+    SELECT r.grp, count(p.grp) AS line_count,
+           coalesce(sum(i.c_doc_total), 0) AS c_applied, coalesce(sum(c_paid_amount), 0) AS c_amount,
+           coalesce(fsum(p.amount), 0) AS applied, coalesce(fsum(netamount), 0) AS amount,
+           min(base_currency) AS least_base, count(DISTINCT base_currency) AS bases,
+           min(invoice_currency) AS least_conv, count(DISTINCT invoice_currency) AS convs,
+           count(DISTINCT round(factor, 9)) AS factor_count, min(round(factor, 9)) AS least_factor
+    FROM receipts r LEFT JOIN accepted p USING (grp) GROUP BY r.grp
+),
+served AS (
+    SELECT *, count(*) FILTER (role <> 'R2_LINE_NO') OVER (PARTITION BY grp) = 4 AS numbered
+    FROM (SELECT grp, first_row, scope_division, c.* FROM receipts r JOIN counters c USING (companyno)
+          WHERE division_key = scope_division
+             OR (division_key IN ('<NULL>', '<BLANK>') AND scope_division IN ('<NULL>', '<BLANK>'))
+          QUALIFY row_number() OVER (PARTITION BY grp, role ORDER BY division_key <> scope_division) = 1)
+    WHERE NOT conflicting
+),
+
+-- Reconciliation.
+line_links AS (
+    SELECT l.*,
+           (SELECT count(*) FROM headers h WHERE h.doc_no = l.doc_no AND h.s_doc_category = l.s_doc_category) AS header_count,
+           (SELECT count(*) FROM balance_rows b
+            WHERE b.doc_no = l.pay_doc_no AND b.invoice_number = l.invoice_number
+              AND b.s_doc_category = l.s_pay_doc_category AND b.s_acctno = l.s_acctno) AS balance_count
+    FROM lines l
+),
+line_checks AS (
+    SELECT *,
+           c_discount - (c_amount - c_netamount) AS c_discount_diff, discount - (amount - netamount) AS discount_diff,
+           concat_ws(',', if(abs(c_discount_diff) > 0.05, 'C_DISCOUNT_EQ_C_AMOUNT_MINUS_C_NETAMOUNT', NULL),
+                     if(abs(discount_diff) > 0.05, 'DISCOUNT_EQ_AMOUNT_MINUS_NETAMOUNT', NULL),
+                     if(abs(c_amount::DOUBLE / nullif(amount, 0) - c_netamount::DOUBLE / nullif(netamount, 0)) > 1e-6,
+                        'LINE_FACTOR_AMOUNT_VS_NETAMOUNT', NULL)) AS broken,
+           concat_ws(' | ', if(header_count = 0, 'MISSING_CHECK_HDR', NULL), if(header_count > 1, 'CHECK_HDR_NOT_UNIQUE', NULL),
+                     if(balance_count = 0, 'MISSING_ARAP', NULL), if(balance_count > 1, 'ARAP_NOT_UNIQUE', NULL),
+                     'LINE_AMOUNT_MISMATCH:' || nullif(broken, '')) AS errors
+    FROM line_links
+),
+line_sums AS (
+    SELECT doc_no, s_doc_category, count(line) AS line_count, count(*) FILTER (s_pay_doc_category = 'IV') AS iv_lines,
+           bool_or(s_pay_doc_category <> 'IV') AS non_iv,
+           array_to_string(list_sort(list(DISTINCT coalesce(nullif(s_pay_doc_category, ''), '<BLANK>'))), ',') AS categories,
+           sum(coalesce(COLUMNS('^((c_)?(amount|netamount|discount))$'), 0)) AS "sum_\1"
+    FROM line_text GROUP BY doc_no, s_doc_category
+),
+header_checks AS (
+    SELECT *,
+           concat_ws(',', if(abs(applied - sum_amount) > 0.05, 'APPLIED', NULL),
+                     if(abs(amount - sum_netamount) > 0.05, 'AMOUNT', NULL)) AS broken_base_sums,
+           concat_ws(',', if(abs(netamount - amount) > 0.05, 'NETAMOUNT', NULL),
+                     if(abs(discount - sum_discount) > 0.05, 'DISCOUNT', NULL),
+                     if(abs(c_applied - sum_c_amount) > 0.05, 'C_APPLIED', NULL),
+                     if(abs(c_amount - sum_c_netamount) > 0.05, 'C_AMOUNT', NULL),
+                     if(abs(c_netamount - c_amount) > 0.05, 'C_NETAMOUNT', NULL),
+                     if(abs(c_discount - sum_c_discount) > 0.05, 'C_DISCOUNT', NULL),
+                     if(isfinite(account_factor) AND abs(account_factor - account_amount::DOUBLE / nullif(amount, 0)) > 1e-6,
+                        'ACCOUNT_FACTOR', NULL),
+                     if(isfinite(curency_factor) AND abs(curency_factor - c_amount::DOUBLE / nullif(amount, 0)) > 1e-6,
+                        'CURENCY_FACTOR', NULL)) AS broken_others,
+           CASE WHEN non_iv THEN 'OUT_OF_SCOPE'
+                WHEN broken_others <> '' THEN 'MISMATCH'
+                WHEN broken_base_sums = '' THEN 'MATCH'
+                WHEN isfinite(curency_factor) AND abs(applied - coalesce(c_applied, 0) / nullif(curency_factor, 0)) <= 1e-6
+                     AND abs(amount - coalesce(c_amount, 0) / nullif(curency_factor, 0)) <= 1e-6
+                     THEN 'MATCH_WITHIN_FACTOR_PRECISION'
+                ELSE 'MISMATCH' END AS status
+    FROM headers LEFT JOIN line_sums USING (doc_no, s_doc_category)
+),
+balance_lines AS (
+    SELECT b.row_id, l.* FROM balance_rows b
+    JOIN lines l ON b.doc_no = l.pay_doc_no AND b.invoice_number = l.invoice_number
+                AND b.s_doc_category = l.s_pay_doc_category AND b.s_acctno = l.s_acctno
+),
+balance_checks AS (
+    SELECT b.*, coalesce(line_count, 0) AS payment_line_count, paid_total - paid AS paid_diff, c_paid_total - c_paid AS c_paid_diff,
+           CASE WHEN line_count IS NULL THEN 'NOT_TESTED'
+                WHEN abs(paid_diff) <= 0.05 AND abs(c_paid_diff) <= 0.05 THEN 'MATCH'
+                WHEN abs(paid_diff) <= 0.05 AND isfinite(curency_factor) AND abs(c_paid_diff) <= 0.05 * abs(curency_factor)
+                     THEN 'MATCH_WITHIN_ROUNDING'
+                ELSE 'REVIEW' END AS status
+    FROM balance_rows b
+    LEFT JOIN (SELECT row_id, count(line) AS line_count, sum(coalesce(netamount, 0)) AS paid, sum(coalesce(c_netamount, 0)) AS c_paid
+               FROM balance_lines GROUP BY row_id) USING (row_id)
+),
+
+-- History, where text is only right-trimmed and nulls never match.
+past_headers AS (
+    SELECT h.*, (SELECT count(*) = 1 FROM bank_rows b
+                 WHERE rtrim(b.bank_id, $WS) = rtrim(h.bank_id, $WS) AND b.s_curency_base = h.s_account_currency
+                   AND b.curency_base IS NOT NULL AND h.account_currency IS NOT NULL) AS has_bank_account
+    FROM (SELECT * FROM headers WHERE rtrim(doc_type, $WS) = 'AR' AND rtrim(doc_category, $WS) = 'R2'
+          QUALIFY count(*) OVER (PARTITION BY doc_no) = 1) h
+),
+past_lines AS (
+    SELECT l.*, coalesce(rtrim(l.pay_doc_category, $WS) = 'IV', false) AS is_iv,
+           coalesce(i.doc_no = l.pay_doc_no, false) AS is_safe, c.acctno IS NOT NULL AS has_customer,
+           rtrim(a.subc, $WS) AS invoice_subc,
+           coalesce(i.curency_base, a.curency_base) AS base, coalesce(i.curency_conv, a.curency_conv) AS conv,
+           CASE WHEN upper(rtrim(base, $WS)) = upper(rtrim(conv, $WS)) THEN 1
+                WHEN isfinite(i.curency_factor) AND i.curency_factor <> 0 THEN i.curency_factor
+                WHEN isfinite(a.curency_factor) AND a.curency_factor <> 0 THEN a.curency_factor END AS factor
+    FROM check_line l
+    LEFT JOIN (SELECT * FROM account_ar_ap WHERE coalesce(line, 0) = 0 AND rtrim(doc_category, $WS) = 'IV'
+               QUALIFY count(*) OVER (PARTITION BY rtrim(user_doc, $WS), rtrim(acctno, $WS)) = 1) a
+           ON rtrim(a.user_doc, $WS) = rtrim(l.pay_user_doc, $WS) AND rtrim(a.acctno, $WS) = rtrim(l.acctno, $WS)
+    LEFT JOIN only_inv_hdr i ON i.doc_no = a.doc_no
+    LEFT JOIN (SELECT rtrim(acctno, $WS) AS acctno, rtrim(subc, $WS) AS subc FROM custvend WHERE rtrim(cust_vend, $WS) = 'C'
+               GROUP BY 1, 2 HAVING count(DISTINCT nullif(rtrim(name, $WS), '')) = 1) c
+           ON c.acctno = rtrim(l.acctno, $WS) AND c.subc = rtrim(a.subc, $WS)
+    WHERE rtrim(l.doc_category, $WS) = 'R2'
+),
+
+-- Saved plans against the ledger. Stored rows are taken apart through their JSON form.
+stored_rows AS (
+    SELECT 'CHECK_HDR' AS sheet, doc_no::VARCHAR AS record, to_json(t) AS content
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM check_hdr) t
+    UNION ALL SELECT 'CHECK_LINE', doc_no || '/' || line, to_json(t) FROM (SELECT COLUMNS(*)::VARCHAR FROM check_line) t
+    UNION ALL SELECT 'ARAP_UPDATE',
+                     concat(doc_no, '/', coalesce(line, '0'), '/', trim(doc_category, $WS), chr(9), trim(acctno, $WS)), to_json(t)
+              FROM (SELECT COLUMNS(*)::VARCHAR FROM account_ar_ap) t
+),
+stored_columns AS (
+    SELECT 'CHECK_HDR' AS sheet, upper(column_name) AS column_name, column_type FROM (DESCRIBE check_hdr)
+    UNION ALL SELECT 'CHECK_LINE', upper(column_name), column_type FROM (DESCRIBE check_line)
+    UNION ALL SELECT 'ARAP_UPDATE', upper(column_name), column_type FROM (DESCRIBE account_ar_ap)
+),
+saved_rows AS (
+    SELECT plan_row_id, sheet, cells, coalesce(stored_count, 0) AS stored_count, content
+    FROM (SELECT plan_row_id, trim(sheet, $WS) AS sheet, cells,
+                 doc_no || CASE trim(sheet, $WS) WHEN 'CHECK_HDR' THEN '' WHEN 'CHECK_LINE' THEN '/' || line
+                           ELSE concat('/', coalesce(line, 0), '/', trim(doc_category, $WS), chr(9), trim(acctno, $WS)) END AS record
+          FROM plan_rows)
+    LEFT JOIN (SELECT sheet, record, count(*) AS stored_count, first(content) AS content FROM stored_rows GROUP BY ALL)
+         USING (sheet, record)
+    WHERE sheet IN ('CHECK_HDR', 'CHECK_LINE', 'ARAP_UPDATE')
+),
+saved_cells AS (
+    SELECT c.* EXCLUDE (content, cell), column_type, cell.value AS planned,
+           CASE WHEN trim(cell.state, $WS) IN ('NULL', 'BLANK') THEN trim(cell.state, $WS)
+                WHEN trim(cell.value, $WS) <> '' THEN 'VALUE' ELSE 'EMPTY_UNKNOWN' END AS output_state,
+           content ->> lower(s.column_name) AS stored,
+           CASE WHEN column_type IS NULL THEN 'NOT_APPLICABLE' WHEN stored_count = 0 THEN 'NOT_FOUND'
+                WHEN stored_count > 1 THEN 'MULTIPLE'
+                WHEN stored IS NULL OR (column_type = 'DOUBLE' AND NOT isfinite(try_cast(stored AS DOUBLE))) THEN 'NULL'
+                WHEN trim(stored, $WS) = '' THEN 'BLANK' ELSE 'VALUE' END AS stored_state
+    FROM (SELECT *, coalesce(trim(cell.name, $WS), '') AS column_name
+          FROM (SELECT * EXCLUDE (cells), unnest(cells) AS cell, generate_subscripts(cells, 1) AS place FROM saved_rows)) c
+    LEFT JOIN stored_columns s USING (sheet, column_name)
+),
+cell_checks AS (
+    SELECT *,
+           try_cast(regexp_extract(trim(planned, $WS), '^-?[0-9]{1,16}(\.[0-9]{1,12})?$') AS DECIMAL(36, 12)) AS planned_number,
+           try_strptime(regexp_extract(trim(planned, $WS), '^\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?$'),
+                        ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) AS planned_time,
+           CASE WHEN column_type = 'TIMESTAMP' THEN abs(epoch_us(planned_time) - epoch_us(try_cast(stored AS TIMESTAMP))) <= 120000000
+                WHEN column_type = 'DOUBLE' THEN abs(planned_number - try_cast(stored AS DOUBLE)) <= 1e-8
+                WHEN column_type <> 'VARCHAR' THEN abs(planned_number - try_cast(stored AS DECIMAL(36, 12))) <=
+                     if(column_type LIKE 'DECIMAL%' AND NOT regexp_matches(column_name, 'ORIG_|_DISCREPANCY'), 0.05, 0.00000001)
+                WHEN planned_number IS NOT NULL AND regexp_full_match(trim(stored, $WS), '-?[0-9]{1,16}(\.[0-9]{1,12})?')
+                     THEN abs(planned_number - try_cast(trim(stored, $WS) AS DECIMAL(36, 12))) <= 0.00000001
+                WHEN column_name IN ('ACCOUNT_CURRENCY', 'CURENCY_BASE', 'CURENCY_CONV')
+                     THEN regexp_replace(upper(trim(planned, $WS)), '^RMB$', 'CNY') = regexp_replace(upper(trim(stored, $WS)), '^RMB$', 'CNY')
+                ELSE rtrim(planned, $WS) = rtrim(stored, $WS) END AS agrees,
+           CASE WHEN column_type IS NULL THEN 'OUTPUT_ONLY_COLUMN' WHEN stored_count = 0 THEN 'ROW_NOT_FOUND'
+                WHEN stored_count > 1 THEN 'ROW_NOT_UNIQUE'
+                WHEN output_state = 'EMPTY_UNKNOWN' AND stored_state IN ('NULL', 'BLANK') THEN 'EMPTY_STATE_UNKNOWN'
+                WHEN output_state = stored_state AND (output_state <> 'VALUE' OR agrees) THEN 'MATCH'
+                ELSE 'MISMATCH' END AS status
+    FROM saved_cells
+),
+row_checks AS (
+    SELECT plan_row_id, r.sheet, r.stored_count,
+           coalesce(string_agg(column_name, ', ' ORDER BY place) FILTER (status = 'MISMATCH' OR status LIKE 'ROW%'), '') AS mismatch_columns,
+           coalesce(string_agg(column_name, ', ' ORDER BY place) FILTER (status = 'EMPTY_STATE_UNKNOWN'), '') AS uncertain_columns,
+           CASE WHEN mismatch_columns <> '' THEN 'MISMATCH' WHEN uncertain_columns <> '' THEN 'EMPTY_STATE_UNKNOWN'
+                ELSE 'MATCH' END AS row_status
+    FROM saved_rows r LEFT JOIN cell_checks USING (plan_row_id) GROUP BY plan_row_id, r.sheet, r.stored_count
+),
+
+catalog AS (SELECT *, trim(entry_kind, $WS) AS kind FROM catalog_entries)
