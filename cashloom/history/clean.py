@@ -23,10 +23,12 @@ from cashloom.reconcile.headers import LINE_SUMS
 from cashloom.reconcile.lines import STORED_AMOUNTS
 from cashloom.reconcile.scopes import newest_first
 from cashloom.sources.exports import conform_table
-from cashloom.sources.ledger import Ledger
+from cashloom.sources.ledger import Ledger, table_path
+from cashloom.sources.outputs import write_table
 from cashloom.sources.schemas import ADJUSTMENTS
 
 GROUP_PREFIX = "HIST_HDR_"
+DEFAULT_COUNT = 500
 
 _IS_R2 = has_code("doc_category", "R2", right_trimmed)
 # The discrepancies of original amounts say nothing about how a line was posted.
@@ -142,3 +144,11 @@ def as_payments(receipts: DataFrame, ledger: Ledger) -> DataFrame:
         note=f"nullif({right_trimmed('note')}, '')",
     )
     return conform_table(payments, "payments")
+
+
+def write_clean_payments(
+    ledger: Ledger, output: str, count: int = DEFAULT_COUNT, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Write the most recent clean receipts as the payments table of the folder ``output``, in input order."""
+    payments = as_payments(clean_receipts(ledger, count, first_day, last_day), ledger)
+    return write_table(payments.orderBy("input_row"), table_path(output, "payments"))

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.history.backtests import recompute_lines, replay, rule_match_rates
-from cashloom.history.clean import as_payments, assess_receipts, clean_receipts
+from cashloom.history.clean import DEFAULT_COUNT, assess_receipts, clean_receipts, write_clean_payments
 from cashloom.plans.stamp import TRIAL
-from cashloom.sources.ledger import Ledger, table_path
-from cashloom.sources.outputs import write_table
+from cashloom.sources.ledger import Ledger
 from cashloom.sources.schemas import PAYMENT_FIELDS
 from cashloom.sources.scratch import scratch_folder
 
@@ -17,15 +16,13 @@ def extract_clean_history(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    count: int = 500,
+    count: int = DEFAULT_COUNT,
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
     """Write the lines of the most recent clean receipts as the payments table of ``output``, and return them."""
-    ledger = Ledger.from_folder(spark, data_dir)
-    payments = as_payments(clean_receipts(ledger, count, first_day, last_day), ledger)
-    path = table_path(output or scratch_folder(spark, "history"), "payments")
-    return write_table(payments.orderBy("input_row"), path).select(*PAYMENT_FIELDS.names)
+    ledger, output = Ledger.from_folder(spark, data_dir), output or scratch_folder(spark, "history")
+    return write_clean_payments(ledger, output, count, first_day, last_day).select(*PAYMENT_FIELDS.names)
 
 
 def replay_clean_history(spark: SparkSession, data_dir: str, count: int | None = None) -> DataFrame:

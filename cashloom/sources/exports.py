@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 from cashloom.errors import MissingColumns
-from cashloom.functions.expressions import derive, named, quoted
+from cashloom.functions.expressions import derive, literal, named, quoted
 from cashloom.functions.text import filled, standard
 from cashloom.sources.schemas import LEGACY_PAYMENT_NAMES, REQUIRED_COLUMNS, SCHEMAS
+from cashloom.sources.scratch import materialize
 
 # Delimited text that keeps padding, quotes and line breaks inside cells.
 TEXT_OPTIONS = {
@@ -46,6 +47,14 @@ def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform_table(read_file(spark, path), table)
 
 
+def read_payments(spark: SparkSession, path: str) -> DataFrame:
+    """A payment input. Without an ``input_row`` column it must be one file, whose row order then counts."""
+    rows = normalise_names(read_file(spark, path))
+    if "input_row" not in rows.columns and len(rows.inputFiles()) == 1:
+        rows = materialize(derive(rows, input_row="monotonically_increasing_id() + 1", upload_file=literal(path)))
+    return conform_table(rows, "payments")
+
+
 def conform_table(frame: DataFrame, table: str) -> DataFrame:
     """Rows from any source as rows of the named table."""
     if frame.schema == SCHEMAS[table]:

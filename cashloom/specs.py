@@ -12,11 +12,13 @@ from cashloom.functions.text import WHITESPACE
 _PACKAGE = Path(__file__).parent
 
 
+def with_terms(statement: str) -> str:
+    """A SELECT that may use the shared terms, and ``$WS`` for the white-space characters, made self-contained."""
+    whitespace = " || ".join(f"chr({ord(character)})" for character in WHITESPACE)
+    sql = f"{(_PACKAGE / 'terms.sql').read_text()}SELECT * FROM (\n{statement})"
+    return Template(sql).safe_substitute(WS=f"({whitespace})")
+
+
 def specifications() -> dict[str, str]:
     """One self-contained SELECT per query, by query name."""
-    terms = (_PACKAGE / "terms.sql").read_text()
-    whitespace = " || ".join(f"chr({ord(character)})" for character in WHITESPACE)
-    return {
-        path.stem: Template(f"{terms}SELECT * FROM (\n{path.read_text()})").safe_substitute(WS=f"({whitespace})")
-        for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
-    }
+    return {path.stem: with_terms(path.read_text()) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cashloom.session import build_session
+from tests.messy import write_messy_copy
 
 
 @pytest.fixture(scope="session")
@@ -32,5 +33,23 @@ def small_dir(data_root):
 
 
 @pytest.fixture(scope="session")
-def medium_dir(data_root):
-    return f"{data_root}/sf0.01"
+def messy_dir(data_root, tmp_path_factory):
+    """sf0.01 with about one cell in a hundred spoiled."""
+    folder = tmp_path_factory.mktemp("messy")
+    write_messy_copy(f"{data_root}/sf0.01", folder)
+    return str(folder)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for one test."""
+    previous = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            previous.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in previous.items():
+        spark.conf.set(key, value)
