@@ -12,14 +12,20 @@ NULL_KEY = "<NULL>"
 BLANK_KEY = "<BLANK>"
 
 
+def _whitespace_in(text: str) -> str:
+    """Trimming costs in proportion to the characters to look for, and ASCII text can hold only six."""
+    ascii_only = "".join(filter(str.isascii, WHITESPACE))
+    return f"if(octet_length({text}) = length({text}), {literal(ascii_only)}, {literal(WHITESPACE)})"
+
+
 def trimmed(text: str) -> str:
     """Without outer white space of any kind; null stays null."""
-    return f"trim(BOTH {literal(WHITESPACE)} FROM {text})"
+    return f"trim(BOTH {_whitespace_in(text)} FROM {text})"
 
 
 def right_trimmed(text: str) -> str:
     """Without the padding of a fixed-width column; null stays null."""
-    return f"trim(TRAILING {literal(WHITESPACE)} FROM {text})"
+    return f"trim(TRAILING {_whitespace_in(text)} FROM {text})"
 
 
 def standard(text: str) -> str:
@@ -43,7 +49,7 @@ def has_code(column: str, code: str, trim=trimmed) -> str:
     The first two terms are implied by the last, but unlike it they reach the file or database scan.
     """
     value = literal(code)
-    return f"({column} IS NOT NULL AND contains({column}, {value}) AND {trim(column)} = {value})"
+    return f"({column} IS NOT NULL AND contains({column}, {value}) AND (rtrim({column}) = {value} OR {trim(column)} = {value}))"
 
 
 def currency_code(text: str) -> str:

@@ -1,5 +1,7 @@
 """Finding the invoice behind an invoice number, and the currency factor that applies to it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import derive, named
@@ -24,32 +26,40 @@ def _currency_fields(prefix: str) -> dict[str, str]:
     }
 
 
-def match_invoices(rows: DataFrame, ledger: Ledger) -> DataFrame:
-    """Add to rows with an ``invoice_number`` and ``acctno`` what is known of their invoice.
+ARAP_FIELDS = {f"arap_{name}": name for name in _INVOICE_FIELDS} | _currency_fields("arap")
+
+
+def with_invoice_row(rows: DataFrame, balances: DataFrame, fields: Collection[str] = ARAP_FIELDS) -> DataFrame:
+    """Add to rows with an ``invoice_number`` and ``acctno`` the ``match_count`` of invoice rows with that key.
 
-    ``pay_doc_no`` and the ``arap_`` columns come from the only invoice row with that key, and the
-    ``inv_`` columns from the only invoice header with its number. ``match_count`` and
-    ``inv_hdr_count`` count the candidates, and ``match_problem`` is null if both are 1.
+    If there is exactly one, also add its number as ``pay_doc_no`` and the chosen ``ARAP_FIELDS``.
     """
-    candidates = keyed_invoices(ledger["account_ar_ap"]).select(
-        *INVOICE_KEY,
-        "pay_doc_no",
-        *named(**{f"arap_{name}": name for name in _INVOICE_FIELDS}, **_currency_fields("arap")),
-    )
-    wanted = keep_matching(candidates, rows.where("invoice_number <> ''"), INVOICE_KEY)
-    headers = ledger["inv_hdr"].select(
+    values = named(**{name: ARAP_FIELDS[name] for name in fields})
+    wanted = keep_matching(keyed_invoices(balances), rows.where("invoice_number <> ''"), INVOICE_KEY)
+    invoices = only_row(wanted.select(*INVOICE_KEY, "pay_doc_no", *values), INVOICE_KEY, "match_count")
+    return lookup(rows, invoices, INVOICE_KEY, counts=["match_count"])
+
+
+def with_invoice_header(rows: DataFrame, invoice_headers: DataFrame) -> DataFrame:
+    """Add ``inv_hdr_count`` and the ``inv_`` fields of the only header to the result of ``with_invoice_row``.
+
+    ``match_problem`` is null if a row has both an invoice and its header.
+    """
+    headers = invoice_headers.select(
         *named(pay_doc_no="doc_no", inv_doc_total="doc_total", inv_c_doc_total="c_doc_total", **_currency_fields("inv"))
     )
-    invoices = lookup(
-        only_row(wanted, INVOICE_KEY, "match_count"), only_row(headers, ["pay_doc_no"], "inv_hdr_count"), ["pay_doc_no"]
-    )
     return derive(
-        lookup(rows, invoices, INVOICE_KEY, counts=["match_count", "inv_hdr_count"]),
+        lookup(rows, only_row(headers, ["pay_doc_no"], "inv_hdr_count"), ["pay_doc_no"], counts=["inv_hdr_count"]),
         match_problem=f"""coalesce({link_problem("match_count", "MISSING_ARAP", "ARAP_NOT_UNIQUE")},
                                    {link_problem("inv_hdr_count", "MISSING_INV_HDR", "INV_HDR_NOT_UNIQUE")})""",
     )
 
 
+def match_invoices(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """Add to rows with an ``invoice_number`` and ``acctno`` all that is known of their invoice."""
+    return with_invoice_header(with_invoice_row(rows, ledger["account_ar_ap"]), ledger["inv_hdr"])
+
+
 def with_invoice_factor(matched: DataFrame, rates: DataFrame) -> DataFrame:
     """Add each invoice's currencies and factor, with the factor's source and date.
 

@@ -40,8 +40,11 @@ def lookup(
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``, each kept once however often it occurs there."""
-    return lookup(rows, wanted.select(*on).distinct(), on, "left_semi")
+    """The rows whose key occurs in ``wanted``, each kept once however often it occurs there.
+
+    Spark would move a semi-join below the projection that computes the keys, and so compute them twice.
+    """
+    return lookup(rows, wanted.select(*on).distinct(), on, "inner")
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
@@ -51,8 +54,10 @@ def count_by(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame
 
 def only_row(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
     """One row per key, with its number of rows and, if that is 1, the other columns of that row."""
-    values = {name: f"if(count(*) = 1, first({name}), NULL)" for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*named(**{count_name: "count(*)"}, **values))
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    packed = rows.selectExpr(*keys, f"struct({others}) AS _row")
+    counted = packed.groupBy(*keys).agg(*named(**{count_name: "count(*)"}, _row="if(count(*) = 1, first(_row), NULL)"))
+    return counted.selectExpr(*keys, count_name, "_row.*")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

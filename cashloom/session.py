@@ -3,6 +3,10 @@
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
+    # The JVM never compiles a method above this size, which generated code for wide money rows exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Join by hashing instead of sorting where every partition has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streaming totals keep one state row per invoice or receipt, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,6 +19,7 @@ RUNTIME_DEFAULTS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
