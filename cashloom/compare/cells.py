@@ -15,10 +15,10 @@ from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField,
 
 from cashloom.compare.saved_plans import LEDGER_SHEETS, cell_state
 from cashloom.functions.cells import read_number, read_time
-from cashloom.functions.expressions import derive, literal, literals, named
+from cashloom.functions.expressions import derive, literal, literals, mapped, named
 from cashloom.functions.findings import details
-from cashloom.functions.numbers import AMOUNT_TOLERANCE, OPERAND, finite
-from cashloom.functions.text import currency_code, right_trimmed, standard, trimmed
+from cashloom.functions.numbers import AMOUNT_TOLERANCE, MONEY, OPERAND, finite
+from cashloom.functions.text import currency_code, is_blank, right_trimmed, standard
 from cashloom.functions.times import seconds_after
 from cashloom.operators.joins import keep_matching, lookup, only_row, stack
 from cashloom.sources.ledger import Ledger
@@ -28,7 +28,8 @@ from cashloom.sources.schemas import ADJUSTMENTS
 STATUSES = ("MATCH", "MISMATCH", "EMPTY_STATE_UNKNOWN", "OUTPUT_ONLY_COLUMN", "ROW_NOT_FOUND", "ROW_NOT_UNIQUE")
 ROW_COLUMNS = ("plan_row_id", "plan_file", "sheet", "output_row_number", "record_key", "stored_count")
 
-_CURRENCY_COLUMNS = ("account_currency", "curency_base", "curency_conv")
+_CURRENCY_COLUMNS = ("ACCOUNT_CURRENCY", "CURENCY_BASE", "CURENCY_CONV")
+_LIST_TYPES = {"text": "string", "number": OPERAND, "factor": "double", "time": "timestamp_ntz"}
 # Every part of a record key, with the value that stands for it on a sheet that does not use it.
 _KEY_PARTS = {"doc_no": "0L", "line": "0L", "doc_category": "''", "acctno": "''"}
 
@@ -54,97 +55,100 @@ class Tolerances:
         return self.number
 
 
-def _list_of(field: StructField) -> str:
-    lists = {StringType: "texts", TimestampNTZType: "times", DoubleType: "factors"}
-    return lists.get(type(field.dataType), "numbers")
+def _kind_of(field: StructField) -> str:
+    kinds = {StringType: "text", TimestampNTZType: "time", DoubleType: "factor"}
+    return kinds.get(type(field.dataType), "number")
+
+
+def _columns_by_kind(schema: StructType) -> dict[str, list[str]]:
+    return {kind: [field.name for field in schema if _kind_of(field) == kind] for kind in _LIST_TYPES}
 
 
 def stored_values(schema: StructType) -> str:
     """A row of that schema as a struct of four lists, whose type is the same for every table."""
-    types = {"texts": "string", "numbers": OPERAND, "factors": "double", "times": "timestamp_ntz"}
     lists = []
-    for name, sql_type in types.items():
-        values = [finite(f.name) if name == "factors" else f.name for f in schema if _list_of(f) == name]
-        lists.append(f"CAST(array({', '.join(values)}) AS array<{sql_type}>) AS {name}")
+    for kind, names in _columns_by_kind(schema).items():
+        values = map(finite, names) if kind == "factor" else names
+        lists.append(f"CAST(array({', '.join(values)}) AS array<{_LIST_TYPES[kind]}>) AS {kind}s")
     return f"struct({', '.join(lists)})"
 
 
 def _dictionary(spark: SparkSession, schemas: Mapping[str, StructType], tolerances: Tolerances) -> DataFrame:
+    """One row per stored column, with its tolerance and its slot in the one list that holds it."""
     entries = []
     for sheet, schema in schemas.items():
-        for position, field in enumerate(schema):
-            slot = sum(_list_of(earlier) == _list_of(field) for earlier in schema.fields[:position])
-            entries.append((sheet, field.name.upper(), _list_of(field), slot, tolerances.of(field)))
-    return local_table(spark, entries, f"sheet string, column_name string, kind string, slot int, tolerance {OPERAND}")
+        lists = _columns_by_kind(schema).values()
+        for field in schema:
+            slots = (names.index(field.name) if field.name in names else None for names in lists)
+            entries.append((sheet, field.name.upper(), tolerances.of(field), *slots))
+    slot_columns = ", ".join(f"{kind}_slot int" for kind in _LIST_TYPES)
+    return local_table(spark, entries, f"sheet string, column_name string, tolerance {MONEY}, {slot_columns}")
 
 
 def pair_with_ledger(plan_rows: DataFrame, ledger: Ledger) -> DataFrame:
     """The rows of the ledger sheets with their ``stored_count`` and, if that is 1, the ``stored`` values."""
-    record_key = ["sheet", *(f"key_{part}" for part in _KEY_PARTS)]
-
-    def by_sheet(expressions: Mapping[str, str]) -> str:
-        return "CASE sheet {} END".format(" ".join(f"WHEN '{sheet}' THEN {sql}" for sheet, sql in expressions.items()))
-
-    keys = {sheet: _KEY_PARTS | key for sheet, (_, key) in LEDGER_SHEETS.items()}
-    planned = derive(
-        derive(plan_rows, sheet=standard("sheet")).where(f"sheet IN ({literals(LEDGER_SHEETS)})"),
-        **{f"key_{part}": by_sheet({sheet: key[part] for sheet, key in keys.items()}) for part in _KEY_PARTS},
-        record_key=by_sheet(
-            {sheet: details(**{part.upper(): f"key_{part}" for part in key}) for sheet, (_, key) in LEDGER_SHEETS.items()}
-        ),
-    )
-
-    def stored_rows(sheet: str, table: DataFrame) -> DataFrame:
-        named_rows = keep_matching(table, planned.where(f"sheet = '{sheet}'"), ["doc_no"])
-        key = {f"key_{part}": sql for part, sql in keys[sheet].items()}
-        return named_rows.select(*named(sheet=literal(sheet), **key, stored=stored_values(table.schema)))
-
-    stored = stack(stored_rows(sheet, ledger[table]) for sheet, (table, _) in LEDGER_SHEETS.items())
+    keys = {name: _KEY_PARTS | sheet.key for name, sheet in LEDGER_SHEETS.items()}
+    planned_key = {
+        f"key_{part}": mapped("sheet", {name: key[part] for name, key in keys.items()}) for part in _KEY_PARTS
+    }
+    shown_keys = {
+        name: details(**{part.upper(): f"key_{part}" for part in sheet.key}) for name, sheet in LEDGER_SHEETS.items()
+    }
+    planned = derive(plan_rows, sheet=standard("sheet")).where(f"sheet IN ({literals(LEDGER_SHEETS)})")
+    planned = derive(planned, **planned_key, record_key=mapped("sheet", shown_keys))
+
+    def stored_rows(name: str, table: DataFrame) -> DataFrame:
+        key = {f"key_{part}": sql for part, sql in keys[name].items()}
+        named_rows = keep_matching(table, plan_rows, ["doc_no"])
+        return named_rows.select(*named(sheet=literal(name), **key, stored=stored_values(table.schema)))
+
+    stored = stack(stored_rows(name, ledger[sheet.table]) for name, sheet in LEDGER_SHEETS.items())
+    record_key = [*planned_key, "sheet"]
     paired = lookup(planned, only_row(stored, record_key, "stored_count"), record_key, counts=["stored_count"])
     return paired.select(*ROW_COLUMNS, "cells", "stored")
 
 
-def judge_cells(paired: DataFrame, schemas: Mapping[str, StructType], tolerances: Tolerances) -> DataFrame:
-    """One row per cell of the paired rows, with both states and values, their ``difference`` and a ``status``.
-
-    ``schemas`` gives the stored columns of each sheet. A row without cells keeps one row, whose
-    ``position`` and ``status`` are null, so that it still counts as a row.
-    """
-    cells = paired.selectExpr(*ROW_COLUMNS, "stored", "posexplode_outer(cells) AS (position, cell)")
+def _cells_of(paired: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per planned cell, with the stored value as ``text``, ``number``, ``factor`` or ``time``."""
     cells = derive(
-        cells,
+        paired.selectExpr("*", "size(cells) AS cell_count", "posexplode_outer(cells) AS (position, cell)"),
         # Generated code gives the row of an empty list position -1 instead of null.
         position="nullif(position, -1)",
         column_name=standard("cell.name"),
         output_state=cell_state("cell"),
         output_value="cell.value",
     )
-    cells = cells.join(F.broadcast(_dictionary(paired.sparkSession, schemas, tolerances)), ["sheet", "column_name"], "left")
+    values = {kind: f"get(stored.{kind}s, {kind}_slot)" for kind in _LIST_TYPES}
+    return derive(cells.join(F.broadcast(dictionary), ["sheet", "column_name"], "left"), **values)
 
-    values = derive(
-        cells, **{kind: f"if(kind = '{kind}s', get(stored.{kind}s, slot), NULL)" for kind in ("text", "number", "factor", "time")}
-    )
+
+def judge_cells(paired: DataFrame, schemas: Mapping[str, StructType], tolerances: Tolerances) -> DataFrame:
+    """One row per cell of the paired rows, with both states and values, their ``difference`` and a ``status``.
+
+    ``schemas`` gives the stored columns of each sheet. A row without cells keeps one row, whose
+    ``position`` and ``status`` are null, so that it still counts as a row.
+    """
+    stored_number = f"coalesce(number, try_cast(factor AS {OPERAND}), {read_number('text')})"
     compared = derive(
-        values,
-        stored_state=f"""CASE WHEN kind IS NULL THEN 'NOT_APPLICABLE'
+        _cells_of(paired, _dictionary(paired.sparkSession, schemas, tolerances)),
+        stored_state=f"""CASE WHEN tolerance IS NULL THEN 'NOT_APPLICABLE'
                               WHEN stored_count = 0 THEN 'NOT_FOUND'
                               WHEN stored IS NULL THEN 'MULTIPLE'
                               WHEN text IS NULL AND number IS NULL AND factor IS NULL AND time IS NULL THEN 'NULL'
-                              WHEN {trimmed("text")} = '' THEN 'BLANK'
+                              WHEN {is_blank("text")} THEN 'BLANK'
                               ELSE 'VALUE' END""",
         stored_value="coalesce(text, string(number), string(factor), string(time))",
-        difference=f"""CASE WHEN kind = 'times' THEN {seconds_after(read_time("output_value"), "time")}
+        difference=f"""CASE WHEN time IS NOT NULL THEN {seconds_after(read_time("output_value"), "time")}
                             WHEN text = output_value THEN NULL
-                            ELSE {read_number("output_value")}
-                                 - coalesce(number, try_cast(factor AS {OPERAND}), {read_number("text")}) END""",
+                            ELSE {read_number("output_value")} - {stored_number} END""",
     )
-    same_text = f"""if(lower(column_name) IN ({literals(_CURRENCY_COLUMNS)}),
+    same_text = f"""if(column_name IN ({literals(_CURRENCY_COLUMNS)}),
                        {currency_code("output_value")} = {currency_code("text")},
                        {right_trimmed("output_value")} = {right_trimmed("text")})"""
     status = f"""CASE WHEN position IS NULL THEN NULL
-                      WHEN stored_state = 'NOT_APPLICABLE' THEN 'OUTPUT_ONLY_COLUMN'
-                      WHEN stored_state = 'NOT_FOUND' THEN 'ROW_NOT_FOUND'
-                      WHEN stored_state = 'MULTIPLE' THEN 'ROW_NOT_UNIQUE'
+                      WHEN tolerance IS NULL THEN 'OUTPUT_ONLY_COLUMN'
+                      WHEN stored_count = 0 THEN 'ROW_NOT_FOUND'
+                      WHEN stored IS NULL THEN 'ROW_NOT_UNIQUE'
                       WHEN output_state = 'EMPTY_UNKNOWN' AND stored_state <> 'VALUE' THEN 'EMPTY_STATE_UNKNOWN'
                       WHEN output_state <> stored_state THEN 'MISMATCH'
                       WHEN output_state <> 'VALUE' OR text = output_value THEN 'MATCH'
@@ -152,12 +156,12 @@ def judge_cells(paired: DataFrame, schemas: Mapping[str, StructType], tolerances
                       ELSE 'MISMATCH' END"""
     return compared.select(
         *ROW_COLUMNS,
-        *"position column_name output_state output_value stored_state stored_value difference".split(),
+        *"cell_count position column_name output_state output_value stored_state stored_value difference".split(),
         *named(status=status),
     )
 
 
 def ledger_cells(plan_rows: DataFrame, ledger: Ledger, tolerances: Tolerances) -> DataFrame:
     """``judge_cells`` for the three ledger sheets."""
-    schemas = {sheet: ledger[table].schema for sheet, (table, _) in LEDGER_SHEETS.items()}
+    schemas = {name: ledger[sheet.table].schema for name, sheet in LEDGER_SHEETS.items()}
     return judge_cells(pair_with_ledger(plan_rows, ledger), schemas, tolerances)

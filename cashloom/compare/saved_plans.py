@@ -1,8 +1,10 @@
 """Saved plans: one row per sheet row, with its key cells and a list of its other cells as text."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
 from cashloom.functions.cells import cell_text, value_state
 from cashloom.functions.expressions import literal, named
@@ -14,13 +16,25 @@ from cashloom.sources.sheets import ROW_NUMBER
 
 COUNTER_SHEET = "COUNTER_UPDATE"
 
-# Each ledger sheet's table, and the expressions that identify a row, both on the sheet and in the table.
+
+class LedgerSheet(NamedTuple):
+    """A sheet's table, and the expressions that identify a row, both on the sheet and in the table."""
+
+    table: str
+    key: dict[str, str]
+
+
 LEDGER_SHEETS = {
-    "CHECK_HDR": ("check_hdr", {"doc_no": "doc_no"}),
-    "CHECK_LINE": ("check_line", {"doc_no": "doc_no", "line": "line"}),
-    "ARAP_UPDATE": (
+    "CHECK_HDR": LedgerSheet("check_hdr", {"doc_no": "doc_no"}),
+    "CHECK_LINE": LedgerSheet("check_line", {"doc_no": "doc_no", "line": "line"}),
+    "ARAP_UPDATE": LedgerSheet(
         "account_ar_ap",
-        {"doc_no": "doc_no", "line": "coalesce(line, 0)", "doc_category": standard("doc_category"), "acctno": standard("acctno")},
+        {
+            "doc_no": "doc_no",
+            "line": "coalesce(line, 0)",
+            "doc_category": standard("doc_category"),
+            "acctno": standard("acctno"),
+        },
     ),
 }
 
@@ -37,19 +51,23 @@ def first_cell(name: str) -> str:
     return f"get(filter(cells, cell -> {standard('cell.name')} = {literal(name)}), 0)"
 
 
+def _cell(field: StructField) -> str:
+    value, state = cell_text(field.name, field.dataType), value_state(field.name, field.dataType)
+    return f"struct('{field.name.upper()}' AS name, {value} AS value, nullif({state}, 'VALUE') AS state)"
+
+
 def as_saved_plan(sheets: Mapping[str, DataFrame], plan_file: str) -> DataFrame:
     """The sheets of a plan made by this library in the form of saved plans, to compare or to resume it."""
     parts = []
     for index, (name, rows) in enumerate(sheets.items()):
-        key = LEDGER_SHEETS[name.upper()][1] if name.upper() in LEDGER_SHEETS else ()
-        cells = ", ".join(
-            f"struct('{field.name.upper()}' AS name, {cell_text(field.name, field.dataType)} AS value,"
-            f" nullif({value_state(field.name, field.dataType)}, 'VALUE') AS state)"
-            for field in SHEETS[name].schema
-            if field.name not in key
-        )
-        identity = named(
-            plan_row_id=f"{ROW_NUMBER} * {len(sheets)} + {index}", plan_file=literal(plan_file), sheet=literal(name.upper())
+        key = LEDGER_SHEETS[name.upper()].key if name.upper() in LEDGER_SHEETS else ()
+        cells = ", ".join(_cell(field) for field in SHEETS[name].schema if field.name not in key)
+        saved = named(
+            plan_row_id=f"{ROW_NUMBER} * {len(sheets)} + {index}",
+            plan_file=literal(plan_file),
+            sheet=literal(name.upper()),
+            output_row_number=f"try_cast({ROW_NUMBER} AS int)",
+            cells=f"array({cells})",
         )
-        parts.append(rows.select(*identity, *key, *named(output_row_number=f"try_cast({ROW_NUMBER} AS int)", cells=f"array({cells})")))
+        parts.append(rows.select(*key, *saved))
     return conform_table(stack(parts), "plan_rows")

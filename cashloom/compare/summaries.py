@@ -24,10 +24,14 @@ def _columns_with(*statuses: str) -> str:
 
 
 def row_summary(cells: DataFrame) -> DataFrame:
-    """Per plan row, its cell counts, the columns that differ or are uncertain, and ``row_status``."""
-    rows = cells.groupBy(*ROW_COLUMNS).agg(
+    """Per plan row, its cell counts, the columns that differ or are uncertain, and ``row_status``.
+
+    Nearly all cells match. Only the others are grouped, along with each row's first so that no row is lost.
+    """
+    telling = cells.where("position IS NULL OR position = 0 OR status <> 'MATCH'")
+    rows = telling.groupBy(*ROW_COLUMNS).agg(
         *named(
-            **_CELL_COUNTS,
+            **_CELL_COUNTS | {"match_cells": "max(cell_count) - count_if(status <> 'MATCH')"},
             mismatch_columns=_columns_with("MISMATCH", "ROW_NOT_FOUND", "ROW_NOT_UNIQUE"),
             uncertain_columns=_columns_with("EMPTY_STATE_UNKNOWN"),
             output_only_columns=_columns_with("OUTPUT_ONLY_COLUMN"),
@@ -59,5 +63,6 @@ def write_comparison(plan_rows: DataFrame, ledger: Ledger, output: str, toleranc
     counters = compare_counters(plan_rows, ledger["counterstbl"])
     cells = stack([ledger_cells(plan_rows, ledger, tolerances), counter_cells(counters, tolerances)])
     written = write_tables({"cells": cells, "counters": counters.select(*COUNTER_REPORT)}, output)
-    written |= write_tables({"rows": row_summary(written["cells"]), "columns": column_summary(written["cells"])}, output)
+    cells = written["cells"]
+    written |= write_tables({"rows": row_summary(cells), "columns": column_summary(cells)}, output)
     return written | write_tables({"tables": table_summary(written["rows"])}, output)

@@ -60,7 +60,8 @@ def changed_rows(tables: Mapping[str, DataFrame], window: TimeWindow) -> DataFra
 def _changes_of(name: str, table: DataFrame, audited: list[str], window: TimeWindow) -> DataFrame:
     def change(column: str) -> str:
         user = standard(AUDIT_COLUMNS[column]) if AUDIT_COLUMNS[column] in table.columns else "''"
-        return f"struct('{column}' AS audit_column, CAST({column} AS timestamp_ntz) AS changed_at, {user} AS changed_by)"
+        moment = f"CAST({column} AS timestamp_ntz)"
+        return f"struct('{column}' AS audit_column, {moment} AS changed_at, {user} AS changed_by)"
 
     rows = table.where(" OR ".join(map(window.holds, audited))).select(
         *named(
@@ -74,11 +75,12 @@ def _changes_of(name: str, table: DataFrame, audited: list[str], window: TimeWin
     return changes.select("table_name", "audit_column", "record_id", "changed_at", "changed_by", "row_json")
 
 
-def changed_tables(tables: Mapping[str, DataFrame], window: TimeWindow) -> DataFrame:
-    """Per table and audit column with changes in the window, their number and first and last time."""
+def changed_tables(tables: Mapping[str, DataFrame], window: TimeWindow, *, by_user: bool = False) -> DataFrame:
+    """Per table and audit column, and perhaps user, with changes in the window: how many, the first and the last."""
+    keys = ["changed_by", "table_name", "audit_column"] if by_user else ["table_name", "audit_column"]
     return (
         changed_rows(tables, window)
-        .groupBy("table_name", "audit_column")
+        .groupBy(*keys)
         .agg(*named(row_count="count(*)", first_change="min(changed_at)", last_change="max(changed_at)"))
     )
 

@@ -40,6 +40,11 @@ def discover_changed_tables(
     return write_table(changed, f"{output or scratch_folder(spark, 'changes')}/changed_tables")
 
 
+def changes_by_user(spark: SparkSession, data_dir: str, window: TimeWindow = TRIAL_WINDOW) -> DataFrame:
+    """Who changed which tables in the window, which tells the trial's own writes from everyone else's."""
+    return changed_tables(_tables(spark, data_dir, WATCHED_TABLES), window, by_user=True)
+
+
 def export_changed_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, window: TimeWindow = TRIAL_WINDOW
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, TimestampNTZType
 
 from cashloom.functions.numbers import MONEY, finite
-from cashloom.functions.text import trimmed
+from cashloom.functions.text import is_blank, trimmed
 
 NUMBER_PATTERN = "^-?[0-9]{1,16}([.][0-9]{1,12})?$"
 WHOLE_NUMBER_PATTERN = "^-?[0-9]{1,16}([.]0{1,12})?$"
@@ -57,11 +57,12 @@ def cell_text(value: str, data_type: DataType) -> str:
     return f"string({value})"
 
 
+def is_null(value: str, data_type: DataType) -> str:
+    """Whether a ledger value is null, as which a factor that is not finite counts too."""
+    return f"({finite(value) if isinstance(data_type, DoubleType) else value} IS NULL)"
+
+
 def value_state(value: str, data_type: DataType) -> str:
-    """``NULL``, ``BLANK`` or ``VALUE``. Only text can be blank; a factor that is not finite is null."""
-    match data_type:
-        case StringType():
-            return f"CASE WHEN {value} IS NULL THEN 'NULL' WHEN {trimmed(value)} = '' THEN 'BLANK' ELSE 'VALUE' END"
-        case DoubleType():
-            value = finite(value)
-    return f"if({value} IS NULL, 'NULL', 'VALUE')"
+    """``NULL``, ``BLANK`` or ``VALUE``. Only text can be blank."""
+    blank = is_blank(value) if isinstance(data_type, StringType) else "false"
+    return f"CASE WHEN {is_null(value, data_type)} THEN 'NULL' WHEN {blank} THEN 'BLANK' ELSE 'VALUE' END"

@@ -1,6 +1,6 @@
 """The bridge between SQL expression text and DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -40,6 +40,12 @@ def literals(values: Iterable[Scalar]) -> str:
     return ", ".join(map(literal, values))
 
 
+def mapped(code: str, results: Mapping[str, str]) -> str:
+    """The expression that ``results`` gives for the value of ``code``; null for any other value."""
+    cases = " ".join(f"WHEN {literal(value)} THEN {result}" for value, result in results.items())
+    return f"CASE {code} {cases} END"
+
+
 def named(**expressions: str) -> list[Column]:
     """Named columns for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

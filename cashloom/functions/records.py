@@ -5,7 +5,12 @@ from collections.abc import Iterable
 from cashloom.functions.expressions import quoted
 
 
+def as_struct(names: Iterable[str]) -> str:
+    """The named columns, each once, as a struct. Joins and shuffles copy it whole without decoding its fields."""
+    return f"struct({', '.join(map(quoted, dict.fromkeys(names)))})"
+
+
 def as_json(names: Iterable[str]) -> str:
     """The named columns as a JSON object that keeps nulls, padding and microseconds."""
     options = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    return f"to_json(struct({', '.join(map(quoted, names))}), {options})"
+    return f"to_json({as_struct(names)}, {options})"

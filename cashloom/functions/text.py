@@ -1,4 +1,8 @@
-"""Standard forms of the ledger's padded text, codes and document numbers."""
+"""Standard forms of the ledger's padded text, codes and document numbers.
+
+These run on every key of every row. Nearly all stored text is ASCII with spaces on the right, so
+each rule tries that case first and leaves the search for other white space to the few other rows.
+"""
 
 from cashloom.functions.expressions import literal
 
@@ -12,20 +16,27 @@ NULL_KEY = "<NULL>"
 BLANK_KEY = "<BLANK>"
 
 
-def _whitespace_in(text: str) -> str:
-    """Trimming costs in proportion to the characters to look for, and ASCII text can hold only six."""
-    ascii_only = "".join(filter(str.isascii, WHITESPACE))
-    return f"if(octet_length({text}) = length({text}), {literal(ascii_only)}, {literal(WHITESPACE)})"
+def _stripped(text: str, side: str = "BOTH") -> str:
+    return f"trim({side} {literal(WHITESPACE)} FROM {text})"
+
+
+def _is_plain(text: str) -> str:
+    """Whether the text is ASCII and, but for spaces on the right, starts and ends with a visible character.
+
+    Only in ASCII text is there a character at the position of the last byte.
+    """
+    last_character = f"substr(rtrim({text}), octet_length(rtrim({text})))"
+    return f"least({text}, {last_character}) >= '!'"
 
 
 def trimmed(text: str) -> str:
     """Without outer white space of any kind; null stays null."""
-    return f"trim(BOTH {_whitespace_in(text)} FROM {text})"
+    return f"if({_is_plain(text)}, rtrim({text}), {_stripped(text)})"
 
 
 def right_trimmed(text: str) -> str:
     """Without the padding of a fixed-width column; null stays null."""
-    return f"trim(TRAILING {_whitespace_in(text)} FROM {text})"
+    return f"if({_is_plain(text)}, rtrim({text}), {_stripped(text, 'TRAILING')})"
 
 
 def standard(text: str) -> str:
@@ -35,27 +46,39 @@ def standard(text: str) -> str:
 
 def filled(text: str) -> str:
     """Trimmed, with blank as null, so that ``coalesce`` and aggregates skip unfilled values."""
-    return f"nullif({trimmed(text)}, '')"
+    return f"CASE WHEN {_is_plain(text)} THEN rtrim({text}) WHEN {_stripped(text)} <> '' THEN {_stripped(text)} END"
+
+
+def is_blank(text: str) -> str:
+    """Whether the text holds nothing but white space; null for null."""
+    return f"(({text} < '!' OR {text} > '~') AND {_stripped(text, 'LEADING')} = '')"
 
 
 def is_filled(text: str) -> str:
     """Whether the text is neither null nor blank."""
-    return f"({standard(text)} <> '')"
+    return f"({text} IS NOT NULL AND NOT {is_blank(text)})"
 
 
-def has_code(column: str, code: str, trim=trimmed) -> str:
-    """Whether a padded column holds ``code``; never null.
+def has_code(column: str, code: str, padding: str = "BOTH") -> str:
+    """Whether a column holds ``code``, with white space on ``BOTH`` sides or only ``TRAILING``; never null.
 
     The first two terms are implied by the last, but unlike it they reach the file or database scan.
     """
     value = literal(code)
-    return f"({column} IS NOT NULL AND contains({column}, {value}) AND (rtrim({column}) = {value} OR {trim(column)} = {value}))"
+    is_equal = f"rtrim({column}) = {value} OR {_stripped(column, padding)} = {value}"
+    return f"({column} IS NOT NULL AND contains({column}, {value}) AND ({is_equal}))"
+
+
+def _currency(text: str, blank: str) -> str:
+    code = f"upper({_stripped(text)})"
+    respelled = f"CASE {code} WHEN 'RMB' THEN 'CNY' WHEN '' THEN {blank} ELSE {code} END"
+    usual = f"upper(rtrim({text}))"
+    return f"if({_is_plain(text)} AND {usual} <> 'RMB', {usual}, {respelled})"
 
 
 def currency_code(text: str) -> str:
     """Trimmed and upper-cased, with RMB as CNY; null stays null."""
-    code = f"upper({trimmed(text)})"
-    return f"if({code} = 'RMB', 'CNY', {code})"
+    return _currency(text, blank="''")
 
 
 def standard_currency(text: str) -> str:
@@ -65,8 +88,7 @@ def standard_currency(text: str) -> str:
 
 def filled_currency(text: str) -> str:
     """A currency code, with blank as null."""
-    code = f"upper({trimmed(text)})"
-    return f"CASE {code} WHEN '' THEN NULL WHEN 'RMB' THEN 'CNY' ELSE {code} END"
+    return _currency(text, blank="NULL")
 
 
 def zero_padded(digits: str, width: int) -> str:
@@ -76,14 +98,22 @@ def zero_padded(digits: str, width: int) -> str:
 
 def invoice_number(text: str) -> str:
     """An invoice number with the damage of spreadsheets undone: no ``.0``, leading zeros restored."""
-    number = standard(text)
+    number = _stripped(text)
     digits = zero_padded(f"substring_index({number}, '.', 1)", INVOICE_NUMBER_WIDTH)
-    return f"if({number} RLIKE '^[0-9]+([.]0)?$', {digits}, {number})"
+    is_whole = f"octet_length(rtrim({text})) >= {INVOICE_NUMBER_WIDTH} AND NOT contains({text}, '.')"
+    repaired = f"if({number} RLIKE '^[0-9]+([.]0)?$', {digits}, {number})"
+    return f"coalesce(if({_is_plain(text)} AND {is_whole}, rtrim({text}), {repaired}), '')"
 
 
 def division_key(text: str) -> str:
     """A division as a key in which null and blank stay different."""
-    return f"if({text} IS NULL, '{NULL_KEY}', coalesce({filled(text)}, '{BLANK_KEY}'))"
+    division = _stripped(text)
+    return f"CASE WHEN {text} IS NULL THEN '{NULL_KEY}' WHEN {division} = '' THEN '{BLANK_KEY}' ELSE {division} END"
+
+
+def stored_division(key: str) -> str:
+    """The division that a division key stands for."""
+    return f"CASE {key} WHEN '{NULL_KEY}' THEN NULL WHEN '{BLANK_KEY}' THEN '' ELSE {key} END"
 
 
 def stand_in_division(key: str) -> str:

@@ -1,37 +1,46 @@
 """Back-tests: would the planning rules have produced what the source system stored?"""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from cashloom.functions.aggregates import only_value
 from cashloom.functions.expressions import derive, literal, named
-from cashloom.functions.numbers import AMOUNT_TOLERANCE, beyond, minus, ratio, usable
-from cashloom.history.clean import GROUP_PREFIX, as_payments
-from cashloom.ledger.invoices import match_invoices, with_invoice_factor
+from cashloom.functions.numbers import AMOUNT_TOLERANCE, FACTOR_TOLERANCE, beyond, finite, minus, ratio, usable
+from cashloom.functions.text import filled, standard, standard_currency
+from cashloom.history.clean import GROUP_OF_RECEIPT, payment_lines
+from cashloom.ledger.invoices import CURRENCY_COLUMNS, with_invoice, with_invoice_factor, with_invoice_header
 from cashloom.ledger.keys import (
     BALANCE_KEY,
     DEFAULT_CURRENCY,
     IS_INVOICE_LINE,
     IS_R2,
+    IS_STANDARD_HEADER,
     RECEIPT_KEY,
     keyed_headers,
     keyed_invoices,
     keyed_lines,
 )
+from cashloom.ledger.parties import BANK_KEY, CUSTOMER_KEY, bank_accounts, customers
 from cashloom.ledger.rates import current_rates
 from cashloom.operators.joins import lookup, only_row
+from cashloom.plans.assessment import assess_payments
 from cashloom.plans.payments import GROUP
-from cashloom.plans.plan import ReceiptPlan
 from cashloom.plans.readiness import VERDICT
-from cashloom.plans.stamp import Stamp
 from cashloom.sources.ledger import Ledger
-from cashloom.sources.scratch import materialize
+from cashloom.sources.scratch import save
 
 
 def _agree(stored: str, expected: str) -> str:
     return f"abs({stored} - ({expected})) <= {literal(AMOUNT_TOLERANCE)}"
 
 
-# Candidate rules for where a line's fields come from. Each is null if an operand is unknown.
-MAPPING_RULES = {
+def _header_factor_is(expected: str) -> str:
+    return f"abs({finite('curency_factor')} - {expected}) <= {literal(FACTOR_TOLERANCE)}"
+
+
+# Candidate rules for where the fields of a line and of a header come from. Each is null if an operand is unknown.
+LINE_RULES = {
     "DISCOUNT": _agree("c_discount", "c_amount - c_netamount"),
     "BALANCE_TOTAL": _agree("c_amount", "balance_total"),
     "INVOICE_TOTAL": _agree("c_amount", "invoice_total"),
@@ -39,32 +48,31 @@ MAPPING_RULES = {
     "HEADER_FACTOR": _agree("netamount", ratio("c_netamount", "header_factor")),
     "PAY_DOC_DATE": "datediff(date(pay_doc_date), date(invoice_date)) = 2",
 }
+HEADER_RULES = {
+    "PAYEE": f"{filled('stored_payee')} = payee",
+    "ACCOUNT_NO": f"{filled('account_no')} = nullif(bank.account_no, '')",
+    "GL_CODE": f"{filled('gl_code')} = nullif(bank.gl_code, '')",
+    "PAYMENT_DATE": "date(payment_date) = date(check_date)",
+    "GREATEST_STATE": "curency_state = greatest_state",
+    "LEAST_STATE": "curency_state = least_state",
+    "COMMON_FACTOR": _header_factor_is("common_factor"),
+    "EFFECTIVE_FACTOR": _header_factor_is(ratio("c_amount", "amount")),
+}
 
 
 def _posted_invoice_lines(ledger: Ledger) -> DataFrame:
     return keyed_lines(ledger["check_line"].where(f"{IS_R2} AND {IS_INVOICE_LINE}"))
 
 
-def recompute_lines(ledger: Ledger) -> DataFrame:
-    """Every posted invoice line with the base amounts that planning would give it today, and a ``status``."""
-    lines = _posted_invoice_lines(ledger).withColumnRenamed("pay_doc_no", "stored_pay_doc_no")
-    matched = derive(match_invoices(lines, ledger), home_currency=literal(DEFAULT_CURRENCY))
-    known = ("inv_c_doc_total", "factor", "amount", "netamount", "c_netamount")
-    return derive(
-        with_invoice_factor(matched, current_rates(ledger["tblconv"])),
-        testable=" AND ".join(f"{name} IS NOT NULL" for name in known),
-        expected_amount=f"if(testable, {ratio('inv_c_doc_total', 'factor')}, NULL)",
-        expected_netamount=f"if(testable, {ratio('c_netamount', 'factor')}, NULL)",
-        status=f"""CASE WHEN NOT testable THEN 'NOT_TESTED'
-                        WHEN NOT stored_pay_doc_no <=> pay_doc_no THEN 'OTHER_INVOICE'
-                        WHEN {beyond("netamount - expected_netamount")} THEN 'NETAMOUNT_DIFFERS'
-                        WHEN {beyond("amount - expected_amount")} THEN 'AMOUNT_DIFFERS'
-                        ELSE 'MATCH' END""",
-    )
+def _match_rates(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Per rule, on how many rows it can be tested and on how many it holds."""
+    scores = (f"struct('{name}' AS rule_name, count({name}) AS tested, count_if({name}) AS matched)" for name in rules)
+    outcomes = rows.select(*named(**rules)).selectExpr(f"inline(array({', '.join(scores)}))")
+    return derive(outcomes, match_rate=ratio("matched", "tested"))
 
 
-def rule_match_rates(ledger: Ledger) -> DataFrame:
-    """Per rule of ``MAPPING_RULES``, on how many posted invoice lines it can be tested, and on how many it holds."""
+def line_rule_rates(ledger: Ledger) -> DataFrame:
+    """How each of the ``LINE_RULES`` fares on the posted invoice lines."""
     headers = keyed_headers(ledger["check_hdr"]).select(*RECEIPT_KEY, *named(header_factor=usable("curency_factor")))
     balances = keyed_invoices(ledger["account_ar_ap"]).select(
         *BALANCE_KEY, *named(balance_total="c_doc_total", balance_paid="c_paid_total", invoice_date="doc_date")
@@ -74,25 +82,62 @@ def rule_match_rates(ledger: Ledger) -> DataFrame:
     lines = _posted_invoice_lines(ledger)
     for table, key in ((balances, BALANCE_KEY), (invoices, ("pay_doc_no",)), (headers, RECEIPT_KEY)):
         lines = lookup(lines, only_row(table, key, "copies").drop("copies"), key)
+    return _match_rates(lines, LINE_RULES)
+
+
+def header_rule_rates(ledger: Ledger) -> DataFrame:
+    """How each of the ``HEADER_RULES`` fares on the standard headers.
 
-    scores = ", ".join(
-        f"struct('{name}' AS rule_name, count({name}) AS tested, count_if({name}) AS matched)" for name in MAPPING_RULES
+    States and factors are those of the invoice headers that a receipt's invoice lines pay.
+    """
+    invoices = ledger["inv_hdr"].select("curency_state", *named(pay_doc_no="doc_no", factor=usable("curency_factor")))
+    paid = lookup(_posted_invoice_lines(ledger), only_row(invoices, ["pay_doc_no"], "copies"), ["pay_doc_no"], "inner")
+    from_invoices = paid.groupBy("doc_no").agg(
+        *named(
+            greatest_state="max(curency_state)", least_state="min(curency_state)", common_factor=only_value("factor")
+        )
+    )
+    headers = derive(
+        ledger["check_hdr"].where(IS_STANDARD_HEADER).withColumnRenamed("payee", "stored_payee"),
+        **{name: standard(name) for name in ("bank_id", *CUSTOMER_KEY)},
+        account_currency=standard_currency("account_currency"),
+    )
+    headers = lookup(headers, bank_accounts(ledger["banks_accounts"]), BANK_KEY)
+    headers = lookup(headers, customers(ledger["custvend"]), CUSTOMER_KEY)
+    return _match_rates(lookup(headers, from_invoices, ["doc_no"]), HEADER_RULES)
+
+
+def recompute_lines(ledger: Ledger) -> DataFrame:
+    """Every posted invoice line with the base amounts that planning would give it today, and a ``status``."""
+    lines = _posted_invoice_lines(ledger).withColumnRenamed("pay_doc_no", "stored_pay_doc_no")
+    invoiced = with_invoice(lines, ledger["account_ar_ap"], CURRENCY_COLUMNS, selective=False)
+    matched = derive(with_invoice_header(invoiced, ledger["inv_hdr"]), home_currency=literal(DEFAULT_CURRENCY))
+    known = ("inv_hdr.c_doc_total", "factor", "amount", "netamount", "c_netamount")
+    return derive(
+        with_invoice_factor(matched, current_rates(ledger["tblconv"])),
+        testable=" AND ".join(f"{name} IS NOT NULL" for name in known),
+        expected_amount=f"if(testable, {ratio('inv_hdr.c_doc_total', 'factor')}, NULL)",
+        expected_netamount=f"if(testable, {ratio('c_netamount', 'factor')}, NULL)",
+        status=f"""CASE WHEN NOT testable THEN 'NOT_TESTED'
+                        WHEN NOT stored_pay_doc_no <=> pay_doc_no THEN 'OTHER_INVOICE'
+                        WHEN {beyond("netamount - expected_netamount")} THEN 'NETAMOUNT_DIFFERS'
+                        WHEN {beyond("amount - expected_amount")} THEN 'AMOUNT_DIFFERS'
+                        ELSE 'MATCH' END""",
     )
-    outcomes = lines.select(*named(**MAPPING_RULES)).selectExpr(f"inline(array({scores}))")
-    return derive(outcomes, match_rate=ratio("matched", "tested"))
 
 
-def replay(receipts: DataFrame, ledger: Ledger, stamp: Stamp) -> DataFrame:
-    """Plan the given clean receipts again from their lines, and set each verdict beside the stored amounts.
+def replay(receipts: DataFrame, ledger: Ledger) -> DataFrame:
+    """Plan the result of ``clean_receipts`` again from its lines, and set each verdict beside the stored amounts.
 
-    ``outcome`` is ``NOT_READY``, ``AMOUNT_DIFFERS`` or ``REPRODUCED``.
+    ``outcome`` is ``NOT_READY``, ``AMOUNT_DIFFERS`` or ``REPRODUCED``. No numbers are drawn, so only
+    the order within a receipt matters, and the stored line number can stand for the input row.
     """
-    receipts = materialize(receipts)
-    plan = ReceiptPlan(ledger.with_tables(payments=materialize(as_payments(receipts, ledger))), stamp)
+    payments = save(derive(payment_lines(receipts, ledger), input_row="coalesce(line, 0)"))
+    replanned = assess_payments(ledger.with_tables(payments=payments)).receipts
     stored = receipts.select(
-        "doc_no", *named(**{GROUP: f"concat('{GROUP_PREFIX}', doc_no)"}, stored_amount="amount", stored_c_amount="c_amount")
+        "doc_no", *named(input_hdr_group_id=GROUP_OF_RECEIPT, stored_amount="amount", stored_c_amount="c_amount")
     )
-    return plan.receipts.join(stored, GROUP).select(
+    return replanned.join(stored, GROUP).select(
         "doc_no",
         GROUP,
         "line_count",

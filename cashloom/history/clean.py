@@ -1,154 +1,79 @@
-"""Stored receipts that follow every rule, reshaped as payment input.
-
-To be sure of its examples, this module is stricter than planning: text is only right-trimmed, as
-a fixed-width column pads it, and nulls never match.
-"""
+"""Stored receipts that follow every rule, reshaped as payment input for trial runs."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from cashloom.errors import InvalidScope
-from cashloom.functions.aggregates import only_value
-from cashloom.functions.expressions import derive, literal, named
-from cashloom.functions.numbers import beyond, minus, usable, within
-from cashloom.functions.text import currency_code, has_code, right_trimmed
+from cashloom.functions.expressions import derive, literal
+from cashloom.functions.text import right_trimmed
 from cashloom.functions.times import on_days
-from cashloom.ledger.keys import IS_BALANCE_ROW
-from cashloom.ledger.parties import BANK_KEY, CUSTOMER_KEY, customers
-from cashloom.operators.joins import count_by, lookup, only_row
+from cashloom.history.soundness import assess_receipts, receipt_lines, single_headers
+from cashloom.ledger.parties import BANK_KEY
+from cashloom.operators.joins import lookup
 from cashloom.operators.ordered import running_totals
 from cashloom.plans.lines import DISCOUNT_ACCOUNT
-from cashloom.reconcile.headers import LINE_SUMS
-from cashloom.reconcile.lines import STORED_AMOUNTS
 from cashloom.reconcile.scopes import newest_first
 from cashloom.sources.exports import conform_table
 from cashloom.sources.ledger import Ledger, table_path
 from cashloom.sources.outputs import write_table
-from cashloom.sources.schemas import ADJUSTMENTS
+from cashloom.sources.schemas import PAYMENT_FIELDS
+from cashloom.sources.scratch import materialize, save, save_step
 
-GROUP_PREFIX = "HIST_HDR_"
+GROUP_OF_RECEIPT = "concat('HIST_HDR_', doc_no)"
 DEFAULT_COUNT = 500
 
-_IS_R2 = has_code("doc_category", "R2", right_trimmed)
-# The discrepancies of original amounts say nothing about how a line was posted.
-_MUST_BE_ZERO = [name for name in ADJUSTMENTS if not ("orig_" in name and name.endswith("_discrepancy"))]
-
-_FACTOR = f"""if(upper({right_trimmed("base")}) = upper({right_trimmed("conv")}), 1D,
-                 coalesce({usable("inv_factor")}, {usable("curency_factor")}))"""
-
-
-def _single_headers(ledger: Ledger) -> DataFrame:
-    """The standard headers that are the only one with their number, with ``has_bank_account``."""
-    standard_headers = ledger["check_hdr"].where(f"{has_code('doc_type', 'AR', right_trimmed)} AND {_IS_R2}")
-    bank = named(bank_id=right_trimmed("bank_id"), account_currency=currency_code("account_currency"))
-    headers = only_row(standard_headers.select("doc_no", "check_date", "note", *LINE_SUMS, *bank), ["doc_no"], "copies")
-    accounts = ledger["banks_accounts"].select(
-        *named(bank_id=right_trimmed("bank_id"), account_currency=currency_code("curency_base"))
-    )
-    banked = lookup(headers.where("copies = 1"), count_by(accounts, BANK_KEY, "bank_count"), BANK_KEY)
-    return derive(banked, has_bank_account="bank_count <=> 1")
-
-
-def _derivable_invoices(ledger: Ledger) -> DataFrame:
-    """The invoices that a number and an account identify, with their currencies, factor and customer."""
-    rows = ledger["account_ar_ap"].where(f"{IS_BALANCE_ROW} AND {has_code('doc_category', 'IV', right_trimmed)}")
-    rows = rows.select(
-        "curency_base",
-        "curency_conv",
-        "curency_factor",
-        *named(pay_user_doc=right_trimmed("user_doc"), acctno=right_trimmed("acctno"), subc=right_trimmed("subc")),
-        *named(invoice_doc_no="doc_no"),
-    )
-    inv_hdr = ledger["inv_hdr"].select(
-        *named(invoice_doc_no="doc_no", inv_base="curency_base", inv_conv="curency_conv", inv_factor="curency_factor")
-    )
-    invoices = only_row(rows, ["pay_user_doc", "acctno"], "copies").where("copies = 1")
-    invoices = lookup(invoices, only_row(inv_hdr, ["invoice_doc_no"], "inv_hdr_count"), ["invoice_doc_no"])
-    invoices = lookup(invoices, customers(ledger["custvend"], right_trimmed), CUSTOMER_KEY)
-    return derive(invoices, base="coalesce(inv_base, curency_base)", conv="coalesce(inv_conv, curency_conv)").select(
-        "pay_user_doc",
-        "acctno",
-        "subc",
-        *named(
-            safe_doc_no="if(inv_hdr_count = 1, invoice_doc_no, NULL)",
-            has_customer="payee IS NOT NULL",
-            base_currency=currency_code("base"),
-            invoice_currency=currency_code("conv"),
-            factor=_FACTOR,
-        ),
-    )
-
-
-def _receipt_lines(ledger: Ledger) -> DataFrame:
-    lines = ledger["check_line"].where(_IS_R2)
-    return derive(lines, pay_user_doc=right_trimmed("pay_user_doc"), acctno=right_trimmed("acctno"))
-
-
-def assess_receipts(ledger: Ledger) -> DataFrame:
-    """Every stored standard receipt with one header: counts of its sound lines, and whether it ``is_clean``."""
-    plain = [
-        "c_netamount > 0",
-        *(f"coalesce({name} = 0, true)" for name in _MUST_BE_ZERO),
-        *(f"NOT {beyond(f'{c}discount - ({c}amount - {c}netamount)')}" for c in ("", "c_")),
-    ]
-    lines = _receipt_lines(ledger).select(
-        *("doc_no", "pay_doc_no", "pay_user_doc", "acctno", *STORED_AMOUNTS),
-        *named(is_iv=has_code("pay_doc_category", "IV", right_trimmed), is_plain=" AND ".join(plain)),
-    )
-    converts = " AND ".join(f"NOT {beyond(f'c_{name} - {name} * factor')}" for name in ("amount", "netamount"))
-    uniform = " AND ".join(f"{only_value(name)} IS NOT NULL" for name in ("subc", "base_currency", "invoice_currency"))
-    statistics = (
-        lookup(lines, _derivable_invoices(ledger), ["pay_user_doc", "acctno"])
-        .groupBy("doc_no")
-        .agg(
-            *named(
-                line_count="count(*)",
-                iv_line_count="count_if(is_iv)",
-                safe_line_count="count_if(safe_doc_no = pay_doc_no)",
-                customer_line_count="count_if(has_customer)",
-                sound_line_count=f"count_if(is_plain AND factor IS NOT NULL AND {converts})",
-                subc_count="count(DISTINCT subc)",
-                is_uniform=uniform,
-                **{f"expected_{column}": f"sum({amount})" for column, amount in LINE_SUMS.items()},
-            )
-        )
-    )
-    clean = [
-        "has_bank_account AND is_uniform",
-        "least(iv_line_count, safe_line_count, customer_line_count, sound_line_count) = line_count",
-        *(within(minus(column, f"expected_{column}")) for column in LINE_SUMS),
-    ]
-    return derive(_single_headers(ledger).join(statistics, "doc_no"), is_clean=" AND ".join(clean))
-
-
-def clean_receipts(ledger: Ledger, count: int | None, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-    """The ``count`` most recent clean receipts of a date range, or all of them."""
-    if count is not None and count < 1:
+# A search for recent clean receipts first tries this many recent headers for each one that it needs.
+_FIRST_TRY_RATIO = 8
+
+
+def _clean(assessed: DataFrame) -> DataFrame:
+    return assessed.where("exclusions = ''").select("doc_no", "check_date", "note", *BANK_KEY, "amount", "c_amount")
+
+
+def _newest(receipts: DataFrame, count: int) -> DataFrame:
+    return receipts.orderBy(*newest_first()).limit(count)
+
+
+def clean_receipts(
+    ledger: Ledger, count: int | None, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The ``count`` most recent clean receipts of a date range, or all of them, as a saved table.
+
+    If the most recent headers already hold enough clean ones, no older receipt can displace these.
+    Only otherwise is the whole history assessed.
+    """
+    in_range = on_days("check_date", first_day, last_day)
+    if count is None:
+        return save(_clean(assess_receipts(ledger)).where(in_range))
+    if count < 1:
         raise InvalidScope(f"the number of receipts must be at least 1, not {count}")
-    clean = assess_receipts(ledger).where(f"is_clean AND {on_days('check_date', first_day, last_day)}")
-    clean = clean.select("doc_no", "check_date", "note", *BANK_KEY, "amount", "c_amount")
-    return clean if count is None else clean.orderBy(*newest_first()).limit(count)
+
+    first_try = count * _FIRST_TRY_RATIO
+    recent, tried = save_step(_newest(single_headers(ledger).where(in_range), first_try), headers="count(*)")
+    chosen, found = save_step(_newest(_clean(assess_receipts(ledger, recent)), count), receipts="count(*)")
+    if found["receipts"] == count or tried["headers"] < first_try:
+        return chosen
+    return save(_newest(_clean(assess_receipts(ledger)).where(in_range), count))
 
 
-def as_payments(receipts: DataFrame, ledger: Ledger) -> DataFrame:
-    """The lines of clean receipts as a payments table, numbered newest receipt first, then by line."""
-    lines = _receipt_lines(ledger).select("doc_no", "line", "pay_user_doc", "acctno", "gl_code_disc", "c_netamount")
-    paying = lookup(lines, receipts.select("doc_no", "check_date", "note", *BANK_KEY), ["doc_no"], "inner")
-    payments = derive(
-        running_totals(paying, [], [*newest_first(), "line", "pay_user_doc", "c_netamount"], "input_row"),
+def payment_lines(receipts: DataFrame, ledger: Ledger) -> DataFrame:
+    """The lines of clean receipts with the fields of a payment, but without an ``input_row``."""
+    headers = receipts.select("doc_no", "check_date", "note", *BANK_KEY)
+    return derive(
+        lookup(receipt_lines(ledger), headers, ["doc_no"], "inner"),
         upload_file="'history'",
-        input_hdr_group_id=f"concat('{GROUP_PREFIX}', doc_no)",
+        input_hdr_group_id=GROUP_OF_RECEIPT,
         c_paid_amount="c_netamount",
         gl_code_disc=f"coalesce(nullif({right_trimmed('gl_code_disc')}, ''), {literal(DISCOUNT_ACCOUNT)})",
         note=f"nullif({right_trimmed('note')}, '')",
-    )
-    return conform_table(payments, "payments")
+    ).select("doc_no", "line", "upload_file", *PAYMENT_FIELDS.names)
 
 
 def write_clean_payments(
     ledger: Ledger, output: str, count: int = DEFAULT_COUNT, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """Write the most recent clean receipts as the payments table of the folder ``output``, in input order."""
-    payments = as_payments(clean_receipts(ledger, count, first_day, last_day), ledger)
-    return write_table(payments.orderBy("input_row"), table_path(output, "payments"))
+    """Write the most recent clean receipts as the payments table of ``output``, newest first, then by line."""
+    lines = materialize(payment_lines(clean_receipts(ledger, count, first_day, last_day), ledger))
+    numbered = running_totals(lines, [], [*newest_first(), "line", "pay_user_doc", "c_paid_amount"], "input_row")
+    return write_table(conform_table(numbered, "payments").orderBy("input_row"), table_path(output, "payments"))

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashloom.history.backtests import recompute_lines, replay, rule_match_rates
-from cashloom.history.clean import DEFAULT_COUNT, assess_receipts, clean_receipts, write_clean_payments
-from cashloom.plans.stamp import TRIAL
+from cashloom.history.backtests import header_rule_rates, line_rule_rates, recompute_lines, replay
+from cashloom.history.clean import DEFAULT_COUNT, clean_receipts, write_clean_payments
+from cashloom.history.soundness import assess_receipts
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.schemas import PAYMENT_FIELDS
 from cashloom.sources.scratch import scratch_folder
@@ -28,14 +28,19 @@ def extract_clean_history(
 def replay_clean_history(spark: SparkSession, data_dir: str, count: int | None = None) -> DataFrame:
     """A regression run: plan every clean receipt (or the most recent ``count``) again, and report how each fares."""
     ledger = Ledger.from_folder(spark, data_dir)
-    return replay(clean_receipts(ledger, count), ledger, TRIAL)
+    return replay(clean_receipts(ledger, count), ledger)
 
 
 def clean_history_reference_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored standard receipt, how many of its lines lead safely to an invoice and a customer."""
-    return assess_receipts(Ledger.from_folder(spark, data_dir)).select(
-        "doc_no", "line_count", "iv_line_count", "safe_line_count", "customer_line_count", "subc_count", "has_bank_account"
-    )
+    counts = ("line_count", "iv_line_count", "safe_line_count", "customer_line_count", "subc_count")
+    return assess_receipts(Ledger.from_folder(spark, data_dir)).select("doc_no", *counts, "has_bank_account")
+
+
+def clean_history_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored standard receipts that planning could not have made, each with all the reasons."""
+    assessed = assess_receipts(Ledger.from_folder(spark, data_dir))
+    return assessed.where("exclusions <> ''").select("doc_no", "check_date", "line_count", "exclusions")
 
 
 def recompute_posted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +51,9 @@ def recompute_posted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapping_rule_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each candidate source of a line's fields agrees with history."""
-    return rule_match_rates(Ledger.from_folder(spark, data_dir))
+    return line_rule_rates(Ledger.from_folder(spark, data_dir))
+
+
+def header_rule_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the rules for a header's payee, accounts, currency state and factor agree with history."""
+    return header_rule_rates(Ledger.from_folder(spark, data_dir))

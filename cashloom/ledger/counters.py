@@ -1,11 +1,10 @@
-"""The counters that hand out document numbers, and overrides of them for a trial run."""
+"""The counters that hand out document numbers."""
 
 from pyspark.sql import DataFrame
 
 from cashloom.functions.aggregates import only_value, varies
-from cashloom.functions.expressions import derive, literals, named
-from cashloom.functions.text import division_key, has_code, stand_in_division, standard
-from cashloom.operators.joins import lookup, stack
+from cashloom.functions.expressions import derive, named
+from cashloom.functions.text import division_key, has_code, stand_in_division
 
 # Each role's document category and type in the counter table.
 ROLES = {
@@ -23,12 +22,11 @@ COUNTER_KEY = ("role", "companyno", "division_key")
 STORED, OVERRIDDEN = "DB", "EXCEL_MOCK"
 
 IS_LIVE = has_code("snapshot_label", "LIVE")
-ROLE_OF_ROW = "CASE {} END".format(
-    " ".join(
-        f"WHEN {standard('doc_category')} = '{category}' AND {standard('doc_type')} = '{doc_type}' THEN '{role}'"
-        for role, (category, doc_type) in ROLES.items()
-    )
+_ROLE_CASES = (
+    f"WHEN {has_code('doc_category', category)} AND {has_code('doc_type', doc_type)} THEN '{role}'"
+    for role, (category, doc_type) in ROLES.items()
 )
+ROLE_OF_ROW = f"CASE {' '.join(_ROLE_CASES)} END"
 
 
 def role_rows(counter_rows: DataFrame, snapshot: str = "LIVE") -> DataFrame:
@@ -54,55 +52,6 @@ def stored_counters(counter_rows: DataFrame) -> DataFrame:
     )
 
 
-def override_entries(sheet_rows: DataFrame) -> DataFrame:
-    """The rows of override sheets that count, in standard form and with ``known_role``.
-
-    Each row has the ``file_id`` of its run and its ``place`` on the sheet.
-    """
-    entries = sheet_rows.select(
-        "file_id",
-        "place",
-        "companyno",
-        *named(role=f"upper({standard('role')})", division_key=division_key("division"), counter_value="counter_before"),
-    )
-    return derive(entries.where("role <> '' AND counter_value IS NOT NULL"), known_role=f"role IN ({literals(ROLES)})")
-
-
-def overridden_counters(counters: DataFrame, runs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each run's own copy of ``counters`` after its ``entries``. A run naming an unknown role has none.
-
-    Applying the entries one after the other is the same as this: an entry hits the stored counter
-    with its key, else the stored stand-in, else the counter that the first entry for that division
-    (null and blank taken as one) has added. The last value for each counter wins.
-    """
-    stored_keys = counters.select(*COUNTER_KEY)
-    aimed = lookup(entries, derive(stored_keys, exact="division_key"), COUNTER_KEY, nulls_match=True)
-    stand_ins = derive(stored_keys, stand_in="division_key", division_key=stand_in_division("division_key"))
-    aimed = lookup(aimed, stand_ins.where("division_key IS NOT NULL"), COUNTER_KEY, nulls_match=True)
-    target = f"coalesce(exact, stand_in, least(division_key, {stand_in_division('division_key')}))"
-    overrides = aimed.groupBy("file_id", "role", "companyno", *named(target=target)).agg(
-        *named(
-            division_key="min_by(coalesce(exact, stand_in, division_key), place)",
-            override="max_by(counter_value, place)",
-        )
-    )
-
-    copies = runs.select("file_id", *named(role=f"explode(array({literals(ROLES)}))")).join(counters, "role")
-    merged = (
-        stack([copies, overrides])
-        .groupBy("file_id", *COUNTER_KEY)
-        .agg(
-            *named(
-                counter_value="coalesce(max(override), max(counter_value))",
-                source_row_count="coalesce(max(source_row_count), 0)",
-                conflicting="max(override) IS NULL AND max(counter_value) IS NULL",
-                counter_source=f"if(max(override) IS NULL, '{STORED}', '{OVERRIDDEN}')",
-            )
-        )
-    )
-    return merged.join(entries.where("NOT known_role").select("file_id"), "file_id", "left_anti")
-
-
 def serving_counters(counters: DataFrame) -> DataFrame:
     """Per role and scope (``companyno``, ``scope_division``), the counter that numbers its documents.
 

@@ -1,99 +1,87 @@
-"""Finding the invoice behind an invoice number, and the currency factor that applies to it."""
+"""Finding the invoice behind an invoice number, and the currency factor that applies to it.
 
-from collections.abc import Collection
+A row carries its invoice as two structs, each as stored: ``invoice`` from the balance table and
+``inv_hdr`` from the invoice headers. Either is null unless exactly one stored row matches.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import derive, named
 from cashloom.functions.findings import link_problem
 from cashloom.functions.numbers import usable
-from cashloom.functions.text import filled_currency, invoice_number, standard
-from cashloom.ledger.keys import INVOICE_KEY, IS_INVOICE_ROW, keyed_invoices
+from cashloom.functions.records import as_struct
+from cashloom.functions.text import filled_currency, invoice_number, is_filled, standard
+from cashloom.ledger.keys import INVOICE_KEY, IS_INVOICE_ROW
 from cashloom.ledger.rates import with_rate
 from cashloom.operators.joins import keep_matching, lookup, only_row
-from cashloom.sources.ledger import Ledger
-
-_INVOICE_FIELDS = ("doc_type", "doc_date", "subc", "companyno", "division", "depart", "paid_total", "c_paid_total")
-
 
-def _currency_fields(prefix: str) -> dict[str, str]:
-    return {
-        f"{prefix}_state": "curency_state",
-        f"{prefix}_base": filled_currency("curency_base"),
-        f"{prefix}_conv": filled_currency("curency_conv"),
-        f"{prefix}_factor": usable("curency_factor"),
-        f"{prefix}_factor_date": "curency_date",
-    }
+CURRENCY_COLUMNS = ("curency_state", "curency_base", "curency_conv", "curency_factor", "curency_date")
+MATCH_PROBLEMS = ("MISSING_ARAP", "ARAP_NOT_UNIQUE", "MISSING_INV_HDR", "INV_HDR_NOT_UNIQUE")
 
 
-ARAP_FIELDS = {f"arap_{name}": name for name in _INVOICE_FIELDS} | _currency_fields("arap")
+def with_invoice(
+    rows: DataFrame, balances: DataFrame, columns: Sequence[str] = (), *, selective: bool = True
+) -> DataFrame:
+    """Add ``match_count``, ``pay_doc_no`` and the ``invoice`` to rows with an ``invoice_number`` and ``acctno``.
 
-
-def with_invoice_row(rows: DataFrame, balances: DataFrame, fields: Collection[str] = ARAP_FIELDS) -> DataFrame:
-    """Add to rows with an ``invoice_number`` and ``acctno`` the ``match_count`` of invoice rows with that key.
-
-    If there is exactly one, also add its number as ``pay_doc_no`` and the chosen ``ARAP_FIELDS``.
+    Only the given ``columns`` of the balance table are read. ``selective`` first cuts that table down
+    to the invoices that the rows name, which pays unless they name most of them.
     """
-    values = named(**{name: ARAP_FIELDS[name] for name in fields})
-    wanted = keep_matching(keyed_invoices(balances), rows.where("invoice_number <> ''"), INVOICE_KEY)
-    invoices = only_row(wanted.select(*INVOICE_KEY, "pay_doc_no", *values), INVOICE_KEY, "match_count")
-    return lookup(rows, invoices, INVOICE_KEY, counts=["match_count"])
+    invoices = balances.where(f"{IS_INVOICE_ROW} AND {is_filled('user_doc')}").select(
+        *named(
+            invoice_number=invoice_number("user_doc"),
+            acctno=standard("acctno"),
+            invoice=as_struct(["doc_no", *columns]),
+        )
+    )
+    if selective:
+        invoices = keep_matching(invoices, rows, INVOICE_KEY)
+    matched = lookup(rows, only_row(invoices, INVOICE_KEY, "match_count"), INVOICE_KEY)
+    return derive(matched, match_count="coalesce(match_count, 0)", pay_doc_no="invoice.doc_no")
 
 
 def with_invoice_header(rows: DataFrame, invoice_headers: DataFrame) -> DataFrame:
-    """Add ``inv_hdr_count`` and the ``inv_`` fields of the only header to the result of ``with_invoice_row``.
+    """Add ``inv_hdr_count`` and ``inv_hdr`` to the result of ``with_invoice``.
 
-    ``match_problem`` is null if a row has both an invoice and its header.
+    ``match_problem`` is the first of ``MATCH_PROBLEMS`` that applies, or null if a row has both structs.
     """
     headers = invoice_headers.select(
-        *named(pay_doc_no="doc_no", inv_doc_total="doc_total", inv_c_doc_total="c_doc_total", **_currency_fields("inv"))
-    )
-    return derive(
-        lookup(rows, only_row(headers, ["pay_doc_no"], "inv_hdr_count"), ["pay_doc_no"], counts=["inv_hdr_count"]),
-        match_problem=f"""coalesce({link_problem("match_count", "MISSING_ARAP", "ARAP_NOT_UNIQUE")},
-                                   {link_problem("inv_hdr_count", "MISSING_INV_HDR", "INV_HDR_NOT_UNIQUE")})""",
+        *named(pay_doc_no="doc_no", inv_hdr=as_struct(["doc_total", "c_doc_total", *CURRENCY_COLUMNS]))
     )
-
-
-def match_invoices(rows: DataFrame, ledger: Ledger) -> DataFrame:
-    """Add to rows with an ``invoice_number`` and ``acctno`` all that is known of their invoice."""
-    return with_invoice_header(with_invoice_row(rows, ledger["account_ar_ap"]), ledger["inv_hdr"])
+    matched = lookup(rows, only_row(headers, ["pay_doc_no"], "inv_hdr_count"), ["pay_doc_no"], counts=["inv_hdr_count"])
+    invoice_problem = link_problem("match_count", "MISSING_ARAP", "ARAP_NOT_UNIQUE")
+    header_problem = link_problem("inv_hdr_count", "MISSING_INV_HDR", "INV_HDR_NOT_UNIQUE")
+    return derive(matched, match_problem=f"coalesce({invoice_problem}, {header_problem})")
 
 
 def with_invoice_factor(matched: DataFrame, rates: DataFrame) -> DataFrame:
     """Add each invoice's currencies and factor, with the factor's source and date.
 
-    The invoice header is trusted first, then the balance row, then the current rate. ``matched``
-    comes from ``match_invoices`` and has a ``home_currency`` for invoices that name no base currency.
+    The invoice header is trusted first, then the balance row, then the current rate. ``matched`` has
+    both structs with their ``CURRENCY_COLUMNS``, and a ``home_currency`` for invoices that name no base.
     """
+
+    def stated(column: str, default: str) -> str:
+        return f"coalesce({filled_currency(f'inv_hdr.{column}')}, {filled_currency(f'invoice.{column}')}, {default})"
+
     currencies = derive(
         matched,
-        base_currency="coalesce(inv_base, arap_base, home_currency)",
-        invoice_currency="coalesce(inv_conv, arap_conv, base_currency)",
+        base_currency=stated("curency_base", "home_currency"),
+        invoice_currency=stated("curency_conv", "base_currency"),
+        header_factor=usable("inv_hdr.curency_factor"),
+        balance_factor=usable("invoice.curency_factor"),
     )
     return derive(
         with_rate(currencies, rates, "base_currency", "invoice_currency", "fallback"),
-        factor="if(fallback_status = 'SAME', 1D, coalesce(inv_factor, arap_factor, fallback))",
+        factor="if(fallback_status = 'SAME', 1D, coalesce(header_factor, balance_factor, fallback))",
         factor_source="""CASE WHEN fallback_status = 'SAME' THEN 'SAME_CURRENCY_PAIR'
-                              WHEN inv_factor IS NOT NULL THEN 'INV_HDR'
-                              WHEN arap_factor IS NOT NULL THEN 'ARAP'
+                              WHEN header_factor IS NOT NULL THEN 'INV_HDR'
+                              WHEN balance_factor IS NOT NULL THEN 'ARAP'
                               ELSE concat('TBLCONV_FALLBACK:', fallback_status) END""",
-        factor_date="""CASE factor_source
-                           WHEN 'SAME_CURRENCY_PAIR' THEN coalesce(inv_factor_date, arap_factor_date)
-                           WHEN 'INV_HDR' THEN inv_factor_date
-                           WHEN 'ARAP' THEN arap_factor_date
-                           ELSE fallback_date END""",
-    ).drop("fallback", "fallback_date", "fallback_status")
-
-
-def with_stored_invoice(matched: DataFrame, balances: DataFrame) -> DataFrame:
-    """Keep the rows that have an invoice and add its whole balance row, as stored, as the struct ``invoice``."""
-    stored = balances.where(IS_INVOICE_ROW).select(
-        *named(
-            pay_doc_no="doc_no",
-            invoice_number=invoice_number("user_doc"),
-            acctno=standard("acctno"),
-            invoice="struct(*)",
-        )
-    )
-    return matched.join(stored, ["pay_doc_no", *INVOICE_KEY])
+        factor_date="""CASE WHEN fallback_status = 'SAME' THEN coalesce(inv_hdr.curency_date, invoice.curency_date)
+                            WHEN header_factor IS NOT NULL THEN inv_hdr.curency_date
+                            WHEN balance_factor IS NOT NULL THEN invoice.curency_date
+                            ELSE fallback_date END""",
+    ).drop("header_factor", "balance_factor", "fallback", "fallback_date", "fallback_status")

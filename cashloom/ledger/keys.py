@@ -10,6 +10,8 @@ DEFAULT_CURRENCY = "USD"
 RECEIPT_KEY = ("doc_no", "doc_category")
 BALANCE_KEY = ("pay_doc_no", "invoice_number", "pay_doc_category", "acctno")
 INVOICE_KEY = ("invoice_number", "acctno")
+# The stored columns from which a line's keys are made.
+LINE_KEY_COLUMNS = (*RECEIPT_KEY, "line", "pay_doc_no", "pay_user_doc", "pay_doc_category", "acctno")
 
 IS_R2 = has_code("doc_category", "R2")
 IS_STANDARD_HEADER = f"({has_code('doc_type', 'AR')} AND {IS_R2})"

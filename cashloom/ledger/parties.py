@@ -13,14 +13,14 @@ BANK_KEY = ("bank_id", "account_currency")
 CUSTOMER_KEY = ("acctno", "subc")
 IS_CUSTOMER = has_code("cust_vend", "C")
 
+_ACCOUNT_FIELDS = ("account_no", "gl_code", "company", "division", "depart")
+
 
 def bank_accounts(bank_rows: DataFrame) -> DataFrame:
-    """Per bank and currency, ``bank_count`` and the trimmed ``bank_`` fields of its only account."""
-    fields = {f"bank_{name}": trimmed(name) for name in ("account_no", "gl_code", "company", "division", "depart")}
-    keyed = bank_rows.select(
-        *named(bank_id=standard("bank_id"), account_currency=standard_currency("curency_base"), **fields)
-    )
-    return only_row(keyed, BANK_KEY, "bank_count")
+    """Per bank and currency, ``bank_count`` and the trimmed fields of its only account as the struct ``bank``."""
+    fields = ", ".join(f"{trimmed(name)} AS {name}" for name in _ACCOUNT_FIELDS)
+    key = named(bank_id=standard("bank_id"), account_currency=standard_currency("curency_base"))
+    return only_row(bank_rows.select(*key, *named(bank=f"struct({fields})")), BANK_KEY, "bank_count")
 
 
 def customers(party_rows: DataFrame, form: Callable[[str], str] = standard) -> DataFrame:
@@ -28,7 +28,7 @@ def customers(party_rows: DataFrame, form: Callable[[str], str] = standard) -> D
 
     ``form`` is the form in which all text is compared.
     """
-    keyed = party_rows.where(has_code("cust_vend", "C", form)).select(
+    keyed = party_rows.where(f"{form('cust_vend')} = 'C'").select(
         *named(acctno=form("acctno"), subc=form("subc"), name=f"nullif({form('name')}, '')")
     )
     return keyed.groupBy(*CUSTOMER_KEY).agg(

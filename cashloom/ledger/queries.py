@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashloom.ledger.counters import COUNTER_KEY, overridden_counters, override_entries, stored_counters
+from cashloom.ledger.counters import COUNTER_KEY, stored_counters
 from cashloom.ledger.number_audits import counter_standing, issued_numbers, series_faults
+from cashloom.ledger.overrides import overridden_counters, override_entries
 from cashloom.ledger.rates import current_rates
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.outputs import write_table

@@ -6,18 +6,18 @@ from cashloom.errors import ReadBackMismatch
 from cashloom.functions.expressions import derive, named
 from cashloom.functions.text import filled, filled_currency, invoice_number
 from cashloom.ledger.counters import role_rows
-from cashloom.ledger.invoices import with_stored_invoice
-from cashloom.ledger.keys import DEFAULT_CURRENCY, INVOICE_KEY, IS_INVOICE_ROW
+from cashloom.ledger.invoices import with_invoice
+from cashloom.ledger.keys import DEFAULT_CURRENCY, IS_INVOICE_ROW
 from cashloom.ledger.parties import IS_CUSTOMER
 from cashloom.operators.joins import keep_matching, lookup, stack
 from cashloom.operators.merging import differing
 from cashloom.operators.ordered import running_totals
-from cashloom.plans.payments import GROUP, matched_payments, standard_payments
+from cashloom.plans.payments import GROUP, standard_payments
 from cashloom.plans.receipts import FROM_INPUT, group_receipts
 from cashloom.sources.ledger import Ledger, table_path
 from cashloom.sources.outputs import write_table, write_tables
 from cashloom.sources.scratch import materialize
-from cashloom.sources.sheets import FIRST_ROW_NUMBER, ROW_NUMBER, read_sheet, write_sheet
+from cashloom.sources.sheets import ROW_NUMBER, read_sheet, row_number_at, write_sheet
 
 
 def _rows_with(table: DataFrame, value: str, *wanted: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def write_reference_extracts(ledger: Ledger, output: str) -> dict[str, DataFrame
     bases = invoices.select(*named(code=filled_currency("curency_base")))
     default_base = bases.selectExpr(f"if(count(code) = 0, '{DEFAULT_CURRENCY}', NULL)")
     from_bases = _rows_with(ledger["tblconv"], filled_currency("fr_code"), bases, default_base)
-    targets = payments.selectExpr(filled_currency("typed_currency")), invoices.selectExpr(filled_currency("curency_conv"))
+    targets = payments.select("paid_currency"), invoices.selectExpr(filled_currency("curency_conv"))
 
     others = {
         "inv_hdr": _rows_with(ledger["inv_hdr"], "doc_no", invoices.select("doc_no")),
@@ -56,14 +56,12 @@ def write_reference_extracts(ledger: Ledger, output: str) -> dict[str, DataFrame
 
 def write_invoice_sheet(ledger: Ledger, output: str) -> None:
     """Export each payment's invoice row as delimited text, in plan order, and prove that it reads back."""
-    receipts = group_receipts(standard_payments(ledger["payments"]), FROM_INPUT).select(GROUP, "first_row")
-    paying = matched_payments(ledger).where("match_count = 1").select(GROUP, "input_row", "pay_doc_no", *INVOICE_KEY)
-    ordered = running_totals(lookup(paying, receipts, [GROUP]), [], ["first_row", "input_row"], "place")
-    sheet = materialize(
-        with_stored_invoice(ordered, ledger["account_ar_ap"]).selectExpr(
-            f"place + {FIRST_ROW_NUMBER - 1} AS {ROW_NUMBER}", "invoice.*"
-        )
-    )
+    payments, balances = standard_payments(ledger["payments"]), ledger["account_ar_ap"]
+    receipts = group_receipts(payments, FROM_INPUT).select(GROUP, "first_row")
+    paying = lookup(with_invoice(payments, balances, balances.columns).where("match_count = 1"), receipts, [GROUP])
+    plan_order = ["first_row", "input_row"]
+    ordered = running_totals(paying.select(*plan_order, "invoice"), [], plan_order, "place")
+    sheet = materialize(ordered).selectExpr(f"{row_number_at('place')} AS {ROW_NUMBER}", "invoice.*")
     write_sheet(sheet, output)
     if differing({"sheet": (sheet, read_sheet(ledger.spark, output, sheet.schema))}):
         raise ReadBackMismatch(f"the sheet in {output} does not read back as it was written")

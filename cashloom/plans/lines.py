@@ -8,12 +8,15 @@ from cashloom.functions.findings import SEPARATOR, details
 from cashloom.functions.numbers import as_amount, minus, or_zero, plus, ratio
 from cashloom.functions.text import filled
 from cashloom.functions.times import midnight_after
-from cashloom.ledger.invoices import with_invoice_factor
+from cashloom.ledger.invoices import CURRENCY_COLUMNS, with_invoice_factor, with_invoice_header
+from cashloom.ledger.rates import current_rates
 from cashloom.operators.joins import lookup, stack
 from cashloom.operators.ordered import join_in_order
-from cashloom.plans.payments import GROUP, IS_PAYMENT
+from cashloom.plans.payments import GROUP, IS_PAYMENT, invoiced_payments
 from cashloom.plans.receipts import FROM_INVOICES, group_receipts, with_account_rate
 from cashloom.plans.stamp import Stamp
+from cashloom.sources.ledger import Ledger
+from cashloom.sources.scratch import materialize
 
 # General-ledger accounts of a line: receivables, and discounts unless the payment names another.
 RECEIVABLES_ACCOUNT = "110101-00"
@@ -21,10 +24,14 @@ DISCOUNT_ACCOUNT = "750201-00"
 # Line factors that agree to this many places count as one factor.
 FACTOR_PLACES = 9
 
+LINE_AMOUNTS = ("amount", "netamount", "discount", "c_amount", "c_netamount", "c_discount", "account_amount")
+# What a line and its balance update need of the invoice's balance row.
+PRICING_COLUMNS = (*CURRENCY_COLUMNS, "doc_type", "doc_date", "paid_total", "c_paid_total")
+
 _REJECT_REASON = """
     CASE WHEN match_problem IS NOT NULL THEN match_problem
-         WHEN inv_doc_total IS NULL THEN 'MISSING_INV_DOC_TOTAL'
-         WHEN inv_c_doc_total IS NULL THEN 'MISSING_INV_C_DOC_TOTAL'
+         WHEN inv_hdr.doc_total IS NULL THEN 'MISSING_INV_DOC_TOTAL'
+         WHEN inv_hdr.c_doc_total IS NULL THEN 'MISSING_INV_C_DOC_TOTAL'
          WHEN c_paid_amount IS NULL THEN 'MISSING_C_PAID_AMOUNT'
          WHEN factor IS NULL THEN 'NO_LINE_CURENCY_FACTOR'
          WHEN account_factor IS NULL THEN 'NO_PAYMENT_ACCOUNT_FACTOR' END"""
@@ -37,22 +44,22 @@ _LINE_MESSAGE = f"""
         ELSE '' END)"""
 
 
-def priced_payments(matched: DataFrame, rates: DataFrame) -> DataFrame:
-    """Every payment with its invoice factor and amounts in all three currencies.
+def price_payments(matched: DataFrame, receipts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add to payments with both invoice structs their factor and their amounts in all three currencies.
 
-    A payment is ``accepted``, and gives a line, unless it has a ``reject_reason``. ``matched`` is
-    read twice, because the home currency and the account rate belong to the whole receipt.
+    A payment is ``accepted``, and gives a line, unless it has a ``reject_reason``. The home currency,
+    the account rate and the date belong to the whole receipt, and are taken from ``receipts``.
     """
-    terms = with_account_rate(group_receipts(matched, FROM_INVOICES), rates).select(
+    terms = receipts.select(
         GROUP, "home_currency", "account_currency", "account_factor", *named(receipt_date="check_date")
     )
     return derive(
         with_invoice_factor(lookup(matched, terms, [GROUP]), rates),
         reject_reason=_REJECT_REASON,
-        c_amount="inv_c_doc_total",
+        c_amount="inv_hdr.c_doc_total",
         c_netamount="c_paid_amount",
-        c_discount=minus("inv_c_doc_total", "c_paid_amount"),
-        amount=as_amount(ratio("inv_c_doc_total", "factor")),
+        c_discount=minus("inv_hdr.c_doc_total", "c_paid_amount"),
+        amount=as_amount(ratio("inv_hdr.c_doc_total", "factor")),
         netamount=as_amount(ratio("c_paid_amount", "factor")),
         discount=minus("amount", "netamount"),
         account_amount=as_amount("netamount * account_factor"),
@@ -64,6 +71,13 @@ def priced_payments(matched: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def priced_payments(ledger: Ledger) -> DataFrame:
+    """The ledger's waiting payments after ``price_payments``, as one query that scans each invoice table once."""
+    invoiced, rates = invoiced_payments(ledger, PRICING_COLUMNS), current_rates(ledger["tblconv"])
+    receipts = with_account_rate(group_receipts(invoiced, FROM_INVOICES), rates)
+    return price_payments(with_invoice_header(invoiced, ledger["inv_hdr"]), receipts, rates)
+
+
 def line_fields(stamp: Stamp) -> dict[str, str]:
     """A line's references, dates and accounts, as expressions over an accepted payment."""
     applied_at = f"coalesce(receipt_date, {literal(stamp.at)})"
@@ -72,25 +86,30 @@ def line_fields(stamp: Stamp) -> dict[str, str]:
         "pay_user_doc": "invoice_number",
         "acctno": "acctno",
         "pay_apply": applied_at,
-        "pay_doc_date": midnight_after(f"coalesce(arap_doc_date, {applied_at})", days=2),
-        "pay_type": f"coalesce({filled('arap_doc_type')}, 'I')",
+        "pay_doc_date": midnight_after(f"coalesce(invoice.doc_date, {applied_at})", days=2),
+        "pay_type": f"coalesce({filled('invoice.doc_type')}, 'I')",
         "gl_code_amt": literal(RECEIVABLES_ACCOUNT),
         "gl_code_disc": f"coalesce(gl_code_disc, {literal(DISCOUNT_ACCOUNT)})",
-        "subc": "arap_subc",
-        "companyno": "arap_companyno",
-        "division": "arap_division",
-        "depart": "arap_depart",
+        "subc": "invoice.subc",
+        "companyno": "invoice.companyno",
+        "division": "invoice.division",
+        "depart": "invoice.depart",
     }
 
 
+_PAID_TOTALS_AFTER = {
+    "paid_total": plus(or_zero("invoice.paid_total"), "netamount"),
+    "c_paid_total": plus(or_zero("invoice.c_paid_total"), "c_netamount"),
+}
+
+
 def balance_fields(stamp: Stamp) -> dict[str, str]:
     """What one accepted payment, taken alone, would change on its invoice's balance row."""
     return {
         "user_doc": "invoice_number",
-        "doc_total": "inv_doc_total",
-        "c_doc_total": "inv_c_doc_total",
-        "paid_total": plus(or_zero("arap_paid_total"), "netamount"),
-        "c_paid_total": plus(or_zero("arap_c_paid_total"), "c_netamount"),
+        "doc_total": "inv_hdr.doc_total",
+        "c_doc_total": "inv_hdr.c_doc_total",
+        **_PAID_TOTALS_AFTER,
         **stamp.audit_columns("updated"),
     }
 
@@ -102,6 +121,23 @@ def rejected_rows(input_rows: DataFrame, priced: DataFrame) -> DataFrame:
     return stack([input_rows.join(reasons, "input_row"), keyless])
 
 
+def line_details(priced: DataFrame) -> DataFrame:
+    """One row per line: how it was converted, and what it does to its invoice's paid totals."""
+    return priced.where("accepted").select(
+        *("input_row", GROUP, "pay_doc_no", "invoice_number", "account_currency", "base_currency", "invoice_currency"),
+        *("factor", "factor_source", "factor_date", "conversion_mode", "c_netamount"),
+        *named(
+            netamount="double(netamount)",
+            account_amount="double(account_amount)",
+            doc_total_diff=f"double({minus('amount', 'inv_hdr.doc_total')})",
+            paid_total_before="invoice.paid_total",
+            paid_total_after=f"double({_PAID_TOTALS_AFTER['paid_total']})",
+            c_paid_total_before="invoice.c_paid_total",
+            c_paid_total_after=_PAID_TOTALS_AFTER["c_paid_total"],
+        ),
+    )
+
+
 def payment_traces(priced: DataFrame) -> DataFrame:
     """Per receipt, one line of text that lists its invoices in input order and how each is converted."""
     conversion = details(
@@ -110,6 +146,10 @@ def payment_traces(priced: DataFrame) -> DataFrame:
         INVOICE_CURRENCY="invoice_currency",
         MODE="conversion_mode",
     )
-    entries = derive(priced, trace=f"if(accepted, concat('PAY_DOC_NO_DERIVED=', pay_doc_no, ':', {conversion}), NULL)")
-    modes = priced.groupBy(GROUP).agg(*named(conversion_modes=code_list("if(accepted, conversion_mode, NULL)")))
+    entry = named(
+        trace=f"if(accepted, concat('PAY_DOC_NO_DERIVED=', pay_doc_no, ':', {conversion}), NULL)",
+        mode="if(accepted, conversion_mode, NULL)",
+    )
+    entries = materialize(priced.select(GROUP, "input_row", *entry))
+    modes = entries.groupBy(GROUP).agg(*named(conversion_modes=code_list("mode")))
     return join_in_order(entries, [GROUP], "input_row", "trace", SEPARATOR).join(modes, GROUP)

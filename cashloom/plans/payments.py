@@ -1,21 +1,30 @@
 """Payment lines in standard form, and the invoices that they name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import derive, named
-from cashloom.functions.text import filled, invoice_number, standard
-from cashloom.ledger.invoices import match_invoices
+from cashloom.functions.text import filled, filled_currency, invoice_number, standard, trimmed
+from cashloom.ledger.invoices import with_invoice, with_invoice_header
 from cashloom.ledger.keys import INVOICE_KEY, keyed_invoices
 from cashloom.operators.joins import keep_matching
 from cashloom.operators.ordered import join_in_order
 from cashloom.sources.ledger import Ledger
+from cashloom.sources.scratch import save
 
 GROUP = "input_hdr_group_id"
 IS_PAYMENT = f"({GROUP} IS NOT NULL AND pay_user_doc IS NOT NULL AND acctno IS NOT NULL)"
 
+# The columns that tell to which part of the business an invoice belongs.
+_OWNER_COLUMNS = ("subc", "companyno", "division", "depart", "curency_base")
+
 
 def standard_payments(rows: DataFrame) -> DataFrame:
-    """The input rows that have their keys. Unfilled header fields are null; ``typed_currency`` keeps its spelling."""
+    """The input rows that have their keys, with unfilled header fields as null.
+
+    ``paid_currency`` is a currency code, whereas ``typed_currency`` keeps the spelling of the input.
+    """
     return rows.where(IS_PAYMENT).select(
         "input_row",
         "upload_file",
@@ -28,26 +37,44 @@ def standard_payments(rows: DataFrame) -> DataFrame:
             acctno=standard("acctno"),
             bank_id=filled("bank_id"),
             typed_currency=filled("account_currency"),
+            paid_currency=filled_currency("account_currency"),
             gl_code_disc=filled("gl_code_disc"),
             note=filled("note"),
         ),
     )
 
 
-def matched_payments(ledger: Ledger) -> DataFrame:
-    """The waiting payments, each with what is known of its invoice."""
-    return match_invoices(standard_payments(ledger["payments"]), ledger)
+def matched_payments(ledger: Ledger, invoice_columns: Sequence[str] = ()) -> DataFrame:
+    """The waiting payments with their ``invoice`` and ``inv_hdr``, or else a ``match_problem``."""
+    invoiced = with_invoice(standard_payments(ledger["payments"]), ledger["account_ar_ap"], invoice_columns)
+    return with_invoice_header(invoiced, ledger["inv_hdr"])
 
 
-def ambiguous_invoices(matched: DataFrame, balances: DataFrame) -> DataFrame:
+def invoiced_payments(ledger: Ledger, invoice_columns: Sequence[str] = ()) -> DataFrame:
+    """The waiting payments with their ``invoice``, and with the values that a receipt takes from it."""
+    payments = standard_payments(ledger["payments"]).drop("upload_file", "uploaded_at")
+    return derive(
+        with_invoice(payments, ledger["account_ar_ap"], [*_OWNER_COLUMNS, *invoice_columns]),
+        invoice_subc=trimmed("invoice.subc"),
+        invoice_division=trimmed("invoice.division"),
+        invoice_depart=trimmed("invoice.depart"),
+        invoice_base=filled_currency("invoice.curency_base"),
+    )
+
+
+def ambiguous_invoices(matched: DataFrame) -> DataFrame:
     """The invoice keys that payments name and that lead to several balance rows or invoice headers."""
-    keys = (
+    finding = named(problem="match_problem", row_count="greatest(match_count, inv_hdr_count)")
+    return (
         matched.where("match_count > 1 OR inv_hdr_count > 1")
-        .groupBy(*INVOICE_KEY, *named(problem="match_problem", row_count="greatest(match_count, inv_hdr_count)"))
+        .groupBy(*INVOICE_KEY, "pay_doc_no", *finding)
         .agg(*named(payment_count="count(*)", receipt_count=f"count(DISTINCT {GROUP})"))
     )
+
+
+def with_document_list(invoice_keys: DataFrame, balances: DataFrame) -> DataFrame:
+    """Add ``doc_nos``: the distinct numbers of each key's invoice rows, ascending and comma-joined."""
+    keys = save(invoice_keys)
     documents = keep_matching(keyed_invoices(balances), keys, INVOICE_KEY).select(*INVOICE_KEY, "doc_no").distinct()
     listed = join_in_order(derive(documents, doc_nos="string(doc_no)"), INVOICE_KEY, "doc_no", "doc_nos", ",")
-    return keys.join(listed, list(INVOICE_KEY)).select(
-        *INVOICE_KEY, "problem", "row_count", "doc_nos", "payment_count", "receipt_count"
-    )
+    return keys.join(listed, list(INVOICE_KEY))

@@ -9,42 +9,59 @@ from cashloom.functions.expressions import derive, literal, named
 from cashloom.functions.findings import joined
 from cashloom.functions.records import as_json
 from cashloom.ledger.counters import COUNTER_KEY, serving_counters, stored_counters
+from cashloom.ledger.invoices import with_invoice_header
 from cashloom.ledger.keys import INVOICE_KEY
 from cashloom.ledger.rates import current_rates
 from cashloom.operators.joins import stack
 from cashloom.plans import layouts, numbering
+from cashloom.plans.assessment import assess_payments
 from cashloom.plans.extracts import write_invoice_sheet, write_reference_extracts
-from cashloom.plans.lines import balance_fields, line_fields, payment_traces, priced_payments, rejected_rows
-from cashloom.plans.payments import GROUP, ambiguous_invoices, matched_payments, standard_payments
+from cashloom.plans.headers import CURRENCY_STATE, FACTOR_COUNT, FAILED_AMOUNT_CHECKS, FROM_LINES, with_header_figures
+from cashloom.plans.lines import (
+    PRICING_COLUMNS,
+    balance_fields,
+    line_details,
+    line_fields,
+    payment_traces,
+    priced_payments,
+    rejected_rows,
+)
+from cashloom.plans.payments import (
+    GROUP,
+    ambiguous_invoices,
+    invoiced_payments,
+    matched_payments,
+    standard_payments,
+    with_document_list,
+)
 from cashloom.plans.plan import ReceiptPlan, write_plan
-from cashloom.plans.readiness import FAILED_AMOUNT_CHECKS, VERDICT, missing_header_fields
+from cashloom.plans.readiness import VERDICT, all_messages, missing_header_fields
 from cashloom.plans.receipts import (
     FROM_INPUT,
     FROM_INVOICES,
     group_receipts,
-    totalled_receipts,
     with_account_rate,
     with_bank_account,
     with_payee,
 )
-from cashloom.plans.screening import overpayments, posted_before
-from cashloom.plans.stamp import TRIAL
+from cashloom.plans.screening import overpayments, posted_before, unnamed_payers
+from cashloom.plans.stamp import TRIAL, Stamp
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.outputs import write_table
 from cashloom.sources.scratch import materialize, scratch_folder
 from cashloom.sources.sheets import read_cell_states
 
 
-def _priced(ledger: Ledger) -> DataFrame:
-    return priced_payments(matched_payments(ledger), current_rates(ledger["tblconv"]))
+def _receipts(ledger: Ledger) -> DataFrame:
+    return group_receipts(invoiced_payments(ledger), FROM_INVOICES)
 
 
-def _receipts(ledger: Ledger) -> DataFrame:
-    return group_receipts(matched_payments(ledger), FROM_INVOICES)
+def _totalled(ledger: Ledger, also: dict[str, str] | None = None) -> DataFrame:
+    return with_header_figures(group_receipts(priced_payments(ledger), FROM_LINES | (also or {})))
 
 
-def _totalled(ledger: Ledger) -> DataFrame:
-    return totalled_receipts(_priced(ledger), current_rates(ledger["tblconv"]))
+def _proposed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return priced_payments(Ledger.from_folder(spark, data_dir)).where("accepted")
 
 
 def _scoped(receipts: DataFrame, ledger: Ledger) -> tuple[DataFrame, DataFrame]:
@@ -57,20 +74,23 @@ def _doubles(*names: str) -> dict[str, str]:
     return {name: f"double({name})" for name in names}
 
 
-def generate_receipt_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def generate_receipt_plan(
+    spark: SparkSession, data_dir: str, output: str | None = None, stamp: Stamp = TRIAL
+) -> DataFrame:
     """Write the whole plan, and say of each new receipt whether it can be inserted."""
-    plan = write_plan(Ledger.from_folder(spark, data_dir), output or scratch_folder(spark, "plan"), TRIAL)
+    plan = write_plan(Ledger.from_folder(spark, data_dir), output or scratch_folder(spark, "plan"), stamp)
     return plan["validation"].select(GROUP, "line_count", *VERDICT)
 
 
 def plan_validation_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new receipt's verdict with all its messages, one per row, in order and by route."""
-    return ReceiptPlan(Ledger.from_folder(spark, data_dir), TRIAL).messages()
+    batch = assess_payments(Ledger.from_folder(spark, data_dir))
+    return all_messages(batch.receipts, batch.payments)
 
 
-def plan_insert_ready_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_insert_ready_rows(spark: SparkSession, data_dir: str, stamp: Stamp = TRIAL) -> DataFrame:
     """Every proposed row with all the columns and defaults of its ledger table, as JSON tagged by sheet."""
-    sheets = ReceiptPlan(Ledger.from_folder(spark, data_dir), TRIAL).sheets
+    sheets = ReceiptPlan(Ledger.from_folder(spark, data_dir), stamp).sheets
     shown = ("output_row_number", GROUP, "ready_to_insert", "doc_no", "line")
     return stack(
         rows.select(
@@ -84,8 +104,9 @@ def plan_insert_ready_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_reference_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the reference rows that the payments need, and count them per table."""
-    extracts = write_reference_extracts(Ledger.from_folder(spark, data_dir), output or scratch_folder(spark, "extracts"))
-    return stack(rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in extracts.items())
+    output = output or scratch_folder(spark, "extracts")
+    extracts = write_reference_extracts(Ledger.from_folder(spark, data_dir), output)
+    return stack(rows.select(*named(table_name=literal(name), row_count="count(*)")) for name, rows in extracts.items())
 
 
 def export_with_cell_states(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -105,7 +126,8 @@ def match_payments_to_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 def ambiguous_invoice_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated invoice keys to clean up before the payments can be planned safely."""
     ledger = Ledger.from_folder(spark, data_dir)
-    return ambiguous_invoices(matched_payments(ledger), ledger["account_ar_ap"])
+    keys = with_document_list(ambiguous_invoices(matched_payments(ledger)), ledger["account_ar_ap"])
+    return keys.select(*INVOICE_KEY, "problem", "row_count", "doc_nos", "payment_count", "receipt_count")
 
 
 def receipt_input_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +138,9 @@ def receipt_input_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_invoice_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sub-account, company and currency state that each new receipt takes from its invoices."""
-    return _receipts(Ledger.from_folder(spark, data_dir)).select(
+    ledger = Ledger.from_folder(spark, data_dir)
+    matched = with_invoice_header(invoiced_payments(ledger, ["curency_state"]), ledger["inv_hdr"])
+    return group_receipts(matched, FROM_INVOICES | CURRENCY_STATE).select(
         GROUP, "matched_count", "subc", "companyno", "mixed_subc", "mixed_companyno", "curency_state", "state_source"
     )
 
@@ -141,6 +165,12 @@ def receipt_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_master_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts to repair in the customer table, with the cause and the receipts that wait for each."""
+    ledger = Ledger.from_folder(spark, data_dir)
+    return unnamed_payers(_receipts(ledger), ledger["custvend"])
+
+
 def receipt_account_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate from each new receipt's home currency to the currency that it was paid in."""
     ledger = Ledger.from_folder(spark, data_dir)
@@ -157,7 +187,7 @@ def receipt_account_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_invoice_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currency factor of each paid invoice, with its source and date."""
     return (
-        _priced(Ledger.from_folder(spark, data_dir))
+        priced_payments(Ledger.from_folder(spark, data_dir))
         .where("match_problem IS NULL")
         .select("input_row", "base_currency", "invoice_currency", "factor", "factor_source", "factor_date")
     )
@@ -166,33 +196,37 @@ def payment_invoice_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_payment_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the input rows that give no line, and list them with their first reason."""
     ledger = Ledger.from_folder(spark, data_dir)
-    rejected = rejected_rows(ledger["payments"], _priced(ledger))
+    rejected = rejected_rows(ledger["payments"], priced_payments(ledger))
     quarantine = write_table(rejected, f"{output or scratch_folder(spark, 'quarantine')}/rejected_payments")
     return quarantine.select("input_row", "upload_file", "pay_doc_no", "reason")
 
 
 def plan_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts of each proposed line in the invoice, base and payment currency."""
-    lines = _priced(Ledger.from_folder(spark, data_dir)).where("accepted")
     converted = named(**_doubles("amount", "netamount", "discount", "account_amount"))
+    lines = _proposed_lines(spark, data_dir)
     return lines.select("input_row", GROUP, "pay_doc_no", "c_amount", "c_netamount", "c_discount", *converted)
 
 
-def plan_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_line_fields(spark: SparkSession, data_dir: str, stamp: Stamp = TRIAL) -> DataFrame:
     """The invoice references, dates and ledger accounts of each proposed line."""
-    lines = _priced(Ledger.from_folder(spark, data_dir)).where("accepted")
-    return lines.select("input_row", *named(**line_fields(TRIAL)))
+    return _proposed_lines(spark, data_dir).select("input_row", *named(**line_fields(stamp)))
 
 
-def plan_invoice_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_invoice_updates(spark: SparkSession, data_dir: str, stamp: Stamp = TRIAL) -> DataFrame:
     """The paid totals that each proposed line, taken alone, would give its invoice."""
-    lines = _priced(Ledger.from_folder(spark, data_dir)).where("accepted")
-    return derive(lines.select("input_row", *named(doc_no="pay_doc_no", **balance_fields(TRIAL))), **_doubles("paid_total"))
+    updates = _proposed_lines(spark, data_dir).select("input_row", *named(doc_no="pay_doc_no", **balance_fields(stamp)))
+    return derive(updates, **_doubles("paid_total"))
 
 
 def plan_payment_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable line per new receipt of the invoices that it pays and how each is converted."""
-    return payment_traces(_priced(Ledger.from_folder(spark, data_dir)))
+    return payment_traces(priced_payments(Ledger.from_folder(spark, data_dir)))
+
+
+def plan_line_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full working of each proposed line, one row per line, which suits a receipt of any size."""
+    return line_details(priced_payments(Ledger.from_folder(spark, data_dir)))
 
 
 def plan_header_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -213,47 +247,44 @@ def plan_header_totals(spark: SparkSession, data_dir: str, output: str | None =
 
 def plan_header_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currencies and the factor of each proposed header."""
-    return _totalled(Ledger.from_folder(spark, data_dir)).select(
-        GROUP, "curency_base", "curency_conv", "mixed_base", "mixed_conv", "factor_count", "curency_factor", "rate_status"
-    )
+    currencies = ("curency_base", "curency_conv", "mixed_base", "mixed_conv")
+    receipts = _totalled(Ledger.from_folder(spark, data_dir), also=FACTOR_COUNT)
+    return receipts.select(GROUP, *currencies, "factor_count", "curency_factor", "rate_status")
 
 
 def plan_missing_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required header fields that each new receipt cannot fill."""
     ledger = Ledger.from_folder(spark, data_dir)
-    receipts, _ = _scoped(with_payee(_totalled(ledger), ledger["custvend"]), ledger)
-    return missing_header_fields(receipts)
+    receipts, _ = _scoped(_totalled(ledger, also=FROM_INVOICES), ledger)
+    return missing_header_fields(with_payee(receipts, ledger["custvend"]))
 
 
 def number_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document, check and running number of each new receipt."""
     ledger = Ledger.from_folder(spark, data_dir)
-    receipts, serving = _scoped(_receipts(ledger), ledger)
-    draws = numbering.draw_numbers(numbering.header_requests(receipts), serving)
-    return draws.groupBy(GROUP, "companyno", *named(division_key="scope_division")).agg(*named(**numbering.HEADER_NUMBERS))
+    numbers = numbering.header_numbers(*_scoped(_receipts(ledger), ledger))
+    return numbers.withColumnRenamed("scope_division", "division_key")
 
 
 def number_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch number of each company and division among the new receipts."""
     ledger = Ledger.from_folder(spark, data_dir)
-    receipts, serving = _scoped(_receipts(ledger), ledger)
-    return numbering.draw_numbers(numbering.batch_requests(receipts), serving).select(
-        "companyno", *named(division_key="scope_division"), "first_row", "receipt_count", *named(batch_no="number")
-    )
+    numbers = numbering.batch_numbers(*_scoped(_receipts(ledger), ledger))
+    return numbers.withColumnRenamed("scope_division", "division_key")
 
 
 def number_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each proposed line, running on from receipt to receipt."""
     ledger = Ledger.from_folder(spark, data_dir)
-    receipts, serving = _scoped(_receipts(ledger), ledger)
-    draws = numbering.draw_numbers(numbering.line_requests(_priced(ledger), receipts), serving)
-    return draws.select("input_row", GROUP, *named(line="number"))
+    # With the same invoice columns on both sides, Spark looks the invoices up only once.
+    receipts = group_receipts(invoiced_payments(ledger, PRICING_COLUMNS), FROM_INVOICES)
+    return numbering.line_numbers(priced_payments(ledger), *_scoped(receipts, ledger))
 
 
 def plan_counter_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the plan would advance each counter."""
     ledger = Ledger.from_folder(spark, data_dir)
-    usage = numbering.counter_usage(*_scoped(_totalled(ledger), ledger))
+    usage = numbering.counter_usage(*_scoped(_totalled(ledger, also=FROM_INVOICES), ledger))
     return usage.select(*COUNTER_KEY, "counter_before", "counter_after", "increment_used", "source_row_count")
 
 
@@ -265,4 +296,4 @@ def already_posted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_over_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting payments that would take their invoice past its total."""
-    return overpayments(matched_payments(Ledger.from_folder(spark, data_dir)))
+    return overpayments(Ledger.from_folder(spark, data_dir))

@@ -1,24 +1,22 @@
 """New receipts: one row per group of payments, completed from the reference tables.
 
 Every aggregate here has a small, fixed state, so a receipt of any size is combined where its
-payments lie. The three sets of aggregates need ever more from their input; Spark drops those whose
-results a query does not use.
+payments lie. Spark drops those whose results a query does not use.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from cashloom.functions.aggregates import code_list, first_known, only_value, total, varies
+from cashloom.functions.aggregates import first_known, varies
 from cashloom.functions.expressions import derive, named
-from cashloom.functions.numbers import as_amount, beyond, minus, or_zero, ratio
-from cashloom.functions.text import currency_code, division_key, trimmed
+from cashloom.functions.text import division_key
 from cashloom.ledger.keys import DEFAULT_CURRENCY
 from cashloom.ledger.parties import bank_accounts, customers
 from cashloom.ledger.rates import with_rate
 from cashloom.operators.joins import lookup
 from cashloom.plans.payments import GROUP
 
-LINE_AMOUNTS = ("amount", "netamount", "discount", "c_amount", "c_netamount", "c_discount", "account_amount")
-
 # Header values that are typed on every payment line, by the name that messages give them.
 TYPED_FIELDS = {
     "BANK_ID": "bank_id",
@@ -34,60 +32,33 @@ def _input_problem(name: str, value: str) -> str:
     return f"CASE WHEN {varies(value)} THEN 'INCONSISTENT_{name}' WHEN min({value}) IS NULL THEN {missing} END"
 
 
-def _accepted(value: str) -> str:
-    return f"if(accepted, {value}, NULL)"
-
-
 # Over ``standard_payments``.
 FROM_INPUT = {
     "first_row": "min(input_row)",
     "payment_count": "count(*)",
     "bank_id": first_known("bank_id"),
-    "account_currency": currency_code(first_known("typed_currency")),
+    "account_currency": first_known("paid_currency"),
     "check_date": first_known("check_date"),
     "acctno": first_known(TYPED_FIELDS["ACCTNO_INPUT"]),
     "note": first_known("note"),
     "input_problems": f"array({', '.join(_input_problem(name, value) for name, value in TYPED_FIELDS.items())})",
 }
 
-# Over ``matched_payments``.
+# Over ``invoiced_payments``.
 FROM_INVOICES = FROM_INPUT | {
     "matched_count": "count(pay_doc_no)",
-    "home_currency": f"coalesce(min(arap_base), '{DEFAULT_CURRENCY}')",
-    "subc": trimmed(first_known("arap_subc")),
-    "companyno": first_known("arap_companyno"),
-    "invoice_division": trimmed(first_known("arap_division")),
-    "invoice_depart": trimmed(first_known("arap_depart")),
-    "mixed_subc": varies(trimmed("arap_subc")),
-    "mixed_companyno": varies("arap_companyno"),
-    "curency_state": "coalesce(greatest(max(inv_state), max(arap_state)), 1)",
-    "state_source": """CASE WHEN max(inv_state) IS NULL AND max(arap_state) IS NULL THEN 'DEFAULT_1'
-                            WHEN max(arap_state) IS NULL THEN 'MAX_INV_HDR'
-                            WHEN max(inv_state) IS NULL THEN 'MAX_ARAP'
-                            ELSE 'MAX_INV_HDR+ARAP' END""",
-    "match_problems": "collect_set(match_problem)",
-}
-
-# Over ``priced_payments``.
-FROM_LINES = FROM_INVOICES | {
-    "line_count": "count_if(accepted)",
-    **{f"sum_line_{name}": total(_accepted(name)) for name in LINE_AMOUNTS},
-    "least_base": f"min({_accepted('base_currency')})",
-    "least_conv": f"min({_accepted('invoice_currency')})",
-    "mixed_base": varies(_accepted("base_currency")),
-    "mixed_conv": varies(_accepted("invoice_currency")),
-    "factor_count": "count(DISTINCT compared_factor)",
-    "common_factor": only_value("compared_factor"),
-    "first_factor_date": first_known(_accepted("factor_date")),
-    "factor_sources": code_list(_accepted("factor_source")),
-    "conversion_modes": code_list(_accepted("conversion_mode")),
-    "line_message_count": "count(line_message)",
-    "first_line_message": first_known("line_message"),
+    "home_currency": f"coalesce(min(invoice_base), '{DEFAULT_CURRENCY}')",
+    "subc": first_known("invoice_subc"),
+    "companyno": first_known("invoice.companyno"),
+    "invoice_division": first_known("invoice_division"),
+    "invoice_depart": first_known("invoice_depart"),
+    "mixed_subc": varies("invoice_subc"),
+    "mixed_companyno": varies("invoice.companyno"),
 }
 
 
-def group_receipts(payments: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-    """One row per new receipt with one of the sets of aggregates above."""
+def group_receipts(payments: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    """One row per new receipt with the given aggregates over its payments."""
     return payments.groupBy(GROUP).agg(*named(**aggregates))
 
 
@@ -101,14 +72,15 @@ def with_bank_account(receipts: DataFrame, bank_rows: DataFrame) -> DataFrame:
     accounts = bank_accounts(bank_rows).withColumnsRenamed({"bank_id": "bank_key", "account_currency": "currency_key"})
     keyed = derive(receipts, bank_key="coalesce(bank_id, '')", currency_key="coalesce(account_currency, '')")
     return derive(
-        lookup(keyed, accounts, ["bank_key", "currency_key"], counts=["bank_count"]),
-        account_no="bank_account_no",
-        gl_code="bank_gl_code",
-        company="coalesce(nullif(bank_company, ''), string(companyno))",
-        division="coalesce(nullif(bank_division, ''), invoice_division, bank_division)",
-        depart="coalesce(nullif(bank_depart, ''), invoice_depart, bank_depart)",
-        scope_division=division_key("coalesce(nullif(bank_division, ''), invoice_division)"),
-    )
+        lookup(keyed, accounts, ["bank_key", "currency_key"]),
+        bank_count="coalesce(bank_count, 0)",
+        account_no="bank.account_no",
+        gl_code="bank.gl_code",
+        company="coalesce(nullif(bank.company, ''), string(companyno))",
+        division="coalesce(nullif(bank.division, ''), invoice_division, bank.division)",
+        depart="coalesce(nullif(bank.depart, ''), invoice_depart, bank.depart)",
+        scope_division=division_key("if(bank.division <> '', bank.division, invoice_division)"),
+    ).drop("bank", "bank_key", "currency_key", "invoice_division", "invoice_depart")
 
 
 def with_payee(receipts: DataFrame, party_rows: DataFrame) -> DataFrame:
@@ -118,39 +90,7 @@ def with_payee(receipts: DataFrame, party_rows: DataFrame) -> DataFrame:
     return derive(
         lookup(keyed, names, ["acctno_key", "subc_key"], counts=["customer_count", "name_count"]),
         customer_status="""CASE WHEN customer_count = 0 THEN 'NO_MATCH'
-                                WHEN name_count <> 1 THEN 'MULTIPLE_NAMES'
+                                WHEN payee IS NULL THEN 'MULTIPLE_NAMES'
                                 WHEN customer_count = 1 THEN 'UNIQUE_ROW'
                                 ELSE 'DUPLICATE_ROWS_SAME_NAME' END""",
     )
-
-
-def with_header_figures(receipts: DataFrame) -> DataFrame:
-    """Add the header's amounts, currencies and factor to receipts with line sums and an account rate.
-
-    The factor is the one that all lines share, else the effective one. An amount near zero would
-    make that meaningless, so such a receipt has none.
-    """
-    return derive(
-        receipts,
-        applied="sum_line_amount",
-        amount="sum_line_netamount",
-        netamount="sum_line_netamount",
-        discount=minus("sum_line_amount", "sum_line_netamount"),
-        c_applied="sum_line_c_amount",
-        c_amount="sum_line_c_netamount",
-        c_netamount="sum_line_c_netamount",
-        c_discount=minus("sum_line_c_amount", "sum_line_c_netamount"),
-        account_amount=or_zero(as_amount("sum_line_netamount * account_factor")),
-        curency_base="coalesce(least_base, home_currency)",
-        curency_conv="coalesce(least_conv, least_base, home_currency)",
-        effective_factor=f"if({beyond('amount')}, {ratio('c_amount', 'amount')}, NULL)",
-        curency_factor="coalesce(common_factor, effective_factor)",
-        rate_status="""CASE WHEN common_factor IS NOT NULL THEN 'COMMON_LINE_FACTOR'
-                            WHEN effective_factor IS NOT NULL THEN 'EFFECTIVE_FROM_LINES'
-                            ELSE 'UNAVAILABLE_ZERO_MIXED_FACTOR_AMOUNT' END""",
-    )
-
-
-def totalled_receipts(priced: DataFrame, rates: DataFrame) -> DataFrame:
-    """One row per new receipt with everything that follows from its payments and the rates."""
-    return with_header_figures(with_account_rate(group_receipts(priced, FROM_LINES), rates))

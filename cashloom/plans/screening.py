@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import derive, literal, named
 from cashloom.functions.numbers import AMOUNT_TOLERANCE, minus, or_zero, plus
+from cashloom.functions.text import standard
 from cashloom.ledger.keys import INVOICE_KEY, IS_INVOICE_LINE, IS_R2, IS_VOID, keyed_lines
+from cashloom.ledger.parties import CUSTOMER_KEY, IS_CUSTOMER
 from cashloom.operators.bands import count_nearby
 from cashloom.operators.joins import keep_matching, lookup
 from cashloom.operators.ordered import running_totals
-from cashloom.plans.payments import GROUP
-from cashloom.plans.receipts import FROM_INPUT, group_receipts
-from cashloom.sources.scratch import materialize
+from cashloom.plans.payments import GROUP, matched_payments
+from cashloom.plans.receipts import FROM_INPUT, group_receipts, with_payee
+from cashloom.sources.ledger import Ledger
+from cashloom.sources.scratch import save
 
 
 def posted_before(payments: DataFrame, lines: DataFrame) -> DataFrame:
@@ -20,28 +23,52 @@ def posted_before(payments: DataFrame, lines: DataFrame) -> DataFrame:
     waiting = payments.where("invoice_number <> '' AND c_paid_amount IS NOT NULL").select(
         "input_row", GROUP, *INVOICE_KEY, *named(amount="c_paid_amount")
     )
-    waiting = materialize(lookup(waiting, days.where("day IS NOT NULL"), [GROUP], "inner"))
+    waiting = save(lookup(waiting, days.where("day IS NOT NULL"), [GROUP], "inner"))
 
     live = lines.where(f"{IS_R2} AND {IS_INVOICE_LINE} AND NOT {IS_VOID} AND c_netamount IS NOT NULL")
     posted = keyed_lines(live).select(
         *INVOICE_KEY, *named(day="date(pay_apply)", amount="c_netamount", posted_doc_no="doc_no")
     )
-    repeats = count_nearby(waiting, keep_matching(posted, waiting, same_day), same_day, AMOUNT_TOLERANCE, "posted_doc_no")
+    posted = keep_matching(posted, waiting, same_day)
+    repeats = count_nearby(waiting, posted, same_day, AMOUNT_TOLERANCE, "posted_doc_no")
     return lookup(waiting, repeats, [*same_day, "amount"], "inner").select(
         "input_row", GROUP, "posted_doc_no", *named(line_count="nearby_count")
     )
 
 
-def overpayments(matched: DataFrame) -> DataFrame:
+def overpayments(ledger: Ledger) -> DataFrame:
     """The payments after which their invoice, counting earlier ones in the batch, is paid beyond its total."""
-    considered = matched.where("c_paid_amount IS NOT NULL AND inv_c_doc_total IS NOT NULL").select(
-        *INVOICE_KEY, "input_row", "pay_doc_no", "c_paid_amount", "arap_c_paid_total", "inv_c_doc_total"
+    considered = (
+        matched_payments(ledger, ["c_paid_total"])
+        .where("c_paid_amount IS NOT NULL AND inv_hdr.c_doc_total IS NOT NULL")
+        .select(*INVOICE_KEY, "input_row", "pay_doc_no", "c_paid_amount", "invoice.c_paid_total", "inv_hdr.c_doc_total")
     )
     running = derive(
-        running_totals(considered, INVOICE_KEY, ["input_row"], "place", paid_in_batch="c_paid_amount"),
-        running_c_paid=plus(or_zero("arap_c_paid_total"), "paid_in_batch"),
-        c_excess=minus("running_c_paid", "inv_c_doc_total"),
+        running_totals(considered, ["pay_doc_no", *INVOICE_KEY], ["input_row"], "place", paid_in_batch="c_paid_amount"),
+        running_c_paid=plus(or_zero("c_paid_total"), "paid_in_batch"),
+        c_excess=minus("running_c_paid", "c_doc_total"),
     )
     return running.where(f"c_excess > {literal(AMOUNT_TOLERANCE)}").select(
         "input_row", "pay_doc_no", "running_c_paid", "c_excess", *named(earlier_payments="place - 1")
     )
+
+
+def unnamed_payers(receipts: DataFrame, party_rows: DataFrame) -> DataFrame:
+    """Per account and sub-account that has new receipts but no customer name, the ``cause``.
+
+    Receipts without any invoice are left out: they have no sub-account, whatever the customer table holds.
+    """
+    waiting = (
+        with_payee(receipts.where("matched_count > 0"), party_rows)
+        .where("payee IS NULL")
+        .groupBy(*named(acctno="acctno_key", subc="subc_key"), "customer_count", "name_count")
+        .agg(*named(receipt_count="count(*)", payment_count="sum(payment_count)"))
+    )
+    accounts = party_rows.groupBy(*named(acctno=standard("acctno"))).agg(*named(is_customer=f"some({IS_CUSTOMER})"))
+    cause = """CASE WHEN is_customer IS NULL THEN 'UNKNOWN_ACCOUNT'
+                    WHEN NOT is_customer THEN 'NOT_A_CUSTOMER'
+                    WHEN customer_count = 0 THEN 'UNKNOWN_SUB_ACCOUNT'
+                    WHEN name_count = 0 THEN 'NO_NAME'
+                    ELSE 'SEVERAL_NAMES' END"""
+    explained = lookup(waiting, accounts, ["acctno"])
+    return explained.select(*CUSTOMER_KEY, *named(cause=cause), "receipt_count", "payment_count")

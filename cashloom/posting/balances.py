@@ -7,16 +7,14 @@ from cashloom.functions.expressions import derive, named
 from cashloom.functions.numbers import MONEY, or_zero, plus
 from cashloom.functions.text import invoice_number, standard
 from cashloom.ledger.keys import IS_INVOICE_ROW
-from cashloom.ledger.rates import current_rates
 from cashloom.operators.joins import lookup
 from cashloom.operators.merging import fingerprint
 from cashloom.plans.lines import balance_fields, priced_payments, rejected_rows
-from cashloom.plans.payments import matched_payments
 from cashloom.plans.stamp import Stamp
 from cashloom.posting.working_copy import as_ledger
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.outputs import run_together
-from cashloom.sources.scratch import materialize
+from cashloom.sources.scratch import save
 from cashloom.sources.store import TableStore
 
 UPDATED = "_updated"
@@ -36,13 +34,14 @@ def merge_payments(balances: DataFrame, updates: DataFrame) -> DataFrame:
             **{f"_{column}": f"max({column})" for column in _OVERWRITTEN},
         )
     )
-    keyed = derive(balances, _number=f"if({IS_INVOICE_ROW}, {invoice_number('user_doc')}, NULL)", _acctno=standard("acctno"))
-    merged = derive(lookup(keyed, per_invoice, ["doc_no", "_number", "_acctno"]), **{UPDATED: "_paid_total IS NOT NULL"})
+    number = f"if({IS_INVOICE_ROW}, {invoice_number('user_doc')}, NULL)"
+    keyed = derive(balances, _number=number, _acctno=standard("acctno"))
+    merged = lookup(keyed, derive(per_invoice, _paid="true"), ["doc_no", "_number", "_acctno"])
 
     new_values = {column: f"CAST({plus(or_zero(column), f'_{column}')} AS {MONEY})" for column in _GROWS_BY}
     new_values |= {column: f"_{column}" for column in _OVERWRITTEN}
-    changed = derive(merged, **{column: f"if({UPDATED}, {value}, {column})" for column, value in new_values.items()})
-    return changed.select(*balances.columns, UPDATED)
+    changed = derive(merged, **{column: f"if(_paid, {value}, {column})" for column, value in new_values.items()})
+    return changed.selectExpr(*balances.columns, f"_paid IS NOT NULL AS {UPDATED}")
 
 
 def apply_payments(ledger: Ledger, copy: TableStore, stamp: Stamp) -> None:
@@ -55,18 +54,8 @@ def apply_payments(ledger: Ledger, copy: TableStore, stamp: Stamp) -> None:
     if batch in applied:
         return
     current = as_ledger(copy, ledger)
-    priced = priced_payments(matched_payments(current), current_rates(current["tblconv"]))
-    priced = materialize(
-        priced.select(
-            "input_row",
-            "accepted",
-            "reject_reason",
-            "pay_doc_no",
-            "acctno",
-            *_GROWS_BY.values(),
-            *named(doc_no="pay_doc_no", **balance_fields(stamp)),
-        )
-    )
+    outcome = ("input_row", "accepted", "reject_reason", "pay_doc_no", "acctno", *_GROWS_BY.values())
+    priced = save(priced_payments(current).select(*outcome, *named(doc_no="pay_doc_no", **balance_fields(stamp))))
     merged = merge_payments(current["account_ar_ap"], priced.where("accepted")).drop(UPDATED)
     rejected = rejected_rows(ledger["payments"], priced)
     run_together(

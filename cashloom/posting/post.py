@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame
 from cashloom.errors import JobRefused, ReadBackMismatch, StalePlan
 from cashloom.functions.aggregates import total
 from cashloom.functions.expressions import derive, literal, named
-from cashloom.functions.numbers import MONEY, minus, plus
+from cashloom.functions.numbers import MONEY, minus, plus, within
 from cashloom.functions.text import division_key
 from cashloom.ledger.counters import COUNTER_KEY, IS_LIVE, ROLE_OF_ROW, role_rows, stored_counters
 from cashloom.operators.joins import lookup, stack
 from cashloom.operators.merging import differing, fingerprint
+from cashloom.plans.payments import GROUP
 from cashloom.plans.plan import read_plan
 from cashloom.posting.balances import UPDATED, merge_payments
 from cashloom.posting.working_copy import POSTED_TABLES, open_working_copy
-from cashloom.reconcile.headers import check_headers
+from cashloom.reconcile.headers import LINE_SUMS
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.local import local_table
 from cashloom.sources.outputs import run_together
 from cashloom.sources.store import TableStore
 
+type Tables = dict[str, DataFrame]
+
 
 class Mode(StrEnum):
     """How far a posting goes."""
@@ -48,8 +51,8 @@ def post_plan(ledger: Ledger, plan_folder: str, copy_folder: str, mode: Mode = M
         before = {table: copy.read(table) for table in POSTED_TABLES}
         _refuse_unsound(plan, before["counterstbl"])
         changes = {
-            "check_hdr": plan["check_hdr"].select(*before["check_hdr"].columns),
-            "check_line": plan["check_line"].select(*before["check_line"].columns),
+            "check_hdr": plan["check_hdr"].selectExpr(*before["check_hdr"].columns),
+            "check_line": plan["check_line"].selectExpr(*before["check_line"].columns),
             "account_ar_ap": merge_payments(before["account_ar_ap"], plan["arap_update"]),
             "counterstbl": _advance_counters(before["counterstbl"], plan["counter_update"]),
         }
@@ -64,18 +67,32 @@ def post_plan(ledger: Ledger, plan_folder: str, copy_folder: str, mode: Mode = M
     return copy.read("postings").where(f"plan_id = {literal(plan_id)}").drop("plan_id")
 
 
-def _ready_part(plan: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    counters = derive(plan.pop("counter_update").where("ready_receipts > 0"), division_key=division_key("division"))
-    return {name: rows.where("ready_to_insert = 'Y'") for name, rows in plan.items()} | {"counter_update": counters}
+def _ready_part(plan: Tables) -> Tables:
+    counters = derive(plan["counter_update"].where("ready_receipts > 0"), division_key=division_key("division"))
+    sheets = ("check_hdr", "check_line", "arap_update")
+    return {name: plan[name].where("ready_to_insert = 'Y'") for name in sheets} | {"counter_update": counters}
+
+
+def _unbalanced_headers(plan: Tables) -> DataFrame:
+    """The headers that miss the sums of their lines, as after an edit by hand.
+
+    They are paired by group, because the counters of two companies may hand out the same ``doc_no``.
+    """
+    sums = {f"expected_{column}": total(amount) for column, amount in LINE_SUMS.items()}
+    headers = plan["check_hdr"].join(plan["check_line"].groupBy(GROUP).agg(*named(**sums)), GROUP, "left")
+    balanced = " AND ".join(within(minus(column, f"expected_{column}")) for column in LINE_SUMS)
+    return headers.where(f"NOT ({balanced})").select("doc_no")
 
 
-def _refuse_unsound(plan: dict[str, DataFrame], counter_rows: DataFrame) -> None:
+def _overtaken_counters(plan: Tables, counter_rows: DataFrame) -> DataFrame:
     live = stored_counters(counter_rows).select(*COUNTER_KEY, "counter_value")
-    moved = lookup(plan["counter_update"], live, COUNTER_KEY).where("counter_value IS NULL OR counter_value > counter_before")
-    unbalanced = check_headers(plan["check_hdr"], plan["check_line"]).where(
-        "status <> 'MATCH' OR NOT has_lines OR applied IS NULL OR amount IS NULL"
-    )
-    found = run_together(counter_rows.sparkSession, {"counter": moved.first, "header": unbalanced.select("doc_no").first})
+    planned = lookup(plan["counter_update"], live, COUNTER_KEY)
+    return planned.where("counter_value IS NULL OR counter_value > counter_before")
+
+
+def _refuse_unsound(plan: Tables, counter_rows: DataFrame) -> None:
+    searches = {"counter": _overtaken_counters(plan, counter_rows).first, "header": _unbalanced_headers(plan).first}
+    found = run_together(counter_rows.sparkSession, searches)
     if counter := found["counter"]:
         raise StalePlan(f"counter {counter.role} of company {counter.companyno} has moved past the plan or is gone")
     if header := found["header"]:
@@ -90,7 +107,7 @@ def _advance_counters(counter_rows: DataFrame, updates: DataFrame) -> DataFrame:
     return advanced.select(*counter_rows.columns, UPDATED)
 
 
-def _write(changes: dict[str, DataFrame], copy: TableStore) -> dict[str, DataFrame]:
+def _write(changes: Tables, copy: TableStore) -> Tables:
     """Write the headers, then all that refers to them, and return the changes as read back."""
     headers = copy.append("check_hdr", changes["check_hdr"])
     return {"check_hdr": headers} | run_together(
@@ -103,43 +120,47 @@ def _write(changes: dict[str, DataFrame], copy: TableStore) -> dict[str, DataFra
     )
 
 
-def _verify(written: dict[str, DataFrame], plan: dict[str, DataFrame]) -> None:
-    """An invoice that has been paid or removed since it was planned also shows up here."""
+def _planned_balances(updates: DataFrame) -> DataFrame:
+    """Per invoice, the paid totals that the plan saw plus all its ready payments."""
 
-    def planned_total(column: str, amount: str) -> str:
-        return f"CAST({plus(f'min({minus(column, amount)})', total(amount))} AS {MONEY})"
+    def after(column: str, amount: str) -> str:
+        seen = f"min({minus(column, amount)})"
+        return f"CAST({plus(seen, total(amount))} AS {MONEY})"
 
-    planned_balances = (
-        plan["arap_update"]
-        .groupBy("doc_no", "user_doc", "acctno")
-        .agg(*named(paid=planned_total("paid_total", "netamount"), c_paid=planned_total("c_paid_total", "c_netamount")))
-    )
-    pairs = {table: (written[table], plan[table].select(*written[table].columns)) for table in ("check_hdr", "check_line")}
-    pairs["account_ar_ap"] = (
-        written["account_ar_ap"].where(UPDATED).select("doc_no", "acctno", "paid_total", "c_paid_total"),
-        planned_balances.drop("user_doc"),
-    )
-    pairs["counterstbl"] = (
-        role_rows(written["counterstbl"].where(UPDATED)).select(*COUNTER_KEY, "counter").distinct(),
-        plan["counter_update"].select(*COUNTER_KEY, "counter_after"),
-    )
+    totals = named(paid_total=after("paid_total", "netamount"), c_paid_total=after("c_paid_total", "c_netamount"))
+    return updates.groupBy("doc_no", "user_doc", "acctno").agg(*totals).drop("user_doc")
+
+
+def _verify(written: Tables, plan: Tables) -> None:
+    """An invoice that has been paid or removed since it was planned also shows up here."""
+    balances = _planned_balances(plan["arap_update"])
+    pairs = {
+        "check_hdr": (written["check_hdr"], plan["check_hdr"].selectExpr(*written["check_hdr"].columns)),
+        "check_line": (written["check_line"], plan["check_line"].selectExpr(*written["check_line"].columns)),
+        "account_ar_ap": (written["account_ar_ap"].where(UPDATED).select(*balances.columns), balances),
+        "counterstbl": (
+            role_rows(written["counterstbl"].where(UPDATED)).select(*COUNTER_KEY, "counter").distinct(),
+            plan["counter_update"].select(*COUNTER_KEY, "counter_after"),
+        ),
+    }
     if tables := differing(pairs):
         raise ReadBackMismatch(f"nothing was posted: {', '.join(tables)} would differ from the plan")
 
 
-def _count(before: dict[str, DataFrame], changes: dict[str, DataFrame]) -> DataFrame:
+def _count(before: Tables, changes: Tables) -> DataFrame:
+    """The changes of an updated table are all its rows; those of the others are only the new rows."""
+
     def tally(table: str, rows: DataFrame, **counts: str) -> DataFrame:
         return rows.select(*named(table_name=literal(table), **counts))
 
     parts = []
     for table, rows in changes.items():
         if UPDATED in rows.columns:
-            parts += [tally(table, before[table], rows_before="true"), tally(table, rows, rows_updated=UPDATED, rows_after="true")]
+            parts.append(tally(table, before[table], rows_before="true"))
+            parts.append(tally(table, rows, rows_updated=UPDATED, rows_after="true"))
         else:
-            parts += [
-                tally(table, before[table], rows_before="true", rows_after="true"),
-                tally(table, rows, rows_inserted="true", rows_after="true"),
-            ]
+            parts.append(tally(table, before[table], rows_before="true", rows_after="true"))
+            parts.append(tally(table, rows, rows_inserted="true", rows_after="true"))
     names = local_table(parts[0].sparkSession, [[table] for table in changes], "table_name string")
     counts = {name: f"count_if({name})" for name in ("rows_before", "rows_inserted", "rows_updated", "rows_after")}
     return stack([names, *parts]).groupBy("table_name").agg(*named(**counts))

@@ -4,28 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.functions.expressions import named
 from cashloom.plans.plan import write_plan
-from cashloom.plans.stamp import TRIAL
+from cashloom.plans.stamp import TRIAL, Stamp
 from cashloom.posting.balances import apply_payments
-from cashloom.posting.post import post_plan
+from cashloom.posting.post import Mode, post_plan
 from cashloom.posting.resume import RESUMED_TABLES, resume_posting
 from cashloom.posting.working_copy import open_working_copy
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.scratch import scratch_folder
 
 
-def post_receipt_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def post_receipt_plan(
+    spark: SparkSession, data_dir: str, output: str | None = None, stamp: Stamp = TRIAL, mode: Mode = Mode.COMMIT
+) -> DataFrame:
     """Plan all waiting payments, post the ready receipts to the copy at ``output``, and count the changes."""
     ledger = Ledger.from_folder(spark, data_dir)
     plan_folder = scratch_folder(spark, "plan")
-    write_plan(ledger, plan_folder, TRIAL, reports=False)
-    return post_plan(ledger, plan_folder, output or scratch_folder(spark, "ledger"))
+    write_plan(ledger, plan_folder, stamp, reports=False)
+    return post_plan(ledger, plan_folder, output or scratch_folder(spark, "ledger"), mode)
 
 
-def apply_invoice_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def apply_invoice_payments(
+    spark: SparkSession, data_dir: str, output: str | None = None, stamp: Stamp = TRIAL
+) -> DataFrame:
     """The balance table of the copy at ``output`` after all accepted payments have been added to it."""
     ledger = Ledger.from_folder(spark, data_dir)
     copy = open_working_copy(ledger, output or scratch_folder(spark, "ledger"), ("account_ar_ap",))
-    apply_payments(ledger, copy, TRIAL)
+    apply_payments(ledger, copy, stamp)
     return copy.read("account_ar_ap").select(
         "doc_no",
         "line",

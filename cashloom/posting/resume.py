@@ -1,7 +1,9 @@
 """Finishing the posting of saved plans by inserting only the rows that the ledger lacks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField
 
 from cashloom.compare.saved_plans import cell_state
 from cashloom.functions.cells import read_as
@@ -25,9 +27,12 @@ def resume_posting(plan_rows: DataFrame, copy: TableStore) -> DataFrame:
     decided = materialize(_decide(plan_rows, copy))
     rows, unreadable = {}, []
     for table, key in RESUMED_TABLES.items():
-        new = decided.where(f"action = 'INSERTED' AND table_name = '{table}'")
-        rows[table], bad = _typed_rows(new, table, copy.read(table).schema, key)
-        unreadable.append(bad)
+        schema = copy.read(table).schema
+        fields = [field for field in schema if field.name not in key]
+        texts = _cell_texts(decided.where(f"action = 'INSERTED' AND table_name = '{table}'"), table, fields)
+        typed = derive(texts, **{field.name: read_as(field.name, field.dataType) for field in fields})
+        rows[table] = typed.selectExpr(*schema.names)
+        unreadable.append(_unreadable_cells(texts, fields))
 
     rejected = decided.where("action = 'REJECTED'").select(*plan_rows.columns)
     if "rejected_plan_rows" in copy:
@@ -61,24 +66,27 @@ def _decide(plan_rows: DataFrame, copy: TableStore) -> DataFrame:
     return derive(decided, cells="if(action IN ('REJECTED', 'INSERTED'), cells, NULL)")
 
 
-def _typed_rows(saved: DataFrame, table: str, schema: StructType, key: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """The saved rows in the table's schema, and their unreadable cells. A column without a cell takes its default."""
+def _cell_texts(saved: DataFrame, table: str, fields: Sequence[StructField]) -> DataFrame:
+    """The saved rows with one text column per field: its first cell, or without any the table's default."""
     text = f"CASE {cell_state('cell')} WHEN 'VALUE' THEN cell.value WHEN 'BLANK' THEN '' END"
-    split = derive(saved, names=f"transform(cells, cell -> {standard('cell.name')})", texts=f"transform(cells, cell -> {text})")
+    split = derive(
+        saved, names=f"transform(cells, cell -> {standard('cell.name')})", texts=f"transform(cells, cell -> {text})"
+    )
 
     def cell(column: str) -> str:
         place = f"array_position(names, '{column.upper()}')"
         return f"if({place} > 0, get(texts, int({place}) - 1), {literal(SHEETS[table].defaults.get(column))})"
 
-    from_cells = [field for field in schema if field.name not in key]
-    texts = split.select("plan_row_id", *key, *named(**{field.name: cell(field.name) for field in from_cells}))
-    typed = derive(texts, **{field.name: read_as(field.name, field.dataType) for field in from_cells})
+    cells = named(**{field.name: cell(field.name) for field in fields})
+    return split.select("plan_row_id", *RESUMED_TABLES[table], *cells)
+
 
+def _unreadable_cells(texts: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     checks = (
         f"struct('{field.name.upper()}' AS column_name, {field.name} AS cell,"
         f" {field.name} <> '' AND {read_as(field.name, field.dataType)} IS NULL AS unreadable)"
-        for field in from_cells
+        for field in fields
         if not isinstance(field.dataType, StringType)
     )
-    unreadable = texts.selectExpr("plan_row_id", f"inline(array({', '.join(checks)}))").where("unreadable")
-    return typed.select(*schema.names), unreadable.drop("unreadable")
+    cells = texts.selectExpr("plan_row_id", f"inline(array({', '.join(checks)}))")
+    return cells.where("unreadable").drop("unreadable")

@@ -11,12 +11,16 @@ from cashloom.functions.expressions import derive, literal, named
 from cashloom.functions.findings import details, names_where
 from cashloom.functions.numbers import AMOUNT_TOLERANCE, beyond, minus, or_zero, plus, usable, within
 from cashloom.functions.times import seconds_after
-from cashloom.ledger.keys import BALANCE_KEY, IS_VOID, keyed_balances, keyed_invoices, keyed_lines
+from cashloom.ledger.keys import BALANCE_KEY, IS_VOID, LINE_KEY_COLUMNS, keyed_balances, keyed_invoices, keyed_lines
 from cashloom.operators.joins import lookup
 
 # Writes of one posting lie at most this many seconds apart.
 POSTING_SECONDS = 120
 
+# All that the diagnosis reads of a balance row and of a line.
+BALANCE_INPUT = ("doc_no", "line", "doc_category", "user_doc", "acctno", "paid_total", "c_paid_total", "curency_factor")
+HISTORY_INPUT = (*LINE_KEY_COLUMNS, "netamount", "c_netamount")
+
 _FAILED_CHECKS = names_where(
     {
         "PAID_TOTAL_EQ_SUM_HISTORY_LINE_NETAMOUNT": f"NOT {within('paid_diff')}",
@@ -39,11 +43,8 @@ def diagnose_balances(balances: DataFrame, lines: DataFrame) -> DataFrame:
     A cent of base currency is worth more than a cent of a weak invoice currency, so a converted
     difference within the tolerance times the factor is ``MATCH_WITHIN_ROUNDING``.
     """
-    history = (
-        keyed_lines(lines)
-        .groupBy(*BALANCE_KEY)
-        .agg(*named(payment_line_count="count(line)", expected_paid=total("netamount"), expected_c_paid=total("c_netamount")))
-    )
+    sums = named(expected_paid=total("netamount"), expected_c_paid=total("c_netamount"))
+    history = keyed_lines(lines).groupBy(*BALANCE_KEY).agg(*named(payment_line_count="count(line)"), *sums)
     measured = lookup(keyed_balances(balances), history, BALANCE_KEY, counts=["payment_line_count"]).select(
         "doc_no",
         *named(doc_category="pay_doc_category"),
@@ -72,11 +73,8 @@ def diagnose_balances(balances: DataFrame, lines: DataFrame) -> DataFrame:
 
 def explain_differences(balances: DataFrame, lines: DataFrame) -> DataFrame:
     """The invoices whose paid total differs from their history, with the first ``cause`` that accounts for it."""
-    history = (
-        keyed_lines(lines)
-        .groupBy(*BALANCE_KEY)
-        .agg(*named(paid=total("netamount"), last_added="max(added_dte)", **{c: total(part) for c, part in _CAUSES.items()}))
-    )
+    sums = named(paid=total("netamount"), **{cause: total(part) for cause, part in _CAUSES.items()})
+    history = keyed_lines(lines).groupBy(*BALANCE_KEY).agg(*named(last_added="max(added_dte)"), *sums)
     invoices = lookup(keyed_invoices(balances), history, BALANCE_KEY, "inner")
     differing = derive(invoices, paid_diff=minus(or_zero("paid_total"), "paid")).where(beyond("paid_diff"))
     explained = " ".join(f"WHEN {within(plus('paid_diff', cause))} THEN '{cause}'" for cause in _CAUSES)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cashloom.functions.aggregates import code_list, total
 from cashloom.functions.expressions import derive, named
 from cashloom.functions.findings import joined, labelled, names_where
-from cashloom.functions.numbers import FACTOR_TOLERANCE, beyond, finite, minus, or_zero, ratio, usable, within
+from cashloom.functions.numbers import FACTOR_TOLERANCE, beyond, finite, minus, or_zero, plus, ratio, usable, within
 from cashloom.functions.text import BLANK_KEY
 from cashloom.ledger.keys import RECEIPT_KEY, keyed_headers, keyed_lines
 from cashloom.operators.joins import lookup
@@ -40,6 +40,8 @@ _IS_BROKEN = {
     for column in IDENTITIES
 }
 
+# All that the checks read of a header.
+HEADER_INPUT = (*RECEIPT_KEY, "check_no", "check_date", "account_amount", *IDENTITIES)
 REPORT_COLUMNS = (
     *RECEIPT_KEY,
     *"check_no check_date status classification errors warnings failed_checks has_lines line_count".split(),
@@ -85,7 +87,7 @@ def check_headers(headers: DataFrame, lines: DataFrame) -> DataFrame:
     def residual(column: str) -> str:
         return f"{column} - {ratio(or_zero(f'c_{column}'), usable('curency_factor'))}"
 
-    stored = keyed_headers(headers).selectExpr(*RECEIPT_KEY, "check_no", "check_date", "account_amount", *IDENTITIES)
+    stored = keyed_headers(headers).selectExpr(*HEADER_INPUT)
     measured = derive(
         lookup(stored, line_totals(lines), RECEIPT_KEY, counts=["iv_line_count"]),
         has_lines="line_count IS NOT NULL",
@@ -125,3 +127,26 @@ def check_headers(headers: DataFrame, lines: DataFrame) -> DataFrame:
             if_status("MATCH_WITHIN_FACTOR_PRECISION", "HEADER_BASE_AMOUNT_FACTOR_PRECISION"),
         ),
     )
+
+
+def explain_other_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The headers with lines that pay no invoice, and how these lines bear on the header's ``c_amount``.
+
+    The ``treatment`` is ``INCLUDED`` or ``LEFT_OUT`` if the amount equals the sum with or without
+    them, ``NO_EFFECT`` if it equals both, and otherwise ``UNEXPLAINED``.
+    """
+    is_other = "pay_doc_category <> 'IV'"
+    sums = named(
+        other_line_count=f"count_if({is_other})",
+        invoice_amount=total(f"if({is_other}, NULL, c_netamount)"),
+        other_amount=total(f"if({is_other}, c_netamount, NULL)"),
+    )
+    mixed = keyed_lines(lines).groupBy(*RECEIPT_KEY).agg(*sums).where("other_line_count > 0")
+    receipts = lookup(keyed_headers(headers).select(*RECEIPT_KEY, "c_amount"), mixed, RECEIPT_KEY, "inner")
+    with_them = within(minus("c_amount", plus("invoice_amount", "other_amount")))
+    without_them = within(minus("c_amount", "invoice_amount"))
+    treatment = f"""CASE WHEN {with_them} AND {without_them} THEN 'NO_EFFECT'
+                         WHEN {with_them} THEN 'INCLUDED'
+                         WHEN {without_them} THEN 'LEFT_OUT'
+                         ELSE 'UNEXPLAINED' END"""
+    return derive(receipts, treatment=treatment)

@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame
 from cashloom.functions.expressions import derive, literal, named
 from cashloom.functions.findings import joined, labelled, link_problem, names_where
 from cashloom.functions.numbers import AMOUNT_TOLERANCE, FACTOR_TOLERANCE, beyond, minus, ratio
-from cashloom.ledger.keys import BALANCE_KEY, RECEIPT_KEY, keyed_balances, keyed_headers, keyed_lines
+from cashloom.ledger.keys import BALANCE_KEY, LINE_KEY_COLUMNS, RECEIPT_KEY, keyed_balances, keyed_headers, keyed_lines
 from cashloom.operators.joins import count_by, lookup
 from cashloom.sources.schemas import ADJUSTMENTS
 
 STORED_AMOUNTS = ("amount", "netamount", "discount", "c_amount", "c_netamount", "c_discount")
+# All that the checks read of a line.
+LINE_INPUT = (*LINE_KEY_COLUMNS, *STORED_AMOUNTS, *ADJUSTMENTS)
 
 # Two plain comparisons rather than abs(), so that a filter on them can skip whole row groups.
 _IS_USED = {
-    name.upper(): f"({name} > {literal(AMOUNT_TOLERANCE)} OR {name} < {literal(-AMOUNT_TOLERANCE)})" for name in ADJUSTMENTS
+    name.upper(): f"({name} > {literal(AMOUNT_TOLERANCE)} OR {name} < {literal(-AMOUNT_TOLERANCE)})"
+    for name in ADJUSTMENTS
 }
 
 _IS_BROKEN = {

@@ -14,10 +14,10 @@ from cashloom.operators.joins import lookup, stack
 from cashloom.operators.ordered import top_per_group
 from cashloom.reconcile import scopes
 from cashloom.reconcile.balances import diagnose_balances, explain_differences
-from cashloom.reconcile.headers import LINE_SUMS, check_headers
+from cashloom.reconcile.headers import LINE_SUMS, check_headers, explain_other_lines
 from cashloom.reconcile.incremental import RESULTS, revalidate
 from cashloom.reconcile.lines import adjusted_lines, check_lines
-from cashloom.reconcile.report import reconcile_exports
+from cashloom.reconcile.report import overview, reconcile, reconcile_exports, status_counts
 from cashloom.reconcile.scopes import Recent
 from cashloom.sources.ledger import Ledger, table_path
 from cashloom.sources.scratch import scratch_folder
@@ -34,6 +34,12 @@ def validate_ledger_exports(spark: SparkSession, data_dir: str, output: str | No
     return reconcile_exports(spark, *exports, output or scratch_folder(spark, "reconciliation"))["summary"]
 
 
+def reconciliation_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A health check of the whole ledger that writes nothing: one row per area, with a count per status."""
+    ledger = Ledger.from_folder(spark, data_dir)
+    return overview(status_counts(reconcile(ledger["check_hdr"], ledger["check_line"], ledger["account_ar_ap"])))
+
+
 def validate_recent_receipts(
     spark: SparkSession, data_dir: str, output: str | None = None, recent: Recent = MOST_RECENT
 ) -> DataFrame:
@@ -65,16 +71,19 @@ def validate_listed_receipts(
             selection.scope,
             selection.headers.select("doc_no", *named(header_count="1")),
             selection.lines.select("doc_no", *named(line_count="1")),
-            reports["lines"].select("doc_no", *named(iv_line_count="1", mismatch_line_count="int(status = 'MISMATCH')")),
+            reports["lines"].select("doc_no", *named(iv_line_count="1")),
+            reports["lines"].where("status = 'MISMATCH'").select("doc_no", *named(mismatch_line_count="1")),
             selection.per_receipt(selection.history, "history_line_count"),
         ]
     )
-    return tallies.groupBy("doc_no").agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in tallies.columns[1:]}))
+    counts = {name: f"coalesce(sum({name}), 0)" for name in tallies.columns if name != "doc_no"}
+    return tallies.groupBy("doc_no").agg(*named(**counts))
 
 
 def select_validation_scopes(spark: SparkSession, data_dir: str, recent: Recent = FIRST_HALF_OF_2026) -> DataFrame:
     """The most recent same-currency and cross-currency receipts of a period, ranked within each mode."""
-    candidates = scopes.candidate_headers(Ledger.from_folder(spark, data_dir), recent).where("currency_mode IS NOT NULL")
+    ledger = Ledger.from_folder(spark, data_dir)
+    candidates = scopes.candidate_headers(ledger, recent).where("currency_mode IS NOT NULL")
     ranked = top_per_group(candidates, ["currency_mode"], scopes.newest_first(), recent.count, "place")
     return ranked.select("currency_mode", "place", "doc_no", "check_date")
 
@@ -117,7 +126,14 @@ def receipt_header_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_receipt_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every stored header, with the identities that it breaks."""
     ledger = Ledger.from_folder(spark, data_dir)
-    return check_headers(ledger["check_hdr"], ledger["check_line"]).select(*RECEIPT_KEY, "has_lines", "failed_checks", "status")
+    headers = check_headers(ledger["check_hdr"], ledger["check_line"])
+    return headers.select(*RECEIPT_KEY, "has_lines", "failed_checks", "status")
+
+
+def explain_out_of_scope_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each receipt with advances or miscellaneous lines, whether its header counts them."""
+    ledger = Ledger.from_folder(spark, data_dir)
+    return explain_other_lines(ledger["check_hdr"], ledger["check_line"])
 
 
 def diagnose_paid_totals(spark: SparkSession, data_dir: str) -> DataFrame:

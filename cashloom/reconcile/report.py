@@ -11,7 +11,7 @@ from cashloom.reconcile.headers import REPORT_COLUMNS, check_headers
 from cashloom.reconcile.lines import check_lines
 from cashloom.session import apply_defaults
 from cashloom.sources.exports import read_export
-from cashloom.sources.outputs import write_tables
+from cashloom.sources.outputs import write_table, write_tables
 
 # Each detail report's name in the summary, and whether a mismatch in it fails the reconciliation.
 AREAS = {
@@ -43,10 +43,12 @@ def reconcile(
     When ``lines`` is only a selection, ``header_lines`` gives all lines of its receipts and
     ``history_lines`` all payments of its invoices.
     """
+    header_lines = lines if header_lines is None else header_lines
+    history_lines = lines if history_lines is None else history_lines
     return {
         "lines": check_lines(lines, headers, balances),
-        "headers": check_headers(headers, lines if header_lines is None else header_lines).selectExpr(*REPORT_COLUMNS),
-        "balances": diagnose_balances(balances, lines if history_lines is None else history_lines),
+        "headers": check_headers(headers, header_lines).selectExpr(*REPORT_COLUMNS),
+        "balances": diagnose_balances(balances, history_lines),
     }
 
 
@@ -59,13 +61,17 @@ def status_counts(reports: Mapping[str, DataFrame]) -> DataFrame:
     return count_by(statuses, ["area", "status", "gating"], "row_count")
 
 
+def overview(counts: DataFrame) -> DataFrame:
+    """The ``status_counts`` as one row per area, with its ``total`` and a column per status."""
+    by_status = {status.lower(): f"sum(if(status = '{status}', row_count, 0))" for status in STATUSES}
+    return counts.groupBy("area", "gating").agg(*named(total="sum(row_count)", **by_status))
+
+
 def write_reconciliation(reports: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
     """Write the reports, then their ``summary`` and an ``overview`` with one row per area."""
     written = write_tables(reports, output)
-    summary = status_counts(written)
-    by_status = {status.lower(): f"sum(if(status = '{status}', row_count, 0))" for status in STATUSES}
-    overview = summary.groupBy("area", "gating").agg(*named(total="sum(row_count)", **by_status))
-    return written | write_tables({"summary": summary, "overview": overview}, output)
+    summary = write_table(status_counts(written), f"{output}/summary")
+    return written | {"summary": summary, "overview": write_table(overview(summary), f"{output}/overview")}
 
 
 def reconcile_exports(

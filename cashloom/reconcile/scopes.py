@@ -1,6 +1,7 @@
 """Reconciling a chosen set of receipts together with their invoices and those invoices' whole history."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,10 +14,13 @@ from cashloom.functions.text import currency_code
 from cashloom.functions.times import on_days
 from cashloom.ledger.keys import IS_INVOICE_LINE, IS_INVOICE_ROW, IS_R2, IS_STANDARD_HEADER
 from cashloom.operators.joins import count_by, keep_matching, lookup
+from cashloom.reconcile.balances import BALANCE_INPUT, HISTORY_INPUT
+from cashloom.reconcile.headers import HEADER_INPUT
+from cashloom.reconcile.lines import LINE_INPUT
 from cashloom.reconcile.report import reconcile, write_reconciliation
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.local import local_table
-from cashloom.sources.scratch import materialize, materialize_all, save_step
+from cashloom.sources.scratch import materialize, materialize_all, save, save_step
 
 CURRENCY_MODES = ("all", "same", "cross")
 
@@ -63,7 +67,8 @@ def candidate_headers(ledger: Ledger, recent: Recent) -> DataFrame:
     """The standard headers that pay an invoice and fit the dates and mode, with their ``currency_mode``."""
     mode = f"""CASE {currency_code("account_currency")} = {currency_code("curency_conv")}
                WHEN true THEN 'same' WHEN false THEN 'cross' END"""
-    dated = ledger["check_hdr"].where(f"{IS_STANDARD_HEADER} AND {on_days('check_date', recent.first_day, recent.last_day)}")
+    in_range = on_days("check_date", recent.first_day, recent.last_day)
+    dated = ledger["check_hdr"].where(f"{IS_STANDARD_HEADER} AND {in_range}")
     headers = dated.select("doc_no", "check_date", *named(currency_mode=mode))
     if recent.currency_mode != "all":
         headers = headers.where(f"currency_mode = '{recent.currency_mode}'")
@@ -93,20 +98,24 @@ def listed_scope(spark: SparkSession, text: str) -> DataFrame:
 def select_receipts(ledger: Ledger, scope: DataFrame, *, allow_empty: bool = False) -> Selection:
     """Fetch the rows for a scope, scanning each ledger table once per purpose.
 
-    The keys are written before they are used. Spark then knows their true size, and broadcasts a
-    short list instead of shuffling the ledger, while a long list still gets a shuffled join.
+    The keys are saved before they are used, so that a short list is broadcast and the ledger stays where it is.
     """
     scope, size = save_step(scope.distinct(), receipts="count(*)")
     if not size["receipts"] and not allow_empty:
         raise InvalidScope("no receipt lies in the requested scope")
-    lines = materialize(lookup(ledger["check_line"].where(IS_R2), scope, ["doc_no"], "left_semi"))
-    paid, _ = save_step(lines.where(IS_INVOICE_LINE).select("pay_doc_no").distinct(), invoices="count(*)")
-    others = materialize_all(
-        headers=lookup(ledger["check_hdr"].where(IS_STANDARD_HEADER), scope, ["doc_no"], "left_semi"),
-        invoices=lookup(ledger["account_ar_ap"].where(IS_INVOICE_ROW), paid.toDF("doc_no"), ["doc_no"], "left_semi"),
-        history=lookup(ledger["check_line"].where(IS_INVOICE_LINE), paid, ["pay_doc_no"], "left_semi"),
+
+    def fetch(table: str, kind: str, key: str, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return lookup(ledger[table].where(kind).selectExpr(*columns), wanted.toDF(key), [key], "left_semi")
+
+    receipts = scope.select("doc_no")
+    lines = materialize(fetch("check_line", IS_R2, "doc_no", receipts, LINE_INPUT))
+    paid = save(lines.where(IS_INVOICE_LINE).select("pay_doc_no").distinct())
+    headers, invoices, history = materialize_all(
+        fetch("check_hdr", IS_STANDARD_HEADER, "doc_no", receipts, HEADER_INPUT),
+        fetch("account_ar_ap", IS_INVOICE_ROW, "doc_no", paid, BALANCE_INPUT),
+        fetch("check_line", IS_INVOICE_LINE, "pay_doc_no", paid, HISTORY_INPUT),
     )
-    return Selection(scope=scope, lines=lines, **others)
+    return Selection(scope, headers, lines, invoices, history)
 
 
 def reconcile_selection(selection: Selection, output: str) -> dict[str, DataFrame]:

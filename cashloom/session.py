@@ -1,12 +1,22 @@
 """Spark session settings that suit the jobs. Results do not depend on any of them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
-    # The JVM never compiles a method above this size, which generated code for wide money rows exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Ledger rows compress to a few dozen bytes but are costly to compute on, and those of a hot key
+    # compress best. So a partition is worth splitting long before it reaches Spark's usual sizes.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Filters inferred across a join would put every key into standard form a second time.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # The JVM never compiles a method above this size, which generated code for wide money rows exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming totals keep one state row per invoice or receipt, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -14,11 +24,17 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Only codes are upper-cased, and every JVM needs seconds to load the ICU case tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The plan is rendered for the event log after every stage, which is slow for wide rows.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every sort, aggregate and broadcast takes at least one page, however few rows it holds.
+    "spark.buffer.pageSize": "4m",
+    # The jobs share many generated classes and add no jars, so one class loader and one cache serve them all.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,9 +48,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("cashloom").config(map=STARTUP_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("cashloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

@@ -35,9 +35,18 @@ class Ledger:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Tables stored as ``folder/<table>.parquet``."""
+        """Tables stored as ``folder/<table>.parquet``.
+
+        A declared schema would turn an absent column into nulls. Payments come from outside, so their
+        files are read as they are and then checked.
+        """
         paths = {table: table_path(folder, table) for table in SCHEMAS}
-        return cls(spark, lambda table: spark.read.schema(SCHEMAS[table]).parquet(paths[table]), paths)
+
+        def read(table: str) -> DataFrame:
+            reader = spark.read if table == "payments" else spark.read.schema(SCHEMAS[table])
+            return reader.parquet(paths[table])
+
+        return cls(spark, read, paths)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Self:

@@ -14,7 +14,7 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def run_together[T](spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together[K, T](spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent Spark actions at once, so that the small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}

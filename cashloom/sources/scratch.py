@@ -35,19 +35,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_all(**frames: DataFrame) -> dict[str, DataFrame]:
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames side by side."""
-    spark = next(iter(frames.values())).sparkSession
+    spark = frames[0].sparkSession
     checkpoint_folder(spark)
-    return run_together(spark, {name: frame.checkpoint for name, frame in frames.items()})
+    return list(run_together(spark, {place: frame.checkpoint for place, frame in enumerate(frames)}).values())
 
 
-def save_step(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
-    """Write one step of an iteration and measure aggregates of it in the same pass.
+def save(frame: DataFrame) -> DataFrame:
+    """Compute a frame once as a written table, whose true size the optimizer then knows.
 
-    A written table has a true size, whereas a checkpoint inherits the optimizer's estimate, which
-    repeated self-joins inflate without limit.
+    A checkpoint only inherits an estimate, which joins inflate. With the true size Spark broadcasts a
+    short list of keys instead of shuffling the ledger, while a long list still gets a shuffled join.
     """
+    return write_table(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+def save_step(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
+    """``save`` a frame, such as one step of an iteration, and measure aggregates of it in the same pass."""
     observation = Observation()
-    table = write_table(frame.observe(observation, *named(**metrics)), scratch_folder(frame.sparkSession, "step"))
-    return table, observation.get
+    return save(frame.observe(observation, *named(**metrics))), observation.get

@@ -7,7 +7,9 @@ import pytest
 from cashloom.discovery.changes import TimeWindow, changed_tables, export_changes
 from cashloom.discovery.queries import export_changed_rows
 from cashloom.errors import InvalidScope
+from cashloom.history import clean
 from cashloom.history import queries as history
+from cashloom.sources.ledger import Ledger
 from cashloom.sources.local import local_table
 from cashloom.sources.store import TableStore
 from cashloom.specs import specifications
@@ -39,6 +41,19 @@ def test_clean_history_is_written_newest_first_within_the_dates(spark, history_d
     assert written.to_pydict() == {"input_row": [1, 2], "input_hdr_group_id": ["HIST_HDR_3", "HIST_HDR_2"]}
 
 
+@pytest.mark.parametrize(("count", "expected"), [(1, [3]), (2, [2, 3]), (3, [1, 2, 3])])
+@pytest.mark.parametrize("first_try", [1, 2])
+def test_clean_receipts_are_found_beyond_the_first_try(spark, history_dir, monkeypatch, first_try, count, expected):
+    monkeypatch.setattr(clean, "_FIRST_TRY_RATIO", first_try)
+    chosen = clean.clean_receipts(Ledger.from_folder(spark, history_dir), count)
+    assert [doc_no for (doc_no,) in rows(chosen, "doc_no")] == expected
+
+
+def test_receipt_that_is_not_clean_has_its_reason(spark, history_dir):
+    excluded = history.clean_history_exclusions(spark, history_dir)
+    assert rows(excluded, "doc_no", "exclusions") == [(4, "ADJUSTMENTS_USED")]
+
+
 def test_replay_reproduces_clean_receipts_and_reports_the_others(spark, history_dir):
     replayed = rows(history.replay_clean_history(spark, history_dir), "doc_no", "outcome", "amount_diff", "left(errors, 17)")
     assert replayed == [(1, "REPRODUCED", 0, ""), (2, "NOT_READY", 0, "NO_UNIQUE_COUNTER"), (3, "REPRODUCED", 0, "")]

@@ -6,11 +6,11 @@ import pytest
 from cashloom.compare.cells import Tolerances
 from cashloom.compare.saved_plans import as_saved_plan
 from cashloom.compare.summaries import write_comparison
-from cashloom.errors import ReadBackMismatch, StalePlan
+from cashloom.errors import JobRefused, ReadBackMismatch, StalePlan
 from cashloom.operators.merging import fingerprint
 from cashloom.plans.plan import read_plan, write_plan
 from cashloom.plans.stamp import TRIAL
-from cashloom.posting import queries
+from cashloom.posting import post, queries
 from cashloom.posting.post import Mode, post_plan
 from cashloom.posting.resume import resume_posting
 from cashloom.posting.working_copy import POSTED_TABLES, as_ledger, open_working_copy
@@ -129,6 +129,32 @@ def test_nothing_is_published_if_an_invoice_has_changed_since_planning(spark, le
     assert TableStore(spark, str(tmp_path)).version == 0
 
 
+def test_plan_with_a_header_that_was_edited_by_hand_is_refused(spark, ledger, plan_folder, tmp_path, monkeypatch):
+    sheets = read_plan(spark, plan_folder)
+    sheets["check_hdr"] = sheets["check_hdr"].withColumn("c_amount", sheets["check_hdr"].c_amount + 1)
+    monkeypatch.setattr(post, "read_plan", lambda *_: sheets)
+    with pytest.raises(JobRefused, match="does not agree with its lines"):
+        post_plan(ledger, plan_folder, str(tmp_path))
+
+
+def test_ready_receipts_are_posted_although_they_cancel_out_or_share_a_number(spark, tmp_path):
+    """Thirds leave a base amount of 1e-12 beside a converted one of 0, and both companies count from 100."""
+    tables = make.master_data()
+    tables["counterstbl"] += make.counters(2, None, 100)
+    thirds = [make.payment("cancels", 1, amount) for amount in (1, 1, -2)]
+    make.write_ledger(
+        spark,
+        tmp_path,
+        **tables,
+        account_ar_ap=[make.invoice(1), make.invoice(2, companyno=2)],
+        inv_hdr=[make.invoice_header(1, curency_factor=3.0), make.invoice_header(2)],
+        payments=make.in_order(*thirds, make.payment("other company", 2)),
+    )
+    queries.post_receipt_plan(spark, str(tmp_path), f"{tmp_path}/copy")
+    headers = TableStore(spark, f"{tmp_path}/copy").read("check_hdr")
+    assert rows(headers, "company", "doc_no", "c_amount") == [("1", 101, 0), ("2", 101, 760)]
+
+
 def test_a_batch_of_payments_is_applied_once(spark, ledger, folder, tmp_path):
     apply = partial(queries.apply_invoice_payments, spark, str(folder), str(tmp_path))
     first = apply()
