@@ -15,10 +15,11 @@ from cashloom.catalogue import all_queries
 from cashloom.compare.cells import Tolerances
 from cashloom.compare.saved_plans import as_saved_plan
 from cashloom.compare.summaries import write_comparison
-from cashloom.discovery.changes import TimeWindow, export_changes
+from cashloom.discovery.changes import TimeWindow, base_tables, export_changes
 from cashloom.discovery.queries import WATCHED_TABLES
 from cashloom.errors import JobRefused
 from cashloom.history.clean import DEFAULT_COUNT, write_clean_payments
+from cashloom.operators.joins import row_counts
 from cashloom.plans.plan import read_plan, write_plan
 from cashloom.plans.readiness import VERDICT
 from cashloom.plans.stamp import Stamp
@@ -30,6 +31,7 @@ from cashloom.session import build_session
 from cashloom.sources.exports import read_file, read_payments
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.outputs import write_table
+from cashloom.sources.sheets import write_sheet
 from cashloom.sources.store import TableStore
 
 Options = argparse.Namespace
@@ -63,6 +65,14 @@ def _plan(spark: SparkSession, options: Options) -> DataFrame:
     return plan["validation"].groupBy(*VERDICT).count()
 
 
+def _export(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the sheets of a plan as CSV, each with a side table of its null and blank cells."""
+    sheets = read_plan(spark, options.plan)
+    for name, sheet in sheets.items():
+        write_sheet(sheet, f"{options.output}/{name}")
+    return row_counts(sheets)
+
+
 def _post(spark: SparkSession, options: Options) -> DataFrame:
     """Post the ready receipts of a plan to the working copy in the output folder."""
     return post_plan(_ledger(spark, options), options.plan, options.output, options.mode)
@@ -102,8 +112,11 @@ def _clean_history(spark: SparkSession, options: Options) -> DataFrame:
 
 def _changes(spark: SparkSession, options: Options) -> DataFrame:
     """Export the rows added or updated in a time window."""
-    ledger = _ledger(spark, options)
-    tables = {name: ledger[name] for name in options.tables}
+    if options.database and not options.tables:
+        tables = base_tables(spark, options.database)
+    else:
+        ledger = _ledger(spark, options)
+        tables = {name: ledger[name] for name in options.tables or WATCHED_TABLES}
     changed = export_changes(tables, TimeWindow(options.start, options.end), TableStore(spark, options.output))
     return changed.groupBy("table_name", "audit_column").count()
 
@@ -114,7 +127,8 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     accepted = inspect.signature(query).parameters
     if options.interval and "interval" not in accepted:
         raise JobRefused(f"{options.name} is not a streaming job and takes no interval")
-    result = query(spark, options.data, **{name: vars(options)[name] for name in ("output", "interval") if name in accepted})
+    arguments = {name: vars(options)[name] for name in ("output", "interval") if name in accepted}
+    result = query(spark, options.data, **arguments)
     return result if "output" in accepted else write_table(result, f"{options.output}/{options.name}")
 
 
@@ -157,6 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("--process-time", type=datetime.fromisoformat, help="by default now")
     plan.add_argument("--strict", action="store_true", help="stop on ambiguous invoices and conflicting counters")
 
+    export = command("export", _export, on_ledger=False)
+    export.add_argument("--plan", required=True, help="folder written by the plan command")
+
     post = command("post", _post)
     post.add_argument("--plan", required=True, help="folder written by the plan command")
     post.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.COMMIT)
@@ -182,7 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     changes = command("changes", _changes)
     changes.add_argument("--start", type=datetime.fromisoformat, required=True)
     changes.add_argument("--end", type=datetime.fromisoformat, required=True, help="included")
-    changes.add_argument("--tables", nargs="+", choices=WATCHED_TABLES, default=WATCHED_TABLES)
+    changes.add_argument(
+        "--tables", nargs="+", choices=WATCHED_TABLES, help="by default all of these, or every table of --database"
+    )
 
     query = command("query", _query, on_ledger=False)
     query.add_argument("name", choices=list(all_queries()), metavar="NAME")

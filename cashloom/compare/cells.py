@@ -18,7 +18,7 @@ from cashloom.functions.cells import read_number, read_time
 from cashloom.functions.expressions import derive, literal, literals, mapped, named
 from cashloom.functions.findings import details
 from cashloom.functions.numbers import AMOUNT_TOLERANCE, MONEY, OPERAND, finite
-from cashloom.functions.text import currency_code, is_blank, right_trimmed, standard
+from cashloom.functions.text import is_blank, same_currency, standard, stripped
 from cashloom.functions.times import seconds_after
 from cashloom.operators.joins import keep_matching, lookup, only_row, stack
 from cashloom.sources.ledger import Ledger
@@ -111,7 +111,7 @@ def pair_with_ledger(plan_rows: DataFrame, ledger: Ledger) -> DataFrame:
 def _cells_of(paired: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per planned cell, with the stored value as ``text``, ``number``, ``factor`` or ``time``."""
     cells = derive(
-        paired.selectExpr("*", "size(cells) AS cell_count", "posexplode_outer(cells) AS (position, cell)"),
+        paired.selectExpr("*", "posexplode_outer(cells) AS (position, cell)"),
         # Generated code gives the row of an empty list position -1 instead of null.
         position="nullif(position, -1)",
         column_name=standard("cell.name"),
@@ -137,26 +137,27 @@ def judge_cells(paired: DataFrame, schemas: Mapping[str, StructType], tolerances
                               WHEN text IS NULL AND number IS NULL AND factor IS NULL AND time IS NULL THEN 'NULL'
                               WHEN {is_blank("text")} THEN 'BLANK'
                               ELSE 'VALUE' END""",
+        is_same_text="rtrim(text) = rtrim(output_value)",
         stored_value="coalesce(text, string(number), string(factor), string(time))",
         difference=f"""CASE WHEN time IS NOT NULL THEN {seconds_after(read_time("output_value"), "time")}
-                            WHEN text = output_value THEN NULL
+                            WHEN is_same_text THEN NULL
                             ELSE {read_number("output_value")} - {stored_number} END""",
     )
     same_text = f"""if(column_name IN ({literals(_CURRENCY_COLUMNS)}),
-                       {currency_code("output_value")} = {currency_code("text")},
-                       {right_trimmed("output_value")} = {right_trimmed("text")})"""
+                       {same_currency("output_value", "text")},
+                       {stripped("output_value", "TRAILING")} = {stripped("text", "TRAILING")})"""
     status = f"""CASE WHEN position IS NULL THEN NULL
                       WHEN tolerance IS NULL THEN 'OUTPUT_ONLY_COLUMN'
                       WHEN stored_count = 0 THEN 'ROW_NOT_FOUND'
                       WHEN stored IS NULL THEN 'ROW_NOT_UNIQUE'
                       WHEN output_state = 'EMPTY_UNKNOWN' AND stored_state <> 'VALUE' THEN 'EMPTY_STATE_UNKNOWN'
                       WHEN output_state <> stored_state THEN 'MISMATCH'
-                      WHEN output_state <> 'VALUE' OR text = output_value THEN 'MATCH'
+                      WHEN output_state <> 'VALUE' OR is_same_text THEN 'MATCH'
                       WHEN coalesce(abs(difference) <= tolerance, {same_text}) THEN 'MATCH'
                       ELSE 'MISMATCH' END"""
     return compared.select(
         *ROW_COLUMNS,
-        *"cell_count position column_name output_state output_value stored_state stored_value difference".split(),
+        *"position column_name output_state output_value stored_state stored_value difference".split(),
         *named(status=status),
     )
 

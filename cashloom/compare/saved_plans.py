@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField
 
 from cashloom.functions.cells import cell_text, value_state
 from cashloom.functions.expressions import literal, named
-from cashloom.functions.text import is_filled, standard, trimmed
+from cashloom.functions.text import is_filled, standard, stripped
 from cashloom.operators.joins import stack
 from cashloom.plans.layouts import SHEETS
 from cashloom.sources.exports import conform_table
@@ -41,7 +41,7 @@ LEDGER_SHEETS = {
 
 def cell_state(cell: str) -> str:
     """``NULL`` or ``BLANK`` if recorded, else ``VALUE`` if filled. Older plans leave ``EMPTY_UNKNOWN``."""
-    recorded = trimmed(f"{cell}.state")
+    recorded = stripped(f"{cell}.state")
     return f"""CASE WHEN {recorded} IN ('NULL', 'BLANK') THEN {recorded}
                     WHEN {is_filled(f"{cell}.value")} THEN 'VALUE' ELSE 'EMPTY_UNKNOWN' END"""
 

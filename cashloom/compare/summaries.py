@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame
 from cashloom.compare.cells import ROW_COLUMNS, STATUSES, Tolerances, ledger_cells
 from cashloom.compare.counters import compare_counters, counter_cells
 from cashloom.functions.expressions import derive, literals, named
-from cashloom.operators.joins import stack
+from cashloom.operators.joins import count_by, stack
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.outputs import write_tables
 
 COUNTER_REPORT = ("plan_row_id", "role", "counter_after", "stored_count", "stored_counter", "status")
 
-_CELL_COUNTS = {f"{status.lower()}_cells": f"count_if(status = '{status}')" for status in STATUSES}
+_COUNTED = {f"{status.lower()}_cells": status for status in STATUSES}
 _ROW_STATUS = """CASE WHEN mismatch_cells + row_not_found_cells + row_not_unique_cells > 0 THEN 'MISMATCH'
                       WHEN empty_state_unknown_cells > 0 THEN 'EMPTY_STATE_UNKNOWN'
                       ELSE 'MATCH' END"""
@@ -26,12 +26,13 @@ def _columns_with(*statuses: str) -> str:
 def row_summary(cells: DataFrame) -> DataFrame:
     """Per plan row, its cell counts, the columns that differ or are uncertain, and ``row_status``.
 
-    Nearly all cells match. Only the others are grouped, along with each row's first so that no row is lost.
+    Nearly all cells match. These are first reduced to a count per row, so that only the others are collected.
     """
-    telling = cells.where("position IS NULL OR position = 0 OR status <> 'MATCH'")
-    rows = telling.groupBy(*ROW_COLUMNS).agg(
+    unless_matching = {name: f"if(status = 'MATCH', NULL, {name})" for name in ("position", "column_name")}
+    findings = count_by(derive(cells, **unless_matching), [*ROW_COLUMNS, "status", *unless_matching], "cells")
+    rows = findings.groupBy(*ROW_COLUMNS).agg(
         *named(
-            **_CELL_COUNTS | {"match_cells": "max(cell_count) - count_if(status <> 'MATCH')"},
+            **{name: f"sum(if(status = '{status}', cells, 0))" for name, status in _COUNTED.items()},
             mismatch_columns=_columns_with("MISMATCH", "ROW_NOT_FOUND", "ROW_NOT_UNIQUE"),
             uncertain_columns=_columns_with("EMPTY_STATE_UNKNOWN"),
             output_only_columns=_columns_with("OUTPUT_ONLY_COLUMN"),
@@ -42,14 +43,15 @@ def row_summary(cells: DataFrame) -> DataFrame:
 
 def column_summary(cells: DataFrame) -> DataFrame:
     """Per sheet and column, its cells by status."""
-    return cells.where("position IS NOT NULL").groupBy("sheet", "column_name").agg(*named(**_CELL_COUNTS))
+    counts = {name: f"count_if(status = '{status}')" for name, status in _COUNTED.items()}
+    return cells.where("position IS NOT NULL").groupBy("sheet", "column_name").agg(*named(**counts))
 
 
 def table_summary(rows: DataFrame) -> DataFrame:
     """Per sheet, its cells and rows by status, from the ``row_summary``."""
     return rows.groupBy("sheet").agg(
         *named(
-            **{name: f"sum({name})" for name in _CELL_COUNTS},
+            **{name: f"sum({name})" for name in _COUNTED},
             output_rows="count(*)",
             matched_rows="count_if(row_status = 'MATCH')",
             mismatch_rows="count_if(row_status = 'MISMATCH')",

@@ -9,6 +9,7 @@ from cashloom.operators.graphs import longest_paths
 from cashloom.operators.joins import lookup
 
 _COLUMN_KEY = ["object_id", "column_id"]
+_TARGET_KEY = ["ref_object_id", "ref_column_id"]
 
 
 def _entries(catalog: DataFrame, kind: str, *keep: str, **renamed: str) -> DataFrame:
@@ -23,10 +24,12 @@ def _base_tables(catalog: DataFrame) -> DataFrame:
 def column_inventory(catalog: DataFrame) -> DataFrame:
     """Every column of every table and view, once per foreign key on it, with its text as stored."""
     tables_and_views = catalog.where(f"{standard('object_type')} IN ('U', 'V')")
-    objects = _entries(tables_and_views, "OBJECT", "object_id", "schema_name", object_name="name", object_type="type_desc")
+    objects = _entries(
+        tables_and_views, "OBJECT", "object_id", "schema_name", object_name="name", object_type="type_desc"
+    )
     targets = _entries(catalog, "OBJECT", ref_object_id="object_id", fk_schema="schema_name", fk_table="name")
     target_columns = _entries(catalog, "COLUMN", ref_object_id="object_id", ref_column_id="column_id", fk_column="name")
-    foreign_keys = _entries(catalog, "FOREIGN_KEY", *_COLUMN_KEY, "ref_object_id", "ref_column_id", in_foreign_key="true")
+    foreign_keys = _entries(catalog, "FOREIGN_KEY", *_COLUMN_KEY, *_TARGET_KEY, in_foreign_key="true")
     primary_keys = _entries(catalog.where("is_primary_key"), "INDEX_COLUMN", *_COLUMN_KEY, in_primary_key="true")
     columns = (
         _entries(catalog, "COLUMN", *_COLUMN_KEY, "type_id", column_name="name", bytes="max_length")
@@ -37,7 +40,7 @@ def column_inventory(catalog: DataFrame) -> DataFrame:
         .join(primary_keys, _COLUMN_KEY, "left")
         .join(foreign_keys, _COLUMN_KEY, "left")
         .join(targets, "ref_object_id", "left")
-        .join(target_columns, ["ref_object_id", "ref_column_id"], "left")
+        .join(target_columns, _TARGET_KEY, "left")
     )
     length = f"""CASE WHEN bytes = -1 THEN 'MAX'
                       WHEN {standard("data_type")} IN ('nchar', 'nvarchar') THEN string(bytes DIV 2)
@@ -66,7 +69,8 @@ def audited_tables(catalog: DataFrame) -> DataFrame:
 
 def write_levels(catalog: DataFrame) -> DataFrame:
     """Each base table's ``write_level``, null if a cycle of foreign keys is in the way, and its ``ancestor_count``."""
-    tables = _base_tables(catalog).groupBy("object_id").agg(*named(table_name="min(concat(schema_name, '.', table_name))"))
+    full_name = named(table_name="min(concat(schema_name, '.', table_name))")
+    tables = _base_tables(catalog).groupBy("object_id").agg(*full_name)
     references = _entries(catalog, "FOREIGN_KEY", source="object_id", target="ref_object_id").where("source <> target")
     for end in ("source", "target"):
         references = references.join(_base_tables(catalog).select(*named(**{end: "object_id"})), end, "left_semi")

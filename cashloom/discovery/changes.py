@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.errors import InvalidScope
 from cashloom.functions.expressions import literal, named, quoted
@@ -40,6 +40,12 @@ class TimeWindow:
         return f"{self.start.isoformat()}_{self.end.isoformat()}".replace(":", "")
 
 
+def base_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Every table of a database in the Spark catalog. Views store nothing, so they are left out."""
+    stored = (table.name for table in spark.catalog.listTables(database) if table.tableType in ("MANAGED", "EXTERNAL"))
+    return {name: spark.table(f"{database}.{quoted(name)}") for name in stored}
+
+
 def changed_rows(tables: Mapping[str, DataFrame], window: TimeWindow) -> DataFrame:
     """One row per stored row and audit time inside the window, with the whole row as ``row_json``.
 

@@ -22,7 +22,7 @@ from cashloom.ledger.keys import (
     keyed_headers,
     keyed_lines,
 )
-from cashloom.ledger.parties import IS_CUSTOMER
+from cashloom.ledger.parties import BANK_KEY, CUSTOMER_KEY, IS_CUSTOMER
 from cashloom.operators.joins import stack
 from cashloom.reconcile.balances import POSTING_SECONDS
 from cashloom.sources.ledger import Ledger
@@ -31,10 +31,9 @@ from cashloom.sources.ledger import Ledger
 _SKETCH_BITS = 14
 
 
-def _rows_per_key(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``left_rows`` and ``right_rows`` per key, of two frames that hold only their key columns."""
-    key = left.columns
-    sides = stack([left.selectExpr("*", "true AS is_left"), right.toDF(*key).selectExpr("*", "false AS is_left")])
+def _rows_per_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``left_rows`` and ``right_rows`` per key."""
+    sides = stack([left.selectExpr(*key, "true AS is_left"), right.selectExpr(*key, "false AS is_left")])
     return sides.groupBy(*key).agg(*named(left_rows="count_if(is_left)", right_rows="count_if(NOT is_left)"))
 
 
@@ -50,64 +49,56 @@ def _link(name: str, sources: str = "left_rows", targets: str = "right_rows") ->
 def link_integrity(ledger: Ledger) -> DataFrame:
     """Per relationship, how many source rows find no, one or several targets."""
 
-    def measure(left: DataFrame, right: DataFrame, *links: str) -> DataFrame:
-        return _rows_per_key(left, right).selectExpr(f"inline(array({', '.join(links)}))")
+    def measure(left: DataFrame, right: DataFrame, key: Sequence[str], *links: str) -> DataFrame:
+        return _rows_per_key(left, right, key).selectExpr(f"inline(array({', '.join(links)}))")
 
-    receipts = ledger["check_hdr"].where(IS_STANDARD_HEADER)
-    customer = standard("acctno") + " AS acctno", standard("subc") + " AS subc"
+    def by_bank(rows: DataFrame, currency: str) -> DataFrame:
+        return rows.select(*named(bank_id=standard("bank_id"), account_currency=standard_currency(currency)))
+
+    def by_customer(rows: DataFrame) -> DataFrame:
+        return rows.select(*named(acctno=standard("acctno"), subc=standard("subc")))
+
+    headers, lines, balances = ledger["check_hdr"], ledger["check_line"], ledger["account_ar_ap"]
+    receipts, invoice_lines = headers.where(IS_STANDARD_HEADER), keyed_lines(lines.where(IS_INVOICE_LINE))
+    banks = by_bank(ledger["banks_accounts"], "curency_base")
+    customers = by_customer(ledger["custvend"].where(IS_CUSTOMER))
+    both_ways = _link("LINE_HEADER"), _link("HEADER_LINE", "right_rows", "left_rows")
     return stack(
         [
-            measure(
-                keyed_lines(ledger["check_line"]).select(*RECEIPT_KEY),
-                keyed_headers(ledger["check_hdr"]).select(*RECEIPT_KEY),
-                _link("LINE_HEADER"),
-                _link("HEADER_LINE", "right_rows", "left_rows"),
-            ),
-            measure(
-                keyed_lines(ledger["check_line"].where(IS_INVOICE_LINE)).select(*BALANCE_KEY),
-                keyed_balances(ledger["account_ar_ap"]).select(*BALANCE_KEY),
-                _link("LINE_BALANCE"),
-            ),
-            measure(
-                ledger["account_ar_ap"].where(IS_INVOICE_ROW).select("doc_no"),
-                ledger["inv_hdr"].select("doc_no"),
-                _link("INVOICE_INV_HDR"),
-            ),
-            measure(
-                receipts.select(*named(bank=standard("bank_id"), currency=standard_currency("account_currency"))),
-                ledger["banks_accounts"].select(*named(bank=standard("bank_id"), currency=standard_currency("curency_base"))),
-                _link("HEADER_BANK"),
-            ),
-            measure(
-                receipts.selectExpr(*customer),
-                ledger["custvend"].where(IS_CUSTOMER).selectExpr(*customer),
-                _link("HEADER_CUSTOMER"),
-            ),
+            measure(keyed_lines(lines), keyed_headers(headers), RECEIPT_KEY, *both_ways),
+            measure(invoice_lines, keyed_balances(balances), BALANCE_KEY, _link("LINE_BALANCE")),
+            measure(balances.where(IS_INVOICE_ROW), ledger["inv_hdr"], ["doc_no"], _link("INVOICE_INV_HDR")),
+            measure(by_bank(receipts, "account_currency"), banks, BANK_KEY, _link("HEADER_BANK")),
+            measure(by_customer(receipts), customers, CUSTOMER_KEY, _link("HEADER_CUSTOMER")),
         ]
     )
 
 
-def write_order(ledger: Ledger) -> DataFrame:
-    """How often a header precedes its first line, and an invoice's last line precedes its balance update."""
-
-    def compare(pair: str, key: Sequence[str], pick: str, first: DataFrame, second: DataFrame, second_time: str) -> DataFrame:
-        sides = stack([first.select(*key, *named(first="added_dte")), second.select(*key, *named(second=second_time))])
-        gaps = sides.groupBy(*key).agg(*named(gap=seconds_after(f"{pick}(second)", f"{pick}(first)")))
-        return gaps.select(
-            *named(
-                table_pair=literal(pair),
-                first_earlier="count_if(gap > 0)",
-                same_time="count_if(gap = 0)",
-                second_earlier="count_if(gap < 0)",
-                within_two_minutes=f"count_if(abs(gap) <= {POSTING_SECONDS})",
-            )
+def _sequence(pair: str, key: Sequence[str], pick: str, *sides: DataFrame) -> DataFrame:
+    """Counts the keys by whether the ``pick`` of their ``first`` times precedes that of their ``second`` times."""
+    gaps = stack(sides).groupBy(*key).agg(*named(gap=seconds_after(f"{pick}(second)", f"{pick}(first)")))
+    return gaps.select(
+        *named(
+            table_pair=literal(pair),
+            first_earlier="count_if(gap > 0)",
+            same_time="count_if(gap = 0)",
+            second_earlier="count_if(gap < 0)",
+            within_two_minutes=f"count_if(abs(gap) <= {POSTING_SECONDS})",
         )
+    )
 
+
+def write_order(ledger: Ledger) -> DataFrame:
+    """How often a header precedes its first line, and an invoice's last line precedes its balance update."""
     lines = keyed_lines(ledger["check_line"])
+    header_added = keyed_headers(ledger["check_hdr"]).select(*RECEIPT_KEY, *named(first="added_dte"))
+    line_added = lines.select(*RECEIPT_KEY, *named(second="added_dte"))
+    invoice_paid = lines.select(*BALANCE_KEY, *named(first="added_dte"))
+    balance_updated = keyed_balances(ledger["account_ar_ap"]).select(*BALANCE_KEY, *named(second="updated_dte"))
     return stack(
         [
-            compare("HEADER_LINE", RECEIPT_KEY, "min", keyed_headers(ledger["check_hdr"]), lines, "added_dte"),
-            compare("LINE_BALANCE", BALANCE_KEY, "max", lines, keyed_balances(ledger["account_ar_ap"]), "updated_dte"),
+            _sequence("HEADER_LINE", RECEIPT_KEY, "min", header_added, line_added),
+            _sequence("LINE_BALANCE", BALANCE_KEY, "max", invoice_paid, balance_updated),
         ]
     )
 
@@ -119,21 +110,23 @@ def key_overlaps(ledger: Ledger, key_columns: Mapping[str, Sequence[str]]) -> Da
     """
     names = sorted(f"{table}.{column}" for table, columns in key_columns.items() for column in columns)
     sketch = {name: f"sketch_{index}" for index, name in enumerate(names)}
-    per_table = stack(
-        ledger[table].select(*named(**{sketch[f"{table}.{c}"]: f"theta_sketch_agg({c}, {_SKETCH_BITS})" for c in columns}))
-        for table, columns in key_columns.items()
-    )
-    sketches = per_table.select(*named(**{column: f"any_value({column}, true)" for column in sketch.values()}))
 
-    pairs = ", ".join(f"'{left}', '{right}', {sketch[left]}, {sketch[right]}" for left, right in combinations(names, 2))
-    pair_count = len(names) * (len(names) - 1) // 2
-    return sketches.selectExpr(f"stack({pair_count}, {pairs}) AS (left_column, right_column, a, b)").select(
+    def sketches_of(table: str) -> DataFrame:
+        own = {sketch[f"{table}.{name}"]: f"theta_sketch_agg({name}, {_SKETCH_BITS})" for name in key_columns[table]}
+        return ledger[table].select(*named(**own))
+
+    side_by_side = named(**{column: f"any_value({column}, true)" for column in sketch.values()})
+    sketches = stack(map(sketches_of, key_columns)).select(*side_by_side)
+
+    pairs = [f"'{left}', '{right}', {sketch[left]}, {sketch[right]}" for left, right in combinations(names, 2)]
+    shared = "theta_sketch_estimate(theta_intersection(a, b))"
+    either = f"theta_sketch_estimate(theta_union(a, b, {_SKETCH_BITS}))"
+    return sketches.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (left_column, right_column, a, b)").select(
         "left_column",
         "right_column",
         *named(
             left_distinct="theta_sketch_estimate(a)",
             right_distinct="theta_sketch_estimate(b)",
-            overlap=f"""least(1D, coalesce(try_divide(theta_sketch_estimate(theta_intersection(a, b)),
-                                                      theta_sketch_estimate(theta_union(a, b, {_SKETCH_BITS}))), 0D))""",
+            overlap=f"least(1D, coalesce(try_divide({shared}, {either}), 0D))",
         ),
     )

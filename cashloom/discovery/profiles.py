@@ -24,7 +24,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     for table_name, table in tables.items():
         columns_by_type = defaultdict(list)
         for field in table.schema:
-            columns_by_type[LongType() if isinstance(field.dataType, IntegralType) else field.dataType].append(field.name)
+            widened = LongType() if isinstance(field.dataType, IntegralType) else field.dataType
+            columns_by_type[widened].append(field.name)
         for data_type, columns in columns_by_type.items():
             cells = table.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, value)")
             values_by_type[data_type].append(cells.selectExpr(f"position + {len(names)} AS column_id", "value"))

@@ -3,4 +3,8 @@
 Every function takes SQL expressions (usually column names) and returns one, so they nest freely
 and work in ``selectExpr``, ``where``, ``F.expr`` and ``spark.sql`` alike. All of them compile to
 built-in expressions; the library has no Python UDF.
+
+They are text rather than ``Column`` objects because a plan holds thousands of operators, and PySpark
+calls into the JVM several times for each ``Column`` operator but only once for a whole expression.
+A Python value enters an expression only through ``expressions.literal``, which escapes it.
 """

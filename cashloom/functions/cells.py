@@ -2,17 +2,19 @@
 
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, TimestampNTZType
 
+from cashloom.functions.expressions import literal
 from cashloom.functions.numbers import MONEY, finite
-from cashloom.functions.text import is_blank, trimmed
+from cashloom.functions.text import is_blank, stripped
 
-NUMBER_PATTERN = "^-?[0-9]{1,16}([.][0-9]{1,12})?$"
-WHOLE_NUMBER_PATTERN = "^-?[0-9]{1,16}([.]0{1,12})?$"
-TIME_PATTERN = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+NUMBER_PATTERN = "-?[0-9]{1,16}([.][0-9]{1,12})?"
+WHOLE_NUMBER_PATTERN = "-?[0-9]{1,16}([.]0{1,12})?"
+TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+_PADDING = r"\p{IsWhite_Space}*"
 
 
 def _read(cell: str, pattern: str, sql_type: str) -> str:
-    text = trimmed(cell)
-    return f"if({text} RLIKE '{pattern}', try_cast({text} AS {sql_type}), NULL)"
+    is_readable = f"{cell} RLIKE {literal(f'^{_PADDING}{pattern}{_PADDING}$')}"
+    return f"if({is_readable}, try_cast({stripped(cell)} AS {sql_type}), NULL)"
 
 
 def read_number(cell: str) -> str:
@@ -27,7 +29,7 @@ def read_whole_number(cell: str) -> str:
 
 def read_serial_number(text: str) -> str:
     """A document number stored as text, as a bigint; null unless it is 1 to 18 digits."""
-    return _read(text, "^[0-9]{1,18}$", "bigint")
+    return _read(text, "[0-9]{1,18}", "bigint")
 
 
 def read_time(cell: str) -> str:

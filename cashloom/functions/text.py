@@ -16,7 +16,8 @@ NULL_KEY = "<NULL>"
 BLANK_KEY = "<BLANK>"
 
 
-def _stripped(text: str, side: str = "BOTH") -> str:
+def stripped(text: str, side: str = "BOTH") -> str:
+    """``trimmed`` without its shortcut: slower on padded text, but far less generated code. For rare branches."""
     return f"trim({side} {literal(WHITESPACE)} FROM {text})"
 
 
@@ -31,12 +32,12 @@ def _is_plain(text: str) -> str:
 
 def trimmed(text: str) -> str:
     """Without outer white space of any kind; null stays null."""
-    return f"if({_is_plain(text)}, rtrim({text}), {_stripped(text)})"
+    return f"if({_is_plain(text)}, rtrim({text}), {stripped(text)})"
 
 
 def right_trimmed(text: str) -> str:
     """Without the padding of a fixed-width column; null stays null."""
-    return f"if({_is_plain(text)}, rtrim({text}), {_stripped(text, 'TRAILING')})"
+    return f"if({_is_plain(text)}, rtrim({text}), {stripped(text, 'TRAILING')})"
 
 
 def standard(text: str) -> str:
@@ -46,12 +47,12 @@ def standard(text: str) -> str:
 
 def filled(text: str) -> str:
     """Trimmed, with blank as null, so that ``coalesce`` and aggregates skip unfilled values."""
-    return f"CASE WHEN {_is_plain(text)} THEN rtrim({text}) WHEN {_stripped(text)} <> '' THEN {_stripped(text)} END"
+    return f"CASE WHEN {_is_plain(text)} THEN rtrim({text}) WHEN {stripped(text)} <> '' THEN {stripped(text)} END"
 
 
 def is_blank(text: str) -> str:
     """Whether the text holds nothing but white space; null for null."""
-    return f"(({text} < '!' OR {text} > '~') AND {_stripped(text, 'LEADING')} = '')"
+    return f"(({text} < '!' OR {text} > '~') AND {stripped(text, 'LEADING')} = '')"
 
 
 def is_filled(text: str) -> str:
@@ -65,17 +66,23 @@ def has_code(column: str, code: str, padding: str = "BOTH") -> str:
     The first two terms are implied by the last, but unlike it they reach the file or database scan.
     """
     value = literal(code)
-    is_equal = f"rtrim({column}) = {value} OR {_stripped(column, padding)} = {value}"
+    is_equal = f"rtrim({column}) = {value} OR {stripped(column, padding)} = {value}"
     return f"({column} IS NOT NULL AND contains({column}, {value}) AND ({is_equal}))"
 
 
 def _currency(text: str, blank: str) -> str:
-    code = f"upper({_stripped(text)})"
+    code = f"upper({stripped(text)})"
     respelled = f"CASE {code} WHEN 'RMB' THEN 'CNY' WHEN '' THEN {blank} ELSE {code} END"
     usual = f"upper(rtrim({text}))"
     return f"if({_is_plain(text)} AND {usual} <> 'RMB', {usual}, {respelled})"
 
 
+def same_currency(left: str, right: str) -> str:
+    """Whether two texts name one currency."""
+    left, right = f"upper({stripped(left)})", f"upper({stripped(right)})"
+    return f"({left} = {right} OR concat({left}, '=', {right}) IN ('RMB=CNY', 'CNY=RMB'))"
+
+
 def currency_code(text: str) -> str:
     """Trimmed and upper-cased, with RMB as CNY; null stays null."""
     return _currency(text, blank="''")
@@ -98,7 +105,7 @@ def zero_padded(digits: str, width: int) -> str:
 
 def invoice_number(text: str) -> str:
     """An invoice number with the damage of spreadsheets undone: no ``.0``, leading zeros restored."""
-    number = _stripped(text)
+    number = stripped(text)
     digits = zero_padded(f"substring_index({number}, '.', 1)", INVOICE_NUMBER_WIDTH)
     is_whole = f"octet_length(rtrim({text})) >= {INVOICE_NUMBER_WIDTH} AND NOT contains({text}, '.')"
     repaired = f"if({number} RLIKE '^[0-9]+([.]0)?$', {digits}, {number})"
@@ -107,7 +114,7 @@ def invoice_number(text: str) -> str:
 
 def division_key(text: str) -> str:
     """A division as a key in which null and blank stay different."""
-    division = _stripped(text)
+    division = stripped(text)
     return f"CASE WHEN {text} IS NULL THEN '{NULL_KEY}' WHEN {division} = '' THEN '{BLANK_KEY}' ELSE {division} END"
 
 

@@ -13,6 +13,7 @@ from cashloom.sources.scratch import materialize
 from cashloom.sources.store import TableStore
 
 _TAB, _LINE_FEED, _LINE_END = map(literal, ("\t", "\n", "\r?\n"))
+_REQUIRED_TITLES = sorted(name.upper() for name in REQUIRED_PAYMENT_FIELDS)
 
 # How a cell is read, where trimming is not enough.
 _READERS = {
@@ -40,7 +41,7 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     headed = derive(
         derive(files.select("file_id", "content"), titles=titles),
         **{f"{field}_at": _position(field) for field in PAYMENT_FIELDS.names},
-        missing_columns=names_where({name: f"{name}_at IS NULL" for name in sorted(map(str.upper, REQUIRED_PAYMENT_FIELDS))}),
+        missing_columns=names_where({name: f"{name}_at IS NULL" for name in _REQUIRED_TITLES}),
         lines=f"if(missing_columns = '', split(content, {_LINE_END}), array(''))",
         last_index="size(lines) - 1",
     )

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from cashloom.functions.expressions import derive, literal, named
 from cashloom.operators.joins import lookup
 from cashloom.sources.local import local_table
-from cashloom.sources.scratch import save_step
+from cashloom.sources.scratch import save, save_step
 
 # Each combination is pulled towards the overall share as if by this many further examples.
 PRIOR_WEIGHT = 2.0
 # A feature must lower the mean squared error by this much to be worth a larger table.
 MIN_GAIN = 5e-4
 
+_SEARCH_REPORT = "step int, feature string, error double, gain double, chosen boolean"
+
 
 @dataclass(frozen=True)
 class DecisionTable:
@@ -39,6 +41,24 @@ class DecisionTable:
         return derive(scored, probability=f"coalesce(probability, {overall})")
 
 
+def _smoothed(positives: str, examples: str, overall_share: float) -> str:
+    return f"(({positives} + {literal(PRIOR_WEIGHT * overall_share)}) / ({examples} + {literal(PRIOR_WEIGHT)}))"
+
+
+def _merged(counts: DataFrame, *features: str) -> DataFrame:
+    return counts.groupBy(*features).agg(*named(examples="sum(examples)", positives="sum(positives)"))
+
+
+def _squared_errors(counts: DataFrame, chosen: list[str], candidates: list[str], share: float) -> dict[str, float]:
+    """The summed leave-one-out error with each candidate added to the chosen features, all from one job."""
+    error = f"""positives * pow(1 - {_smoothed("positives - 1", "examples - 1", share)}, 2)
+                + (examples - positives) * pow({_smoothed("positives", "examples - 1", share)}, 2)"""
+    values = ", ".join(f"string({name})" for name in candidates)
+    tried = counts.selectExpr(*chosen, "examples", "positives", f"posexplode(array({values})) AS (candidate, value)")
+    scores = _merged(tried, "candidate", "value", *chosen).groupBy("candidate").agg(*named(error=f"sum({error})"))
+    return {candidates[row.candidate]: row.error for row in scores.collect()}
+
+
 def fit_decision_table(examples: DataFrame, candidates: Sequence[str], label: str) -> DecisionTable:
     """Learn the boolean expression ``label`` from the best few of the ``candidates`` columns."""
     counts = examples.groupBy(*candidates).agg(*named(examples="count(*)", positives=f"count_if({label})"))
@@ -46,34 +66,21 @@ def fit_decision_table(examples: DataFrame, candidates: Sequence[str], label: st
     size = overall["examples"] or 0
     share = overall["positives"] / size if size else 0.5
 
-    def smoothed(positives: str, examples: str) -> str:
-        return f"(({positives} + {literal(PRIOR_WEIGHT * share)}) / ({examples} + {literal(PRIOR_WEIGHT)}))"
-
-    squared_error = f"""positives * pow(1 - {smoothed("positives - 1", "examples - 1")}, 2)
-                        + (examples - positives) * pow({smoothed("positives", "examples - 1")}, 2)"""
-    merged = named(examples="sum(examples)", positives="sum(positives)")
-
     chosen: list[str] = []
     search = []
     error = share * (1 - share)
     while size and (remaining := [name for name in candidates if name not in chosen]):
-        values = ", ".join(f"string({name})" for name in remaining)
-        scores = (
-            counts.selectExpr(*chosen, "examples", "positives", f"posexplode(array({values})) AS (candidate, value)")
-            .groupBy("candidate", "value", *chosen)
-            .agg(*merged)
-            .groupBy("candidate")
-            .agg(*named(error=f"sum({squared_error}) / {size}"))
-        )
-        errors = {remaining[row.candidate]: round(row.error, 9) for row in scores.collect()}
+        summed = _squared_errors(counts, chosen, remaining, share)
+        # Rounded, so that the order in which tasks finish cannot break a tie.
+        errors = {name: round(summed[name] / size, 9) for name in remaining}
         best = min(remaining, key=errors.get)
         improves = error - errors[best] >= MIN_GAIN
-        search += [(len(chosen) + 1, name, errors[name], error - errors[name], improves and name == best) for name in remaining]
+        for name in remaining:
+            search.append((len(chosen) + 1, name, errors[name], error - errors[name], improves and name == best))
         if not improves:
             break
         chosen.append(best)
         error = errors[best]
 
-    rules = derive(counts.groupBy(*chosen).agg(*merged), probability=smoothed("positives", "examples"))
-    report = local_table(examples.sparkSession, search, "step int, feature string, error double, gain double, chosen boolean")
-    return DecisionTable(tuple(chosen), rules, share, report)
+    rules = save(derive(_merged(counts, *chosen), probability=_smoothed("positives", "examples", share)))
+    return DecisionTable(tuple(chosen), rules, share, local_table(examples.sparkSession, search, _SEARCH_REPORT))

@@ -65,4 +65,5 @@ def review_examples(balances: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     invoices = lookup(keyed_invoices(balances), history, BALANCE_KEY, "inner")
-    return invoices.select("doc_no", *named(needs_review=beyond(minus(or_zero("paid_total"), "paid")), **REVIEW_FEATURES))
+    needs_review = beyond(minus(or_zero("paid_total"), "paid"))
+    return invoices.select("doc_no", *named(needs_review=needs_review, **REVIEW_FEATURES))

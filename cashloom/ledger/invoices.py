@@ -63,16 +63,16 @@ def with_invoice_factor(matched: DataFrame, rates: DataFrame) -> DataFrame:
     both structs with their ``CURRENCY_COLUMNS``, and a ``home_currency`` for invoices that name no base.
     """
 
-    def stated(column: str, default: str) -> str:
-        return f"coalesce({filled_currency(f'inv_hdr.{column}')}, {filled_currency(f'invoice.{column}')}, {default})"
+    def stated(column: str) -> str:
+        return f"if({is_filled(f'inv_hdr.{column}')}, inv_hdr.{column}, invoice.{column})"
 
     currencies = derive(
-        matched,
-        base_currency=stated("curency_base", "home_currency"),
-        invoice_currency=stated("curency_conv", "base_currency"),
+        derive(matched, stated_base=stated("curency_base"), stated_conv=stated("curency_conv")),
+        base_currency=f"coalesce({filled_currency('stated_base')}, home_currency)",
+        invoice_currency=f"coalesce({filled_currency('stated_conv')}, base_currency)",
         header_factor=usable("inv_hdr.curency_factor"),
         balance_factor=usable("invoice.curency_factor"),
-    )
+    ).drop("stated_base", "stated_conv")
     return derive(
         with_rate(currencies, rates, "base_currency", "invoice_currency", "fallback"),
         factor="if(fallback_status = 'SAME', 1D, coalesce(header_factor, balance_factor, fallback))",

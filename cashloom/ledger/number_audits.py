@@ -32,10 +32,11 @@ def stored_numbers(ledger: Ledger) -> DataFrame:
 def counter_standing(ledger: Ledger) -> DataFrame:
     """Per usable counter, whether the ledger already holds numbers that it has yet to hand out."""
     counters = stored_counters(ledger["counterstbl"]).where("NOT conflicting").select(*COUNTER_KEY, "counter_value")
+    ahead = "if(number > counter_value, number, NULL)"
     used = (
         lookup(stored_numbers(ledger), counters, COUNTER_KEY, "inner")
         .groupBy(*COUNTER_KEY)
-        .agg(*named(highest_used="max(number)", numbers_ahead="count(DISTINCT if(number > counter_value, number, NULL))"))
+        .agg(*named(highest_used="max(number)", numbers_ahead=f"count(DISTINCT {ahead})"))
     )
     standing = lookup(counters, used, COUNTER_KEY, counts=["numbers_ahead"])
     return derive(standing, status="if(numbers_ahead > 0, 'BEHIND', 'OK')")
@@ -64,7 +65,8 @@ def series_faults(headers: DataFrame) -> DataFrame:
     series = ("company", "division_key")
     numbered = headers.where(IS_STANDARD_HEADER).select(
         "doc_no",
-        *named(company=standard("company"), division_key=division_key("division"), number=read_serial_number("check_no")),
+        *named(company=standard("company"), division_key=division_key("division")),
+        *named(number=read_serial_number("check_no")),
     )
     used = numbered.where("number IS NOT NULL").groupBy(*series, "number").agg(*named(uses="count(DISTINCT doc_no)"))
     findings = with_previous(used, series, "number", "previous").selectExpr(

@@ -31,10 +31,10 @@ def with_rate(rows: DataFrame, rates: DataFrame, source: str, target: str, name:
     ``<name>_date`` is the date of a rate that was looked up, and ``<name>_status`` says how it was
     found: ``SAME`` currency, ``LOOKUP``, ``NO_RATE`` or ``INVALID_CURRENCY`` for a null code.
     """
-    table = rates.select(*named(**{source: "fr_code", target: "to_code", name: "factor", f"{name}_date": "factor_date"}))
+    renamed = {source: "fr_code", target: "to_code", name: "factor", f"{name}_date": "factor_date"}
     status = f"""CASE WHEN {source} IS NULL OR {target} IS NULL THEN 'INVALID_CURRENCY'
                       WHEN {source} = {target} THEN 'SAME'
                       WHEN {name} IS NOT NULL THEN 'LOOKUP'
                       ELSE 'NO_RATE' END"""
-    rated = lookup(rows, table, [source, target])
+    rated = lookup(rows, rates.select(*named(**renamed)), [source, target])
     return derive(rated, **{f"{name}_status": status, name: f"if({source} = {target}, 1D, {name})"})

@@ -6,13 +6,13 @@ a shuffle. Comparing the keys with ``<=>`` gives the join a shuffle of its own,
 and a later aggregate on the same key again combines its rows before they move.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.functions.expressions import derive, named
+from cashloom.functions.expressions import derive, literal, named
 from cashloom.functions.numbers import or_zero
 
 
@@ -61,3 +61,8 @@ def only_row(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, also an empty one, with its ``table_name`` and ``row_count``."""
+    return stack(rows.select(*named(table_name=literal(name), row_count="count(*)")) for name, rows in tables.items())

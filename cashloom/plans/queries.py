@@ -12,7 +12,7 @@ from cashloom.ledger.counters import COUNTER_KEY, serving_counters, stored_count
 from cashloom.ledger.invoices import with_invoice_header
 from cashloom.ledger.keys import INVOICE_KEY
 from cashloom.ledger.rates import current_rates
-from cashloom.operators.joins import stack
+from cashloom.operators.joins import row_counts, stack
 from cashloom.plans import layouts, numbering
 from cashloom.plans.assessment import assess_payments
 from cashloom.plans.extracts import write_invoice_sheet, write_reference_extracts
@@ -105,8 +105,7 @@ def plan_insert_ready_rows(spark: SparkSession, data_dir: str, stamp: Stamp = TR
 def extract_reference_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the reference rows that the payments need, and count them per table."""
     output = output or scratch_folder(spark, "extracts")
-    extracts = write_reference_extracts(Ledger.from_folder(spark, data_dir), output)
-    return stack(rows.select(*named(table_name=literal(name), row_count="count(*)")) for name, rows in extracts.items())
+    return row_counts(write_reference_extracts(Ledger.from_folder(spark, data_dir), output))
 
 
 def export_with_cell_states(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

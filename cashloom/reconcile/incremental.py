@@ -25,8 +25,9 @@ def revalidate(ledger: Ledger, store: TableStore, first_since: datetime) -> Data
     is_changed = f"added_dte > {literal(since)} OR updated_dte > {literal(since)}"
     headers, lines = keyed_headers(ledger["check_hdr"]), keyed_headers(ledger["check_line"])
 
-    touches = stack(rows.where(is_changed).select(*RECEIPT_KEY, "added_dte", "updated_dte") for rows in (headers, lines))
-    changed = touches.groupBy(*RECEIPT_KEY).agg(*named(last_change="max(greatest(added_dte, updated_dte))"))
+    touches = stack(rows.select(*RECEIPT_KEY, "added_dte", "updated_dte") for rows in (headers, lines))
+    last_change = named(last_change="max(greatest(added_dte, updated_dte))")
+    changed = touches.where(is_changed).groupBy(*RECEIPT_KEY).agg(*last_change)
     changed, seen = save_step(changed, latest="string(max(last_change))")
 
     verdicts = check_headers(*(lookup(rows, changed, RECEIPT_KEY, "left_semi") for rows in (headers, lines)))

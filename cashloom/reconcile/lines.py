@@ -29,8 +29,9 @@ _IS_BROKEN = {
 def check_lines(lines: DataFrame, headers: DataFrame, balances: DataFrame) -> DataFrame:
     """Every line with its differences, link counts, ``errors``, ``warnings`` and ``status``.
 
-    ``lines`` may be a stream. An identity with a null side or a zero divisor is not tested.
+    An identity with a null side or a zero divisor is not tested, and nor is an adjustment that ``lines`` lacks.
     """
+    adjustments = {name: is_used for name, is_used in _IS_USED.items() if name.lower() in lines.columns}
     measured = keyed_lines(lines).select(
         *RECEIPT_KEY,
         "line",
@@ -42,7 +43,7 @@ def check_lines(lines: DataFrame, headers: DataFrame, balances: DataFrame) -> Da
             factor_from_amount=ratio("c_amount", "amount"),
             factor_from_netamount=ratio("c_netamount", "netamount"),
             failed_checks=names_where(_IS_BROKEN),
-            used_adjustments=names_where(_IS_USED),
+            used_adjustments=names_where(adjustments),
         ),
     )
     header_counts = count_by(keyed_headers(headers), RECEIPT_KEY, "header_count")

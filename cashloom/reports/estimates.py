@@ -69,9 +69,11 @@ def audit_sample(headers: DataFrame, size: int, seed: int) -> DataFrame:
     stratum = ("company", "currency_mode")
     mode = f"""CASE {filled_currency("account_currency")} = {filled_currency("curency_conv")}
                WHEN true THEN 'same' WHEN false THEN 'cross' ELSE 'unknown' END"""
-    receipts = headers.where(IS_STANDARD_HEADER).select("doc_no", *named(company=standard("company"), currency_mode=mode))
+    strata = named(company=standard("company"), currency_mode=mode)
+    receipts = headers.where(IS_STANDARD_HEADER).select("doc_no", *strata)
     population = only_row(receipts, ["doc_no"], "copies").where("copies = 1").drop("copies")
 
     chosen = top_per_group(population, stratum, [F.expr(f"xxhash64({seed}L, doc_no)"), "doc_no"], size, "place")
     sized = lookup(chosen, count_by(population, stratum, "stratum_size"), stratum, "inner", nulls_match=True)
-    return sized.select("doc_no", *stratum, "stratum_size", *named(weight=f"stratum_size / least(stratum_size, {size})"))
+    weight = named(weight=f"stratum_size / least(stratum_size, {size})")
+    return sized.select("doc_no", *stratum, "stratum_size", *weight)

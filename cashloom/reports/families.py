@@ -9,7 +9,7 @@ from cashloom.functions.text import has_code
 from cashloom.ledger.keys import IS_BALANCE_ROW, IS_INVOICE_LINE, IS_INVOICE_ROW, RECEIPT_KEY, keyed_lines
 from cashloom.operators.graphs import connected_components, follow_parents
 from cashloom.operators.joins import count_by, lookup, stack
-from cashloom.sources.scratch import materialize
+from cashloom.sources.scratch import materialize, save
 
 
 def invoice_clusters(lines: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def invoice_clusters(lines: DataFrame) -> DataFrame:
     A receipt is represented by its least invoice, its anchor. Only an invoice under several anchors
     connects anything, so the graph that is iterated over is far smaller than the lines.
     """
-    paying = keyed_lines(lines.where(f"{IS_INVOICE_LINE} AND pay_doc_no IS NOT NULL")).select(*RECEIPT_KEY, "pay_doc_no")
+    invoice_lines = lines.where(f"{IS_INVOICE_LINE} AND pay_doc_no IS NOT NULL")
+    paying = keyed_lines(invoice_lines).select(*RECEIPT_KEY, "pay_doc_no")
     receipts = materialize(paying.groupBy(*RECEIPT_KEY).agg(*named(anchor="min(pay_doc_no)")))
     anchored = materialize(lookup(paying, receipts, RECEIPT_KEY, "inner").select("pay_doc_no", "anchor"))
     invoices = anchored.groupBy("pay_doc_no").agg(*named(least="min(anchor)", greatest="max(anchor)"))
@@ -37,9 +38,10 @@ def invoice_clusters(lines: DataFrame) -> DataFrame:
 
 
 def _roots(references: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From (node, parent) references: each node's least known parent, and the root that this leads to."""
-    known = lookup(references.where("node <> parent"), documents.select(*named(parent="doc_no")), ["parent"], "left_semi")
-    links = materialize(known.groupBy("node").agg(*named(parent="min(parent)")))
+    """From (node, parent) references: each node's least parent among the distinct ``documents``, and its root."""
+    parents = documents.select(*named(parent="doc_no"))
+    known = lookup(references.where("node <> parent"), parents, ["parent"], "inner")
+    links = save(known.groupBy("node").agg(*named(parent="min(parent)")))
     return links, follow_parents(links)
 
 
@@ -56,7 +58,8 @@ def reversal_roots(headers: DataFrame) -> DataFrame:
     )
     followers = count_by(rooted.select(*named(root_doc_no="root")), ["root_doc_no"], "followers")
     sized = lookup(chains, followers, ["root_doc_no"], counts=["followers"])
-    return sized.select("doc_no", "root_doc_no", "depth", *named(chain_size="if(root_doc_no IS NULL, NULL, followers + 1)"))
+    chain_size = named(chain_size="if(root_doc_no IS NULL, NULL, followers + 1)")
+    return sized.select("doc_no", "root_doc_no", "depth", *chain_size)
 
 
 def adjustment_rollup(balances: DataFrame) -> DataFrame:

@@ -18,14 +18,16 @@ AGE_BUCKETS = {"CURRENT": 0, "1-30": 30, "31-60": 60, "61-90": 90}
 
 def _open_invoices(balances: DataFrame, prefix: str) -> DataFrame:
     """The invoices with more than the tolerance ``outstanding``, in base (``""``) or invoice (``"c_"``) currency."""
-    outstanding = " - ".join(or_zero(prefix + name) for name in ("doc_total", "paid_total", "discount_amt", "void_total"))
+    amounts = ("doc_total", "paid_total", "discount_amt", "void_total")
+    outstanding = " - ".join(or_zero(prefix + name) for name in amounts)
     invoices = derive(balances.where(IS_INVOICE_ROW), outstanding=outstanding)
     return invoices.where(f"outstanding > {literal(AMOUNT_TOLERANCE)}")
 
 
 def ageing(balances: DataFrame, as_of: date) -> DataFrame:
     """What each customer owes in each base currency, by days overdue on ``as_of``."""
-    overdue = derive(_open_invoices(balances, ""), days=f"datediff({literal(as_of)}, date(coalesce(due_date, doc_date)))")
+    days = f"datediff({literal(as_of)}, date(coalesce(due_date, doc_date)))"
+    overdue = derive(_open_invoices(balances, ""), days=days)
     buckets = " ".join(f"WHEN days <= {limit} THEN '{name}'" for name, limit in AGE_BUCKETS.items())
     return overdue.groupBy(
         *named(
@@ -43,8 +45,9 @@ def revaluation(balances: DataFrame, rates: DataFrame) -> DataFrame:
         curency_base=filled_currency("curency_base"),
         curency_conv=filled_currency("curency_conv"),
     ).where(f"curency_base <> curency_conv AND {usable('curency_factor')} IS NOT NULL")
+    booked = ratio("outstanding", "curency_factor")
     positions = foreign.groupBy("companyno", "curency_base", "curency_conv").agg(
-        *named(invoice_count="count(*)", c_open=total("outstanding"), booked_value=f"sum({ratio('outstanding', 'curency_factor')})")
+        *named(invoice_count="count(*)", c_open=total("outstanding"), booked_value=f"sum({booked})")
     )
     rated = with_rate(positions, rates, "curency_base", "curency_conv", "rate")
     return rated.select(*positions.columns, *named(current_value=ratio("c_open", "rate")))

@@ -12,7 +12,7 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition has been measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Filters inferred across a join would put every key into standard form a second time.
     "spark.sql.constraintPropagation.enabled": "false",
     # The JVM never compiles a method above this size, which generated code for wide money rows exceeds.
@@ -24,8 +24,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Only codes are upper-cased, and every JVM needs seconds to load the ICU case tables.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # The plan is rendered for the event log after every stage, which is slow for wide rows.
-    "spark.sql.ui.explainMode": "simple",
 }
 
 STARTUP_SETTINGS = {
@@ -37,6 +35,8 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The plan is rendered for the event log after every stage, which is slow for wide rows.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -5,7 +5,7 @@ that make up each table, so a run that stops before its manifest appears has cha
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -13,14 +13,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cashloom.errors import ConcurrentCommit
+from cashloom.errors import ConcurrentCommit, JobRefused
 from cashloom.functions.expressions import quoted
 from cashloom.operators.merging import newest_by_key
 from cashloom.sources.files import Folder
 from cashloom.sources.outputs import run_together, write_table
 
-# An upserted table is rewritten in one piece when it would consist of more folders than this.
-MAX_UPSERT_PARTS = 16
+# Whenever this many additions have piled up they are merged into one folder, and so are this many merged
+# ones. A table that grows for years then stays in few folders, and its old rows are rarely rewritten.
+MERGE_EVERY = 8
 
 
 class TableStore:
@@ -44,43 +45,33 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        reader = self.spark.read.schema(schema)
-        if table["keys"]:
-            return newest_by_key([reader.parquet(path) for path in table["paths"]], table["keys"])
-        return reader.parquet(*table["paths"]).selectExpr(*map(quoted, schema.names))
+        if name not in self:
+            raise JobRefused(f"{self.root} holds no table {name} yet")
+        return self._read_parts(name, self._tables[name]["paths"])
 
     def link(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet files without copying them."""
-        self._record(name, schema, [path])
+        self._tables[name] = {"schema": schema.jsonValue(), "paths": [path], "keys": [], "additions": 0}
 
     def replace(
         self, name: str, rows: DataFrame, *, hidden: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Give a table new content. Returns the written rows, with the ``hidden`` columns that it omits."""
         path, written = self._write(name, rows, partition_by)
-        self._record(name, rows.drop(*hidden).schema, [path])
+        self.link(name, path, rows.drop(*hidden).schema)
         return written
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns them as written."""
-        path, written = self._write(name, rows)
-        self._record(name, written.schema, [*self._paths(name), path])
-        return written
+        return self._add(name, rows, keys=[])
 
-    def append_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Add rows to several tables at once."""
         return run_together(self.spark, {name: partial(self.append, name, rows) for name, rows in tables.items()})
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace all rows of the keys that occur in ``rows``. Only these are written, and returned."""
-        path, written = self._write(name, rows)
-        self._record(name, written.schema, [*self._paths(name), path], keys)
-        if len(self._paths(name)) > MAX_UPSERT_PARTS:
-            compacted, _ = self._write(name, self.read(name))
-            self._record(name, written.schema, [compacted], keys)
-        return written
+        return self._add(name, rows, list(keys))
 
     def commit(self, **notes: Any) -> None:
         """Publish every change made so far, together with the given notes."""
@@ -90,16 +81,31 @@ class TableStore:
         self.version += 1
         self.notes = manifest["notes"]
 
+    def _add(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        path, written = self._write(name, rows)
+        table = self._tables.setdefault(name, {"paths": [], "additions": 0})
+        table.update(schema=written.schema.jsonValue(), keys=keys, additions=table["additions"] + 1)
+        table["paths"].append(path)
+
+        piled_up = table["additions"]
+        while piled_up % MERGE_EVERY == 0:
+            merged, _ = self._write(name, self._read_parts(name, table["paths"][-MERGE_EVERY:]).hint("rebalance"))
+            table["paths"][-MERGE_EVERY:] = [merged]
+            piled_up //= MERGE_EVERY
+        return written
+
+    def _read_parts(self, name: str, paths: Sequence[str]) -> DataFrame:
+        table = self._tables[name]
+        schema = StructType.fromJson(table["schema"])
+        reader = self.spark.read.schema(schema)
+        if table["keys"]:
+            return newest_by_key([reader.parquet(path) for path in paths], table["keys"])
+        return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, DataFrame]:
         path = f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex}"
         return path, write_table(rows, path, partition_by)
 
-    def _paths(self, name: str) -> list[str]:
-        return self._tables[name]["paths"] if name in self else []
-
-    def _record(self, name: str, schema: StructType, paths: list[str], keys: Sequence[str] = ()) -> None:
-        self._tables[name] = {"schema": schema.jsonValue(), "paths": paths, "keys": list(keys)}
-
     def _last_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing a long history."""
         version, step = 0, 1

@@ -1,7 +1,7 @@
 """Executable specifications: what each query returns, stated independently in DuckDB SQL.
 
 A query's statement is ``sql/<query>.sql`` in its package. It may use the common table expressions
-of ``terms.sql``, which spell out the ledger's terms over the raw tables.
+of the packages' ``terms.sql`` files, which spell out the ledger's terms over the raw tables.
 """
 
 from pathlib import Path
@@ -10,13 +10,15 @@ from string import Template
 from cashloom.functions.text import WHITESPACE
 
 _PACKAGE = Path(__file__).parent
+# Later terms build on earlier ones.
+_AREAS_WITH_TERMS = ("ledger", "plans", "reconcile", "history", "compare", "discovery")
 
 
 def with_terms(statement: str) -> str:
     """A SELECT that may use the shared terms, and ``$WS`` for the white-space characters, made self-contained."""
     whitespace = " || ".join(f"chr({ord(character)})" for character in WHITESPACE)
-    sql = f"{(_PACKAGE / 'terms.sql').read_text()}SELECT * FROM (\n{statement})"
-    return Template(sql).safe_substitute(WS=f"({whitespace})")
+    terms = ",\n".join((_PACKAGE / area / "terms.sql").read_text().rstrip() for area in _AREAS_WITH_TERMS)
+    return Template(f"WITH\n{terms}\nSELECT * FROM (\n{statement})").safe_substitute(WS=f"({whitespace})")
 
 
 def specifications() -> dict[str, str]:

@@ -1,4 +1,4 @@
-"""Running totals and checks over arriving ledger rows. Each function maps streams to a stream."""
+"""Running totals and checks over arriving ledger rows."""
 
 from collections.abc import Mapping
 
@@ -12,14 +12,16 @@ from cashloom.functions.text import standard
 from cashloom.ledger.keys import INVOICE_KEY, IS_INVOICE_LINE, RECEIPT_KEY, keyed_headers, keyed_lines
 from cashloom.operators.joins import stack
 from cashloom.reconcile.lines import check_lines
+from cashloom.sources.ledger import Ledger
 
 PAID_TOTALS_KEY = ("pay_doc_no", *INVOICE_KEY)
 ACTIVITY_KEY = ("window_start", "table_name", "change_kind", "user_code")
 
 
-def failing_lines(lines: DataFrame, headers: DataFrame, balances: DataFrame) -> DataFrame:
+def failing_lines(lines: DataFrame, ledger: Ledger) -> DataFrame:
     """The arriving lines that fail a check against the stored headers and balances."""
-    return check_lines(lines, headers, balances).where("status = 'MISMATCH'").select(*RECEIPT_KEY, "line", "errors")
+    checked = check_lines(lines, ledger["check_hdr"], ledger["account_ar_ap"])
+    return checked.where("status = 'MISMATCH'").select(*RECEIPT_KEY, "line", "errors")
 
 
 def paid_totals(lines: DataFrame) -> DataFrame:
@@ -72,4 +74,5 @@ def change_activity(tables: Mapping[str, DataFrame], window: str = "15 minutes")
                 AS (change_kind, changed_at, user_code)"""
     changes = stack(rows.selectExpr(f"{literal(name)} AS table_name", kinds) for name, rows in tables.items())
     windows = changes.groupBy(*named(period=f"window(changed_at, {literal(window)})"), *ACTIVITY_KEY[1:])
-    return windows.agg(*named(row_count="count(*)")).select(*named(window_start="period.start"), *ACTIVITY_KEY[1:], "row_count")
+    counts = windows.agg(*named(row_count="count(*)"))
+    return counts.select(*named(window_start="period.start"), *ACTIVITY_KEY[1:], "row_count")

@@ -1,19 +1,21 @@
 """The streaming jobs on a folder of tables.
 
 Each processes the files that have arrived since its last run on ``output`` and returns the table
-that it keeps there. With an ``interval`` it keeps watching instead, until it is stopped.
+that it keeps there. With an ``interval`` it keeps watching instead, until it is stopped. Jobs that
+check rows against the ledger open it anew for each micro-batch, and so see what was added meanwhile.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashloom.ledger.keys import RECEIPT_KEY
+from cashloom.ledger.keys import LINE_KEY_COLUMNS, RECEIPT_KEY
 from cashloom.ledger.rates import CURRENCY_PAIR, current_rates
 from cashloom.plans.payments import IS_PAYMENT
+from cashloom.reconcile.lines import STORED_AMOUNTS
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.scratch import scratch_folder
+from cashloom.sources.store import TableStore
 from cashloom.streaming import uploads
 from cashloom.streaming.ledger import (
     ACTIVITY_KEY,
@@ -23,7 +25,7 @@ from cashloom.streaming.ledger import (
     paid_totals,
     receipt_balances,
 )
-from cashloom.streaming.runner import Destination, read_stream
+from cashloom.streaming.runner import BatchHandler, Destination, read_stream, run_to_end
 
 
 def _destination(spark: SparkSession, output: str | None, interval: str | None) -> Destination:
@@ -31,64 +33,86 @@ def _destination(spark: SparkSession, output: str | None, interval: str | None)
 
 
 def _keep(aggregate: DataFrame, table: str, keys: Sequence[str], destination: Destination) -> DataFrame:
-    destination.upsert(aggregate, table, keys).awaitTermination()
+    run_to_end(destination.upsert(aggregate, table, keys))
     return destination.store(aggregate.sparkSession).read(table)
 
 
-def stream_line_checks(spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+def _handle(stream: DataFrame, handler: BatchHandler, destination: Destination) -> TableStore:
+    run_to_end(destination.maintain(stream, handler))
+    return destination.store(stream.sparkSession)
+
+
+def stream_line_checks(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The receipt lines that failed a check when they arrived."""
-    ledger, destination = Ledger.from_folder(spark, data_dir), _destination(spark, output, interval)
-    failing = failing_lines(read_stream(spark, data_dir, "check_line"), ledger["check_hdr"], ledger["account_ar_ap"])
-    destination.append(failing, "exceptions").awaitTermination()
-    return spark.read.schema(failing.schema).parquet(f"{destination.folder}/exceptions")
 
+    def check(batch: DataFrame, store: TableStore) -> None:
+        store.append("exceptions", failing_lines(batch, Ledger.from_folder(spark, data_dir)))
+
+    lines = read_stream(spark, data_dir, "check_line").selectExpr(*LINE_KEY_COLUMNS, *STORED_AMOUNTS)
+    return _handle(lines, check, _destination(spark, output, interval)).read("exceptions")
 
-def stream_paid_totals(spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+
+def stream_paid_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Every invoice's cumulative paid totals."""
     totals = paid_totals(read_stream(spark, data_dir, "check_line"))
     return _keep(totals, "paid_totals", PAID_TOTALS_KEY, _destination(spark, output, interval))
 
 
-def stream_current_rates(spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_current_rates(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The current rate of every currency pair. A late row never replaces a newer one."""
     rates = current_rates(read_stream(spark, data_dir, "tblconv"))
     return _keep(rates, "current_rates", CURRENCY_PAIR, _destination(spark, output, interval))
 
 
-def stream_receipt_balancing(spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_receipt_balancing(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Whether each receipt's header and lines agree, revised as either arrives."""
     balances = receipt_balances(read_stream(spark, data_dir, "check_hdr"), read_stream(spark, data_dir, "check_line"))
     return _keep(balances, "receipt_balances", RECEIPT_KEY, _destination(spark, output, interval))
 
 
-def stream_change_activity(spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_change_activity(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Who added and updated how many ledger rows in each quarter of an hour."""
     tables = {name: read_stream(spark, data_dir, name) for name in ("check_hdr", "check_line", "account_ar_ap")}
     return _keep(change_activity(tables), "change_activity", ACTIVITY_KEY, _destination(spark, output, interval))
 
 
-def stream_receipt_assembly(spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_receipt_assembly(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The new receipts assembled from scattered payment lines. Rows without their keys go to ``output/keyless``."""
     rows, destination = read_stream(spark, data_dir, "payments"), _destination(spark, output, interval)
-    running = [
+    run_to_end(
         destination.append(rows.where(f"NOT {IS_PAYMENT}"), "keyless"),
         destination.maintain(uploads.receipt_parts(rows), uploads.assemble_receipts, "update"),
-    ]
-    for query in running:
-        query.awaitTermination()
+    )
     return destination.store(spark).read("receipts")
 
 
-def stream_redelivered_uploads(spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_redelivered_uploads(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Which uploads repeat the content of an earlier one, under whatever name."""
-    destination = _destination(spark, output, interval)
-    destination.maintain(read_stream(spark, data_dir, "upload_files"), uploads.register_uploads, "append").awaitTermination()
-    return uploads.redeliveries(destination.store(spark))
+    files = read_stream(spark, data_dir, "upload_files")
+    return uploads.redeliveries(_handle(files, uploads.register_uploads, _destination(spark, output, interval)))
 
 
-def watch_drop_folder(spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+def watch_drop_folder(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Route each upload to the processed or the error folder, and say where it went and why."""
-    destination = _destination(spark, output, interval)
-    route = partial(uploads.route_uploads, balances=Ledger.from_folder(spark, data_dir)["account_ar_ap"])
-    destination.maintain(read_stream(spark, data_dir, "upload_files"), route, "append").awaitTermination()
-    return destination.store(spark).read("notices").select("file_id", "folder", "reason", "missing_columns", "payment_count")
+
+    def route(files: DataFrame, store: TableStore) -> None:
+        uploads.route_uploads(files, store, Ledger.from_folder(spark, data_dir)["account_ar_ap"])
+
+    store = _handle(read_stream(spark, data_dir, "upload_files"), route, _destination(spark, output, interval))
+    return store.read("notices").select("file_id", "folder", "reason", "missing_columns", "payment_count")

@@ -13,6 +13,8 @@ from cashloom.sources.store import TableStore
 # A backlog is worked off in micro-batches of about this much input, so that a failure repeats little.
 MAX_BATCH_BYTES = 64 * 2**30
 
+type BatchHandler = Callable[[DataFrame, TableStore], object]
+
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The files of ``folder/<table>.parquet`` as they arrive, in the table's declared schema."""
@@ -21,6 +23,17 @@ def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
 
+def run_to_end(*queries: StreamingQuery) -> None:
+    """Wait for the queries of one job. If one fails or the wait is interrupted, the others are stopped."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class Destination:
     """Where a job keeps its tables and its progress, and how often it looks for new files.
@@ -36,7 +49,7 @@ class Destination:
         """The job's tables as last committed."""
         return TableStore(spark, self.folder)
 
-    def maintain(self, stream: DataFrame, apply: Callable[[DataFrame, TableStore], object], mode: str) -> StreamingQuery:
+    def maintain(self, stream: DataFrame, apply: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Let ``apply`` change the store for each micro-batch, and commit the changes with the batch's number."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:

@@ -10,16 +10,20 @@ from cashloom.ledger.keys import INVOICE_KEY, keyed_invoices
 from cashloom.operators.joins import count_by, keep_matching, lookup
 from cashloom.plans.payments import GROUP, IS_PAYMENT, standard_payments
 from cashloom.plans.receipts import TYPED_FIELDS
-from cashloom.sources.scratch import materialize
+from cashloom.sources.scratch import materialize, save
 from cashloom.sources.store import TableStore
 
 _FIRST_VALUES = ("bank_id", "check_date")
+_NOTICE = """if(reason IS NULL,
+    concat(file_name, ' processed: ', payment_count, ' payments, ', dropped_count, ' lines dropped'),
+    concat(file_name, ' failed: ', reason, ' ', coalesce(concat('at line ', failing_line), missing_columns)))"""
 
 
 def route_uploads(files: DataFrame, store: TableStore, balances: DataFrame) -> None:
     """Put each file under ``processed`` or ``error``, keep the ``payments`` of the former, and write ``notices``."""
-    parsed = materialize(parse_uploads(files))
-    payments = derive(parsed.where(IS_PAYMENT), invoice_number="nullif(pay_user_doc, '')")
+    parsed = save(parse_uploads(files))
+    number = named(invoice_number="nullif(pay_user_doc, '')")
+    payments = parsed.where(IS_PAYMENT).select("file_id", "line_no", "acctno", *number)
     invoices = count_by(keep_matching(keyed_invoices(balances), payments, INVOICE_KEY), INVOICE_KEY, "copies")
     unknown = (
         lookup(payments, invoices.where("copies = 1"), INVOICE_KEY, "left_anti")
@@ -32,17 +36,11 @@ def route_uploads(files: DataFrame, store: TableStore, balances: DataFrame) -> N
         failing_line="coalesce(first_bad_line, first_unknown_line)",
         reason="coalesce(reason, if(first_unknown_line IS NULL, NULL, 'REFERENCE_NOT_FOUND'))",
     )
+    named_verdicts = files.select("file_id", "file_name").join(verdicts, "file_id")
     notices = materialize(
-        files.select("file_id", "file_name")
-        .join(verdicts, "file_id")
-        .select(
+        named_verdicts.select(
             *"file_id file_name reason missing_columns payment_count dropped_count failing_line".split(),
-            *named(
-                folder="if(reason IS NULL, 'PROCESSED', 'ERROR')",
-                notice="""if(reason IS NULL,
-                    concat(file_name, ' processed: ', payment_count, ' payments, ', dropped_count, ' lines dropped'),
-                    concat(file_name, ' failed: ', reason, ' ', coalesce(concat('at line ', failing_line), missing_columns)))""",
-            ),
+            *named(folder="if(reason IS NULL, 'PROCESSED', 'ERROR')", notice=_NOTICE),
         )
     )
     store.append_all(
@@ -93,7 +91,8 @@ def assemble_receipts(parts: DataFrame, store: TableStore) -> None:
 
 def register_uploads(files: DataFrame, store: TableStore) -> None:
     """Add the files to ``register`` by a digest of their content, and keep each digest's earliest in ``originals``."""
-    arrivals = store.append("register", files.select("file_id", "arrived_at", *named(digest="unhex(sha2(content, 256))")))
+    digest = named(digest="unhex(sha2(content, 256))")
+    arrivals = store.append("register", files.select("file_id", "arrived_at", *digest))
     if "originals" in store:
         arrivals = arrivals.unionByName(keep_matching(store.read("originals"), arrivals, ["digest"]))
     earliest = arrivals.groupBy("digest").agg(*named(earliest="min(struct(arrived_at, file_id))"))

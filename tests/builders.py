@@ -21,7 +21,10 @@ def arrow_table(name: str, records: list[dict]) -> pa.Table:
     schema = to_arrow_schema(SCHEMAS[name])
     money = {field.name for field in schema if pa.types.is_decimal(field.type)}
     assert all(key in schema.names for record in records for key in record)
-    typed = [{k: Decimal(str(v)) if k in money and v is not None else v for k, v in record.items()} for record in records]
+    typed = [
+        {key: Decimal(str(value)) if key in money and value is not None else value for key, value in record.items()}
+        for record in records
+    ]
     return pa.Table.from_pylist(typed, schema)
 
 

@@ -19,12 +19,18 @@ def run_sql(sql: str, data_dir) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The operators that compute a frame; once it has been collected, those that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     floats = [pa.types.is_floating(field.type) for field in table.schema]
 
     def order(row: tuple) -> tuple:
         ranked = sorted(zip(floats, range(len(row)), row, strict=True))
-        return tuple((value is not None, round(value, 6) if is_float and value else value) for is_float, _, value in ranked)
+        values = (round(value, 6) if is_float and value else value for is_float, _, value in ranked)
+        return tuple((value is not None, value) for value in values)
 
     return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=order)
 
@@ -35,11 +41,11 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and rows. Money must be exact; only floating-point numbers may differ in their last digits."""
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert actual.columns == expected.column_names
-    got, wanted = _sorted_rows(actual.toArrow()), _sorted_rows(expected)
+    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    assert actual.column_names == expected.column_names
+    got, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for left, right in zip(got, wanted, strict=False):
         assert all(map(_same, left, right)), f"got {left}, expected {right}"
     assert len(got) == len(wanted)

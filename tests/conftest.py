@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs never repay the time that the JVM's optimizing compiler takes.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, so that any rule that depends on the zone shows itself.
         "spark.sql.session.timeZone": "America/New_York",

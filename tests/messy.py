@@ -23,6 +23,7 @@ _NEVER_NULL = {
 }
 _PADDING = (" ", "\t", "\N{IDEOGRAPHIC SPACE}", "\N{NO-BREAK SPACE} ", "\r\n", "\N{LINE SEPARATOR}")
 _ODD_TEXT = ("", "  ", "NULL", "0", "12.0", "rmb", 'a,"b"\\', "Zo\N{LATIN SMALL LETTER E WITH DIAERESIS}")
+_ODD_TIMES = (datetime(2026, 3, 8, 2, 30, 0, 250), datetime(1969, 12, 31, 23, 59), datetime(2026, 7, 22, 13, 30))
 _ODD_CELLS = ("", " ", "1e3", "12.", "-0.5", "7.0", "2026-02-30", "2026-03-08 02:30:00", "2026-01-01 24:00:00")
 
 
@@ -67,7 +68,7 @@ def _spoiled(chance: random.Random, column: str, value, other):
         case Decimal():
             options += [Decimal(0), -value, value + Decimal("0.04"), value + Decimal("0.060000000001")]
         case datetime():
-            options += [datetime(2026, 3, 8, 2, 30, 0, 250), datetime(1969, 12, 31, 23, 59), datetime(2026, 7, 22, 13, 30)]
+            options += _ODD_TIMES
     return chance.choice(options)
 
 

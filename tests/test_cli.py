@@ -4,12 +4,15 @@ from cashloom.cli import main
 from tests.builders import header, invoice, invoice_header, line, master_data, write_ledger
 from tests.comparing import rows
 
+EXPORTS = "--headers @/check_hdr.parquet --lines @/check_line.parquet --balances @/account_ar_ap.parquet"
+
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line, in which ``@`` stands for a folder with a small ledger."""
     stored = {"check_hdr": [header(50)], "check_line": [line(50)], "inv_hdr": [invoice_header(1)]}
-    write_ledger(spark, tmp_path, **master_data(), **stored, account_ar_ap=[invoice(1, paid_total=95, c_paid_total=760)])
+    paid = invoice(1, paid_total=95, c_paid_total=760)
+    write_ledger(spark, tmp_path, **master_data(), **stored, account_ar_ap=[paid])
     return lambda command: main(command.replace("@", str(tmp_path)).split())
 
 
@@ -19,7 +22,11 @@ def test_a_payment_file_is_planned_posted_and_found_in_the_ledger(spark, run, tm
         "g,B1,EUR,40,2026-08-03,1,ACME,\n"
     )
     (tmp_path / "overrides.csv").write_text("ROLE,COMPANYNO,DIVISION,COUNTER_BEFORE\nCHECK_DOC_NO,1,,500\n")
-    assert run("plan --data @ --payments @/input.csv --overrides @/overrides.csv --user U1 --strict --output @/plan") == 0
+    files = "--payments @/input.csv --overrides @/overrides.csv"
+    assert run(f"plan --data @ {files} --user U1 --strict --output @/plan") == 0
+    assert run("export --plan @/plan --output @/sheets") == 0
+    exported = spark.read.csv(f"{tmp_path}/sheets/check_line/rows.csv", header=True)
+    assert rows(exported, "CHECK_NO", "PAY_USER_DOC") == [("000101", "00000001")]
     assert run("post --data @ --plan @/plan --output @/copy") == 0
     assert run("compare --data @ --copy @/copy --plan @/plan --seconds-tolerance 0 --output @/compared") == 0
     assert run("validate --data @ --copy @/copy --doc-nos 501 --output @/checked") == 0
@@ -30,7 +37,7 @@ def test_a_payment_file_is_planned_posted_and_found_in_the_ledger(spark, run, tm
 @pytest.mark.parametrize(
     ("command", "result"),
     [
-        ("validate-exports --headers @/check_hdr.parquet --lines @/check_line.parquet --balances @/account_ar_ap.parquet", "lines"),
+        (f"validate-exports {EXPORTS}", "lines"),
         ("clean-history --data @ --count 5", "payments.parquet"),
         ("changes --data @ --start 2026-08-03 --end 2026-08-04", "2026*/*"),
         ("query current_exchange_rates --data @", "current_exchange_rates"),
@@ -41,6 +48,14 @@ def test_command_writes_its_result(spark, run, tmp_path, command, result):
     assert spark.read.parquet(f"{tmp_path}/out/{result}").count() == 1
 
 
+def test_changes_are_found_in_every_table_of_a_database_but_not_in_its_views(spark, run, tmp_path):
+    spark.sql("CREATE DATABASE trial")
+    spark.sql("CREATE TABLE trial.notes USING parquet AS SELECT 1 AS id, TIMESTAMP_NTZ '2026-08-03' AS added_dte")
+    spark.sql("CREATE VIEW trial.all_notes AS SELECT * FROM trial.notes")
+    assert run("changes --database trial --start 2026-08-03 --end 2026-08-04 --output @/out") == 0
+    assert [path.name for path in tmp_path.glob("out/*/*/table_name=*")] == ["table_name=notes"]
+
+
 def test_refusal_is_one_line_and_status_two(run, capsys):
     assert run("validate --data @ --count 0 --output @/out") == 2
     assert capsys.readouterr().err == "cashloom: the number of receipts must be at least 1, not 0\n"

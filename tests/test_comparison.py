@@ -30,7 +30,8 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def ledger(spark, tmp_path_factory):
-    stored = header(1, check_no="000042", curency_base="CNY", payee="Acme  ", note=" ", added_dte=datetime(2026, 3, 8, 2, 1))
+    added = datetime(2026, 3, 8, 2, 1)
+    stored = header(1, check_no="000042", curency_base="CNY", payee="Acme  ", note=" ", added_dte=added)
     return write_ledger(spark, tmp_path_factory.mktemp("comparison"), check_hdr=[stored, header(2), header(2)])
 
 
@@ -47,7 +48,8 @@ def test_each_kind_of_cell_has_its_own_tolerance(spark, ledger):
 def test_tolerances_can_be_widened(spark, ledger):
     wide = Tolerances(amount=Decimal(1), factor=Decimal("1e-7"), seconds=Decimal(121))
     cells = ledger_cells(table(spark, "plan_rows", planned(1, 1, [CASES[1], CASES[4], CASES[6]])), ledger, wide)
-    assert rows(cells, "difference", "status") == [(-121, "MATCH"), (Decimal("2e-8"), "MATCH"), (Decimal("0.06"), "MATCH")]
+    differences = (-121, Decimal("2e-8"), Decimal("0.06"))
+    assert rows(cells, "difference", "status") == [(difference, "MATCH") for difference in differences]
 
 
 def test_row_verdicts(spark, ledger):

@@ -47,7 +47,8 @@ def test_key_overlaps(spark, large_dir):
 def test_monthly_activity(spark, request, data):
     data_dir = request.getfixturevalue(data)
     months = exact(
-        """SELECT companyno, date_trunc('month', pay_apply)::DATE, count(*), count(DISTINCT nullif(s_acctno, '')), list(pay_doc_no)
+        """SELECT companyno, date_trunc('month', pay_apply)::DATE,
+                  count(*), count(DISTINCT nullif(s_acctno, '')), list(pay_doc_no)
            FROM line_text WHERE s_doc_category = 'R2' AND s_pay_doc_category = 'IV' AND pay_apply IS NOT NULL
            GROUP BY ALL ORDER BY 2""",
         data_dir,
@@ -59,7 +60,8 @@ def test_monthly_activity(spark, request, data):
         invoices = set(paid) - {None}
         to_date[company] |= invoices
         assert estimates[company, month].line_count == lines
-        assert estimates[company, month][3:] == pytest.approx((customers, len(invoices), len(to_date[company])), rel=0.1, abs=2)
+        expected = (customers, len(invoices), len(to_date[company]))
+        assert estimates[company, month][3:] == pytest.approx(expected, rel=0.1, abs=2)
 
 
 @pytest.mark.parametrize("data", ["messy_dir", "large_dir"])
@@ -106,7 +108,8 @@ def test_sample_favours_no_part_of_the_number_range(spark):
 
 def test_line_weights_reach_the_least_squared_error(spark, messy_dir):
     terms = exact(
-        """SELECT row_id, b.paid_total::DOUBLE, if(l.doc_status = 9, 'VOID', l.s_doc_category), coalesce(netamount, 0)::DOUBLE
+        """SELECT row_id, b.paid_total::DOUBLE, if(l.doc_status = 9, 'VOID', l.s_doc_category),
+                  coalesce(netamount, 0)::DOUBLE
            FROM invoice_rows b JOIN balance_lines l USING (row_id)
            WHERE b.paid_total IS NOT NULL AND b.doc_status IS DISTINCT FROM 9""",
         messy_dir,
@@ -126,7 +129,11 @@ def test_line_weights_reach_the_least_squared_error(spark, messy_dir):
 
 def test_line_weights_cope_with_tiny_and_empty_kinds(spark):
     balances = table(spark, "account_ar_ap", invoice(1, paid_total=10**9), invoice(2, paid_total="0.02"))
-    lines = [line(1, netamount=10**9), line(1, netamount=None, doc_status=9), line(2, 2, netamount="0.01", doc_category=None)]
+    lines = [
+        line(1, netamount=10**9),
+        line(1, netamount=None, doc_status=9),
+        line(2, 2, netamount="0.01", doc_category=None),
+    ]
     weights = rows(fit_line_weights(balances, table(spark, "check_line", *lines)), "line_kind", "round(weight, 6)")
     assert weights == [("", 2), ("R2", 1), ("VOID", 0)]
 
@@ -143,9 +150,12 @@ def baseline_error(examples: list[tuple]) -> float:
 
 
 def test_currency_state_is_predicted_as_well_as_by_company_and_terms(spark, messy_dir, tmp_path):
-    invoices = exact("SELECT doc_no, concat(companyno, '/', trim(term_code)), curency_state FROM invoice_rows", messy_dir)
+    invoices = exact(
+        "SELECT doc_no, concat(companyno, '/', trim(term_code)), curency_state FROM invoice_rows", messy_dir
+    )
     scored = rows(learning.learn_currency_state(spark, messy_dir, str(tmp_path)))
-    assert Counter(row[:2] for row in scored) == Counter((d, s) for d, _, s in invoices if d % 5 == 0 or s not in (0, 1))
+    unseen = [(doc_no, state) for doc_no, _, state in invoices if doc_no % 5 == 0 or state not in (0, 1)]
+    assert Counter(row[:2] for row in scored) == Counter(unseen)
     assert all(0 <= probability <= 1 for _, _, probability in scored)
     error = fmean((probability - state) ** 2 for _, state, probability in scored if state in (0, 1))
     assert error <= baseline_error([row for row in invoices if row[2] in (0, 1)]) + 0.005
@@ -154,9 +164,11 @@ def test_currency_state_is_predicted_as_well_as_by_company_and_terms(spark, mess
 
 def test_review_risk_is_predicted_as_well_as_by_voids_and_supervisors(spark, messy_dir):
     invoices = exact(
-        """SELECT b.doc_no, concat(bool_or(l.doc_status IS NOT DISTINCT FROM 9), coalesce(b.updated_usr LIKE 'SUP%', false)),
+        """SELECT b.doc_no,
+                  concat(bool_or(l.doc_status IS NOT DISTINCT FROM 9), coalesce(b.updated_usr LIKE 'SUP%', false)),
                   abs(coalesce(b.paid_total, 0) - coalesce(sum(netamount), 0)) > 0.05
-           FROM invoice_rows b JOIN balance_lines l USING (row_id) GROUP BY row_id, b.doc_no, b.updated_usr, b.paid_total""",
+           FROM invoice_rows b JOIN balance_lines l USING (row_id)
+           GROUP BY row_id, b.doc_no, b.updated_usr, b.paid_total""",
         messy_dir,
     )
     scored = rows(learning.learn_review_risk(spark, messy_dir))

@@ -1,17 +1,27 @@
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from cashloom.functions import cells, findings, numbers, text, times
 from cashloom.functions.expressions import literal
 from cashloom.sources.local import local_table
+from tests.comparing import rows
 
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 
 TEXT_CASES = {
     text.standard: {None: "", "": "", f"\t a b{WIDE_SPACE}\r\n": "a b", "é ": "é", "\x01a\x1f": "\x01a\x1f"},
-    text.trimmed: {None: None, text.WHITESPACE: "", " a\t ": "a", " \na": "a", "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"},
+    text.trimmed: {
+        None: None,
+        text.WHITESPACE: "",
+        " a\t ": "a",
+        " \na": "a",
+        "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}",
+    },
     text.right_trimmed: {" a\t ": " a", f"a{WIDE_SPACE} ": "a", "  ": ""},
     text.filled: {None: None, WIDE_SPACE: None, " x ": "x"},
     text.currency_code: {" rmb ": "CNY", "usd": "USD", None: None, " ": ""},
@@ -46,12 +56,29 @@ def test_text_rule(spark, rule):
     assert dict(values.selectExpr("value", rule("value")).collect()) == TEXT_CASES[rule]
 
 
+def test_shortcuts_agree_with_plain_python_on_every_short_text(spark):
+    pieces = ["", " ", "\t", "\x1f", "\x7f", "!", "~", "\xa0", WIDE_SPACE, "\xe9", "rmb", "1234567", "0", ".0"]
+    texts = {"".join(combination) for combination in product(pieces, repeat=4)}
+
+    def expected(value: str) -> tuple:
+        bare = value.strip(text.WHITESPACE)
+        number = bare.removesuffix(".0").zfill(8) if re.fullmatch(r"[0-9]+(\.0)?", bare) else bare
+        currency = "CNY" if bare == "rmb" else bare.upper()
+        return value, bare, value.rstrip(text.WHITESPACE), bare or None, bare != "", number, currency, bare == "rmb"
+
+    rules = (text.trimmed, text.right_trimmed, text.filled, text.is_filled, text.invoice_number, text.currency_code)
+    values = spark.createDataFrame(pa.table({"value": list(texts)}))
+    results = rows(values, "value", *(rule("value") for rule in rules), text.has_code("value", "rmb"))
+    assert results == [expected(value) for value in sorted(texts)]
+
+
 def evaluate(spark, *expressions: str) -> list:
     return list(spark.range(1).selectExpr(*expressions).first())
 
 
 def test_literals_come_back_unchanged(spark):
-    values = ["it's a \\ and ${env:HOME}", None, -3, 1e-8, Decimal("1e-8"), date(2026, 1, 2), datetime(2026, 3, 8, 2, 30)]
+    moments = [date(2026, 1, 2), datetime(2026, 3, 8, 2, 30)]
+    values = ["it's a \\ and ${env:HOME}", None, -3, 1e-8, Decimal("1e-8"), *moments]
     assert evaluate(spark, *map(literal, values)) == values
 
 
@@ -88,5 +115,6 @@ def test_a_date_range_includes_the_whole_last_day(spark):
 
 def test_findings_skip_what_does_not_apply(spark):
     names = findings.names_where({"B": "true", "X": "false", "Y": "boolean(NULL)", "A": "true"})
-    line = findings.joined(findings.labelled("BAD", names), findings.labelled("NONE", "''"), findings.details(N="1", M="NULL"))
+    values = findings.details(N="1", M="NULL")
+    line = findings.joined(findings.labelled("BAD", names), findings.labelled("NONE", "''"), values)
     assert evaluate(spark, line) == ["BAD:B,A | N=1,M="]

@@ -55,8 +55,12 @@ def test_receipt_that_is_not_clean_has_its_reason(spark, history_dir):
 
 
 def test_replay_reproduces_clean_receipts_and_reports_the_others(spark, history_dir):
-    replayed = rows(history.replay_clean_history(spark, history_dir), "doc_no", "outcome", "amount_diff", "left(errors, 17)")
-    assert replayed == [(1, "REPRODUCED", 0, ""), (2, "NOT_READY", 0, "NO_UNIQUE_COUNTER"), (3, "REPRODUCED", 0, "")]
+    replayed = history.replay_clean_history(spark, history_dir)
+    assert rows(replayed, "doc_no", "outcome", "amount_diff", "left(errors, 17)") == [
+        (1, "REPRODUCED", 0, ""),
+        (2, "NOT_READY", 0, "NO_UNIQUE_COUNTER"),
+        (3, "REPRODUCED", 0, ""),
+    ]
 
 
 def test_tables_of_any_schema_are_searched_and_system_tables_are_not(spark):
@@ -69,13 +73,16 @@ def test_tables_of_any_schema_are_searched_and_system_tables_are_not(spark):
 
 
 def test_export_keeps_rows_as_stored_and_a_rerun_replaces_it(spark, tmp_path):
-    columns = "id string, blank string, absent string, added_dte timestamp_ntz, updated_dte timestamp_ntz, updated_usr string"
+    audit = "added_dte timestamp_ntz, updated_dte timestamp_ntz, updated_usr string"
+    columns = f"id string, blank string, absent string, {audit}"
     for record_id in ("first", " 007 "):
         changed = local_table(spark, [(record_id, "", None, WINDOW.start, WINDOW.end, "U1 ")], columns)
         exported = export_changes({"t": changed}, WINDOW, TableStore(spark, str(tmp_path)))
-    assert rows(exported, "audit_column", "record_id", "changed_by") == [("added_dte", "007", ""), ("updated_dte", "007", "U1")]
+    changes = [("added_dte", "007", ""), ("updated_dte", "007", "U1")]
+    assert rows(exported, "audit_column", "record_id", "changed_by") == changes
     assert json.loads(exported.first().row_json).items() >= {"id": " 007 ", "blank": "", "absent": None}.items()
-    assert {path.name for path in tmp_path.glob("*/*/table_name=t/*")} == {"audit_column=added_dte", "audit_column=updated_dte"}
+    folders = {path.name for path in tmp_path.glob("*/*/table_name=t/*")}
+    assert folders == {"audit_column=added_dte", "audit_column=updated_dte"}
 
 
 def test_export_holds_exactly_the_rows_that_discovery_counts(spark, messy_dir):

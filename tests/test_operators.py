@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from decimal import Decimal
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from cashloom.operators.joins import count_by, keep_matching, lookup, only_row
 from cashloom.operators.merging import diff_snapshots, differing, fingerprint, newest_by_key
 from cashloom.operators.ordered import join_in_order, running_totals, top_per_group, with_previous
 from cashloom.sources.local import local_table
-from tests.comparing import rows
+from tests.comparing import physical_plan, rows
 
 
 @pytest.fixture
@@ -92,8 +92,9 @@ def test_nearby_amounts_equal_all_pairs(spark):
 
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring(spark):
     chain = random.Random(3).sample(range(1000, 2000), 150)
-    edges = [*zip(chain, chain[1:], strict=False), *((99, leaf) for leaf in range(50, 99)), (1, 2), (2, 3), (3, 1), (7, 7)]
-    expected = [(node, min(nodes)) for nodes in (chain, range(50, 100), (1, 2, 3)) for node in nodes if node != min(nodes)]
+    edges = [*pairwise(chain), *((99, leaf) for leaf in range(50, 99)), (1, 2), (2, 3), (3, 1), (7, 7)]
+    components = (chain, range(50, 100), (1, 2, 3))
+    expected = [(node, min(nodes)) for nodes in components for node in nodes if node != min(nodes)]
     assert rows(connected_components(local_table(spark, edges + edges[:9], "a bigint, b bigint"))) == sorted(expected)
 
 
@@ -107,7 +108,8 @@ def test_longest_paths_prefer_the_detour_and_mark_cycles(spark):
     edges = [(1, 2), (2, 3), (3, 4), (1, 4), (5, 6), (6, 7), (7, 6), (7, 4)]
     paths = {(s, t): steps for s, t, steps in rows(longest_paths(local_table(spark, edges, "source int, target int")))}
     assert (paths[1, 4], paths[2, 4], len(paths)) == (3, 2, 15)
-    assert {pair for pair, steps in paths.items() if steps == float("inf")} == {(s, t) for s in (5, 6, 7) for t in (4, 6, 7)}
+    endless = {pair for pair, steps in paths.items() if steps == float("inf")}
+    assert endless == {(source, target) for source in (5, 6, 7) for target in (4, 6, 7)}
 
 
 def test_lookups_keep_each_row_once_and_match_nulls_only_on_request(spark):
@@ -133,7 +135,7 @@ def test_a_hot_key_is_split_although_both_neighbours_aggregate_on_it(spark, sett
     joined = lookup(facts, count_by(facts, ["key"], "copies"), ["key"])
     result = joined.groupBy("key").agg(F.max_by("copies", "value").alias("copies")).where("copies > 1")
     assert result.collect() == [(0, 50_000)]
-    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(result)
 
 
 def test_newest_part_replaces_all_rows_of_a_key(spark):

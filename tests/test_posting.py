@@ -19,7 +19,12 @@ from cashloom.sources.store import TableStore
 from tests import builders as make
 from tests.comparing import assert_same_rows, rows
 
-COUNTS = [("account_ar_ap", 4, 0, 2, 4), ("check_hdr", 1, 2, 0, 3), ("check_line", 1, 3, 0, 4), ("counterstbl", 11, 0, 6, 11)]
+COUNTS = [
+    ("account_ar_ap", 4, 0, 2, 4),
+    ("check_hdr", 1, 2, 0, 3),
+    ("check_line", 1, 3, 0, 4),
+    ("counterstbl", 11, 0, 6, 11),
+]
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +72,8 @@ def posted(spark, ledger, plan_folder, folder):
 
 
 def test_invoices_grow_by_the_sum_of_their_ready_payments(posted):
-    assert rows(posted["account_ar_ap"], "doc_no", "line", "paid_total", "c_paid_total", "term_code", "updated_usr") == [
+    shown = ("doc_no", "line", "paid_total", "c_paid_total", "term_code", "updated_usr")
+    assert rows(posted["account_ar_ap"], *shown) == [
         (1, 0, 100, 800, " N30 ", "TEST"),
         (2, 0, 30, 240, None, "TEST"),
         (2, 1, None, None, None, None),
@@ -160,7 +166,8 @@ def test_a_batch_of_payments_is_applied_once(spark, ledger, folder, tmp_path):
     first = apply()
     assert rows(first, "doc_no", "c_paid_total") == [(1, 800), (2, None), (2, 240), (3, 760)]
     assert_same_rows(apply(), first)
-    assert rows(TableStore(spark, str(tmp_path)).read("rejected_payments"), "input_row", "reason") == [(5, "MISSING_ARAP")]
+    rejected = TableStore(spark, str(tmp_path)).read("rejected_payments")
+    assert rows(rejected, "input_row", "reason") == [(5, "MISSING_ARAP")]
 
 
 def test_resuming_inserts_what_is_missing_once(spark, ledger, tmp_path):
@@ -168,11 +175,12 @@ def test_resuming_inserts_what_is_missing_once(spark, ledger, tmp_path):
         listed = [{"name": name, "value": value, "state": state} for name, (value, state) in cells.items()]
         return {"plan_row_id": row_id, "sheet": sheet, "doc_no": doc_no, "line": line, "cells": listed}
 
+    odd_cells = {"NOTE": (None, "BLANK"), "PAYEE": (" ", None), "CHECK_NO": ("007", None), "AMOUNT": ("n/a", None)}
     plan_rows = make.table(
         spark,
         "plan_rows",
         saved(1, "CHECK_HDR", 50),
-        saved(2, "CHECK_HDR", 60, NOTE=(None, "BLANK"), PAYEE=(" ", None), CHECK_NO=("007", None), AMOUNT=("n/a", None)),
+        saved(2, "CHECK_HDR", 60, **odd_cells),
         saved(3, "CHECK_HDR", 60, 9),
         saved(4, "CHECK_LINE", 60, 1, PAY_APPLY=("2026-08-03", None), DIVISION=("x", "NULL")),
         saved(5, "CHECK_LINE", 60),
@@ -181,7 +189,9 @@ def test_resuming_inserts_what_is_missing_once(spark, ledger, tmp_path):
         copy = open_working_copy(ledger, str(tmp_path))
         decided = rows(resume_posting(plan_rows, copy), "plan_row_id", "action")
         assert [action for _, action in decided] == ["ALREADY_STORED", *actions, "REJECTED"]
-        assert rows(copy.read("check_hdr"), "doc_no", "note", "payee", "check_no", "amount")[1:] == [(60, "", None, "007", None)]
-        assert rows(copy.read("check_line"), "doc_no", "pay_apply", "division", "orig_amount")[1:] == [(60, datetime(2026, 8, 3), None, 0)]
+        headers = rows(copy.read("check_hdr"), "doc_no", "note", "payee", "check_no", "amount")
+        assert headers[1:] == [(60, "", None, "007", None)]
+        lines = rows(copy.read("check_line"), "doc_no", "pay_apply", "division", "orig_amount")
+        assert lines[1:] == [(60, datetime(2026, 8, 3), None, 0)]
         assert rows(copy.read("unreadable_cells")) == [(2, "AMOUNT", "n/a")]
         assert rows(copy.read("rejected_plan_rows"), "plan_row_id") == [(5,)]

@@ -25,18 +25,23 @@ def test_header_verdicts_and_their_messages(spark):
         header(6, amount=None, curency_factor=float("nan")),
     )
     lines = table(spark, "check_line", line(1), line(2), line(3, amount=101), line(4, pay_doc_category=" "), line(6))
+    difference = "HISTORICAL_HEADER_DIFFERENCE:DISCOUNT_EQ_SUM_LINE_DISCOUNT"
     assert rows(check_headers(headers, lines), "doc_no", "status", "errors", "warnings") == [
         (1, "MATCH", "", ""),
         (2, "MISMATCH", "HDR_AMOUNT_MISMATCH:APPLIED_EQ_SUM_LINE_AMOUNT", ""),
         (3, "MATCH_WITHIN_FACTOR_PRECISION", "", "HEADER_BASE_AMOUNT_FACTOR_PRECISION:APPLIED_EQ_SUM_LINE_AMOUNT"),
-        (4, "OUT_OF_SCOPE", "", "OUT_OF_SCOPE_NON_IV_LINES:<BLANK> | HISTORICAL_HEADER_DIFFERENCE:DISCOUNT_EQ_SUM_LINE_DISCOUNT"),
+        (4, "OUT_OF_SCOPE", "", f"OUT_OF_SCOPE_NON_IV_LINES:<BLANK> | {difference}"),
         (5, "MATCH", "NO_CHECK_LINE", ""),
         (6, "MATCH", "", ""),
     ]
 
 
 def test_line_errors_come_in_order_and_adjustments_only_warn(spark):
-    lines = [line(1, pay_user_doc="1.0", orig_amount=-1), line(2, 2, discount=0), line(1, line=2, amount=0, discount=None)]
+    lines = [
+        line(1, pay_user_doc="1.0", orig_amount=-1),
+        line(2, 2, discount=0),
+        line(1, line=2, amount=0, discount=None),
+    ]
     balances = table(spark, "account_ar_ap", invoice(1), invoice(1, line=1), invoice(2), invoice(2))
     checked = check_lines(table(spark, "check_line", *lines), table(spark, "check_hdr", header(1)), balances)
     assert rows(checked, "doc_no", "line", "errors", "warnings") == [
@@ -48,7 +53,7 @@ def test_line_errors_come_in_order_and_adjustments_only_warn(spark):
 
 def test_converted_tolerance_scales_with_the_factor(spark):
     paid = [("95.05", "759.95"), ("95.02", "760.16"), (95, "760.41"), ("95.06", 760), (None, 760), (0, 0)]
-    balances = [invoice(doc_no, paid_total=base, c_paid_total=converted) for doc_no, (base, converted) in enumerate(paid)]
+    balances = [invoice(doc_no, paid_total=base, c_paid_total=other) for doc_no, (base, other) in enumerate(paid)]
     lines = table(spark, "check_line", *(line(9, doc_no) for doc_no in range(5)))
     verdicts = rows(diagnose_balances(table(spark, "account_ar_ap", *balances), lines), "doc_no", "status")
     assert [status for _, status in verdicts] == ["MATCH", "MATCH_WITHIN_ROUNDING", *["REVIEW"] * 3, "NOT_TESTED"]

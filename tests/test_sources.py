@@ -15,6 +15,7 @@ from cashloom.sources.schemas import SCHEMAS
 from cashloom.sources.scratch import checkpoint_folder
 from cashloom.sources.sheets import read_cell_states, read_sheet, write_sheet
 from cashloom.sources.store import TableStore
+from tests.builders import payment, table
 from tests.comparing import assert_same_rows, rows
 
 
@@ -63,13 +64,20 @@ def test_ledger_reads_views_of_the_catalog(spark):
 
 def test_sheet_round_trip_keeps_null_blank_and_awkward_text(spark, tmp_path):
     texts = [None, "", "  ", "007", "NULL", "NA", 'say "hi", twice\\', "two\nlines", "two\r\nlines\r", " padded "]
-    records = [(row, text, Decimal("0.000000000001"), datetime(2026, 3, 8, 2, 30, 0, 1)) for row, text in enumerate(texts, 2)]
+    amount, moment = Decimal("0.000000000001"), datetime(2026, 3, 8, 2, 30, 0, 1)
+    records = [(row, text, amount, moment) for row, text in enumerate(texts, 2)]
     records.append((99, "x", None, None))
-    sheet = local_table(spark, records, "output_row_number bigint, text string, amount decimal(28,12), at timestamp_ntz")
+    columns = "output_row_number bigint, text string, amount decimal(28,12), at timestamp_ntz"
+    sheet = local_table(spark, records, columns)
     write_sheet(sheet, str(tmp_path))
     assert_same_rows(read_sheet(spark, str(tmp_path), sheet.schema), sheet)
-    states = [(2, "TEXT", "NULL"), (3, "TEXT", "BLANK"), (4, "TEXT", "BLANK"), (99, "AMOUNT", "NULL"), (99, "AT", "NULL")]
-    assert rows(read_cell_states(spark, str(tmp_path))) == states
+    assert rows(read_cell_states(spark, str(tmp_path))) == [
+        (2, "TEXT", "NULL"),
+        (3, "TEXT", "BLANK"),
+        (4, "TEXT", "BLANK"),
+        (99, "AMOUNT", "NULL"),
+        (99, "AT", "NULL"),
+    ]
 
 
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
@@ -106,10 +114,24 @@ def test_store_finds_its_last_version_and_refuses_the_slower_of_two_writers(spar
         slower.commit(step=-1)
 
 
-def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 2)
+def test_upserts_and_appends_survive_merging(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_EVERY", 2)
     store = TableStore(spark, str(tmp_path))
-    for step in range(4):
+    store.link("log", f"{tmp_path}/given", write_table(spark.range(9, 10), f"{tmp_path}/given").schema)
+    for step in range(5):
         store.upsert("t", local_table(spark, [(step, step), (step + 1, step)], "key int, step int"), ["key"])
+        store.append("log", spark.range(step, step + 1))
         store.commit()
-    assert rows(TableStore(spark, str(tmp_path)).read("t")) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+
+    reopened = TableStore(spark, str(tmp_path))
+    assert rows(reopened.read("t")) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+    assert rows(reopened.read("log")) == [(0,), (1,), (2,), (3,), (4,), (9,)]
+    folders = {file.split("/")[-2] for file in reopened.read("log").inputFiles()}
+    assert len(folders) == 3
+    assert "given" in folders
+
+
+def test_payments_table_without_a_required_column_is_refused(spark, tmp_path):
+    write_table(table(spark, "payments", payment("g", 1)).drop("bank_id"), f"{tmp_path}/payments.parquet")
+    with pytest.raises(MissingColumns, match="payments lacks required columns: BANK_ID"):
+        Ledger.from_folder(spark, str(tmp_path))["payments"]

@@ -4,14 +4,28 @@ import pytest
 
 from cashloom.catalogue import all_queries
 from cashloom.specs import specifications
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, physical_plan, run_sql
+from tests.concurrency import run_ahead
 
 QUERIES = all_queries()
 SPECIFICATIONS = specifications()
 
+# Operators that would pair all rows, or send rows through Python.
+UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, messy_dir):
+    def run(name: str) -> tuple:
+        result = QUERIES[name](spark, messy_dir)
+        return result.toArrow(), run_sql(SPECIFICATIONS[name], messy_dir), physical_plan(result)
+
+    yield from run_ahead(request, run)
+
 
 @pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_query_returns_what_its_sql_states(spark, messy_dir, name):
-    expected = run_sql(SPECIFICATIONS[name], messy_dir)
+def test_query_returns_what_its_sql_states(outcomes, name):
+    actual, expected, plan = outcomes[name].result()
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, messy_dir), expected)
+    assert_same_rows(actual, expected)
+    assert not [operator for operator in UNSCALABLE if operator in plan]

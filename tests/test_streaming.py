@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from cashloom.sources.store import TableStore
 from cashloom.specs import specifications
-from cashloom.streaming import queries
-from tests.builders import add_file, arrow_table, line
+from cashloom.streaming import queries, runner, uploads
+from tests.builders import add_file, arrow_table, header, in_order, invoice, line, payment, write_ledger
 from tests.comparing import assert_same_rows, rows, run_sql
+from tests.concurrency import run_ahead
 
 STREAMED_TABLES = {
     "stream_line_checks": ["check_line"],
@@ -24,19 +25,55 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(scope="module")
+def after_restart(request, spark, messy_dir, tmp_path_factory):
+    """Each job's result after a run on half of its stream and a second run when the rest has arrived."""
+    root = tmp_path_factory.mktemp("restarts")
+
+    def run_twice(name: str):
+        late = [Path(f"{table}.parquet", "part-1.parquet") for table in STREAMED_TABLES[name]]
+
+        def hold_back(folder: str, files: list[str]) -> list[str]:
+            return [file for file in files if Path(folder, file).relative_to(messy_dir) in late]
+
+        data, output, job = root / name / "data", f"{root}/{name}/output", getattr(queries, name)
+        shutil.copytree(messy_dir, data, ignore=hold_back)
+        job(spark, str(data), output)
+        for file in late:
+            shutil.copy(messy_dir / file, data / file)
+        return job(spark, str(data), output).toArrow()
+
+    yield from run_ahead(request, run_twice)
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_late_files_after_a_restart_give_the_batch_result(spark, messy_dir, tmp_path, name):
-    late = [Path(f"{table}.parquet", "part-1.parquet") for table in STREAMED_TABLES[name]]
+def test_late_files_after_a_restart_give_the_batch_result(after_restart, messy_dir, name):
+    assert_same_rows(after_restart[name].result(), run_sql(specifications()[name], messy_dir))
+
 
-    def hold_back(folder: str, files: list[str]) -> list[str]:
-        return [file for file in files if Path(folder, file).relative_to(messy_dir) in late]
+def test_running_job_sees_a_header_that_was_stored_after_it_started(spark, tmp_path, monkeypatch):
+    commit = TableStore.commit
+
+    def commit_and_store_header(store: TableStore, **notes):
+        commit(store, **notes)
+        add_file(tmp_path, "check_hdr", arrow_table("check_hdr", [header(1)]))
+
+    write_ledger(spark, tmp_path, check_line=[line(1)], account_ar_ap=[invoice(1)])
+    add_file(tmp_path, "check_line", arrow_table("check_line", [line(1)]))
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
+    monkeypatch.setattr(TableStore, "commit", commit_and_store_header)
+    assert rows(queries.stream_line_checks(spark, str(tmp_path)), "errors") == [("MISSING_CHECK_HDR",)]
+
+
+def test_failure_of_one_query_stops_the_other_queries_of_the_job(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise ConnectionError("stopped")
 
-    data, job = tmp_path / "data", getattr(queries, name)
-    shutil.copytree(messy_dir, data, ignore=hold_back)
-    job(spark, str(data), f"{tmp_path}/output")
-    for file in late:
-        shutil.copy(messy_dir / file, data / file)
-    assert_same_rows(job(spark, str(data), f"{tmp_path}/output"), run_sql(specifications()[name], messy_dir))
+    write_ledger(spark, tmp_path, payments=in_order(payment("g", 1)))
+    monkeypatch.setattr(uploads, "assemble_receipts", fail)
+    with pytest.raises(StreamingQueryException):
+        queries.stream_receipt_assembly(spark, str(tmp_path), interval="1 second")
+    assert not spark.streams.active
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before its commit", "just after its commit"])
@@ -62,4 +99,5 @@ def test_rows_without_their_keys_are_set_aside(spark, messy_dir, tmp_path):
     receipts = queries.stream_receipt_assembly(spark, messy_dir, str(tmp_path))
     keyless = spark.read.parquet(f"{tmp_path}/keyless").count()
     assert keyless > 0
-    assert keyless + rows(receipts, "sum(payment_count)")[0][0] == spark.read.parquet(f"{messy_dir}/payments.parquet").count()
+    all_rows = spark.read.parquet(f"{messy_dir}/payments.parquet").count()
+    assert rows(receipts, "sum(payment_count)") == [(all_rows - keyless,)]
