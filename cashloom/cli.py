@@ -36,6 +36,16 @@ from cashloom.sources.store import TableStore
 
 Options = argparse.Namespace
 
+# The parameters that some queries take: how each is read, and what it means.
+_QUERY_OPTIONS = {
+    "interval": (str, 'keep a streaming job running, for example "1 minute"'),
+    "as_of": (date.fromisoformat, "the day on which invoices are aged"),
+    "since": (datetime.fromisoformat, "the time from which the first revalidation starts"),
+    "count": (int, "the number of clean receipts"),
+    "size": (int, "the number of receipts to sample per company and currency mode"),
+    "seed": (int, "another seed gives another sample"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show the start of its summary. The exit status is 2 if the job refused."""
@@ -125,11 +135,16 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run any query of the list on a folder of tables. Jobs keep their own tables; other results are written."""
     query = all_queries()[options.name]
     accepted = inspect.signature(query).parameters
-    if options.interval and "interval" not in accepted:
-        raise JobRefused(f"{options.name} is not a streaming job and takes no interval")
-    arguments = {name: vars(options)[name] for name in ("output", "interval") if name in accepted}
-    result = query(spark, options.data, **arguments)
-    return result if "output" in accepted else write_table(result, f"{options.output}/{options.name}")
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name)) is not None}
+    if unknown := [name for name in given if name not in accepted]:
+        raise JobRefused(f"{options.name} takes no {' or '.join(map(_flag, unknown))}")
+    if "output" in accepted:
+        return query(spark, options.data, output=options.output, **given)
+    return write_table(query(spark, options.data, **given), f"{options.output}/{options.name}")
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
 
 
 def _ledger(spark: SparkSession, options: Options) -> Ledger:
@@ -206,5 +221,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, on_ledger=False)
     query.add_argument("name", choices=list(all_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
-    query.add_argument("--interval", help='keep a streaming job running, for example "1 minute"')
+    for name, (parse, meaning) in _QUERY_OPTIONS.items():
+        query.add_argument(_flag(name), type=parse, help=meaning)
     return parser

@@ -96,14 +96,13 @@ def pair_with_ledger(plan_rows: DataFrame, ledger: Ledger) -> DataFrame:
     }
     planned = derive(plan_rows, sheet=standard("sheet")).where(f"sheet IN ({literals(LEDGER_SHEETS)})")
     planned = derive(planned, **planned_key, record_key=mapped("sheet", shown_keys))
+    record_key = [*planned_key, "sheet"]
 
     def stored_rows(name: str, table: DataFrame) -> DataFrame:
-        key = {f"key_{part}": sql for part, sql in keys[name].items()}
-        named_rows = keep_matching(table, plan_rows, ["doc_no"])
-        return named_rows.select(*named(sheet=literal(name), **key, stored=stored_values(table.schema)))
+        keyed = derive(table, sheet=literal(name), **{f"key_{part}": sql for part, sql in keys[name].items()})
+        return keep_matching(keyed, planned, record_key).select(*record_key, *named(stored=stored_values(table.schema)))
 
     stored = stack(stored_rows(name, ledger[sheet.table]) for name, sheet in LEDGER_SHEETS.items())
-    record_key = [*planned_key, "sheet"]
     paired = lookup(planned, only_row(stored, record_key, "stored_count"), record_key, counts=["stored_count"])
     return paired.select(*ROW_COLUMNS, "cells", "stored")
 

@@ -1,6 +1,7 @@
 """Parsing tab-separated uploads, each by its own header line."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashloom.functions.cells import read_number, read_time
 from cashloom.functions.expressions import derive, literal, named
@@ -14,6 +15,8 @@ from cashloom.sources.store import TableStore
 
 _TAB, _LINE_FEED, _LINE_END = map(literal, ("\t", "\n", "\r?\n"))
 _REQUIRED_TITLES = sorted(name.upper() for name in REQUIRED_PAYMENT_FIELDS)
+# A long file is spread over the tasks in chunks of this many lines, while a short one stays together.
+_LINES_PER_CHUNK = 1000
 
 # How a cell is read, where trimming is not enough.
 _READERS = {
@@ -31,23 +34,32 @@ def _position(field: str) -> str:
     return f"int(coalesce({places}))"
 
 
-def parse_uploads(files: DataFrame) -> DataFrame:
-    """One row per line of each file, with the typed payment fields.
-
-    The header is line 1 and has null fields, so every file has a row. ``missing_columns`` repeats
-    the file's finding; ``bad_amount`` and ``bad_date`` hold the text of an unreadable cell.
-    """
-    titles = f"transform(split(substring_index(content, {_LINE_FEED}, 1), {_TAB}), title -> upper({trimmed('title')}))"
+def _file_lines(files: DataFrame) -> DataFrame:
+    """One row per line, with the place of each field in that file. A file that lacks columns keeps only line 1."""
+    header = f"substring_index(content, {_LINE_FEED}, 1)"
+    titles = f"transform(split({header}, {_TAB}), title -> upper({trimmed('title')}))"
+    places = {f"{field}_at": _position(field) for field in PAYMENT_FIELDS.names}
     headed = derive(
         derive(files.select("file_id", "content"), titles=titles),
-        **{f"{field}_at": _position(field) for field in PAYMENT_FIELDS.names},
+        **places,
         missing_columns=names_where({name: f"{name}_at IS NULL" for name in _REQUIRED_TITLES}),
         lines=f"if(missing_columns = '', split(content, {_LINE_END}), array(''))",
         last_index="size(lines) - 1",
     )
-    lines = headed.selectExpr("*", "posexplode(lines) AS (line_index, line)").where(
-        "line_index = 0 OR line_index < last_index OR line <> ''"
+    return (
+        headed.selectExpr("*", "posexplode_outer(lines) AS (line_index, line)")
+        .where("line_index = 0 OR line_index < last_index OR line <> ''")
+        .select("file_id", "missing_columns", *places, "line_index", "line")
     )
+
+
+def parse_uploads(files: DataFrame) -> DataFrame:
+    """One row per line of each file, with the typed payment fields.
+
+    The header is line 1 and has null fields, so every file has a row. ``missing_columns`` repeats
+    the file's finding; ``bad_amount`` and ``bad_date`` hold the text of an unreadable cell.
+    """
+    lines = _file_lines(files).repartition("file_id", F.expr(f"line_index DIV {_LINES_PER_CHUNK}"))
     cells = derive(
         derive(lines, cells=f"if(line_index = 0, NULL, split(line, {_TAB}))"),
         **{f"{field}_cell": f"nullif(try_element_at(cells, {field}_at), '')" for field in PAYMENT_FIELDS.names},

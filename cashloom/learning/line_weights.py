@@ -3,22 +3,21 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cashloom.errors import JobRefused
-from cashloom.functions.expressions import literal, named
+from cashloom.functions.expressions import derive, literal, named
 from cashloom.ledger.keys import BALANCE_KEY, IS_INVOICE_LINE, IS_VOID, keyed_invoices, keyed_lines
 from cashloom.operators.joins import lookup
 from cashloom.sources.local import local_table
-from cashloom.sources.scratch import materialize
+from cashloom.sources.scratch import materialize, save_step
 
-# Kinds are category codes, a handful in a sound ledger. The normal equations grow with their square.
-MAX_KINDS = 200
+# Kinds are category codes, a handful in a sound ledger. The normal equations grow with their square,
+# so beyond this many they are never written out.
+MAX_DIRECT_KINDS = 50
+# Iteration ends when the squared residual has shrunk by this much, which is close to rounding error.
+_CONVERGED = 1e-24
 
 
 def fit_line_weights(balances: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per ``line_kind`` (``VOID`` or the receipt category), its lines and the weight that best predicts paid totals.
-
-    Spark reduces all invoices to the normal equations, which have one row per kind; only these are solved locally.
-    """
+    """Per ``line_kind`` (``VOID`` or the receipt category), its lines and the weight that best predicts paid totals."""
     invoices = (
         keyed_invoices(balances.where(f"paid_total IS NOT NULL AND NOT {IS_VOID}"))
         .groupBy(*BALANCE_KEY)
@@ -30,16 +29,18 @@ def fit_line_weights(balances: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(*named(lines="count(*)", amount="double(coalesce(sum(netamount), 0))"))
     )
     terms = materialize(lookup(amounts, invoices, BALANCE_KEY, "inner"))
+    kinds = terms.groupBy("line_kind").agg(*named(line_count="sum(lines * copies)"))
 
-    kinds = sorted(terms.groupBy("line_kind").agg(*named(line_count="sum(lines * copies)")).take(MAX_KINDS + 1))
-    if len(kinds) > MAX_KINDS:
-        raise JobRefused(f"the lines have more than {MAX_KINDS} categories; clean up doc_category first")
-    weights = _solve(terms, [kind.line_kind for kind in kinds]) if kinds else []
-    rows = [(*kind, weight) for kind, weight in zip(kinds, weights, strict=True)]
+    few = sorted(kinds.take(MAX_DIRECT_KINDS + 1))
+    if len(few) > MAX_DIRECT_KINDS:
+        return kinds.join(_solve_iteratively(terms), "line_kind", "left").fillna({"weight": 0.0})
+    weights = _solve_directly(terms, [kind.line_kind for kind in few]) if few else []
+    rows = [(*kind, weight) for kind, weight in zip(few, weights, strict=True)]
     return local_table(lines.sparkSession, rows, "line_kind string, line_count bigint, weight double")
 
 
-def _solve(terms: DataFrame, kinds: list[str]) -> list[float]:
+def _solve_directly(terms: DataFrame, kinds: list[str]) -> list[float]:
+    """Spark reduces all invoices to the normal equations, which have one row per kind; these are solved locally."""
     features = {f"x{i}": f"sum(if(line_kind = {literal(kind)}, amount, 0))" for i, kind in enumerate(kinds)}
     examples = terms.groupBy(*BALANCE_KEY, "copies", "paid").agg(*named(**features))
     equations = (
@@ -55,3 +56,35 @@ def _solve(terms: DataFrame, kinds: list[str]) -> list[float]:
     scale[scale == 0] = 1
     solution, *_ = np.linalg.lstsq(gram / np.outer(scale, scale), moments / scale)
     return (solution / scale).tolist()
+
+
+def _solve_iteratively(terms: DataFrame) -> DataFrame:
+    """The same equations by conjugate gradients, with every vector a table of one row per kind.
+
+    Kinds whose amounts are all zero have no row.
+    """
+    start = terms.groupBy("line_kind").agg(
+        *named(weight="0D", residual="sum(amount * paid)", diagonal="sum(copies * amount * amount)")
+    )
+    size = "coalesce(sum(residual * residual / diagonal), 0)"
+    state, first = save_step(derive(start.where("diagonal > 0"), direction="residual / diagonal"), size=size)
+
+    remaining = first["size"]
+    while remaining > first["size"] * _CONVERGED:
+        state, along = save_step(state.join(_response(terms, state), "line_kind"), slope="sum(direction * response)")
+        if along["slope"] <= 0:
+            break
+        step = literal(remaining / along["slope"])
+        moved = derive(state, weight=f"weight + {step} * direction", residual=f"residual - {step} * response")
+        state, now = save_step(moved.drop("response"), size=size)
+        state = derive(state, direction=f"residual / diagonal + {literal(now['size'] / remaining)} * direction")
+        remaining = now["size"]
+    return state.select("line_kind", "weight")
+
+
+def _response(terms: DataFrame, state: DataFrame) -> DataFrame:
+    """The matrix of the normal equations times the ``direction``, without forming that matrix."""
+    directed = lookup(terms, state.select("line_kind", "direction"), ["line_kind"], "inner")
+    predictions = directed.groupBy(*BALANCE_KEY).agg(*named(predicted="sum(amount * direction)"))
+    predicted = lookup(terms, predictions, BALANCE_KEY, "inner")
+    return predicted.groupBy("line_kind").agg(*named(response="sum(copies * amount * predicted)"))

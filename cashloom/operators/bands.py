@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 from cashloom.functions.expressions import derive, literal, named
 from cashloom.operators.joins import stack
 
-# Money has 12 decimal places; scaled by this it is a whole number, and bucket borders are exact.
-_UNITS = 10**12
-
 
 def count_nearby(probes: DataFrame, rows: DataFrame, keys: Sequence[str], tolerance: Decimal, label: str) -> DataFrame:
     """For each distinct key and ``amount`` of ``probes``, the rows of that key within the tolerance.
@@ -22,20 +19,17 @@ def count_nearby(probes: DataFrame, rows: DataFrame, keys: Sequence[str], tolera
     bucket and the lower part of the next, and a running aggregate from either end of each bucket
     answers all probes, in time proportional to the number of distinct amounts.
     """
-    reach = literal(int(tolerance * _UNITS))
-    width = f"(2 * {reach})"
-    units = f"CAST(bigint(amount) AS decimal(16,0)) * {_UNITS}BD + bigint(amount % 1 * {_UNITS}BD)"
-
     stored = rows.groupBy(*keys, "amount").agg(*named(nearby_count="count(*)", **{label: f"min({label})"}))
     asked = probes.select(*keys, "amount").distinct()
     ends = derive(stack([stored, asked]), direction="explode(array(-1, 1))")
     ends = derive(
         ends,
         is_probe="nearby_count IS NULL",
-        point=f"{units} + if(is_probe, direction * {reach}, 0)",
-        bucket=f"point - pmod(point, {width})",
+        point=f"amount + if(is_probe, direction * {literal(tolerance)}, 0)",
+        # A decimal quotient has enough places never to be rounded across a bucket's border.
+        bucket=f"floor(point / {literal(2 * tolerance)})",
     )
-    up_to_end = f"OVER (PARTITION BY {', '.join(keys)}, direction, bucket ORDER BY direction * point)"
+    up_to_end = f"OVER (PARTITION BY {', '.join(keys)}, direction, bucket ORDER BY if(direction > 0, point, -point))"
     halves = derive(ends, nearby_count=f"sum(nearby_count) {up_to_end}", **{label: f"min({label}) {up_to_end}"})
     return (
         halves.where("is_probe AND nearby_count > 0")

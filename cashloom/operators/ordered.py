@@ -27,6 +27,11 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """A window's own shuffle goes by hash, which would leave some tasks idle and give others several slices."""
+    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+
+
 def _with_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only a slice's first group can have begun earlier, so ``carry`` has fewer rows than there are slices."""
     return lookup(rows, F.broadcast(carry), ["_slice", *keys], nulls_match=True)
@@ -46,7 +51,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, position:
     carry = slice_sums.select("_slice", *keys, *(F.sum(name).over(earlier).alias(f"_{name}") for name in weights))
 
     so_far = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns({name: F.expr(f"sum({weight})").over(so_far) for name, weight in weights.items()})
+    sums = {name: F.expr(f"sum({weight})").over(so_far) for name, weight in weights.items()}
+    local = _task_per_slice(sliced).withColumns(sums)
     carried = _with_carry(local, carry.where(f"_{position} IS NOT NULL"), keys)
 
     totals = {name: plus(or_zero(name), or_zero(f"_{name}")) for name in amounts}
@@ -59,7 +65,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], value: str, previous: st
     sliced = _sliced(rows, keys, [value])
     last_values = sliced.groupBy("_slice", *keys).agg(F.max(value).alias("_last"))
     carry = last_values.withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")))
-    local = sliced.withColumn(previous, F.lag(value).over(Window.partitionBy("_slice", *keys).orderBy(value)))
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(value)
+    local = _task_per_slice(sliced).withColumn(previous, F.lag(value).over(in_slice))
     carried = _with_carry(local, carry.where("_last IS NOT NULL"), keys)
     return derive(carried, **{previous: f"coalesce({previous}, _last)"}).drop("_slice", "_last")
 

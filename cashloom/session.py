@@ -8,6 +8,7 @@ RUNTIME_DEFAULTS = {
     # Ledger rows compress to a few dozen bytes but are costly to compute on, and those of a hot key
     # compress best. So a partition is worth splitting long before it reaches Spark's usual sizes.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

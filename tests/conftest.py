@@ -1,9 +1,11 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from cashloom.session import build_session
 from tests.messy import write_messy_copy
+from tests.sessions import configured
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +14,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         # Thousands of tiny jobs never repay the time that the JVM's optimizing compiler takes.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -46,13 +48,5 @@ def messy_dir(data_root, tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
-    previous = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            previous.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in previous.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(configured(spark, values))

@@ -1,7 +1,8 @@
-"""A deliberately corrupted copy of a data set, made up for the tests.
+"""Deliberately corrupted and skewed copies of a data set, made up for the tests.
 
-It adds what the sample data has little or none of: exotic padding, blank and null keys, factors
-that are not finite, cycles, times in a daylight-saving gap, and broken lists of cells.
+They add what the sample data has little or none of: exotic padding, blank and null keys, factors
+that are not finite, cycles, times in a daylight-saving gap, broken lists of cells, and keys that hold
+a third of a table.
 """
 
 import random
@@ -21,6 +22,14 @@ _NEVER_NULL = {
     "payments": {"upload_file", "uploaded_at"},
     "plan_rows": {"cells", "output_row_number", "plan_file", "sheet"},
 }
+_HOT_KEYS = {
+    "payments": ("input_hdr_group_id", "pay_user_doc acctno"),
+    "check_line": ("doc_no doc_category", "pay_doc_no pay_user_doc pay_doc_category acctno"),
+    "check_hdr": ("doc_no doc_category",),
+    "account_ar_ap": ("user_doc acctno",),
+    "inv_hdr": ("doc_no",),
+    "plan_rows": ("doc_no",),
+}
 _PADDING = (" ", "\t", "\N{IDEOGRAPHIC SPACE}", "\N{NO-BREAK SPACE} ", "\r\n", "\N{LINE SEPARATOR}")
 _ODD_TEXT = ("", "  ", "NULL", "0", "12.0", "rmb", 'a,"b"\\', "Zo\N{LATIN SMALL LETTER E WITH DIAERESIS}")
 _ODD_TIMES = (datetime(2026, 3, 8, 2, 30, 0, 250), datetime(1969, 12, 31, 23, 59), datetime(2026, 7, 22, 13, 30))
@@ -51,6 +60,20 @@ def write_messy_copy(source: str, target: Path, seed: int = 7, rate: float = 0.0
             add_file(target, name, pa.Table.from_pylist(part, original.schema))
 
 
+def write_skewed_copy(source: str, target: Path, seed: int = 7) -> None:
+    """Copy every table into four files, giving a third of its rows one value of each of its ``_HOT_KEYS``."""
+    chance = random.Random(seed)
+    for name in SCHEMAS:
+        original = pq.read_table(f"{source}/{name}.parquet")
+        records = original.to_pylist()
+        hot = dict(records[len(records) // 2])
+        for key in _HOT_KEYS.get(name, ()):
+            for record in chance.sample(records, len(records) // 3):
+                record.update({column: hot[column] for column in key.split()})
+        for part in range(4):
+            add_file(target, name, pa.Table.from_pylist(records[part::4], original.schema))
+
+
 def _spoiled(chance: random.Random, column: str, value, other):
     if column == "content":
         cells = value.split("\t")

@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import pytest
 
+from cashloom.catalogue import all_queries
 from cashloom.cli import main
 from tests.builders import header, invoice, invoice_header, line, master_data, write_ledger
 from tests.comparing import rows
@@ -61,6 +64,18 @@ def test_refusal_is_one_line_and_status_two(run, capsys):
     assert capsys.readouterr().err == "cashloom: the number of receipts must be at least 1, not 0\n"
 
 
+def test_query_takes_its_own_options_and_no_others(spark, run, tmp_path, capsys):
+    assert run("query open_invoice_ageing --data @ --as-of 2027-01-01 --output @/out") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out/open_invoice_ageing"), "age_bucket") == [("OVER_90",)]
+    assert run("query live_counters --data @ --as-of 2027-01-01 --output @/out") == 2
+    assert "live_counters takes no --as-of" in capsys.readouterr().err
+
+
+def test_every_query_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in guide] == []
+
+
 def test_queries_are_listed(capsys):
     assert main(["list"]) == 0
     assert "open_invoice_ageing: What each customer still owes" in capsys.readouterr().out

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cashloom.discovery.queries import DOCUMENT_NUMBERS, approx_key_overlaps
+from cashloom.learning import line_weights
 from cashloom.learning import queries as learning
 from cashloom.learning.decision_table import fit_decision_table
 from cashloom.learning.line_weights import fit_line_weights
@@ -106,6 +107,11 @@ def test_sample_favours_no_part_of_the_number_range(spark):
     assert len(samples[0] & samples[1]) < 70
 
 
+@pytest.fixture(params=[line_weights.MAX_DIRECT_KINDS, 0], ids=["solved directly", "solved iteratively"])
+def either_solver(request, monkeypatch):
+    monkeypatch.setattr(line_weights, "MAX_DIRECT_KINDS", request.param)
+
+
 def test_line_weights_reach_the_least_squared_error(spark, messy_dir):
     terms = exact(
         """SELECT row_id, b.paid_total::DOUBLE, if(l.doc_status = 9, 'VOID', l.s_doc_category),
@@ -127,7 +133,7 @@ def test_line_weights_reach_the_least_squared_error(spark, messy_dir):
     assert np.sum((amounts @ ours - paid) ** 2) <= np.sum((amounts @ best - paid) ** 2) * 1.0001 + 0.01
 
 
-def test_line_weights_cope_with_tiny_and_empty_kinds(spark):
+def test_line_weights_cope_with_tiny_and_empty_kinds(spark, either_solver):
     balances = table(spark, "account_ar_ap", invoice(1, paid_total=10**9), invoice(2, paid_total="0.02"))
     lines = [
         line(1, netamount=10**9),
@@ -138,6 +144,19 @@ def test_line_weights_cope_with_tiny_and_empty_kinds(spark):
     assert weights == [("", 2), ("R2", 1), ("VOID", 0)]
 
 
+def test_line_weights_of_kinds_that_share_invoices(spark, either_solver):
+    kinds, amounts, paid = ["R1", "R2", "RV"], [[1, 9, 0], [4, 2, -2], [0, 7, -7], [5, 0, -1]], [10, 5, 1, 5]
+    balances = [invoice(doc_no, paid_total=paid[doc_no]) for doc_no in (0, 1, 2, 3, 3)]
+    lines = [
+        line(1, doc_no, doc_category=kind, netamount=amount)
+        for doc_no, by_kind in enumerate(amounts)
+        for kind, amount in zip(kinds, by_kind, strict=True)
+    ]
+    learned = fit_line_weights(table(spark, "account_ar_ap", *balances), table(spark, "check_line", *lines))
+    best = np.linalg.lstsq([*amounts, amounts[3]], [*paid, paid[3]])[0]
+    assert [weight for _, _, weight in rows(learned)] == pytest.approx(best)
+
+
 def baseline_error(examples: list[tuple]) -> float:
     """The held-out squared error of the training share per cell, for (doc_no, cell, label) examples."""
     training = defaultdict(list)

@@ -1,7 +1,7 @@
 """The generic operators against brute force, on rows that are spread over many partitions."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import accumulate, pairwise
 
@@ -49,6 +49,13 @@ def test_running_totals_carry_across_slices(many_slices, groups, grouped_rows):
     assert rows(totals, "position", "turn", "paid") == sorted(expected)
 
 
+def test_one_huge_group_is_numbered_in_tasks_of_similar_size(spark, many_slices):
+    numbered = running_totals(spark.range(13_000).selectExpr("id", "id % 1 AS key"), ["key"], ["id"], "turn")
+    per_task = Counter(task for _, task in rows(numbered, "turn", "spark_partition_id()"))
+    assert len(per_task) == 13
+    assert max(per_task.values()) < 1500
+
+
 def test_previous_value_crosses_slices(many_slices, groups, grouped_rows):
     expected = [
         (position, entries[index - 1][0] if index else None)

@@ -65,6 +65,16 @@ def test_running_job_sees_a_header_that_was_stored_after_it_started(spark, tmp_p
     assert rows(queries.stream_line_checks(spark, str(tmp_path)), "errors") == [("MISSING_CHECK_HDR",)]
 
 
+def test_joins_of_a_micro_batch_can_split_hot_keys(spark, tmp_path):
+    def note_setting(batch, store: TableStore):
+        store.notes["adaptive"] = batch.sparkSession.conf.get("spark.sql.adaptive.enabled")
+
+    write_ledger(spark, tmp_path, check_line=[line(1)])
+    destination = runner.Destination(f"{tmp_path}/output")
+    runner.run_to_end(destination.maintain(runner.read_stream(spark, str(tmp_path), "check_line"), note_setting))
+    assert destination.store(spark).notes["adaptive"] == "true"
+
+
 def test_failure_of_one_query_stops_the_other_queries_of_the_job(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise ConnectionError("stopped")
