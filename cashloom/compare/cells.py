@@ -100,7 +100,9 @@ def pair_with_ledger(plan_rows: DataFrame, ledger: Ledger) -> DataFrame:
 
     def stored_rows(name: str, table: DataFrame) -> DataFrame:
         keyed = derive(table, sheet=literal(name), **{f"key_{part}": sql for part, sql in keys[name].items()})
-        return keep_matching(keyed, planned, record_key).select(*record_key, *named(stored=stored_values(table.schema)))
+        # The two numbers select nearly as well as the whole key, and make a far shorter list.
+        named_rows = keep_matching(keyed, planned.where(f"sheet = {literal(name)}"), ["key_doc_no", "key_line"])
+        return named_rows.select(*record_key, *named(stored=stored_values(table.schema)))
 
     stored = stack(stored_rows(name, ledger[sheet.table]) for name, sheet in LEDGER_SHEETS.items())
     paired = lookup(planned, only_row(stored, record_key, "stored_count"), record_key, counts=["stored_count"])

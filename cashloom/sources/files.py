@@ -11,8 +11,13 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._new_path = context._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        given = self._new_path(path)
+        self._fs = given.getFileSystem(context._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
+
+    def location(self, name: str = ".") -> str:
+        """The full address of this folder or of something in it. A ``name`` that is a full address stays."""
+        return self._new_path(self._path, name).toString()
 
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name lies in this folder."""

@@ -34,6 +34,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._folder = Folder(spark, root)
         self._commits = Folder(spark, f"{root}/_commits")
         self.version = self._last_version()
         manifest = json.loads(self._commits.read_text(_manifest(self.version))) if self.version else {}
@@ -51,14 +52,14 @@ class TableStore:
 
     def link(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet files without copying them."""
-        self._tables[name] = {"schema": schema.jsonValue(), "paths": [path], "keys": [], "additions": 0}
+        self._start(name, Folder(self.spark, path).location(), schema)
 
     def replace(
         self, name: str, rows: DataFrame, *, hidden: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Give a table new content. Returns the written rows, with the ``hidden`` columns that it omits."""
         path, written = self._write(name, rows, partition_by)
-        self.link(name, path, rows.drop(*hidden).schema)
+        self._start(name, path, rows.drop(*hidden).schema)
         return written
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -81,6 +82,9 @@ class TableStore:
         self.version += 1
         self.notes = manifest["notes"]
 
+    def _start(self, name: str, path: str, schema: StructType) -> None:
+        self._tables[name] = {"schema": schema.jsonValue(), "paths": [path], "keys": [], "additions": 0}
+
     def _add(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
         path, written = self._write(name, rows)
         table = self._tables.setdefault(name, {"paths": [], "additions": 0})
@@ -98,13 +102,15 @@ class TableStore:
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
         reader = self.spark.read.schema(schema)
+        locations = [self._folder.location(path) for path in paths]
         if table["keys"]:
-            return newest_by_key([reader.parquet(path) for path in paths], table["keys"])
-        return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
+            return newest_by_key([reader.parquet(location) for location in locations], table["keys"])
+        return reader.parquet(*locations).selectExpr(*map(quoted, schema.names))
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, DataFrame]:
-        path = f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex}"
-        return path, write_table(rows, path, partition_by)
+        """The new folder's path, relative so that the whole store can be moved, and the rows as written."""
+        path = f"{name}/{self.version + 1:08d}-{uuid4().hex}"
+        return path, write_table(rows, self._folder.location(path), partition_by)
 
     def _last_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing a long history."""

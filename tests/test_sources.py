@@ -1,3 +1,4 @@
+import shutil
 from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -104,6 +105,18 @@ def test_store_shows_nothing_before_the_commit_and_everything_after(spark, tmp_p
     assert (reopened.read("a").count(), reopened.read("b").count(), reopened.notes) == (2, 3, {"step": 1})
 
 
+def test_copy_of_a_store_reads_its_own_files_and_still_finds_linked_ones(spark, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/first")
+    store.link("t", f"{tmp_path}/as given", write_table(spark.range(1), f"{tmp_path}/as given").schema)
+    store.append("t", spark.range(1, 2))
+    store.commit()
+    shutil.copytree(tmp_path / "first", tmp_path / "second copy")
+
+    copied = TableStore(spark, f"{tmp_path}/second copy").read("t")
+    assert rows(copied) == [(0,), (1,)]
+    assert not [file for file in copied.inputFiles() if "/first/" in file]
+
+
 def test_store_finds_its_last_version_and_refuses_the_slower_of_two_writers(spark, tmp_path):
     slower = TableStore(spark, str(tmp_path))
     for step in range(1, 12):
