@@ -7,6 +7,7 @@ of the packages' ``terms.sql`` files, which spell out the ledger's terms over th
 from pathlib import Path
 from string import Template
 
+from cashloom.catalogue import AREAS
 from cashloom.functions.text import WHITESPACE
 
 _PACKAGE = Path(__file__).parent
@@ -23,4 +24,5 @@ def with_terms(statement: str) -> str:
 
 def specifications() -> dict[str, str]:
     """One self-contained SELECT per query, by query name."""
-    return {path.stem: with_terms(path.read_text()) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    paths = sorted(path for area in AREAS for path in (_PACKAGE / area).glob("sql/*.sql"))
+    return {path.stem: with_terms(path.read_text()) for path in paths}
