@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, normalizers
 from cashloom.functions.expressions import named
 from cashloom.llm.arrays import bounds_of, owners
 from cashloom.llm.batches import SLICE_BYTES, Columns, id_and_text, map_slices
-from cashloom.llm.piece_model import BYTE, CONTROL, METASPACE, NO_NORMALISING, PieceModel
+from cashloom.llm.piece_model import CONTROL, METASPACE, NO_NORMALISING, PieceModel
 from cashloom.llm.words import SPACE
 
 # A task forgets the words it has encoded once they are this many, or their ids take this many bytes.
@@ -29,7 +29,7 @@ REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 32 << 20
 # The libraries spend longer on starting an input than on one word, and slow down again on long inputs.
 _WORDS_PER_INPUT, _INPUTS_PER_BATCH = 16, 1024
 _ID_LIST = pa.list_(pa.int32())
-_UNDECODABLE = re.compile("[\udc80-\udcff]")
+_UNDECODABLE, _REPLACEMENT = re.compile("[\udc80-\udcff]"), "\ufffd"
 
 
 def _recut(values: pa.Array, bounds: np.ndarray) -> pa.LargeBinaryArray:
@@ -38,38 +38,38 @@ def _recut(values: pa.Array, bounds: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def _as_text(raw: pa.Array) -> pa.Array:
+    """Bytes as strings, with U+FFFD for each byte that is not part of a character."""
+    try:
+        return raw.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([_UNDECODABLE.sub(_REPLACEMENT, own.decode(errors="surrogateescape")) for own in raw.tolist()])
+
+
 class _Decoder:
-    """Turns lists of ids into texts. Its tables are built in the task that first needs them."""
+    """Turns lists of ids into texts by looking up all their pieces at once."""
 
     def __init__(self, model: PieceModel):
-        self.model = model
-
-    @cached_property
-    def _tables(self) -> tuple[pa.Array, np.ndarray]:
-        """Surfaces by id, followed by those for the start of a text; and the ids after which a text has begun."""
-        model, surfaces = self.model, self.model.surfaces()
+        surfaces, kinds = model.surfaces(), np.array(model.kinds)
         strips = model.add_dummy_prefix or model.remove_extra_whitespace
-        opening = [
-            surface[1:] if strips and kind != BYTE and piece.startswith(METASPACE) else surface
-            for surface, piece, kind in zip(surfaces, model.pieces, model.kinds)
-        ]
-        begins = list(map(bool, opening)) if model.remove_extra_whitespace else np.not_equal(model.kinds, CONTROL)
-        return pa.array(surfaces + opening, pa.large_binary()), np.asarray(begins)
+        opening = [own[1:] if strips and piece[0] == METASPACE else own for own, piece in zip(surfaces, model.pieces)]
+        # Each id's bytes within a text, then its bytes at the start of a text, and last the replacement character.
+        self.surfaces = pa.array([*surfaces, *opening, _REPLACEMENT.encode()], pa.large_binary())
+        self.is_control = kinds == CONTROL
+        self.begins_text = np.array(list(map(bool, opening))) if model.remove_extra_whitespace else ~self.is_control
+        self.continues_character = np.array([b"\x80" <= own <= b"\xbf" for own in surfaces])
 
     def __call__(self, lists: pa.ListArray) -> pa.Array:
-        surfaces, begins = self._tables
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         ids, rows, bounds = lists.flatten().fill_null(-1).to_numpy(), owners(lengths), bounds_of(lengths)
-        foreign = (ids < 0) | (ids >= len(begins))
+        foreign = (ids < 0) | (ids >= len(self.is_control))
         ids = np.where(foreign, 0, ids)
-        begun = bounds_of(begins[ids])
-        parts = surfaces.take(np.where(begun[:-1] == begun[bounds[rows]], ids + len(begins), ids))
-        raw = _recut(parts, bounds_of(pc.binary_length(parts).to_numpy())[bounds])
-        try:
-            texts = raw.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in raw.tolist())
-            texts = pa.array([_UNDECODABLE.sub("\ufffd", text) for text in escaped])
+
+        begun = bounds_of(self.begins_text[ids])
+        slots = np.where(begun[:-1] == begun[bounds[rows]], ids + len(self.is_control), ids)
+        slots[1:][self.is_control[ids[:-1]] & self.continues_character[ids[1:]]] = len(self.surfaces) - 1
+        parts = self.surfaces.take(slots)
+        texts = _as_text(_recut(parts, bounds_of(pc.binary_length(parts).to_numpy())[bounds]))
         return pc.if_else(pc.and_(lists.is_valid(), np.bincount(rows[foreign], minlength=len(lists)) == 0), texts, None)
 
 

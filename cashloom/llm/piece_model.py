@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
 
-from tokenizers import Tokenizer, models
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 # Stands for a space inside pieces.
 METASPACE = "\u2581"
@@ -114,6 +114,9 @@ class PieceModel:
     def tokenizer(self) -> Tokenizer:
         """A tokenizer for normalised text whose spaces are marked. Names of special pieces are ordinary text."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
+        if self.algorithm == UNIGRAM and self.byte_fallback:
+            # The fallback finds byte pieces by name, so a text that spells such a name is cut inside it.
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")
         tokenizer.add_tokens(list(self.of_kind(USER_DEFINED)))
         return tokenizer
 
@@ -121,7 +124,7 @@ class PieceModel:
         """Special pieces get the least score, and a plain space in their names, which marked text never has."""
         least = min(score for score, kind in zip(self.scores, self.kinds) if kind == NORMAL)
         vocabulary = [
-            (piece if kind in (NORMAL, USER_DEFINED, BYTE) else f" {piece}", score if kind == NORMAL else 10 * least)
+            (piece if kind in (NORMAL, USER_DEFINED, BYTE) else f" {piece}", score if kind == NORMAL else least)
             for piece, score, kind in zip(self.pieces, self.scores, self.kinds)
         ]
         return models.Unigram(vocabulary, self.kinds.index(UNKNOWN), self.byte_fallback)

@@ -97,7 +97,7 @@ def warc_revisits(spark: SparkSession, data_dir: str, output: str | None = None)
     captures = assign_revisits(read_table(spark, data_dir, "pages"))
     manifest = write_archives(captures, output or scratch_folder(spark, "archives"))
     records = resolve_revisits(save(read_archives(manifest, payloads=False)))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
