@@ -80,20 +80,31 @@ def _measure(batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _match_moments(hosts: DataFrame, strength: float) -> tuple[float, float]:
+    """The mean and the strength of the prior, with each host weighted by its precision under the given strength."""
+    rated = derive(hosts, rate="failures / texts", weight=f"texts / (texts + {literal(strength)})")
+    terms = ("1", "rate", "rate * rate", "weight", "1 / texts", "weight / texts")
+    total, *sums = rated.selectExpr(*(f"sum(weight * {term})" for term in terms)).first()
+    weakest, strongest = _PRIOR_STRENGTH
+    if not total:
+        return 0.0, strongest
+    mean, square, own_weight, noise, own_noise = (value / total for value in sums)
+    # What the variance of the rates would be if all hosts were alike, and if each were all good or all bad.
+    least, greatest = (mean * (1 - mean) * part for part in (noise - own_noise / total, 1 - own_weight / total))
+    excess = square - mean**2 - least
+    fitted = (greatest - least) / excess - 1 if excess > 1e-12 else strongest
+    return mean, min(max(fitted, weakest), strongest)
+
+
 def fit_prior(hosts: DataFrame) -> tuple[float, float]:
     """The two shapes of a beta distribution of failure rates, from each host's ``texts`` and ``failures``.
 
-    They match the mean of the hosts' rates, and the part of their variance that sampling does not explain.
-    Every host counts once, whatever its size.
+    They match the mean of the hosts' rates, and the part of their variance that sampling does not explain. A first
+    fit with equal weights gives the weights of a second (Kleinman, 1973), so that neither one huge host nor many
+    tiny ones decide it.
     """
-    mean, variance, noise = hosts.selectExpr(
-        "coalesce(avg(failures / texts), 0)", "coalesce(var_samp(failures / texts), 0)", "coalesce(avg(1 / texts), 1)"
-    ).first()
-    greatest = mean * (1 - mean)
-    between = variance - greatest * noise
-    weakest, strongest = _PRIOR_STRENGTH
-    strength = greatest * (1 - noise) / between - 1 if between > 0 and noise < 1 else strongest
-    strength = min(max(strength, weakest), strongest)
+    _, strength = _match_moments(hosts, 0.0)
+    mean, strength = _match_moments(hosts, strength)
     return mean * strength, (1 - mean) * strength
 
 

@@ -10,15 +10,16 @@ from tests.llm.corpus import documents, least_reachable, prose, random_words
 
 def shingles(text: str | None) -> frozenset:
     words = (text or "").split()
-    return frozenset(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words))))
+    return frozenset(" ".join(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words))))
 
 
 def all_pairs(texts: list[str | None]) -> list[tuple]:
-    sets = list(map(shingles, texts))
-    links = {
-        one: [other for other, its in enumerate(sets) if other != one and own and 5 * len(own & its) >= 4 * len(own | its)]
-        for one, own in enumerate(sets)
-    }
+    sets, ids = list(map(shingles, texts)), range(len(texts))
+
+    def linked(one: int, other: int) -> bool:
+        return one != other and 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other]) > 0
+
+    links = {one: [other for other in ids if linked(one, other)] for one in ids}
     return [(one, least, len(links[one]), one == least) for one, least in sorted(least_reachable(links).items())]
 
 

@@ -50,7 +50,7 @@ def test_unseen_texts_get_their_language(spark, parsers):
 
 def test_whole_texts_count_and_texts_without_letters_are_undetermined(spark, parsers):
     long = speak("ka", 1, 5000) + " " + speak("ak", 2, 100_000)
-    records = [(1, long), (2, None), (3, ""), (4, "12 + 3 € 😀"), (5, speak("el", 5)), (5, speak("el", 5)), (None, "kati")]
+    records = [(1, long), (2, None), (3, ""), (4, "12 + 3 € 😀"), *[(5, speak("el", 5))] * 2, (None, "kati")]
     assert rows(identify_languages(documents(spark, records), parsers), "doc_id", "lang_pred", "score > 0") == [
         (None, "ka", True),
         (1, "ak", True),

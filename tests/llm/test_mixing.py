@@ -33,7 +33,8 @@ SUPPLY = {
     ids=["a source is short", "a language is short", "a domain is short", "the corpus is short"],
 )
 def test_shortage_goes_to_siblings_before_ancestors(spark, total, budgets):
-    sized = frame(spark, "domain string, lang string, source string, n_tokens bigint", [(*k, n) for k, n in SUPPLY.items()])
+    leaves = [(*path, tokens) for path, tokens in SUPPLY.items()]
+    sized = frame(spark, "domain string, lang string, source string, n_tokens bigint", leaves)
     assert dict(rows(plan_budgets(sized, Recipe(LEVELS, total)), "source", "budget")) == budgets | {"f": 0}
 
 

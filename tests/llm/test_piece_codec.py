@@ -10,7 +10,7 @@ from cashloom.llm.queries import load_piece_model
 from tests.comparing import rows
 from tests.llm.corpus import documents, frame, prose
 
-PARTS = ["the", " the", " ", "  ", " " * 15, "\n", "\t", "ab", "a", "b", "é", "😀", "中文", "<s>", "<unk>", "12", "\0", "▁"]
+PARTS = ["the", " the", " ", "  ", " " * 15, "\n", "\t", "\0", *"ab a b é 😀 中文 <s> <unk> 12 ▁".split()]
 
 
 def field(number: int, value: int | float | bytes) -> bytes:
@@ -31,8 +31,8 @@ def small_model(algorithm: int, byte_fallback: bool, dummy_prefix: bool, collaps
     spelled = f"▁the ab he ▁t ▁a {more} ▁ a b t h e".split()
     pieces += [(piece, -((place + 2) ** 0.53), NORMAL) for place, piece in enumerate(spelled)]
     entries = (field(1, field(1, piece.encode()) + field(2, score) + field(3, kind)) for piece, score, kind in pieces)
-    trainer = field(3, algorithm) + field(35, byte_fallback)
-    return PieceModel.parse(b"".join(entries) + field(2, trainer) + field(3, field(3, dummy_prefix) + field(4, collapse)))
+    trainer, normalizer = field(3, algorithm) + field(35, byte_fallback), field(3, dummy_prefix) + field(4, collapse)
+    return PieceModel.parse(b"".join(entries) + field(2, trainer) + field(3, normalizer))
 
 
 def odd_texts() -> list[str | None]:
@@ -45,7 +45,7 @@ def assert_parity(spark, model: PieceModel, texts: list[str | None], **options)
     original = SentencePieceProcessor(model_proto=model.serialized)
     encoded = encode_documents(documents(spark, enumerate(texts), partitions=1), model, **options)
     expected = [(place, original.encode(text or ""), text or "") for place, text in enumerate(texts)]
-    assert rows(encoded) == [(place, ids, len(ids), True, original.decode(ids) == text) for place, ids, text in expected]
+    assert rows(encoded) == [(row, ids, len(ids), True, original.decode(ids) == text) for row, ids, text in expected]
 
 
 def test_public_model_gives_the_ids_of_sentencepiece(spark):

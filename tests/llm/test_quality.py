@@ -35,7 +35,7 @@ def hosted() -> list[tuple]:
     """Per host, so many clean documents, documents full of symbols, and documents that are too short."""
     hosts = {"spam": (2, 60, 0), "good": (200, 1, 1), "mixed": (30, 10, 0), "tiny": (0, 1, 0), None: (1, 1, 0)}
     texts = [
-        (f"{prose((host, kind, seed), 3 if kind == 'short' else 20)}{' #' * 9 * (kind == 'symbols')}", host, kind)
+        (f"{prose((host, kind, seed), 3 if kind == 'short' else 20)}{'#' * 9 * (kind == 'symbols')}", host, kind)
         for host, counts in hosts.items()
         for kind, count in zip(("clean", "symbols", "short"), counts)
         for seed in range(count)
@@ -51,7 +51,7 @@ def test_host_verdicts_shrink_small_hosts_and_ignore_copies(spark):
         ("good", "trusted", 0.0),
         ("mixed", "ordinary", 0.3),
         ("spam", "blocked", 1.0),
-        ("tiny", "ordinary", 0.7),
+        ("tiny", "ordinary", 0.6),
     ]
 
 

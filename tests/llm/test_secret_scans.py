@@ -31,7 +31,7 @@ def base_spans(text: str | None) -> list[tuple]:
 
 def test_base_spans_are_those_of_a_plain_search(spark):
     chance = random.Random(1)
-    parts = ["token", "API_key", "Passwd", "=", " : ", '"', " ", "\n", "😀é", "abc", "AKIA", "toKen", HEX, ACCESS]
+    parts = ["token", "API_key", "Passwd", "=", " : ", '"', " ", "\n", "😀é", "abc", "AKIA", "to\u212aen", HEX, ACCESS]
     texts = ["".join(chance.choices(parts, k=30)) for _ in range(200)]
     texts += [None, "", HEX, HEX[1:], ACCESS[:-1], "token=token: abcdefgh", f"😀 token={HEX} " * 4000]
     records = [*enumerate(texts), (202, HEX), (None, f"x {HEX}"), (None, "none")]
@@ -61,7 +61,7 @@ def test_verdicts_follow_owners_and_repositories_not_copies(spark):
 
 MASKED = {
     f'😀 token = "{HEX}" and {ACCESS}': '😀 token = "[SECRET]" and [SECRET]',
-    f"secret=x{HEX}a-{HEX}b.z﻿ end": "secret=[SECRET]﻿ end",
+    f"secret=x{HEX}a-{HEX}b.z\ufeff end": "secret=[SECRET]\ufeff end",
     "see db://admin:hunter22@host/x": "see db://admin:[SECRET]@host/x",
     "use " + "ghp_" + "MadeUp0123456789MadeUp01": "use [SECRET]",
     "bearer eyJ" + "madeup012.eyJ" + "madeup345.madeup678!": "bearer [SECRET]!",

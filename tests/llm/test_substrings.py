@@ -33,7 +33,8 @@ def test_passages_that_overlap_and_vary(spark):
         start, length = chance.randrange(250), chance.choice([30, 49, 50, 51, 80, 120])
         passage = [f"{word}!" if place % 37 == seed % 5 else word for place, word in enumerate(common)]
         quoted = chance.choice([common, passage])[start : start + length]
-        texts.append(chance.choice([" ", "\n", " \t"]).join(random_words(seed, seed % 20) + quoted + ["end"] * (seed % 2)))
+        words = random_words(seed, seed % 20) + quoted + ["end"] * (seed % 2)
+        texts.append(chance.choice([" ", "\n", " \t"]).join(words))
     long = random_words("long", 30_000)
     texts += [" ".join(long), " ".join(long[:20_000] + ["edit"] + long[20_000:]), "la " * 3000, "la " * 4000]
     assert_exact(spark, texts, Winnowing())

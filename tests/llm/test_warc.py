@@ -42,7 +42,8 @@ def archived(spark, tmp_path_factory):
 def test_round_trip_restores_every_payload(archived):
     def expected(page_id, _, html):
         payload, original = (html or "").encode(), ORIGINALS.get(page_id)
-        return page_id, "revisit" if original else "response", original, len(payload), sha256(payload).hexdigest(), payload
+        record_type = "revisit" if original else "response"
+        return page_id, record_type, original, len(payload), sha256(payload).hexdigest(), payload
 
     records = resolve_revisits(read_archives(archived[1]))
     found = rows(records, "page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload")
