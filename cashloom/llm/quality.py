@@ -27,7 +27,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_r
 BASE_RULES = {"too_few_words": "n_words < 10", "repeated_words": "100 * n_repeat_words > 20 * n_words"}
 SOFT_RULES = {
     "symbols": "10 * n_symbols > n_words",
-    "duplicate_lines": "10 * n_dup_lines > 3 * n_lines",
+    "duplicate_lines": "2 * n_dup_lines > n_lines",
     "word_length": "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words",
 }
 
