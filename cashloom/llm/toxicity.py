@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.functions.expressions import derive, literal, named
-from cashloom.llm.arrays import bounds_of, find, runs, tally
+from cashloom.llm.arrays import bounds_of, find, runs, salted, tally
 from cashloom.llm.batches import SLICE_BYTES, Columns, id_and_text, map_slices
 from cashloom.llm.jaccard import Forest, path_node, sign_texts
 from cashloom.llm.words import SPACE, cut_spans, letter_bytes
@@ -89,7 +89,10 @@ def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
 
 
 def _count(batch: pa.RecordBatch) -> Columns:
+    """Each text counts a bigram once, so that a line repeated within it cannot pass for evidence."""
     bigrams, rows = read_bigrams(batch["text"])
+    firsts = np.unique(salted(bigrams, rows), return_index=True)[1]
+    bigrams, rows = bigrams[firsts], rows[firsts]
     distinct, counts = tally(bigrams)
     of_toxic, toxic_counts = tally(bigrams[batch["is_toxic"].to_numpy(zero_copy_only=False)[rows]])
     toxic = np.zeros_like(counts)
