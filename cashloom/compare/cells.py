@@ -11,11 +11,20 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    DoubleType,
+    NumericType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from cashloom.compare.saved_plans import LEDGER_SHEETS, cell_state
 from cashloom.functions.cells import read_number, read_time
-from cashloom.functions.expressions import derive, literal, literals, mapped, named
+from cashloom.functions.expressions import derive, literal, literals, mapped, named, quoted
 from cashloom.functions.findings import details
 from cashloom.functions.numbers import AMOUNT_TOLERANCE, MONEY, OPERAND, finite
 from cashloom.functions.text import is_blank, same_currency, standard, stripped
@@ -24,6 +33,7 @@ from cashloom.operators.joins import keep_matching, lookup, only_row, stack
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.local import local_table
 from cashloom.sources.schemas import ADJUSTMENTS
+from cashloom.sources.scratch import save
 
 STATUSES = ("MATCH", "MISMATCH", "EMPTY_STATE_UNKNOWN", "OUTPUT_ONLY_COLUMN", "ROW_NOT_FOUND", "ROW_NOT_UNIQUE")
 ROW_COLUMNS = ("plan_row_id", "plan_file", "sheet", "output_row_number", "record_key", "stored_count")
@@ -46,7 +56,7 @@ class Tolerances:
     def of(self, field: StructField) -> Decimal:
         """The tolerance for a column. Adjustments should be exactly zero, so they count as plain numbers."""
         match field.dataType:
-            case TimestampNTZType():
+            case DateType() | TimestampType() | TimestampNTZType():
                 return self.seconds
             case DoubleType():
                 return self.factor
@@ -56,8 +66,14 @@ class Tolerances:
 
 
 def _kind_of(field: StructField) -> str:
-    kinds = {StringType: "text", TimestampNTZType: "time", DoubleType: "factor"}
-    return kinds.get(type(field.dataType), "number")
+    match field.dataType:
+        case DateType() | TimestampType() | TimestampNTZType():
+            return "time"
+        case DoubleType():
+            return "factor"
+        case NumericType():
+            return "number"
+    return "text"
 
 
 def _columns_by_kind(schema: StructType) -> dict[str, list[str]]:
@@ -68,7 +84,8 @@ def stored_values(schema: StructType) -> str:
     """A row of that schema as a struct of four lists, whose type is the same for every table."""
     lists = []
     for kind, names in _columns_by_kind(schema).items():
-        values = map(finite, names) if kind == "factor" else names
+        typed = (f"try_cast({quoted(name)} AS {_LIST_TYPES[kind]})" for name in names)
+        values = map(finite, typed) if kind == "factor" else typed
         lists.append(f"CAST(array({', '.join(values)}) AS array<{_LIST_TYPES[kind]}>) AS {kind}s")
     return f"struct({', '.join(lists)})"
 
@@ -97,14 +114,16 @@ def pair_with_ledger(plan_rows: DataFrame, ledger: Ledger) -> DataFrame:
     planned = derive(plan_rows, sheet=standard("sheet")).where(f"sheet IN ({literals(LEDGER_SHEETS)})")
     planned = derive(planned, **planned_key, record_key=mapped("sheet", shown_keys))
     record_key = [*planned_key, "sheet"]
+    # The two numbers select nearly as well as the whole key, and make a far shorter list.
+    numbers = ["key_doc_no", "key_line"]
+    wanted = save(planned.select("sheet", *numbers))
 
     def stored_rows(name: str, table: DataFrame) -> DataFrame:
         keyed = derive(table, sheet=literal(name), **{f"key_{part}": sql for part, sql in keys[name].items()})
-        # The two numbers select nearly as well as the whole key, and make a far shorter list.
-        named_rows = keep_matching(keyed, planned.where(f"sheet = {literal(name)}"), ["key_doc_no", "key_line"])
+        named_rows = keep_matching(keyed, wanted.where(f"sheet = {literal(name)}"), numbers)
         return named_rows.select(*record_key, *named(stored=stored_values(table.schema)))
 
-    stored = stack(stored_rows(name, ledger[sheet.table]) for name, sheet in LEDGER_SHEETS.items())
+    stored = stack(stored_rows(name, ledger.stored(sheet.table)) for name, sheet in LEDGER_SHEETS.items())
     paired = lookup(planned, only_row(stored, record_key, "stored_count"), record_key, counts=["stored_count"])
     return paired.select(*ROW_COLUMNS, "cells", "stored")
 
@@ -165,5 +184,6 @@ def judge_cells(paired: DataFrame, schemas: Mapping[str, StructType], tolerances
 
 def ledger_cells(plan_rows: DataFrame, ledger: Ledger, tolerances: Tolerances) -> DataFrame:
     """``judge_cells`` for the three ledger sheets."""
-    schemas = {name: ledger[sheet.table].schema for name, sheet in LEDGER_SHEETS.items()}
+    ledger.require(*(sheet.table for sheet in LEDGER_SHEETS.values()))
+    schemas = {name: ledger.stored(sheet.table).schema for name, sheet in LEDGER_SHEETS.items()}
     return judge_cells(pair_with_ledger(plan_rows, ledger), schemas, tolerances)

@@ -10,8 +10,8 @@ from cashloom.functions.cells import cell_text, value_state
 from cashloom.functions.expressions import literal, named
 from cashloom.functions.text import is_filled, standard, stripped
 from cashloom.operators.joins import stack
-from cashloom.plans.layouts import SHEETS
 from cashloom.sources.exports import conform_table
+from cashloom.sources.layouts import SHEETS
 from cashloom.sources.sheets import ROW_NUMBER
 
 COUNTER_SHEET = "COUNTER_UPDATE"

@@ -29,7 +29,8 @@ DOCUMENT_NUMBERS = {
 
 def _tables(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
     ledger = Ledger.from_folder(spark, data_dir)
-    return {name: ledger[name] for name in names}
+    ledger.require(*names)
+    return {name: ledger.stored(name) for name in names}
 
 
 def discover_changed_tables(

@@ -29,5 +29,9 @@ class ReadBackMismatch(JobRefused):
     """Rows that were just written differ from the rows that should have been written."""
 
 
+class NotConverged(JobRefused):
+    """An iteration has used up its steps without reaching its tolerance."""
+
+
 class ConcurrentCommit(JobRefused):
     """Another run published to the same store first."""

@@ -33,6 +33,11 @@ def as_amount(number: str) -> str:
     return f"try_cast({number} AS {OPERAND})"
 
 
+def as_stored(amount: str) -> str:
+    """An amount as a money column of the ledger would hold it; null if it does not fit."""
+    return f"try_cast({amount} AS {MONEY})"
+
+
 def finite(factor: str) -> str:
     """The factor, with NaN and the infinities as null."""
     return f"if(abs({factor}) < double('inf'), {factor}, NULL)"

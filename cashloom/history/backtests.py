@@ -26,7 +26,7 @@ from cashloom.ledger.rates import current_rates
 from cashloom.operators.joins import lookup, only_row
 from cashloom.plans.assessment import assess_payments
 from cashloom.plans.payments import GROUP
-from cashloom.plans.readiness import VERDICT
+from cashloom.plans.readiness import VERDICT, all_messages
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.scratch import save
 
@@ -111,7 +111,8 @@ def recompute_lines(ledger: Ledger) -> DataFrame:
     """Every posted invoice line with the base amounts that planning would give it today, and a ``status``."""
     lines = _posted_invoice_lines(ledger).withColumnRenamed("pay_doc_no", "stored_pay_doc_no")
     invoiced = with_invoice(lines, ledger["account_ar_ap"], CURRENCY_COLUMNS, selective=False)
-    matched = derive(with_invoice_header(invoiced, ledger["inv_hdr"]), home_currency=literal(DEFAULT_CURRENCY))
+    matched = with_invoice_header(invoiced, ledger["inv_hdr"], selective=False)
+    matched = derive(matched, home_currency=literal(DEFAULT_CURRENCY))
     known = ("inv_hdr.c_doc_total", "factor", "amount", "netamount", "c_netamount")
     return derive(
         with_invoice_factor(matched, current_rates(ledger["tblconv"])),
@@ -129,20 +130,19 @@ def recompute_lines(ledger: Ledger) -> DataFrame:
 def replay(receipts: DataFrame, ledger: Ledger) -> DataFrame:
     """Plan the result of ``clean_receipts`` again from its lines, and set each verdict beside the stored amounts.
 
+    A receipt has one row per message, ordered by ``step`` and stored ``line``, or one row with a null message.
     ``outcome`` is ``NOT_READY``, ``AMOUNT_DIFFERS`` or ``REPRODUCED``. No numbers are drawn, so only
     the order within a receipt matters, and the stored line number can stand for the input row.
     """
     payments = save(derive(payment_lines(receipts, ledger), input_row="coalesce(line, 0)"))
-    replanned = assess_payments(ledger.with_tables(payments=payments)).receipts
+    replanned = assess_payments(ledger.with_tables(payments=payments))
     stored = receipts.select(
         "doc_no", *named(input_hdr_group_id=GROUP_OF_RECEIPT, stored_amount="amount", stored_c_amount="c_amount")
     )
-    return replanned.join(stored, GROUP).select(
+    outcomes = replanned.receipts.join(stored, GROUP).select(
         "doc_no",
         GROUP,
         "line_count",
-        *VERDICT,
-        "errors",
         *named(
             amount_diff=minus("amount", "stored_amount"),
             c_amount_diff=minus("c_amount", "stored_c_amount"),
@@ -151,3 +151,5 @@ def replay(receipts: DataFrame, ledger: Ledger) -> DataFrame:
                              ELSE 'REPRODUCED' END""",
         ),
     )
+    messages = lookup(all_messages(replanned.receipts, replanned.payments), outcomes, [GROUP])
+    return messages.select(*outcomes.columns, *VERDICT, "step", *named(line="input_row"), "route", "message")

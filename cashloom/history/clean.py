@@ -8,7 +8,7 @@ from cashloom.errors import InvalidScope
 from cashloom.functions.expressions import derive, literal
 from cashloom.functions.text import right_trimmed
 from cashloom.functions.times import on_days
-from cashloom.history.soundness import assess_receipts, receipt_lines, single_headers
+from cashloom.history.soundness import assess_receipts, receipt_lines
 from cashloom.ledger.parties import BANK_KEY
 from cashloom.operators.joins import lookup
 from cashloom.operators.ordered import running_totals
@@ -18,43 +18,21 @@ from cashloom.sources.exports import conform_table
 from cashloom.sources.ledger import Ledger, table_path
 from cashloom.sources.outputs import write_table
 from cashloom.sources.schemas import PAYMENT_FIELDS
-from cashloom.sources.scratch import materialize, save, save_step
+from cashloom.sources.scratch import materialize, save
 
 GROUP_OF_RECEIPT = "concat('HIST_HDR_', doc_no)"
 DEFAULT_COUNT = 500
 
-# A search for recent clean receipts first tries this many recent headers for each one that it needs.
-_FIRST_TRY_RATIO = 8
-
-
-def _clean(assessed: DataFrame) -> DataFrame:
-    return assessed.where("exclusions = ''").select("doc_no", "check_date", "note", *BANK_KEY, "amount", "c_amount")
-
-
-def _newest(receipts: DataFrame, count: int) -> DataFrame:
-    return receipts.orderBy(*newest_first()).limit(count)
-
 
 def clean_receipts(
     ledger: Ledger, count: int | None, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """The ``count`` most recent clean receipts of a date range, or all of them, as a saved table.
-
-    If the most recent headers already hold enough clean ones, no older receipt can displace these.
-    Only otherwise is the whole history assessed.
-    """
-    in_range = on_days("check_date", first_day, last_day)
-    if count is None:
-        return save(_clean(assess_receipts(ledger)).where(in_range))
-    if count < 1:
+    """The ``count`` most recent clean receipts of a date range, or all of them, as a saved table."""
+    if count is not None and count < 1:
         raise InvalidScope(f"the number of receipts must be at least 1, not {count}")
-
-    first_try = count * _FIRST_TRY_RATIO
-    recent, tried = save_step(_newest(single_headers(ledger).where(in_range), first_try), headers="count(*)")
-    chosen, found = save_step(_newest(_clean(assess_receipts(ledger, recent)), count), receipts="count(*)")
-    if found["receipts"] == count or tried["headers"] < first_try:
-        return chosen
-    return save(_newest(_clean(assess_receipts(ledger)).where(in_range), count))
+    assessed = assess_receipts(ledger, on_days("check_date", first_day, last_day))
+    clean = assessed.where("exclusions = ''").select("doc_no", "check_date", "note", *BANK_KEY, "amount", "c_amount")
+    return save(clean if count is None else clean.orderBy(*newest_first()).limit(count))
 
 
 def payment_lines(receipts: DataFrame, ledger: Ledger) -> DataFrame:

@@ -26,7 +26,7 @@ def extract_clean_history(
 
 
 def replay_clean_history(spark: SparkSession, data_dir: str, count: int | None = None) -> DataFrame:
-    """A regression run: plan every clean receipt (or the most recent ``count``) again, and report how each fares."""
+    """A regression run: plan every clean receipt (or the most recent ``count``) again, and report all its messages."""
     ledger = Ledger.from_folder(spark, data_dir)
     return replay(clean_receipts(ledger, count), ledger)
 

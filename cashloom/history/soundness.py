@@ -14,12 +14,11 @@ from cashloom.functions.records import as_struct
 from cashloom.functions.text import currency_code, has_code, right_trimmed
 from cashloom.ledger.keys import IS_BALANCE_ROW
 from cashloom.ledger.parties import BANK_KEY, CUSTOMER_KEY, customers
-from cashloom.operators.joins import count_by, keep_matching, lookup, only_row
+from cashloom.operators.joins import count_by, lookup, only_row
 from cashloom.reconcile.headers import LINE_SUMS
 from cashloom.reconcile.lines import STORED_AMOUNTS
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.schemas import ADJUSTMENTS
-from cashloom.sources.scratch import save
 
 _IS_AR = has_code("doc_type", "AR", "TRAILING")
 _IS_R2 = has_code("doc_category", "R2", "TRAILING")
@@ -44,7 +43,7 @@ EXCLUSIONS = {
 }
 
 
-def single_headers(ledger: Ledger) -> DataFrame:
+def _single_headers(ledger: Ledger) -> DataFrame:
     """The standard headers that are the only one with their number, with ``has_bank_account``."""
     header = named(header=as_struct(["check_date", "note", *BANK_KEY, *LINE_SUMS]))
     stored = ledger["check_hdr"].where(f"{_IS_AR} AND {_IS_R2}").select("doc_no", *header)
@@ -80,15 +79,10 @@ def _invoice_rows(ledger: Ledger) -> DataFrame:
     return ledger["account_ar_ap"].where(_IS_INVOICE).select(*key, *invoice)
 
 
-def _derivable_invoices(ledger: Ledger, named_by: DataFrame | None) -> DataFrame:
+def _derivable_invoices(ledger: Ledger) -> DataFrame:
     """The invoices that a number and an account identify, with their currencies, factor and customer."""
-    rows = _invoice_rows(ledger)
     headers = ledger["inv_hdr"].select("doc_no", *named(inv_hdr=as_struct(_CURRENCIES)))
-    if named_by is not None:
-        rows = save(keep_matching(rows, named_by, _INVOICE_KEY))
-        headers = keep_matching(headers, rows.select("invoice.doc_no"), ["doc_no"])
-
-    invoices = only_row(rows, _INVOICE_KEY, "copies").where("copies = 1")
+    invoices = only_row(_invoice_rows(ledger), _INVOICE_KEY, "copies").where("copies = 1")
     invoices = derive(invoices, doc_no="invoice.doc_no", subc=right_trimmed("invoice.subc"))
     invoices = lookup(invoices, only_row(headers, ["doc_no"], "inv_hdr_count"), ["doc_no"])
     invoices = derive(
@@ -110,18 +104,14 @@ def _derivable_invoices(ledger: Ledger, named_by: DataFrame | None) -> DataFrame
     )
 
 
-def assess_receipts(ledger: Ledger, headers: DataFrame | None = None) -> DataFrame:
+def assess_receipts(ledger: Ledger, condition: str = "true") -> DataFrame:
     """Every standard receipt with one header and any line: counts of its sound lines, and its ``exclusions``.
 
-    With a saved selection of ``single_headers`` as ``headers``, the large tables are only filtered
-    for these receipts instead of being joined whole.
+    Only the headers that meet ``condition`` are joined to their lines.
     """
-    lines = receipt_lines(ledger)
-    if headers is None:
-        headers, invoices = single_headers(ledger), _derivable_invoices(ledger, None)
-    else:
-        lines = save(keep_matching(lines, headers, ["doc_no"]))
-        invoices = _derivable_invoices(ledger, lines)
+    ledger.require("check_hdr", "check_line", "account_ar_ap", "inv_hdr", "custvend", "banks_accounts")
+    headers = _single_headers(ledger).where(condition)
+    lines, invoices = receipt_lines(ledger), _derivable_invoices(ledger)
 
     deviations = [f"{c}discount - ({c}amount - {c}netamount)" for c in ("", "c_")]
     deviations += [f"c_{name} - {name} * factor" for name in ("amount", "netamount")]

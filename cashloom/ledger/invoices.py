@@ -16,6 +16,7 @@ from cashloom.functions.text import filled_currency, invoice_number, is_filled,
 from cashloom.ledger.keys import INVOICE_KEY, IS_INVOICE_ROW
 from cashloom.ledger.rates import with_rate
 from cashloom.operators.joins import keep_matching, lookup, only_row
+from cashloom.sources.ledger import Ledger
 
 CURRENCY_COLUMNS = ("curency_state", "curency_base", "curency_conv", "curency_factor", "curency_date")
 MATCH_PROBLEMS = ("MISSING_ARAP", "ARAP_NOT_UNIQUE", "MISSING_INV_HDR", "INV_HDR_NOT_UNIQUE")
@@ -42,20 +43,37 @@ def with_invoice(
     return derive(matched, match_count="coalesce(match_count, 0)", pay_doc_no="invoice.doc_no")
 
 
-def with_invoice_header(rows: DataFrame, invoice_headers: DataFrame) -> DataFrame:
+def with_invoice_header(rows: DataFrame, invoice_headers: DataFrame, *, selective: bool = True) -> DataFrame:
     """Add ``inv_hdr_count`` and ``inv_hdr`` to the result of ``with_invoice``.
 
     ``match_problem`` is the first of ``MATCH_PROBLEMS`` that applies, or null if a row has both structs.
+    ``selective`` first cuts the headers down to the rows' invoices; the rows should then be a saved table.
     """
     headers = invoice_headers.select(
         *named(pay_doc_no="doc_no", inv_hdr=as_struct(["doc_total", "c_doc_total", *CURRENCY_COLUMNS]))
     )
+    if selective:
+        headers = keep_matching(headers, rows, ["pay_doc_no"])
     matched = lookup(rows, only_row(headers, ["pay_doc_no"], "inv_hdr_count"), ["pay_doc_no"], counts=["inv_hdr_count"])
     invoice_problem = link_problem("match_count", "MISSING_ARAP", "ARAP_NOT_UNIQUE")
     header_problem = link_problem("inv_hdr_count", "MISSING_INV_HDR", "INV_HDR_NOT_UNIQUE")
     return derive(matched, match_problem=f"coalesce({invoice_problem}, {header_problem})")
 
 
+def stored_invoices(ledger: Ledger, rows: DataFrame) -> DataFrame:
+    """The whole balance row, as the struct ``stored``, of each invoice that ``rows`` name by ``pay_doc_no``.
+
+    Columns that the balance table leaves to the optional ``balance_extras`` are taken from there.
+    """
+    documents = rows.select(*named(doc_no="pay_doc_no"))
+    invoices = keep_matching(ledger.stored("account_ar_ap").where(IS_INVOICE_ROW), documents, ["doc_no"])
+    if ledger.has("balance_extras"):
+        extras = ledger["balance_extras"].drop(*(name for name in invoices.columns if name != "doc_no"))
+        invoices = lookup(invoices, keep_matching(extras, documents, ["doc_no"]), ["doc_no"])
+    key = named(pay_doc_no="doc_no", invoice_number=invoice_number("user_doc"), acctno=standard("acctno"))
+    return invoices.select(*key, *named(stored=as_struct(invoices.columns)))
+
+
 def with_invoice_factor(matched: DataFrame, rates: DataFrame) -> DataFrame:
     """Add each invoice's currencies and factor, with the factor's source and date.
 

@@ -23,14 +23,14 @@ def bank_accounts(bank_rows: DataFrame) -> DataFrame:
     return only_row(bank_rows.select(*key, *named(bank=f"struct({fields})")), BANK_KEY, "bank_count")
 
 
-def customers(party_rows: DataFrame, form: Callable[[str], str] = standard) -> DataFrame:
-    """Per account and sub-account, its numbers of rows and names, and its only name as ``payee``.
-
-    ``form`` is the form in which all text is compared.
-    """
-    keyed = party_rows.where(f"{form('cust_vend')} = 'C'").select(
+def customer_names(party_rows: DataFrame, form: Callable[[str], str] = standard) -> DataFrame:
+    """The account, sub-account and ``name`` of each customer row, in the ``form`` in which text is compared."""
+    return party_rows.where(f"{form('cust_vend')} = 'C'").select(
         *named(acctno=form("acctno"), subc=form("subc"), name=f"nullif({form('name')}, '')")
     )
-    return keyed.groupBy(*CUSTOMER_KEY).agg(
-        *named(customer_count="count(*)", name_count="count(DISTINCT name)", payee=only_value("name"))
-    )
+
+
+def customers(party_rows: DataFrame, form: Callable[[str], str] = standard) -> DataFrame:
+    """Per account and sub-account, its numbers of rows and names, and its only name as ``payee``."""
+    summary = named(customer_count="count(*)", name_count="count(DISTINCT name)", payee=only_value("name"))
+    return customer_names(party_rows, form).groupBy(*CUSTOMER_KEY).agg(*summary)

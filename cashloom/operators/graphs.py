@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import derive, named
 from cashloom.operators.joins import lookup, stack
-from cashloom.sources.scratch import save_step
+from cashloom.sources.scratch import Iteration
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,12 +15,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     alternating large-star and small-star method of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), with each neighbourhood minimum taken by a combining aggregate.
     """
-    links, _ = save_step(
+    loop = Iteration()
+    links, _ = loop.advance(
         edges.where("a <> b").select(*named(high="greatest(a, b)", low="least(a, b)")).distinct(), links="count(*)"
     )
     while True:
-        links, large = save_step(_large_star(links), moved="count_if(moved)")
-        links, small = save_step(_small_star(links.drop("moved")), moved="count_if(moved)")
+        links, large = loop.advance(_large_star(links), moved="count_if(moved)")
+        links, small = loop.advance(_small_star(links.drop("moved")), moved="count_if(moved)")
         links = links.drop("moved")
         if not large["moved"] and not small["moved"]:
             return links.select(*named(node="high", component="low"))
@@ -53,7 +54,8 @@ def follow_parents(links: DataFrame) -> DataFrame:
     start = lookup(links, continuing, ["parent"]).select(
         "node", *named(root="parent", depth="1L", done="continues IS NULL")
     )
-    state, progress = save_step(start, open="count_if(NOT done)")
+    loop = Iteration()
+    state, progress = loop.advance(start, open="count_if(NOT done)")
     still_open = None
     while progress["open"] not in (0, still_open):
         still_open = progress["open"]
@@ -61,7 +63,7 @@ def follow_parents(links: DataFrame) -> DataFrame:
         jumped = lookup(state.where("NOT done"), ahead, ["root"], "inner").select(
             "node", *named(root="next_root", depth="depth + next_depth", done="next_done")
         )
-        state, progress = save_step(stack([state.where("done"), jumped]), open="count_if(NOT done)")
+        state, progress = loop.advance(stack([state.where("done"), jumped]), open="count_if(NOT done)")
     return state.where("done").drop("done")
 
 
@@ -72,7 +74,8 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     this is meant for graphs of metadata, such as the foreign keys of a database.
     """
     measures = {"pairs": "count(*)", "finite_steps": "sum(if(steps < double('inf'), steps, 0))"}
-    paths, state = save_step(derive(edges.select("source", "target").distinct(), steps="1D"), **measures)
+    loop = Iteration()
+    paths, state = loop.advance(derive(edges.select("source", "target").distinct(), steps="1D"), **measures)
     previous = None
     while state != previous:
         previous = state
@@ -81,5 +84,5 @@ def longest_paths(edges: DataFrame) -> DataFrame:
             "source", *named(target="farther", steps="if(source = farther, double('inf'), steps + more)")
         )
         merged = stack([paths, longer]).groupBy("source", "target").agg(*named(steps="max(steps)"))
-        paths, state = save_step(merged, **measures)
+        paths, state = loop.advance(merged, **measures)
     return paths

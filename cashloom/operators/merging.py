@@ -40,22 +40,22 @@ def diff_snapshots(before: DataFrame, after: DataFrame, keys: Sequence[str], val
     return keyed.select(*keys, *named(change_type=change), *pairs).where("change_type IS NOT NULL")
 
 
-def _row_hash(rows: DataFrame) -> str:
-    """A hash alone skips nulls, so each cell is hashed along with whether it is null."""
+def row_hash(rows: DataFrame) -> str:
+    """A checksum of a whole row. A hash alone skips nulls, so each cell is hashed along with whether it is null."""
     cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
     return f"CAST(xxhash64({cells}) AS decimal(28,0))"
 
 
 def fingerprint(rows: DataFrame) -> str:
     """A checksum of the rows that ignores their order but not their repeats, nulls or padding."""
-    count, checksum = rows.selectExpr("count(*)", f"sum({_row_hash(rows)})").first()
+    count, checksum = rows.selectExpr("count(*)", f"sum({row_hash(rows)})").first()
     return f"{count}:{checksum or 0}"
 
 
 def differing(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> list[str]:
     """The names of the pairs whose frames hold different rows, by checksum and without shuffling any row."""
     signed = stack(
-        rows.select(*named(name=literal(name), weight=sign, checksum=f"{sign} * {_row_hash(rows)}"))
+        rows.select(*named(name=literal(name), weight=sign, checksum=f"{sign} * {row_hash(rows)}"))
         for name, pair in pairs.items()
         for sign, rows in zip(("1", "-1"), pair, strict=True)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cashloom.errors import ReadBackMismatch
 from cashloom.functions.expressions import derive, named
 from cashloom.functions.text import filled, filled_currency, invoice_number
-from cashloom.ledger.counters import role_rows
+from cashloom.ledger.counters import IS_LIVE, ROLE_OF_ROW
 from cashloom.ledger.invoices import with_invoice
 from cashloom.ledger.keys import DEFAULT_CURRENCY, IS_INVOICE_ROW
 from cashloom.ledger.parties import IS_CUSTOMER
@@ -16,6 +16,7 @@ from cashloom.plans.payments import GROUP, standard_payments
 from cashloom.plans.receipts import FROM_INPUT, group_receipts
 from cashloom.sources.ledger import Ledger, table_path
 from cashloom.sources.outputs import write_table, write_tables
+from cashloom.sources.schemas import REFERENCE_TABLES
 from cashloom.sources.scratch import materialize
 from cashloom.sources.sheets import ROW_NUMBER, read_sheet, row_number_at, write_sheet
 
@@ -32,8 +33,9 @@ def write_reference_extracts(ledger: Ledger, output: str) -> dict[str, DataFrame
     ``output`` is a folder of tables in its own right. A small batch can be examined against it
     again and again without another scan of the full ledger.
     """
-    payments = standard_payments(ledger["payments"])
-    invoice_rows = ledger["account_ar_ap"].where(IS_INVOICE_ROW)
+    ledger.require("payments", *REFERENCE_TABLES)
+    payments, stored = standard_payments(ledger["payments"]), {name: ledger.stored(name) for name in REFERENCE_TABLES}
+    invoice_rows = stored["account_ar_ap"].where(IS_INVOICE_ROW)
     invoices = write_table(
         _rows_with(invoice_rows, invoice_number("user_doc"), payments.selectExpr("nullif(invoice_number, '')")),
         table_path(output, "account_ar_ap"),
@@ -41,22 +43,22 @@ def write_reference_extracts(ledger: Ledger, output: str) -> dict[str, DataFrame
 
     bases = invoices.select(*named(code=filled_currency("curency_base")))
     default_base = bases.selectExpr(f"if(count(code) = 0, '{DEFAULT_CURRENCY}', NULL)")
-    from_bases = _rows_with(ledger["tblconv"], filled_currency("fr_code"), bases, default_base)
+    from_bases = _rows_with(stored["tblconv"], filled_currency("fr_code"), bases, default_base)
     targets = payments.select("paid_currency"), invoices.selectExpr(filled_currency("curency_conv"))
 
     others = {
-        "inv_hdr": _rows_with(ledger["inv_hdr"], "doc_no", invoices.select("doc_no")),
-        "banks_accounts": _rows_with(ledger["banks_accounts"], filled("bank_id"), payments.select("bank_id")),
-        "custvend": _rows_with(ledger["custvend"].where(IS_CUSTOMER), filled("acctno"), payments.select("acctno")),
+        "inv_hdr": _rows_with(stored["inv_hdr"], "doc_no", invoices.select("doc_no")),
+        "banks_accounts": _rows_with(stored["banks_accounts"], filled("bank_id"), payments.select("bank_id")),
+        "custvend": _rows_with(stored["custvend"].where(IS_CUSTOMER), filled("acctno"), payments.select("acctno")),
         "tblconv": _rows_with(from_bases, filled_currency("to_code"), *targets),
-        "counterstbl": role_rows(ledger["counterstbl"]).select(*ledger["counterstbl"].columns),
+        "counterstbl": stored["counterstbl"].where(f"{IS_LIVE} AND {ROLE_OF_ROW} IS NOT NULL"),
     }
     return {"account_ar_ap": invoices} | write_tables(others, output, suffix=".parquet")
 
 
 def write_invoice_sheet(ledger: Ledger, output: str) -> None:
     """Export each payment's invoice row as delimited text, in plan order, and prove that it reads back."""
-    payments, balances = standard_payments(ledger["payments"]), ledger["account_ar_ap"]
+    payments, balances = standard_payments(ledger["payments"]), ledger.stored("account_ar_ap")
     receipts = group_receipts(payments, FROM_INPUT).select(GROUP, "first_row")
     paying = lookup(with_invoice(payments, balances, balances.columns).where("match_count = 1"), receipts, [GROUP])
     plan_order = ["first_row", "input_row"]

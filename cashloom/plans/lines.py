@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cashloom.functions.aggregates import code_list
 from cashloom.functions.expressions import derive, literal, named
 from cashloom.functions.findings import SEPARATOR, details
-from cashloom.functions.numbers import as_amount, minus, or_zero, plus, ratio
+from cashloom.functions.numbers import as_amount, as_stored, minus, or_zero, plus, ratio
 from cashloom.functions.text import filled
 from cashloom.functions.times import midnight_after
 from cashloom.ledger.invoices import CURRENCY_COLUMNS, with_invoice_factor, with_invoice_header
@@ -16,7 +16,7 @@ from cashloom.plans.payments import GROUP, IS_PAYMENT, invoiced_payments
 from cashloom.plans.receipts import FROM_INVOICES, group_receipts, with_account_rate
 from cashloom.plans.stamp import Stamp
 from cashloom.sources.ledger import Ledger
-from cashloom.sources.scratch import materialize
+from cashloom.sources.scratch import materialize, save
 
 # General-ledger accounts of a line: receivables, and discounts unless the payment names another.
 RECEIVABLES_ACCOUNT = "110101-00"
@@ -43,6 +43,14 @@ _LINE_MESSAGE = f"""
             THEN concat(':', {details(BASE="base_currency", ACCOUNT_CURRENCY="account_currency")})
         ELSE '' END)"""
 
+_PAID_TOTALS_AFTER = {
+    "paid_total": plus(or_zero("invoice.paid_total"), "netamount"),
+    "c_paid_total": plus(or_zero("invoice.c_paid_total"), "c_netamount"),
+}
+# The computed amounts that a line and its balance update store. A tiny factor can take them beyond money's range.
+_COMPUTED_AMOUNTS = ("amount", "netamount", "discount", "c_discount", *_PAID_TOTALS_AFTER.values())
+_OVERFLOWS = " OR ".join(f"{as_stored(amount)} IS NULL" for amount in _COMPUTED_AMOUNTS)
+
 
 def price_payments(matched: DataFrame, receipts: DataFrame, rates: DataFrame) -> DataFrame:
     """Add to payments with both invoice structs their factor and their amounts in all three currencies.
@@ -53,7 +61,7 @@ def price_payments(matched: DataFrame, receipts: DataFrame, rates: DataFrame) ->
     terms = receipts.select(
         GROUP, "home_currency", "account_currency", "account_factor", *named(receipt_date="check_date")
     )
-    return derive(
+    priced = derive(
         with_invoice_factor(lookup(matched, terms, [GROUP]), rates),
         reject_reason=_REJECT_REASON,
         c_amount="inv_hdr.c_doc_total",
@@ -64,16 +72,18 @@ def price_payments(matched: DataFrame, receipts: DataFrame, rates: DataFrame) ->
         discount=minus("amount", "netamount"),
         account_amount=as_amount("netamount * account_factor"),
         accepted="reject_reason IS NULL",
-        line_message=_LINE_MESSAGE,
         compared_factor=f"if(reject_reason IS NULL, round(factor, {FACTOR_PLACES}), NULL)",
         conversion_mode="""if(account_currency = invoice_currency,
                               'PAYMENT_EQUALS_INVOICE_CURRENCY', 'PAYMENT_DIFFERS_FROM_INVOICE_CURRENCY')""",
     )
+    overflow = "concat('AMOUNT_OUT_OF_RANGE_', pay_doc_no)"
+    return derive(priced, line_message=f"if(accepted AND ({_OVERFLOWS}), {overflow}, {_LINE_MESSAGE})")
 
 
 def priced_payments(ledger: Ledger) -> DataFrame:
-    """The ledger's waiting payments after ``price_payments``, as one query that scans each invoice table once."""
-    invoiced, rates = invoiced_payments(ledger, PRICING_COLUMNS), current_rates(ledger["tblconv"])
+    """The ledger's waiting payments after ``price_payments``. Each invoice table is scanned once."""
+    ledger.require("payments", "account_ar_ap", "inv_hdr", "tblconv")
+    invoiced, rates = save(invoiced_payments(ledger, PRICING_COLUMNS)), current_rates(ledger["tblconv"])
     receipts = with_account_rate(group_receipts(invoiced, FROM_INVOICES), rates)
     return price_payments(with_invoice_header(invoiced, ledger["inv_hdr"]), receipts, rates)
 
@@ -97,12 +107,6 @@ def line_fields(stamp: Stamp) -> dict[str, str]:
     }
 
 
-_PAID_TOTALS_AFTER = {
-    "paid_total": plus(or_zero("invoice.paid_total"), "netamount"),
-    "c_paid_total": plus(or_zero("invoice.c_paid_total"), "c_netamount"),
-}
-
-
 def balance_fields(stamp: Stamp) -> dict[str, str]:
     """What one accepted payment, taken alone, would change on its invoice's balance row."""
     return {

@@ -47,7 +47,7 @@ def standard_payments(rows: DataFrame) -> DataFrame:
 def matched_payments(ledger: Ledger, invoice_columns: Sequence[str] = ()) -> DataFrame:
     """The waiting payments with their ``invoice`` and ``inv_hdr``, or else a ``match_problem``."""
     invoiced = with_invoice(standard_payments(ledger["payments"]), ledger["account_ar_ap"], invoice_columns)
-    return with_invoice_header(invoiced, ledger["inv_hdr"])
+    return with_invoice_header(save(invoiced), ledger["inv_hdr"])
 
 
 def invoiced_payments(ledger: Ledger, invoice_columns: Sequence[str] = ()) -> DataFrame:
@@ -62,6 +62,13 @@ def invoiced_payments(ledger: Ledger, invoice_columns: Sequence[str] = ()) -> Da
     )
 
 
+def paying_parties(ledger: Ledger) -> DataFrame:
+    """The rows of the customer table whose account some payment names."""
+    parties = derive(ledger["custvend"], account=standard("acctno"))
+    accounts = ledger["payments"].select(*named(account=standard("acctno")))
+    return keep_matching(parties, accounts, ["account"]).drop("account")
+
+
 def ambiguous_invoices(matched: DataFrame) -> DataFrame:
     """The invoice keys that payments name and that lead to several balance rows or invoice headers."""
     finding = named(problem="match_problem", row_count="greatest(match_count, inv_hdr_count)")

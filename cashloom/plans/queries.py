@@ -13,12 +13,11 @@ from cashloom.ledger.invoices import with_invoice_header
 from cashloom.ledger.keys import INVOICE_KEY
 from cashloom.ledger.rates import current_rates
 from cashloom.operators.joins import row_counts, stack
-from cashloom.plans import layouts, numbering
+from cashloom.plans import numbering
 from cashloom.plans.assessment import assess_payments
 from cashloom.plans.extracts import write_invoice_sheet, write_reference_extracts
 from cashloom.plans.headers import CURRENCY_STATE, FACTOR_COUNT, FAILED_AMOUNT_CHECKS, FROM_LINES, with_header_figures
 from cashloom.plans.lines import (
-    PRICING_COLUMNS,
     balance_fields,
     line_details,
     line_fields,
@@ -31,6 +30,7 @@ from cashloom.plans.payments import (
     ambiguous_invoices,
     invoiced_payments,
     matched_payments,
+    paying_parties,
     standard_payments,
     with_document_list,
 )
@@ -46,9 +46,10 @@ from cashloom.plans.receipts import (
 )
 from cashloom.plans.screening import overpayments, posted_before, unnamed_payers
 from cashloom.plans.stamp import TRIAL, Stamp
+from cashloom.sources import layouts
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.outputs import write_table
-from cashloom.sources.scratch import materialize, scratch_folder
+from cashloom.sources.scratch import materialize, save, scratch_folder
 from cashloom.sources.sheets import read_cell_states
 
 
@@ -138,7 +139,7 @@ def receipt_input_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_invoice_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sub-account, company and currency state that each new receipt takes from its invoices."""
     ledger = Ledger.from_folder(spark, data_dir)
-    matched = with_invoice_header(invoiced_payments(ledger, ["curency_state"]), ledger["inv_hdr"])
+    matched = with_invoice_header(save(invoiced_payments(ledger, ["curency_state"])), ledger["inv_hdr"])
     return group_receipts(matched, FROM_INVOICES | CURRENCY_STATE).select(
         GROUP, "matched_count", "subc", "companyno", "mixed_subc", "mixed_companyno", "curency_state", "state_source"
     )
@@ -155,7 +156,7 @@ def receipt_bank_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer name of each new receipt, or why it cannot be told."""
     ledger = Ledger.from_folder(spark, data_dir)
-    return with_payee(_receipts(ledger), ledger["custvend"]).select(
+    return with_payee(_receipts(ledger), paying_parties(ledger)).select(
         GROUP,
         *named(acctno="acctno_key", subc="subc_key", match_count="customer_count"),
         "name_count",
@@ -167,7 +168,7 @@ def receipt_payees(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_master_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts to repair in the customer table, with the cause and the receipts that wait for each."""
     ledger = Ledger.from_folder(spark, data_dir)
-    return unnamed_payers(_receipts(ledger), ledger["custvend"])
+    return unnamed_payers(_receipts(ledger), paying_parties(ledger))
 
 
 def receipt_account_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +256,7 @@ def plan_missing_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required header fields that each new receipt cannot fill."""
     ledger = Ledger.from_folder(spark, data_dir)
     receipts, _ = _scoped(_totalled(ledger, also=FROM_INVOICES), ledger)
-    return missing_header_fields(with_payee(receipts, ledger["custvend"]))
+    return missing_header_fields(with_payee(receipts, paying_parties(ledger)))
 
 
 def number_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,9 +276,8 @@ def number_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each proposed line, running on from receipt to receipt."""
     ledger = Ledger.from_folder(spark, data_dir)
-    # With the same invoice columns on both sides, Spark looks the invoices up only once.
-    receipts = group_receipts(invoiced_payments(ledger, PRICING_COLUMNS), FROM_INVOICES)
-    return numbering.line_numbers(priced_payments(ledger), *_scoped(receipts, ledger))
+    priced = priced_payments(ledger)
+    return numbering.line_numbers(priced, *_scoped(group_receipts(priced, FROM_INVOICES), ledger))
 
 
 def plan_counter_updates(spark: SparkSession, data_dir: str) -> DataFrame:

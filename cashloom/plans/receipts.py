@@ -12,9 +12,9 @@ from cashloom.functions.aggregates import first_known, varies
 from cashloom.functions.expressions import derive, named
 from cashloom.functions.text import division_key
 from cashloom.ledger.keys import DEFAULT_CURRENCY
-from cashloom.ledger.parties import bank_accounts, customers
+from cashloom.ledger.parties import CUSTOMER_KEY, bank_accounts, customer_names, customers
 from cashloom.ledger.rates import with_rate
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import count_by, keep_matching, lookup
 from cashloom.plans.payments import GROUP
 
 # Header values that are typed on every payment line, by the name that messages give them.
@@ -83,6 +83,13 @@ def with_bank_account(receipts: DataFrame, bank_rows: DataFrame) -> DataFrame:
     ).drop("bank", "bank_key", "currency_key", "invoice_division", "invoice_depart")
 
 
+def rival_names(receipts: DataFrame, party_rows: DataFrame) -> DataFrame:
+    """For each account and sub-account whose several names leave receipts without a payee, one row per name."""
+    undecided = receipts.where("name_count > 1").select(*named(acctno="acctno_key", subc="subc_key"))
+    names = keep_matching(customer_names(party_rows).where("name IS NOT NULL"), undecided, CUSTOMER_KEY)
+    return count_by(names, [*CUSTOMER_KEY, "name"], "row_count")
+
+
 def with_payee(receipts: DataFrame, party_rows: DataFrame) -> DataFrame:
     """Add the customer's name as ``payee``, and ``customer_status`` to say how the search went."""
     names = customers(party_rows).withColumnsRenamed({"acctno": "acctno_key", "subc": "subc_key"})

@@ -1,25 +1,28 @@
 """Adding payments to the cumulative paid totals of their invoices."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cashloom.functions.aggregates import total
-from cashloom.functions.expressions import derive, named
+from cashloom.functions.expressions import derive, named, quoted
 from cashloom.functions.numbers import MONEY, or_zero, plus
 from cashloom.functions.text import invoice_number, standard
 from cashloom.ledger.keys import IS_INVOICE_ROW
 from cashloom.operators.joins import lookup
-from cashloom.operators.merging import fingerprint
+from cashloom.operators.merging import row_hash
 from cashloom.plans.lines import balance_fields, priced_payments, rejected_rows
 from cashloom.plans.stamp import Stamp
 from cashloom.posting.working_copy import as_ledger
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.outputs import run_together
-from cashloom.sources.scratch import save
+from cashloom.sources.scratch import save_step
 from cashloom.sources.store import TableStore
 
 UPDATED = "_updated"
 _OVERWRITTEN = ("doc_total", "c_doc_total", "updated_usr", "updated_dte")
 _GROWS_BY = {"paid_total": "netamount", "c_paid_total": "c_netamount"}
+_PAYMENT_ID = ["input_row", "content_hash"]
 
 
 def merge_payments(balances: DataFrame, updates: DataFrame) -> DataFrame:
@@ -41,28 +44,34 @@ def merge_payments(balances: DataFrame, updates: DataFrame) -> DataFrame:
     new_values = {column: f"CAST({plus(or_zero(column), f'_{column}')} AS {MONEY})" for column in _GROWS_BY}
     new_values |= {column: f"_{column}" for column in _OVERWRITTEN}
     changed = derive(merged, **{column: f"if(_paid, {value}, {column})" for column, value in new_values.items()})
-    return changed.selectExpr(*balances.columns, f"_paid IS NOT NULL AS {UPDATED}")
+    return changed.selectExpr(*map(quoted, balances.columns), f"_paid IS NOT NULL AS {UPDATED}")
 
 
 def apply_payments(ledger: Ledger, copy: TableStore, stamp: Stamp) -> None:
     """Merge the ledger's accepted payments into the copy's balances, whatever their receipts' readiness.
 
-    The others go to ``rejected_payments``. A batch is known by its content, and applied only once.
+    A payment is known by its ``input_row`` and content, and ``applied_payments`` sees to it that none is added
+    twice, however the table has grown since. The others wait in ``rejected_payments``, and are tried again
+    whenever they are offered.
     """
-    batch = fingerprint(ledger["payments"])
-    applied = copy.notes.get("applied_batches", [])
-    if batch in applied:
-        return
-    current = as_ledger(copy, ledger)
+    ledger.require("payments", "inv_hdr", "tblconv")
+    waiting = derive(ledger["payments"], content_hash=row_hash(ledger["payments"]))
+    if "applied_payments" in copy:
+        waiting = waiting.join(copy.read("applied_payments"), _PAYMENT_ID, "left_anti")
+
+    # A payment's price depends on its whole receipt, so those applied before are priced along with it.
     outcome = ("input_row", "accepted", "reject_reason", "pay_doc_no", "acctno", *_GROWS_BY.values())
-    priced = save(priced_payments(current).select(*outcome, *named(doc_no="pay_doc_no", **balance_fields(stamp))))
-    merged = merge_payments(current["account_ar_ap"], priced.where("accepted")).drop(UPDATED)
-    rejected = rejected_rows(ledger["payments"], priced)
-    run_together(
-        ledger.spark,
-        {
-            "balances": lambda: copy.replace("account_ar_ap", merged),
-            "rejected": lambda: copy.append("rejected_payments", rejected),
-        },
-    )
-    copy.commit(applied_batches=[*applied, batch])
+    priced = priced_payments(as_ledger(copy, ledger))
+    priced = priced.select(*outcome, *named(doc_no="pay_doc_no", **balance_fields(stamp)))
+    priced, found = save_step(priced.join(waiting.select(_PAYMENT_ID), "input_row"), accepted="count_if(accepted)")
+    accepted, rejected = priced.where("accepted"), rejected_rows(waiting, priced)
+    if "rejected_payments" in copy:
+        rejected = rejected.unionByName(copy.read("rejected_payments").join(waiting, _PAYMENT_ID, "left_anti"))
+
+    writes = {"rejected": partial(copy.replace, "rejected_payments", rejected)}
+    if found["accepted"]:
+        merged = merge_payments(copy.read("account_ar_ap"), accepted).drop(UPDATED)
+        writes["balances"] = partial(copy.replace, "account_ar_ap", merged)
+        writes["applied"] = partial(copy.append, "applied_payments", accepted.select(_PAYMENT_ID))
+    run_together(ledger.spark, writes)
+    copy.commit()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cashloom.errors import JobRefused, ReadBackMismatch, StalePlan
 from cashloom.functions.aggregates import total
-from cashloom.functions.expressions import derive, literal, named
+from cashloom.functions.expressions import derive, literal, named, quoted
 from cashloom.functions.numbers import MONEY, minus, plus, within
 from cashloom.functions.text import division_key
 from cashloom.ledger.counters import COUNTER_KEY, IS_LIVE, ROLE_OF_ROW, role_rows, stored_counters
@@ -17,6 +17,7 @@ from cashloom.plans.plan import read_plan
 from cashloom.posting.balances import UPDATED, merge_payments
 from cashloom.posting.working_copy import POSTED_TABLES, open_working_copy
 from cashloom.reconcile.headers import LINE_SUMS
+from cashloom.sources.exports import laid_out_as
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.local import local_table
 from cashloom.sources.outputs import run_together
@@ -42,32 +43,41 @@ def post_plan(ledger: Ledger, plan_folder: str, copy_folder: str, mode: Mode = M
     Nothing is visible before the final commit, which also records the plan. So a stopped run can
     simply be started again, and a plan that is already posted only gives its counts once more.
     """
-    plan = _ready_part(read_plan(ledger.spark, plan_folder))
+    plan = ready_part(read_plan(ledger.spark, plan_folder))
     copy = open_working_copy(ledger, copy_folder)
     plan_id = fingerprint(plan["check_line"].select("input_row", "doc_no", "line", "pay_doc_no", "c_netamount"))
     posted = copy.notes.get("posted_plans", [])
 
     if plan_id not in posted:
-        before = {table: copy.read(table) for table in POSTED_TABLES}
-        _refuse_unsound(plan, before["counterstbl"])
-        changes = {
-            "check_hdr": plan["check_hdr"].selectExpr(*before["check_hdr"].columns),
-            "check_line": plan["check_line"].selectExpr(*before["check_line"].columns),
-            "account_ar_ap": merge_payments(before["account_ar_ap"], plan["arap_update"]),
-            "counterstbl": _advance_counters(before["counterstbl"], plan["counter_update"]),
-        }
-        if mode != Mode.DRY_RUN:
-            changes = _write(changes, copy)
-            _verify(changes, plan)
+        counts = stage_posting(plan, copy, mode)
         if mode != Mode.COMMIT:
-            return _count(before, changes)
-        copy.append("postings", derive(_count(before, changes), plan_id=literal(plan_id)))
+            return counts
+        copy.append("postings", derive(counts, plan_id=literal(plan_id)))
         copy.commit(posted_plans=[*posted, plan_id])
 
     return copy.read("postings").where(f"plan_id = {literal(plan_id)}").drop("plan_id")
 
 
-def _ready_part(plan: Tables) -> Tables:
+def stage_posting(plan: Tables, copy: TableStore, mode: Mode) -> DataFrame:
+    """Take the ``ready_part`` of a plan as far as ``mode`` says, short of the commit, and count the changes.
+
+    New rows get every column that the copy's tables have, and updated rows keep all of theirs.
+    """
+    before = {table: copy.read(table) for table in POSTED_TABLES}
+    _refuse_unsound(plan, before["counterstbl"])
+    new_rows = {table: laid_out_as(plan[table], before[table].schema) for table in ("check_hdr", "check_line")}
+    changes = new_rows | {
+        "account_ar_ap": merge_payments(before["account_ar_ap"], plan["arap_update"]),
+        "counterstbl": _advance_counters(before["counterstbl"], plan["counter_update"]),
+    }
+    if mode != Mode.DRY_RUN:
+        changes = _write(changes, copy)
+        _verify(changes, plan | new_rows)
+    return _count(before, changes)
+
+
+def ready_part(plan: Tables) -> Tables:
+    """The rows of a plan's sheets that belong to its ready receipts."""
     counters = derive(plan["counter_update"].where("ready_receipts > 0"), division_key=division_key("division"))
     sheets = ("check_hdr", "check_line", "arap_update")
     return {name: plan[name].where("ready_to_insert = 'Y'") for name in sheets} | {"counter_update": counters}
@@ -104,7 +114,7 @@ def _advance_counters(counter_rows: DataFrame, updates: DataFrame) -> DataFrame:
     keyed = derive(counter_rows, role=f"if({IS_LIVE}, {ROLE_OF_ROW}, NULL)", division_key=division_key("division"))
     advanced = lookup(keyed, updates.select(*COUNTER_KEY, "counter_after"), COUNTER_KEY)
     advanced = derive(advanced, counter="coalesce(counter_after, counter)", **{UPDATED: "counter_after IS NOT NULL"})
-    return advanced.select(*counter_rows.columns, UPDATED)
+    return advanced.select(*map(quoted, counter_rows.columns), UPDATED)
 
 
 def _write(changes: Tables, copy: TableStore) -> Tables:
@@ -135,8 +145,8 @@ def _verify(written: Tables, plan: Tables) -> None:
     """An invoice that has been paid or removed since it was planned also shows up here."""
     balances = _planned_balances(plan["arap_update"])
     pairs = {
-        "check_hdr": (written["check_hdr"], plan["check_hdr"].selectExpr(*written["check_hdr"].columns)),
-        "check_line": (written["check_line"], plan["check_line"].selectExpr(*written["check_line"].columns)),
+        "check_hdr": (written["check_hdr"], plan["check_hdr"]),
+        "check_line": (written["check_line"], plan["check_line"]),
         "account_ar_ap": (written["account_ar_ap"].where(UPDATED).select(*balances.columns), balances),
         "counterstbl": (
             role_rows(written["counterstbl"].where(UPDATED)).select(*COUNTER_KEY, "counter").distinct(),

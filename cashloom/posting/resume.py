@@ -10,7 +10,8 @@ from cashloom.functions.cells import read_as
 from cashloom.functions.expressions import derive, literal, literals, named
 from cashloom.functions.text import standard
 from cashloom.operators.joins import lookup, stack
-from cashloom.plans.layouts import SHEETS
+from cashloom.sources.exports import laid_out_as
+from cashloom.sources.layouts import SHEETS
 from cashloom.sources.scratch import materialize
 from cashloom.sources.store import TableStore
 
@@ -28,10 +29,10 @@ def resume_posting(plan_rows: DataFrame, copy: TableStore) -> DataFrame:
     rows, unreadable = {}, []
     for table, key in RESUMED_TABLES.items():
         schema = copy.read(table).schema
-        fields = [field for field in schema if field.name not in key]
+        fields = [field for field in schema if field.name in SHEETS[table].schema.names and field.name not in key]
         texts = _cell_texts(decided.where(f"action = 'INSERTED' AND table_name = '{table}'"), table, fields)
         typed = derive(texts, **{field.name: read_as(field.name, field.dataType) for field in fields})
-        rows[table] = typed.selectExpr(*schema.names)
+        rows[table] = laid_out_as(typed.drop("plan_row_id"), schema)
         unreadable.append(_unreadable_cells(texts, fields))
 
     rejected = decided.where("action = 'REJECTED'").select(*plan_rows.columns)
@@ -75,7 +76,8 @@ def _cell_texts(saved: DataFrame, table: str, fields: Sequence[StructField]) ->
 
     def cell(column: str) -> str:
         place = f"array_position(names, '{column.upper()}')"
-        return f"if({place} > 0, get(texts, int({place}) - 1), {literal(SHEETS[table].defaults.get(column))})"
+        default = literal(SHEETS[table].defaults.get(column))
+        return f"if({place} > 0, get(texts, int({place}) - 1), string({default}))"
 
     cells = named(**{field.name: cell(field.name) for field in fields})
     return split.select("plan_row_id", *RESUMED_TABLES[table], *cells)

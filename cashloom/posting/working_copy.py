@@ -9,15 +9,15 @@ POSTED_TABLES = ("check_hdr", "check_line", "account_ar_ap", "counterstbl")
 
 
 def open_working_copy(ledger: Ledger, root: str, tables: tuple[str, ...] = POSTED_TABLES) -> TableStore:
-    """The store at ``root``. A table that it lacks starts as the ledger's, by reference where possible."""
+    """The store at ``root``. A table that it lacks starts as the ledger stores it, by reference if possible."""
     store = TableStore(ledger.spark, root)
-    for table in tables:
-        if table in store:
-            continue
-        if table in ledger.paths:
-            store.link(table, ledger.paths[table], ledger[table].schema)
+    lacking = [table for table in tables if table not in store]
+    ledger.require(*lacking)
+    for table in lacking:
+        if path := ledger.plain_path(table):
+            store.link(table, path, ledger.stored(table).schema)
         else:
-            store.replace(table, ledger[table])
+            store.replace(table, ledger.stored(table))
     return store
 
 

@@ -20,7 +20,7 @@ LINE_SUMS = {
     "c_discount": "c_discount",
 }
 # Each header factor, and the amount that it gives when multiplied by the base amount.
-_FACTORS = {"account_factor": "account_amount", "curency_factor": "c_amount"}
+FACTORS = {"account_factor": "account_amount", "curency_factor": "c_amount"}
 
 # The ten identities in reporting order: a header column, and what it must equal.
 IDENTITIES = {
@@ -36,7 +36,7 @@ IDENTITIES = {
     "curency_factor": "C_AMOUNT_DIV_AMOUNT",
 }
 _IS_BROKEN = {
-    column: beyond(f"{column}_diff", FACTOR_TOLERANCE) if column in _FACTORS else beyond(f"{column}_diff")
+    column: beyond(f"{column}_diff", FACTOR_TOLERANCE) if column in FACTORS else beyond(f"{column}_diff")
     for column in IDENTITIES
 }
 
@@ -47,7 +47,7 @@ REPORT_COLUMNS = (
     *"check_no check_date status classification errors warnings failed_checks has_lines line_count".split(),
     *"iv_line_count pay_doc_categories applied_residual amount_residual".split(),
     *IDENTITIES,
-    *(f"expected_{column}" for column in (*LINE_SUMS, *_FACTORS)),
+    *(f"expected_{column}" for column in (*LINE_SUMS, *FACTORS)),
     *(f"{column}_diff" for column in IDENTITIES),
 )
 
@@ -94,8 +94,8 @@ def check_headers(headers: DataFrame, lines: DataFrame) -> DataFrame:
         **{f"{column}_diff": minus(column, f"expected_{column}") for column in LINE_SUMS},
         netamount_diff=minus("netamount", "amount"),
         c_netamount_diff=minus("c_netamount", "c_amount"),
-        **{f"expected_{factor}": ratio(converted, "amount") for factor, converted in _FACTORS.items()},
-        **{f"{factor}_diff": f"{finite(factor)} - expected_{factor}" for factor in _FACTORS},
+        **{f"expected_{factor}": ratio(converted, "amount") for factor, converted in FACTORS.items()},
+        **{f"{factor}_diff": f"{finite(factor)} - expected_{factor}" for factor in FACTORS},
         applied_residual=residual("applied"),
         amount_residual=residual("amount"),
     )

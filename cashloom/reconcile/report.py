@@ -1,6 +1,7 @@
 """The reconciliation report: lines, headers and balances, and a summary of all three."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from cashloom.reconcile.headers import REPORT_COLUMNS, check_headers
 from cashloom.reconcile.lines import check_lines
 from cashloom.session import apply_defaults
 from cashloom.sources.exports import read_export
-from cashloom.sources.outputs import write_table, write_tables
+from cashloom.sources.outputs import run_together, write_table, write_tables
 
 # Each detail report's name in the summary, and whether a mismatch in it fails the reconciliation.
 AREAS = {
@@ -83,14 +84,16 @@ def reconcile_exports(
     *,
     header_lines: str | None = None,
     history_lines: str | None = None,
+    multi_line: bool = False,
 ) -> dict[str, DataFrame]:
     """Reconcile exported files of the three tables, given by their paths, and write the reports."""
     apply_defaults(spark)
-    reports = reconcile(
-        read_export(spark, headers, "check_hdr"),
-        read_export(spark, lines, "check_line"),
-        read_export(spark, balances, "account_ar_ap"),
-        header_lines=read_export(spark, header_lines, "check_line") if header_lines else None,
-        history_lines=read_export(spark, history_lines, "check_line") if history_lines else None,
-    )
-    return write_reconciliation(reports, output)
+    exports = {
+        "headers": (headers, "check_hdr"),
+        "lines": (lines, "check_line"),
+        "balances": (balances, "account_ar_ap"),
+        "header_lines": (header_lines, "check_line"),
+        "history_lines": (history_lines, "check_line"),
+    }
+    reads = {name: partial(read_export, spark, *export, multi_line) for name, export in exports.items() if export[0]}
+    return write_reconciliation(reconcile(**run_together(spark, reads)), output)

@@ -14,8 +14,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
-    # Filters inferred across a join would put every key into standard form a second time.
-    "spark.sql.constraintPropagation.enabled": "false",
     # The JVM never compiles a method above this size, which generated code for wide money rows exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming totals keep one state row per invoice or receipt, which outgrows the heap.
@@ -23,12 +21,15 @@ RUNTIME_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Only codes are upper-cased, and every JVM needs seconds to load the ICU case tables.
-    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# Only for a session of the library's own: these cannot change later, or would affect a caller's other queries.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Filters inferred across a join would put every key into standard form a second time.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Only codes are upper-cased, and every JVM needs seconds to load the ICU case tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every sort, aggregate and broadcast takes at least one page, however few rows it holds.
     "spark.buffer.pageSize": "4m",

@@ -1,6 +1,6 @@
 """Bringing exports and database tables, with columns in any case and order, into a declared schema."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, Str
 from cashloom.errors import MissingColumns
 from cashloom.functions.expressions import derive, literal, named, quoted
 from cashloom.functions.text import filled, standard
+from cashloom.sources.layouts import STORED
 from cashloom.sources.schemas import LEGACY_PAYMENT_NAMES, REQUIRED_COLUMNS, SCHEMAS
-from cashloom.sources.scratch import materialize
+from cashloom.sources.scratch import materialize, save
 
 # Delimited text that keeps padding, quotes and line breaks inside cells.
 TEXT_OPTIONS = {
@@ -22,42 +23,66 @@ TEXT_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_DELIMITERS = {"csv": ",", "tsv": "\t", "txt": "\t"}
+_JSON_SUFFIXES = ("json", "jsonl")
 _TABLE_TAG = "tablename"
 
 
-def read_file(spark: SparkSession, path: str) -> DataFrame:
+def _suffix(path: str) -> str:
+    return path.rstrip("/").rpartition(".")[2].lower()
+
+
+def read_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A file or folder in the format that its suffix names, Parquet by default.
 
-    Text formats are read as text throughout, so that leading zeros survive until ``conform``.
+    Text formats are read as text throughout, so that leading zeros survive until ``conform``. Delimited text is
+    split over many tasks, and a row with too few or too many cells fails the job. ``multi_line`` allows line
+    breaks inside cells, at the price of one task per file.
     """
-    match path.rstrip("/").rpartition(".")[2].lower():
-        case "csv":
-            return spark.read.options(**TEXT_OPTIONS).csv(path)
-        case "tsv" | "txt":
-            return spark.read.options(**TEXT_OPTIONS).csv(path, sep="\t")
-        case "json" | "jsonl":
-            return spark.read.json(path, primitivesAsString=True)
-        case "orc":
-            return spark.read.orc(path)
-    return spark.read.parquet(path)
+    suffix = _suffix(path)
+    if suffix in _DELIMITERS:
+        reader = spark.read.options(**TEXT_OPTIONS)
+        return reader.csv(path, sep=_DELIMITERS[suffix], multiLine=multi_line, mode="FAILFAST")
+    if suffix in _JSON_SUFFIXES:
+        return spark.read.json(path, primitivesAsString=True)
+    return spark.read.orc(path) if suffix == "orc" else spark.read.parquet(path)
 
 
-def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """An export of one of the ledger's tables, in that table's declared schema."""
-    return conform_table(read_file(spark, path), table)
+def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
+    """An export of one of the ledger's tables, in that table's declared schema. Text is parsed only once."""
+    rows = read_file(spark, path, multi_line)
+    if _suffix(path) in (*_DELIMITERS, *_JSON_SUFFIXES):
+        rows = save(normalise_names(rows))
+    return conform_table(rows, table)
 
 
-def read_payments(spark: SparkSession, path: str) -> DataFrame:
+def read_payments(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A payment input. Without an ``input_row`` column it must be one file, whose row order then counts."""
-    rows = normalise_names(read_file(spark, path))
-    if "input_row" not in rows.columns and len(rows.inputFiles()) == 1:
-        rows = materialize(derive(rows, input_row="monotonically_increasing_id() + 1", upload_file=literal(path)))
-    return conform_table(rows, "payments")
+    rows = with_row_order(read_file(spark, path, multi_line), "input_row", "payments")
+    return conform_table(rows if "upload_file" in rows.columns else derive(rows, upload_file=literal(path)), "payments")
+
+
+def with_row_order(frame: DataFrame, column: str, source: str) -> DataFrame:
+    """The rows with the ``column`` that orders them. Several files have no order of their own, so must bring it.
+
+    A single file without the column, such as a sheet typed by hand, is numbered from 1 as one task reads it.
+    """
+    frame = normalise_names(frame)
+    if column in frame.columns:
+        return frame
+    if len(frame.inputFiles()) > 1:
+        raise MissingColumns(source, [column])
+    return materialize(derive(frame.coalesce(1), **{column: "monotonically_increasing_id() + 1"}))
 
 
-def conform_table(frame: DataFrame, table: str) -> DataFrame:
-    """Rows from any source as rows of the named table."""
-    if frame.schema == SCHEMAS[table]:
+def conform_table(frame: DataFrame, table: str, full_width: bool = False) -> DataFrame:
+    """Rows from any source as rows of the named table.
+
+    With ``full_width`` the source's other columns follow the declared ones, typed where the table's full layout
+    knows them. The tag of an export is not a stored column.
+    """
+    schema = SCHEMAS[table]
+    if frame.schema == schema:
         return frame
     frame = keep_tagged_rows(normalise_names(frame))
     if table == "payments":
@@ -66,18 +91,31 @@ def conform_table(frame: DataFrame, table: str) -> DataFrame:
         )
     if table == "counterstbl" and "snapshot_label" not in frame.columns:
         frame = derive(frame, snapshot_label="'LIVE'")
-    return conform(frame, SCHEMAS[table], REQUIRED_COLUMNS[table], table)
+    if full_width:
+        known = {field.name: field for field in STORED[table].schema} if table in STORED else {}
+        others = (field for field in frame.schema if field.name not in (*schema.names, _TABLE_TAG))
+        schema = StructType([*schema, *(known.get(field.name, field) for field in others)])
+    return conform(frame, schema, REQUIRED_COLUMNS[table], table)
+
+
+def require_columns(present: Collection[str], required: Iterable[str], source: str) -> None:
+    """Refuse a source that lacks any of the required columns, naming them all."""
+    if missing := [name for name in required if name not in present]:
+        raise MissingColumns(source, missing)
 
 
 def conform(frame: DataFrame, schema: StructType, required: Iterable[str], source: str) -> DataFrame:
     """Select and cast the columns of ``schema``. Absent ones are refused if required, else null."""
     frame = normalise_names(frame)
+    require_columns(frame.columns, required, source)
+    return laid_out_as(frame, schema)
+
+
+def laid_out_as(frame: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of ``schema`` in its types, with null for those that ``frame`` lacks."""
     given = {field.name: field.dataType for field in frame.schema}
-    missing = [name for name in required if name not in given]
-    if missing:
-        raise MissingColumns(source, missing)
-    casts = {field.name: _converted(field.name, given.get(field.name), field.dataType) for field in schema}
-    return frame.select(*named(**casts))
+    casts = {field.name: _converted(quoted(field.name), given.get(field.name), field.dataType) for field in schema}
+    return frame.selectExpr(*(f"{cast} AS {quoted(name)}" for name, cast in casts.items()))
 
 
 def normalise_names(frame: DataFrame) -> DataFrame:
@@ -98,6 +136,8 @@ def keep_tagged_rows(frame: DataFrame) -> DataFrame:
 
 
 def _converted(value: str, given: DataType | None, wanted: DataType) -> str:
+    if given == wanted:
+        return value
     if given is None:
         value = "NULL"
     elif isinstance(wanted, ArrayType) and isinstance(given, ArrayType):

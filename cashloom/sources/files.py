@@ -23,6 +23,14 @@ class Folder:
         """Whether a file or folder of that name lies in this folder."""
         return self._fs.exists(self._new_path(self._path, name))
 
+    def remove(self) -> None:
+        """Delete this folder with all that it holds."""
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have this folder deleted when the application ends."""
+        self._fs.deleteOnExit(self._path)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._new_path(self._path, name))

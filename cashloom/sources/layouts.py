@@ -15,20 +15,16 @@ class Layout:
     """The columns of one ledger table, with the defaults of those that are not null in a new row."""
 
     schema: StructType
-    defaults: Mapping[str, str] = field(default_factory=dict)
-
-    def fill(self, rows: DataFrame, values: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, then every column of the layout: its value, else its default, else null."""
-        cells = (
-            f"try_cast({values.get(column.name, literal(self.defaults.get(column.name)))}"
-            f" AS {column.dataType.simpleString()}) AS {column.name}"
-            for column in self.schema
-        )
-        return rows.selectExpr(*keep, *cells)
+    defaults: Mapping[str, str | int] = field(default_factory=dict)
 
+    def cell(self, column: str, values: Mapping[str, str]) -> str:
+        """What a new row holds in a column: its value, else its default, else null."""
+        value = values.get(column, literal(self.defaults.get(column)))
+        return f"try_cast({value} AS {self.schema[column].dataType.simpleString()})"
 
-def _defaults(declaration: str) -> dict[str, str]:
-    return dict(word.split("=") for word in declaration.split())
+    def fill(self, rows: DataFrame, values: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, then every column of the layout."""
+        return rows.selectExpr(*keep, *(f"{self.cell(column, values)} AS {column}" for column in self.schema.names))
 
 
 # The receipt header table: its columns in stored order, and its defaults.
@@ -57,18 +53,52 @@ HEADER = Layout(
         sign_1 sign_2 sign_3 sign_4 sign_5 sign_1_apr sign_2_apr sign_3_apr sign_4_apr sign_5_apr
         sign_1_date:time sign_2_date:time sign_3_date:time sign_4_date:time sign_5_date:time
         applied_by ach_payment_type reclock added_usr added_dte:time updated_usr updated_dte:time"""),
-    _defaults("""
-        tablename=dbo.CHECK_HDR doc_type=AR doc_category=R2 doc_status=1 crdt_line=0 manual_auto=M cust_vend=C
-        post_gl=N cleared=N cleared_currency_state=1
-        discount_discrepancy=0 netamount_discrepancy=0 currency_discrepancy=0 open_balance=0
-        c_discount_discrepancy=0 c_netamount_discrepancy=0 c_currency_discrepancy=0 c_open_balance=0
-        orig_discount=0 orig_discount_discrepancy=0 orig_netamount=0 orig_netamount_discrepancy=0
-        orig_amount=0 orig_applied=0 orig_open_balance=0
-        c_orig_amount=0 c_orig_discount=0 c_orig_discount_discrepancy=0 c_orig_netamount=0
-        c_orig_netamount_discrepancy=0 c_orig_applied=0 c_orig_open_balance=0
-        paid_by_ach=N account_orig_amount=0
-        sign_1=N sign_2=N sign_3=N sign_4=N sign_5=N
-        sign_1_apr=N sign_2_apr=N sign_3_apr=N sign_4_apr=N sign_5_apr=N"""),
+    {
+        "tablename": "dbo.CHECK_HDR",
+        "doc_type": "AR",
+        "doc_category": "R2",
+        "doc_status": 1,
+        "crdt_line": 0,
+        "manual_auto": "M",
+        "cust_vend": "C",
+        "post_gl": "N",
+        "cleared": "N",
+        "cleared_currency_state": 1,
+        "discount_discrepancy": 0,
+        "netamount_discrepancy": 0,
+        "currency_discrepancy": 0,
+        "open_balance": 0,
+        "c_discount_discrepancy": 0,
+        "c_netamount_discrepancy": 0,
+        "c_currency_discrepancy": 0,
+        "c_open_balance": 0,
+        "orig_discount": 0,
+        "orig_discount_discrepancy": 0,
+        "orig_netamount": 0,
+        "orig_netamount_discrepancy": 0,
+        "orig_amount": 0,
+        "orig_applied": 0,
+        "orig_open_balance": 0,
+        "c_orig_amount": 0,
+        "c_orig_discount": 0,
+        "c_orig_discount_discrepancy": 0,
+        "c_orig_netamount": 0,
+        "c_orig_netamount_discrepancy": 0,
+        "c_orig_applied": 0,
+        "c_orig_open_balance": 0,
+        "paid_by_ach": "N",
+        "account_orig_amount": 0,
+        "sign_1": "N",
+        "sign_2": "N",
+        "sign_3": "N",
+        "sign_4": "N",
+        "sign_5": "N",
+        "sign_1_apr": "N",
+        "sign_2_apr": "N",
+        "sign_3_apr": "N",
+        "sign_4_apr": "N",
+        "sign_5_apr": "N",
+    },
 )
 
 # The receipt line table: its columns in stored order, and its defaults.
@@ -88,16 +118,34 @@ LINE = Layout(
         c_orig_netamount_discrepancy:money c_orig_amount:money c_orig_currency_discrepancy:money
         form_1099type transaction_id transaction_id_source statement_doc_no:long cleared cleared_by
         cleared_on:time reclock added_usr added_dte:time updated_usr updated_dte:time"""),
-    _defaults("""
-        tablename=dbo.CHECK_LINE doc_type=AR doc_category=R2 pay_doc_category=IV
-        discount_discrepancy=0 netamount_discrepancy=0 currency_discrepancy=0
-        orig_discount=0 orig_discount_discrepancy=0 orig_netamount=0 orig_netamount_discrepancy=0
-        orig_amount=0 orig_currency_discrepancy=0
-        gl_code_amt_discrepancy=790550-00 gl_code_disc_discrepancy_db=790550-00
-        gl_code_disc_discrepancy_cr=790550-00
-        c_discount_discrepancy=0 c_netamount_discrepancy=0 c_currency_discrepancy=0
-        c_orig_discount=0 c_orig_discount_discrepancy=0 c_orig_netamount=0 c_orig_netamount_discrepancy=0
-        c_orig_amount=0 c_orig_currency_discrepancy=0 cleared=N"""),
+    {
+        "tablename": "dbo.CHECK_LINE",
+        "doc_type": "AR",
+        "doc_category": "R2",
+        "pay_doc_category": "IV",
+        "discount_discrepancy": 0,
+        "netamount_discrepancy": 0,
+        "currency_discrepancy": 0,
+        "orig_discount": 0,
+        "orig_discount_discrepancy": 0,
+        "orig_netamount": 0,
+        "orig_netamount_discrepancy": 0,
+        "orig_amount": 0,
+        "orig_currency_discrepancy": 0,
+        "gl_code_amt_discrepancy": "790550-00",
+        "gl_code_disc_discrepancy_db": "790550-00",
+        "gl_code_disc_discrepancy_cr": "790550-00",
+        "c_discount_discrepancy": 0,
+        "c_netamount_discrepancy": 0,
+        "c_currency_discrepancy": 0,
+        "c_orig_discount": 0,
+        "c_orig_discount_discrepancy": 0,
+        "c_orig_netamount": 0,
+        "c_orig_netamount_discrepancy": 0,
+        "c_orig_amount": 0,
+        "c_orig_currency_discrepancy": 0,
+        "cleared": "N",
+    },
 )
 
 # The balance table's columns in stored order. Its rows are only ever updated, so it has no defaults.
@@ -117,8 +165,11 @@ COUNTER = Layout(
     columns("""
         role doc_category doc_type companyno:int division counter_source counter_before:long
         counter_after:long increment_used:long source_row_count:long status"""),
-    _defaults("status=SIMULATED_UPDATE"),
+    {"status": "SIMULATED_UPDATE"},
 )
 
 # The sheets of a plan, by the name of their table in a plan folder.
 SHEETS = {"check_hdr": HEADER, "check_line": LINE, "arap_update": BALANCE, "counter_update": COUNTER}
+
+# The full layout of each table that posting writes.
+STORED = {"check_hdr": HEADER, "check_line": LINE, "account_ar_ap": BALANCE}

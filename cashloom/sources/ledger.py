@@ -1,12 +1,15 @@
 """The tables of one receivables ledger, wherever they are kept."""
 
 from collections.abc import Callable, Mapping
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.session import apply_defaults
 from cashloom.sources.exports import conform_table
+from cashloom.sources.files import Folder
+from cashloom.sources.outputs import run_together
 from cashloom.sources.schemas import SCHEMAS
 
 
@@ -16,42 +19,67 @@ def table_path(folder: str, table: str) -> str:
 
 
 class Ledger:
-    """Gives each table by name, as in ``ledger["check_line"]``, in its declared schema.
+    """Gives each table by name: ``ledger["check_line"]`` to compute on, ``ledger.stored("check_line")`` to copy.
 
-    ``paths`` names the Parquet location of those tables that have one, which lets a working copy
-    refer to them instead of copying them.
+    Either refuses a table that lacks required columns. ``paths`` names the Parquet location of those tables
+    that have one, which lets a working copy refer to them instead of copying them. ``has`` tells whether
+    an optional table is there.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], paths: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        paths: Mapping[str, str] | None = None,
+        has: Callable[[str], bool] = lambda table: False,
+    ):
         self.spark = apply_defaults(spark)
         self.paths = dict(paths or {})
-        self._read = read
+        self.has = has
+        self._read = cache(read)
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
+        """Just the declared columns, so that no other can get in the way of a job's own."""
         if table not in self._tables:
             self._tables[table] = conform_table(self._read(table), table)
         return self._tables[table]
 
+    def stored(self, table: str) -> DataFrame:
+        """The declared columns, followed by all others that the source has."""
+        return conform_table(self._read(table), table, full_width=True)
+
+    def require(self, *tables: str) -> None:
+        """Open the tables side by side, so that a job refuses an incomplete one before it writes anything."""
+        run_together(self.spark, {table: partial(self.__getitem__, table) for table in tables})
+
+    def plain_path(self, table: str) -> str | None:
+        """Where the table's Parquet files lie, if they hold ``stored(table)`` without any conversion."""
+        is_plain = table in self.paths and set(self._read(table).dtypes) == set(self.stored(table).dtypes)
+        return self.paths[table] if is_plain else None
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Tables stored as ``folder/<table>.parquet``.
 
-        A declared schema would turn an absent column into nulls. Payments come from outside, so their
-        files are read as they are and then checked.
+        They are read in their own schema, because a declared one would turn an absent column into nulls.
         """
         paths = {table: table_path(folder, table) for table in SCHEMAS}
-
-        def read(table: str) -> DataFrame:
-            reader = spark.read if table == "payments" else spark.read.schema(SCHEMAS[table])
-            return reader.parquet(paths[table])
-
-        return cls(spark, read, paths)
+        return cls(
+            spark,
+            lambda table: spark.read.parquet(paths[table]),
+            paths,
+            lambda table: Folder(spark, paths[table]).holds("."),
+        )
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Self:
         """Tables or views of one database in the Spark catalog."""
-        return cls(spark, lambda table: spark.table(f"{database}.{table}"))
+        return cls(
+            spark,
+            lambda table: spark.table(f"{database}.{table}"),
+            has=lambda table: spark.catalog.tableExists(f"{database}.{table}"),
+        )
 
     @classmethod
     def from_jdbc(
@@ -76,4 +104,9 @@ class Ledger:
     def with_tables(self, **tables: DataFrame) -> Self:
         """The same ledger with some tables replaced."""
         paths = {table: path for table, path in self.paths.items() if table not in tables}
-        return type(self)(self.spark, lambda table: tables[table] if table in tables else self[table], paths)
+        return type(self)(
+            self.spark,
+            lambda table: tables[table] if table in tables else self._read(table),
+            paths,
+            lambda table: table in tables or self.has(table),
+        )

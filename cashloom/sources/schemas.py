@@ -78,6 +78,9 @@ SCHEMAS = {
         acctno subc companyno:int division depart {_CURRENCY} doc_date:time due_date:time term_code
         doc_total:money c_doc_total:money paid_total:money c_paid_total:money void_total:money
         c_void_total:money discount_amt:money c_discount_amt:money {_AUDIT}"""),
+    "balance_extras": columns("""
+        doc_no:long parent_line:int parent_doccategory cust_vend gl_account posted_ar_ap payto payto_subc
+        balance_total:money c_balance_total:money reclock"""),
     "inv_hdr": columns(f"doc_no:long user_doc doc_total:money c_doc_total:money {_CURRENCY} {_AUDIT}"),
     "check_hdr": columns(f"""
         doc_no:long doc_type doc_category check_no doc_status:int check_counter:long batch_no:long
@@ -103,11 +106,15 @@ SCHEMAS = {
         type_id:int max_length:int definition is_primary_key:bool ref_object_id:long ref_column_id:int"""),
 }
 
+# What planning looks payments up in.
+REFERENCE_TABLES = ("account_ar_ap", "inv_hdr", "tblconv", "banks_accounts", "custvend", "counterstbl")
+
 # Columns without which an export or a database table is refused. Any other absent column is null.
 REQUIRED_COLUMNS = {
     "upload_files": ("file_id", "content"),
     "payments": ("input_row", *REQUIRED_PAYMENT_FIELDS),
     "account_ar_ap": ("doc_no", "doc_category", "user_doc", "acctno"),
+    "balance_extras": ("doc_no",),
     "inv_hdr": ("doc_no", "doc_total", "c_doc_total"),
     "check_hdr": ("doc_no", "doc_category"),
     "check_line": ("doc_no", "doc_category", "pay_doc_no", "pay_user_doc", "pay_doc_category", "acctno"),

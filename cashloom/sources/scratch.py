@@ -1,12 +1,14 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cashloom.errors import JobRefused
 from cashloom.functions.expressions import named
+from cashloom.sources.files import Folder
 from cashloom.sources.outputs import run_together, write_table
 
 
@@ -42,16 +44,46 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return list(run_together(spark, {place: frame.checkpoint for place, frame in enumerate(frames)}).values())
 
 
+def _write_step(frame: DataFrame) -> tuple[DataFrame, Folder]:
+    """Write a frame to a new folder, which goes when the application ends."""
+    folder = Folder(frame.sparkSession, scratch_folder(frame.sparkSession, "step"))
+    written = write_table(frame, folder.location())
+    folder.remove_at_exit()
+    return written, folder
+
+
 def save(frame: DataFrame) -> DataFrame:
     """Compute a frame once as a written table, whose true size the optimizer then knows.
 
     A checkpoint only inherits an estimate, which joins inflate. With the true size Spark broadcasts a
     short list of keys instead of shuffling the ledger, while a long list still gets a shuffled join.
     """
-    return write_table(frame, scratch_folder(frame.sparkSession, "step"))
+    return _write_step(frame)[0]
+
+
+def save_all(*frames: DataFrame) -> list[DataFrame]:
+    """Save independent frames side by side."""
+    spark = frames[0].sparkSession
+    checkpoint_folder(spark)
+    return list(run_together(spark, {place: partial(save, frame) for place, frame in enumerate(frames)}).values())
+
+
+class Iteration:
+    """Saves the successive states of a loop. Writing a state removes the one before it."""
+
+    def __init__(self):
+        self._previous: Folder | None = None
+
+    def advance(self, state: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
+        """``save`` the next state, and measure aggregates of it in the same pass."""
+        observation = Observation()
+        written, folder = _write_step(state.observe(observation, *named(**metrics)))
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+        return written, observation.get
 
 
 def save_step(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
-    """``save`` a frame, such as one step of an iteration, and measure aggregates of it in the same pass."""
-    observation = Observation()
-    return save(frame.observe(observation, *named(**metrics))), observation.get
+    """``save`` a frame, and measure aggregates of it in the same pass."""
+    return Iteration().advance(frame, **metrics)

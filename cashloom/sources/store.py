@@ -5,7 +5,7 @@ that make up each table, so a run that stops before its manifest appears has cha
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from cashloom.errors import ConcurrentCommit, JobRefused
 from cashloom.functions.expressions import quoted
+from cashloom.operators.joins import keep_matching
 from cashloom.operators.merging import newest_by_key
 from cashloom.sources.files import Folder
 from cashloom.sources.outputs import run_together, write_table
@@ -50,6 +51,13 @@ class TableStore:
             raise JobRefused(f"{self.root} holds no table {name} yet")
         return self._read_parts(name, self._tables[name]["paths"])
 
+    def read_matching(self, name: str, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows of an upserted table that match ``wanted`` on some of its key columns.
+
+        Each part is cut down before the parts are merged, so only the wanted rows are shuffled.
+        """
+        return self._read_parts(name, self._tables[name]["paths"], lambda part: keep_matching(part, wanted, on))
+
     def link(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet files without copying them."""
         self._start(name, Folder(self.spark, path).location(), schema)
@@ -98,13 +106,15 @@ class TableStore:
             piled_up //= MERGE_EVERY
         return written
 
-    def _read_parts(self, name: str, paths: Sequence[str]) -> DataFrame:
+    def _read_parts(
+        self, name: str, paths: Sequence[str], cut: Callable[[DataFrame], DataFrame] = lambda part: part
+    ) -> DataFrame:
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
         reader = self.spark.read.schema(schema)
         locations = [self._folder.location(path) for path in paths]
         if table["keys"]:
-            return newest_by_key([reader.parquet(location) for location in locations], table["keys"])
+            return newest_by_key([cut(reader.parquet(location)) for location in locations], table["keys"])
         return reader.parquet(*locations).selectExpr(*map(quoted, schema.names))
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, DataFrame]:

@@ -9,6 +9,7 @@ from cashloom.discovery.queries import export_changed_rows
 from cashloom.errors import InvalidScope
 from cashloom.history import clean
 from cashloom.history import queries as history
+from cashloom.reconcile.headers import LINE_SUMS
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.local import local_table
 from cashloom.sources.store import TableStore
@@ -42,9 +43,7 @@ def test_clean_history_is_written_newest_first_within_the_dates(spark, history_d
 
 
 @pytest.mark.parametrize(("count", "expected"), [(1, [3]), (2, [2, 3]), (3, [1, 2, 3])])
-@pytest.mark.parametrize("first_try", [1, 2])
-def test_clean_receipts_are_found_beyond_the_first_try(spark, history_dir, monkeypatch, first_try, count, expected):
-    monkeypatch.setattr(clean, "_FIRST_TRY_RATIO", first_try)
+def test_most_recent_clean_receipts_are_chosen(spark, history_dir, count, expected):
     chosen = clean.clean_receipts(Ledger.from_folder(spark, history_dir), count)
     assert [doc_no for (doc_no,) in rows(chosen, "doc_no")] == expected
 
@@ -56,13 +55,29 @@ def test_receipt_that_is_not_clean_has_its_reason(spark, history_dir):
 
 def test_replay_reproduces_clean_receipts_and_reports_the_others(spark, history_dir):
     replayed = history.replay_clean_history(spark, history_dir)
-    assert rows(replayed, "doc_no", "outcome", "amount_diff", "left(errors, 17)") == [
-        (1, "REPRODUCED", 0, ""),
+    assert rows(replayed, "doc_no", "outcome", "amount_diff", "substring_index(message, ':', 1)") == [
+        (1, "REPRODUCED", 0, None),
+        (2, "NOT_READY", 0, "MISSING_HDR_FIELDS"),
         (2, "NOT_READY", 0, "NO_UNIQUE_COUNTER"),
-        (3, "REPRODUCED", 0, ""),
+        (3, "REPRODUCED", 0, None),
     ]
 
 
+def test_replay_reports_the_message_of_every_line(spark, tmp_path):
+    tripled = {column: 3 * header(1)[column] for column in LINE_SUMS}
+    write_ledger(
+        spark,
+        tmp_path,
+        **master_data(),
+        account_ar_ap=[invoice(doc_no) for doc_no in (1, 2, 3)],
+        inv_hdr=[invoice_header(doc_no, doc_total=None) for doc_no in (1, 2, 3)],
+        check_hdr=[header(1, **tripled)],
+        check_line=[line(1, doc_no, line=doc_no) for doc_no in (1, 2, 3)],
+    )
+    of_lines = history.replay_clean_history(spark, str(tmp_path)).where("line IS NOT NULL")
+    assert rows(of_lines, "line", "message") == [(doc_no, f"MISSING_INV_DOC_TOTAL_{doc_no}") for doc_no in (1, 2, 3)]
+
+
 def test_tables_of_any_schema_are_searched_and_system_tables_are_not(spark):
     times = [WINDOW.start, WINDOW.end, datetime(2026, 7, 22, 13, 30, 0, 1), None]
     audited = local_table(spark, list(enumerate(times)), "ID int, Added_Dte timestamp_ntz")

@@ -144,7 +144,10 @@ def test_plan_with_a_header_that_was_edited_by_hand_is_refused(spark, ledger, pl
 
 
 def test_ready_receipts_are_posted_although_they_cancel_out_or_share_a_number(spark, tmp_path):
-    """Thirds leave a base amount of 1e-12 beside a converted one of 0, and both companies count from 100."""
+    """Thirds leave a base amount of 1e-12 beside a converted one of 0, and both companies count from 100.
+
+    A third receipt overflows, and must not hold the others back.
+    """
     tables = make.master_data()
     tables["counterstbl"] += make.counters(2, None, 100)
     thirds = [make.payment("cancels", 1, amount) for amount in (1, 1, -2)]
@@ -152,9 +155,9 @@ def test_ready_receipts_are_posted_although_they_cancel_out_or_share_a_number(sp
         spark,
         tmp_path,
         **tables,
-        account_ar_ap=[make.invoice(1), make.invoice(2, companyno=2)],
-        inv_hdr=[make.invoice_header(1, curency_factor=3.0), make.invoice_header(2)],
-        payments=make.in_order(*thirds, make.payment("other company", 2)),
+        account_ar_ap=[make.invoice(1), make.invoice(2, companyno=2), make.invoice(3)],
+        inv_hdr=[make.invoice_header(n, curency_factor=factor) for n, factor in [(1, 3.0), (2, 8.0), (3, 1e-8)]],
+        payments=make.in_order(*thirds, make.payment("other company", 2), make.payment("overflows", 3, 10**9)),
     )
     queries.post_receipt_plan(spark, str(tmp_path), f"{tmp_path}/copy")
     headers = TableStore(spark, f"{tmp_path}/copy").read("check_hdr")
@@ -170,6 +173,19 @@ def test_a_batch_of_payments_is_applied_once(spark, ledger, folder, tmp_path):
     assert rows(rejected, "input_row", "reason") == [(5, "MISSING_ARAP")]
 
 
+def test_grown_payments_table_adds_only_what_was_not_applied(spark, tmp_path):
+    payments = make.in_order(make.payment("a", 1, 40), make.payment("b", 2, 16), make.payment("a", 1, 40))
+    tables = {"account_ar_ap": [make.invoice(1), make.invoice(2)], "inv_hdr": [make.invoice_header(1)]}
+    make.write_ledger(spark, tmp_path, **make.master_data(), **tables, payments=payments[:2])
+    apply = partial(queries.apply_invoice_payments, spark, str(tmp_path), f"{tmp_path}/copy")
+    assert rows(apply(), "doc_no", "c_paid_total") == [(1, 40), (2, None)]
+
+    make.add_file(tmp_path, "payments", make.arrow_table("payments", payments[2:]))
+    make.add_file(tmp_path, "inv_hdr", make.arrow_table("inv_hdr", [make.invoice_header(2)]))
+    assert rows(apply(), "doc_no", "c_paid_total") == [(1, 80), (2, 16)]
+    assert TableStore(spark, f"{tmp_path}/copy").read("rejected_payments").isEmpty()
+
+
 def test_resuming_inserts_what_is_missing_once(spark, ledger, tmp_path):
     def saved(row_id: int, sheet: str, doc_no: int | None, line: int | None = None, **cells) -> dict:
         listed = [{"name": name, "value": value, "state": state} for name, (value, state) in cells.items()]

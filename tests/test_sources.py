@@ -1,19 +1,21 @@
 import shutil
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from cashloom.errors import ConcurrentCommit, JobRefused, MissingColumns
 from cashloom.sources import store as store_module
-from cashloom.sources.exports import conform_table, read_export, read_payments
+from cashloom.sources.exports import conform_table, read_export, read_file, read_payments, with_row_order
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.local import local_table
 from cashloom.sources.outputs import write_table
 from cashloom.sources.schemas import SCHEMAS
-from cashloom.sources.scratch import checkpoint_folder
+from cashloom.sources.scratch import Iteration, checkpoint_folder
 from cashloom.sources.sheets import read_cell_states, read_sheet, write_sheet
 from cashloom.sources.store import TableStore
 from tests.builders import payment, table
@@ -52,6 +54,41 @@ def test_payment_file_may_use_older_names_and_is_numbered_in_file_order(spark, t
     assert shown == [(1, "Z", 5, "007", None), (2, "A", 6, "8", None)]
 
 
+def test_large_text_file_is_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "16k"})
+    path = tmp_path / "headers.csv"
+    path.write_text("DOC_NO,DOC_CATEGORY\n" + "".join(f"{doc_no},R2\n" for doc_no in range(1, 10_001)))
+    assert rows(read_file(spark, str(path)).selectExpr("spark_partition_id() AS task"), "max(task) > 2") == [(True,)]
+    assert rows(read_export(spark, str(path), "check_hdr"), "count(DISTINCT doc_no)") == [(10_000,)]
+    assert rows(with_row_order(read_file(spark, str(path)), "place", "file"), "every(place = doc_no)") == [(True,)]
+
+
+def test_line_breaks_inside_cells_are_read_on_request_and_never_silently_cut(spark, tmp_path):
+    path = tmp_path / "headers.csv"
+    path.write_text('DOC_NO,NOTE,DOC_CATEGORY\n1,"two\nlines",R2\n')
+    assert rows(read_export(spark, str(path), "check_hdr", multi_line=True), "note") == [("two\nlines",)]
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_export(spark, str(path), "check_hdr")
+
+
+def test_opening_a_ledger_leaves_the_meaning_of_other_queries_alone(spark, small_dir):
+    session = spark.newSession()
+    keys = ("spark.sql.icu.caseMappings.enabled", "spark.sql.constraintPropagation.enabled")
+    for key in keys:
+        session.conf.unset(key)
+    Ledger.from_folder(session, small_dir)
+    assert [session.conf.get(key) for key in keys] == ["true", "true"]
+
+
+def test_loop_keeps_only_its_last_state(spark):
+    loop = Iteration()
+    first, _ = loop.advance(spark.range(3), rows="count(*)")
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    second, measured = loop.advance(first.where("id > 0"), rows="count(*)")
+    assert (rows(second), measured) == ([(1,), (2,)], {"rows": 2})
+    assert files and not any(file.exists() for file in files)
+
+
 def test_missing_columns_are_named_in_order(spark):
     with pytest.raises(MissingColumns, match="inv_hdr lacks required columns: C_DOC_TOTAL, DOC_TOTAL"):
         conform_table(local_table(spark, [[1]], "doc_no int"), "inv_hdr")

@@ -3,29 +3,43 @@
 import pytest
 
 from cashloom.catalogue import all_queries
+from cashloom.sources.scratch import materialize, save
 from cashloom.specs import specifications
-from tests.comparing import assert_same_rows, physical_plan, run_sql
+from tests.comparing import assert_same_rows, run_sql
 from tests.concurrency import run_ahead
+from tests.plans import UNSCALABLE, recorded_plans
 
 QUERIES = all_queries()
 SPECIFICATIONS = specifications()
 
-# Operators that would pair all rows, or send rows through Python.
-UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
+
+@pytest.fixture(scope="module")
+def plans():
+    """The plans of all steps that the queries have run so far."""
+    with recorded_plans() as recorded:
+        yield recorded
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, messy_dir):
+def outcomes(request, spark, messy_dir, plans):
     def run(name: str) -> tuple:
-        result = QUERIES[name](spark, messy_dir)
-        return result.toArrow(), run_sql(SPECIFICATIONS[name], messy_dir), physical_plan(result)
+        return QUERIES[name](spark, messy_dir).toArrow(), run_sql(SPECIFICATIONS[name], messy_dir)
 
     yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_query_returns_what_its_sql_states(outcomes, name):
-    actual, expected, plan = outcomes[name].result()
+def test_query_returns_what_its_sql_states(outcomes, plans, name):
+    actual, expected = outcomes[name].result()
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    while plans:
+        plan = plans.pop()
+        assert not any(operator in plan for operator in UNSCALABLE), plan
+
+
+def test_plans_of_written_and_checkpointed_steps_are_seen(spark):
+    pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    with recorded_plans() as recorded:
+        save(pairs), materialize(pairs)
+    assert sum("NestedLoopJoin" in plan for plan in recorded) == 2
