@@ -10,17 +10,21 @@ from cashloom.functions.findings import link_problem
 from cashloom.functions.numbers import minus, within
 from cashloom.functions.text import standard
 from cashloom.ledger.keys import INVOICE_KEY, IS_INVOICE_LINE, RECEIPT_KEY, keyed_headers, keyed_lines
-from cashloom.operators.joins import stack
+from cashloom.operators.joins import keep_matching, stack
 from cashloom.reconcile.lines import check_lines
 from cashloom.sources.ledger import Ledger
+from cashloom.sources.scratch import save
 
 PAID_TOTALS_KEY = ("pay_doc_no", *INVOICE_KEY)
 ACTIVITY_KEY = ("window_start", "table_name", "change_kind", "user_code")
 
 
 def failing_lines(lines: DataFrame, ledger: Ledger) -> DataFrame:
-    """The arriving lines that fail a check against the stored headers and balances."""
-    checked = check_lines(lines, ledger["check_hdr"], ledger["account_ar_ap"])
+    """The arriving lines that fail a check. Only the headers and balances of their documents are counted."""
+    lines = save(lines)
+    headers = keep_matching(ledger["check_hdr"], lines, ["doc_no"])
+    balances = keep_matching(ledger["account_ar_ap"], lines.select(*named(doc_no="pay_doc_no")), ["doc_no"])
+    checked = check_lines(lines, headers, balances)
     return checked.where("status = 'MISMATCH'").select(*RECEIPT_KEY, "line", "errors")
 
 

@@ -7,18 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cashloom.session import apply_defaults
-from cashloom.sources.schemas import SCHEMAS
+from cashloom.sources.exports import require_columns
+from cashloom.sources.files import Folder
+from cashloom.sources.ledger import table_path
+from cashloom.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
 from cashloom.sources.store import TableStore
 
 # A backlog is worked off in micro-batches of about this much input, so that a failure repeats little.
 MAX_BATCH_BYTES = 64 * 2**30
+# Spark passes over files that are older than the newest one by more than this. Files keep their dates when
+# they are moved in, so no age may count as too old.
+_MAX_FILE_AGE = "3650000d"
 
 type BatchHandler = Callable[[DataFrame, TableStore], object]
 
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The files of ``folder/<table>.parquet`` as they arrive, in the table's declared schema."""
-    reader = apply_defaults(spark).readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    """The files of ``folder/<table>.parquet`` as they arrive, however old, in the table's declared schema.
+
+    A table whose files lack required columns is refused. One that has no files yet is waited for.
+    """
+    path = table_path(folder, table)
+    if Folder(spark, path).holds(".") and spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles():
+        present = [name.lower() for name in spark.read.parquet(path).columns]
+        require_columns(present, REQUIRED_COLUMNS[table], table)
+    limits = {"maxBytesPerTrigger": MAX_BATCH_BYTES, "maxFileAge": _MAX_FILE_AGE}
+    reader = apply_defaults(spark).readStream.schema(SCHEMAS[table]).options(**limits)
     # A stream's path must be a folder or a pattern; as a pattern, the table may also be a single file.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 

@@ -73,7 +73,7 @@ def assemble_receipts(parts: DataFrame, store: TableStore) -> None:
     changed = store.upsert("receipt_parts", parts, [GROUP, "upload_file"])
     agree = (f"min(least_{name.lower()}) <=> max(greatest_{name.lower()})" for name in TYPED_FIELDS)
     receipts = (
-        keep_matching(store.read("receipt_parts"), changed, [GROUP])
+        store.read_matching("receipt_parts", changed, [GROUP])
         .groupBy(GROUP)
         .agg(
             *named(
@@ -94,7 +94,7 @@ def register_uploads(files: DataFrame, store: TableStore) -> None:
     digest = named(digest="unhex(sha2(content, 256))")
     arrivals = store.append("register", files.select("file_id", "arrived_at", *digest))
     if "originals" in store:
-        arrivals = arrivals.unionByName(keep_matching(store.read("originals"), arrivals, ["digest"]))
+        arrivals = arrivals.unionByName(store.read_matching("originals", arrivals, ["digest"]))
     earliest = arrivals.groupBy("digest").agg(*named(earliest="min(struct(arrived_at, file_id))"))
     store.upsert("originals", earliest.select("digest", "earliest.*"), ["digest"])
 

@@ -1,11 +1,14 @@
 """Streams that are fed in pieces and restarted must end with the result of reading everything at once."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cashloom.errors import MissingColumns
 from cashloom.sources.store import TableStore
 from cashloom.specs import specifications
 from cashloom.streaming import queries, runner, uploads
@@ -27,7 +30,7 @@ STREAMED_TABLES = {
 
 @pytest.fixture(scope="module")
 def after_restart(request, spark, messy_dir, tmp_path_factory):
-    """Each job's result after a run on half of its stream and a second run when the rest has arrived."""
+    """Each job's result after a run on half of its stream and a second when the rest arrives, dated a year back."""
     root = tmp_path_factory.mktemp("restarts")
 
     def run_twice(name: str):
@@ -41,6 +44,7 @@ def after_restart(request, spark, messy_dir, tmp_path_factory):
         job(spark, str(data), output)
         for file in late:
             shutil.copy(messy_dir / file, data / file)
+            os.utime(data / file, (time.time() - 365 * 24 * 3600,) * 2)
         return job(spark, str(data), output).toArrow()
 
     yield from run_ahead(request, run_twice)
@@ -65,6 +69,12 @@ def test_running_job_sees_a_header_that_was_stored_after_it_started(spark, tmp_p
     assert rows(queries.stream_line_checks(spark, str(tmp_path)), "errors") == [("MISSING_CHECK_HDR",)]
 
 
+def test_stream_of_files_without_a_required_column_is_refused(spark, tmp_path):
+    add_file(tmp_path, "check_line", arrow_table("check_line", [line(1)]).drop_columns("pay_doc_no"))
+    with pytest.raises(MissingColumns, match="PAY_DOC_NO"):
+        queries.stream_paid_totals(spark, str(tmp_path))
+
+
 def test_joins_of_a_micro_batch_can_split_hot_keys(spark, tmp_path):
     def note_setting(batch, store: TableStore):
         store.notes["adaptive"] = batch.sparkSession.conf.get("spark.sql.adaptive.enabled")
