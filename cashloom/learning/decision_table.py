@@ -1,12 +1,14 @@
 """A classifier that accountants can read: the share of positives per combination of a few codes.
 
-Features are added one at a time while they lower the leave-one-out squared error (after Kohavi,
-"The Power of Decision Tables", 1995). That error follows from each combination's two counts, so
-the examples are aggregated once and the search never goes back to them.
+Features are added while they lower the leave-one-out squared error (after Kohavi, "The Power of
+Decision Tables", 1995). They are tried singly and in pairs, since two may explain together what
+neither does alone. The error follows from each combination's two counts, so the examples are
+aggregated once and the search never goes back to them.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +22,15 @@ PRIOR_WEIGHT = 2.0
 # A feature must lower the mean squared error by this much to be worth a larger table.
 MIN_GAIN = 5e-4
 
-_SEARCH_REPORT = "step int, feature string, error double, gain double, chosen boolean"
+_SEARCH_REPORT = "step int, feature string, paired_with string, error double, gain double, chosen boolean"
+
+# One feature, or two that are added together.
+type Option = tuple[str, ...]
 
 
 @dataclass(frozen=True)
 class DecisionTable:
-    """A fitted model. ``search`` reports the gain of every feature at every step, and which was chosen."""
+    """A fitted model. ``search`` reports the gain of every feature and pair at every step, and which was chosen."""
 
     features: tuple[str, ...]
     rules: DataFrame
@@ -49,14 +54,14 @@ def _merged(counts: DataFrame, *features: str) -> DataFrame:
     return counts.groupBy(*features).agg(*named(examples="sum(examples)", positives="sum(positives)"))
 
 
-def _squared_errors(counts: DataFrame, chosen: list[str], candidates: list[str], share: float) -> dict[str, float]:
-    """The summed leave-one-out error with each candidate added to the chosen features, all from one job."""
+def _squared_errors(counts: DataFrame, chosen: list[str], options: list[Option], share: float) -> dict[Option, float]:
+    """The summed leave-one-out error with each option added to the chosen features, all from one job."""
     error = f"""positives * pow(1 - {_smoothed("positives - 1", "examples - 1", share)}, 2)
                 + (examples - positives) * pow({_smoothed("positives", "examples - 1", share)}, 2)"""
-    values = ", ".join(f"string({name})" for name in candidates)
-    tried = counts.selectExpr(*chosen, "examples", "positives", f"posexplode(array({values})) AS (candidate, value)")
-    scores = _merged(tried, "candidate", "value", *chosen).groupBy("candidate").agg(*named(error=f"sum({error})"))
-    return {candidates[row.candidate]: row.error for row in scores.collect()}
+    values = ", ".join(f"{place}, string({option[0]}), string({option[-1]})" for place, option in enumerate(options))
+    tried = counts.selectExpr(*chosen, "examples", "positives", f"stack({len(options)}, {values}) AS (_option, _a, _b)")
+    scores = _merged(tried, "_option", "_a", "_b", *chosen).groupBy("_option").agg(*named(error=f"sum({error})"))
+    return {options[place]: summed for place, summed in scores.collect()}
 
 
 def fit_decision_table(examples: DataFrame, candidates: Sequence[str], label: str) -> DecisionTable:
@@ -70,16 +75,19 @@ def fit_decision_table(examples: DataFrame, candidates: Sequence[str], label: st
     search = []
     error = share * (1 - share)
     while size and (remaining := [name for name in candidates if name not in chosen]):
-        summed = _squared_errors(counts, chosen, remaining, share)
+        options = [*combinations(remaining, 1), *combinations(remaining, 2)]
+        summed = _squared_errors(counts, chosen, options, share)
         # Rounded, so that the order in which tasks finish cannot break a tie.
-        errors = {name: round(summed[name] / size, 9) for name in remaining}
-        best = min(remaining, key=errors.get)
-        improves = error - errors[best] >= MIN_GAIN
-        for name in remaining:
-            search.append((len(chosen) + 1, name, errors[name], error - errors[name], improves and name == best))
+        errors = {option: round(summed[option] / size, 9) for option in options}
+        best = min(options, key=lambda option: errors[option] + MIN_GAIN * len(option))
+        improves = error - errors[best] >= MIN_GAIN * len(best)
+        for option in options:
+            outcome = errors[option], error - errors[option], improves and option == best
+            for name, other in zip(option, reversed(option), strict=True):
+                search.append((len(chosen) + 1, name, other if other != name else None, *outcome))
         if not improves:
             break
-        chosen.append(best)
+        chosen += best
         error = errors[best]
 
     rules = save(derive(_merged(counts, *chosen), probability=_smoothed("positives", "examples", share)))

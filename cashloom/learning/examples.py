@@ -35,6 +35,7 @@ REVIEW_FEATURES = {
     "has_other_category": "other_lines > 0",
     "instalments": "least(lines, 4)",
     "is_void": IS_VOID,
+    "updated_by_supervisor": f"startswith({standard('updated_usr')}, 'SUP')",
     "updater_group": f"regexp_replace({standard('updated_usr')}, '[0-9]+$', '')",
     "updated_after_posting": f"{seconds_after('updated_dte', 'last_added')} > {POSTING_SECONDS}",
     "companyno": "companyno",

@@ -1,23 +1,29 @@
-"""How much each kind of receipt line counts towards an invoice's paid total, by least squares."""
+"""How much each kind of receipt line counts towards an invoice's paid total, by least squares.
+
+The normal equations are solved by conjugate gradients without ever being written out. Every vector is a table
+with one row per kind, so their number is not limited.
+"""
 
-import numpy as np
 from pyspark.sql import DataFrame
 
+from cashloom.errors import NotConverged
 from cashloom.functions.expressions import derive, literal, named
 from cashloom.ledger.keys import BALANCE_KEY, IS_INVOICE_LINE, IS_VOID, keyed_invoices, keyed_lines
 from cashloom.operators.joins import lookup
-from cashloom.sources.local import local_table
-from cashloom.sources.scratch import materialize, save_step
+from cashloom.sources.scratch import Iteration, save
+
+# Iteration ends when the squared residual has shrunk by this much.
+TOLERANCE = 1e-20
+# Exact arithmetic would need one step per kind.
+_STEPS_PER_KIND = 10
 
-# Kinds are category codes, a handful in a sound ledger. The normal equations grow with their square,
-# so beyond this many they are never written out.
-MAX_DIRECT_KINDS = 50
-# Iteration ends when the squared residual has shrunk by this much, which is close to rounding error.
-_CONVERGED = 1e-24
 
+def fit_line_weights(balances: DataFrame, lines: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """Per ``line_kind`` (``VOID`` or the receipt category), its lines and the weight that best predicts paid totals.
 
-def fit_line_weights(balances: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per ``line_kind`` (``VOID`` or the receipt category), its lines and the weight that best predicts paid totals."""
+    Kinds that cannot be told apart share their effect, and a kind whose amounts are all zero gets 0.
+    Raises ``NotConverged`` after ``max_steps``, by default ten per kind.
+    """
     invoices = (
         keyed_invoices(balances.where(f"paid_total IS NOT NULL AND NOT {IS_VOID}"))
         .groupBy(*BALANCE_KEY)
@@ -28,62 +34,32 @@ def fit_line_weights(balances: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy(*BALANCE_KEY, *named(line_kind=f"if({IS_VOID}, 'VOID', doc_category)"))
         .agg(*named(lines="count(*)", amount="double(coalesce(sum(netamount), 0))"))
     )
-    terms = materialize(lookup(amounts, invoices, BALANCE_KEY, "inner"))
-    kinds = terms.groupBy("line_kind").agg(*named(line_count="sum(lines * copies)"))
+    terms = save(lookup(amounts, invoices, BALANCE_KEY, "inner"))
 
-    few = sorted(kinds.take(MAX_DIRECT_KINDS + 1))
-    if len(few) > MAX_DIRECT_KINDS:
-        return kinds.join(_solve_iteratively(terms), "line_kind", "left").fillna({"weight": 0.0})
-    weights = _solve_directly(terms, [kind.line_kind for kind in few]) if few else []
-    rows = [(*kind, weight) for kind, weight in zip(few, weights, strict=True)]
-    return local_table(lines.sparkSession, rows, "line_kind string, line_count bigint, weight double")
-
-
-def _solve_directly(terms: DataFrame, kinds: list[str]) -> list[float]:
-    """Spark reduces all invoices to the normal equations, which have one row per kind; these are solved locally."""
-    features = {f"x{i}": f"sum(if(line_kind = {literal(kind)}, amount, 0))" for i, kind in enumerate(kinds)}
-    examples = terms.groupBy(*BALANCE_KEY, "copies", "paid").agg(*named(**features))
-    equations = (
-        examples.selectExpr("*", f"posexplode(array({', '.join(features)})) AS (equation, x)")
-        .groupBy("equation")
-        .agg(*named(**{name: f"sum(copies * x * {name})" for name in features}, moment="sum(x * paid)"))
-    )
-    system = np.array(sorted(equations.collect()))
-    gram, moments = system[:, 1:-1], system[:, -1]
-
-    # A rare kind has far smaller sums than a common one; a unit diagonal keeps it from looking like noise.
-    scale = np.sqrt(np.diag(gram))
-    scale[scale == 0] = 1
-    solution, *_ = np.linalg.lstsq(gram / np.outer(scale, scale), moments / scale)
-    return (solution / scale).tolist()
-
-
-def _solve_iteratively(terms: DataFrame) -> DataFrame:
-    """The same equations by conjugate gradients, with every vector a table of one row per kind.
-
-    Kinds whose amounts are all zero have no row.
-    """
-    start = terms.groupBy("line_kind").agg(
-        *named(weight="0D", residual="sum(amount * paid)", diagonal="sum(copies * amount * amount)")
+    # A rare kind has far smaller sums than a common one; scaling by the diagonal keeps it from looking like noise.
+    kinds = terms.groupBy("line_kind").agg(
+        *named(line_count="sum(lines * copies)", weight="0D", residual="sum(amount * paid)"),
+        *named(scale="coalesce(try_divide(1, sum(copies * amount * amount)), 0)"),
     )
-    size = "coalesce(sum(residual * residual / diagonal), 0)"
-    state, first = save_step(derive(start.where("diagonal > 0"), direction="residual / diagonal"), size=size)
+    loop, size = Iteration(), "coalesce(sum(scale * residual * residual), 0)"
+    state, first = loop.advance(derive(kinds, direction="scale * residual"), size=size, kinds="count(*)")
 
     remaining = first["size"]
-    while remaining > first["size"] * _CONVERGED:
-        state, along = save_step(state.join(_response(terms, state), "line_kind"), slope="sum(direction * response)")
-        if along["slope"] <= 0:
-            break
+    steps_left = _STEPS_PER_KIND * first["kinds"] if max_steps is None else max_steps
+    while remaining > first["size"] * TOLERANCE:
+        state, along = loop.advance(state.join(_response(terms, state), "line_kind"), slope="sum(direction * response)")
+        if not steps_left or along["slope"] <= 0:
+            raise NotConverged(f"the squared residual is still {remaining / first['size']:.1e} of what it was")
         step = literal(remaining / along["slope"])
-        moved = derive(state, weight=f"weight + {step} * direction", residual=f"residual - {step} * response")
-        state, now = save_step(moved.drop("response"), size=size)
-        state = derive(state, direction=f"residual / diagonal + {literal(now['size'] / remaining)} * direction")
-        remaining = now["size"]
-    return state.select("line_kind", "weight")
+        state = derive(state, weight=f"weight + {step} * direction", residual=f"residual - {step} * response")
+        (now,) = state.selectExpr(size).first()
+        state = derive(state.drop("response"), direction=f"scale * residual + {literal(now / remaining)} * direction")
+        remaining, steps_left = now, steps_left - 1
+    return state.select("line_kind", "line_count", "weight")
 
 
 def _response(terms: DataFrame, state: DataFrame) -> DataFrame:
-    """The matrix of the normal equations times the ``direction``, without forming that matrix."""
+    """The matrix of the normal equations times the ``direction``."""
     directed = lookup(terms, state.select("line_kind", "direction"), ["line_kind"], "inner")
     predictions = directed.groupBy(*BALANCE_KEY).agg(*named(predicted="sum(amount * direction)"))
     predicted = lookup(terms, predictions, BALANCE_KEY, "inner")

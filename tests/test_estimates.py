@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cashloom.discovery.queries import DOCUMENT_NUMBERS, approx_key_overlaps
-from cashloom.learning import line_weights
+from cashloom.errors import NotConverged
 from cashloom.learning import queries as learning
 from cashloom.learning.decision_table import fit_decision_table
 from cashloom.learning.line_weights import fit_line_weights
@@ -16,7 +16,7 @@ from cashloom.reports import queries as reports
 from cashloom.reports.estimates import audit_sample
 from cashloom.sources.ledger import Ledger
 from cashloom.specs import with_terms
-from tests.builders import header, invoice, line, table
+from tests.builders import header, invoice, line, table, write_ledger
 from tests.comparing import rows, run_sql
 
 
@@ -107,11 +107,6 @@ def test_sample_favours_no_part_of_the_number_range(spark):
     assert len(samples[0] & samples[1]) < 70
 
 
-@pytest.fixture(params=[line_weights.MAX_DIRECT_KINDS, 0], ids=["solved directly", "solved iteratively"])
-def either_solver(request, monkeypatch):
-    monkeypatch.setattr(line_weights, "MAX_DIRECT_KINDS", request.param)
-
-
 def test_line_weights_reach_the_least_squared_error(spark, messy_dir):
     terms = exact(
         """SELECT row_id, b.paid_total::DOUBLE, if(l.doc_status = 9, 'VOID', l.s_doc_category),
@@ -133,7 +128,7 @@ def test_line_weights_reach_the_least_squared_error(spark, messy_dir):
     assert np.sum((amounts @ ours - paid) ** 2) <= np.sum((amounts @ best - paid) ** 2) * 1.0001 + 0.01
 
 
-def test_line_weights_cope_with_tiny_and_empty_kinds(spark, either_solver):
+def test_line_weights_cope_with_tiny_and_empty_kinds(spark):
     balances = table(spark, "account_ar_ap", invoice(1, paid_total=10**9), invoice(2, paid_total="0.02"))
     lines = [
         line(1, netamount=10**9),
@@ -144,7 +139,7 @@ def test_line_weights_cope_with_tiny_and_empty_kinds(spark, either_solver):
     assert weights == [("", 2), ("R2", 1), ("VOID", 0)]
 
 
-def test_line_weights_of_kinds_that_share_invoices(spark, either_solver):
+def test_line_weights_of_kinds_that_share_invoices(spark):
     kinds, amounts, paid = ["R1", "R2", "RV"], [[1, 9, 0], [4, 2, -2], [0, 7, -7], [5, 0, -1]], [10, 5, 1, 5]
     balances = [invoice(doc_no, paid_total=paid[doc_no]) for doc_no in (0, 1, 2, 3, 3)]
     lines = [
@@ -157,6 +152,26 @@ def test_line_weights_of_kinds_that_share_invoices(spark, either_solver):
     assert [weight for _, _, weight in rows(learned)] == pytest.approx(best)
 
 
+@pytest.mark.parametrize(("kinds", "collinear"), [(6, False), (200, False), (4, True)])
+def test_line_weights_of_few_many_or_indistinguishable_kinds(spark, kinds, collinear):
+    chance = np.random.default_rng(kinds)
+    amounts = np.tile(np.eye(kinds), (3, 1)) * chance.integers(500, 900, (3 * kinds, 1))
+    amounts += np.roll(amounts, 1, axis=1) // 50
+    if collinear:
+        amounts[:, 1] = 2 * amounts[:, 0]
+    paid = amounts @ chance.integers(0, 2, kinds) + chance.integers(-3, 4, len(amounts))
+    balances = table(spark, "account_ar_ap", *(invoice(doc_no, paid_total=own) for doc_no, own in enumerate(paid)))
+    terms = [line(1, row, doc_category=f"K{kind:03}", netamount=x) for (row, kind), x in np.ndenumerate(amounts) if x]
+    lines = table(spark, "check_line", *terms)
+
+    ours = [weight for _, _, weight in rows(fit_line_weights(balances, lines))]
+    best = np.linalg.lstsq(amounts, paid)[0]
+    assert np.sum((amounts @ ours - paid) ** 2) <= np.sum((amounts @ best - paid) ** 2) * 1.0001 + 0.01
+    if collinear:
+        with pytest.raises(NotConverged):
+            fit_line_weights(balances, lines, max_steps=1)
+
+
 def baseline_error(examples: list[tuple]) -> float:
     """The held-out squared error of the training share per cell, for (doc_no, cell, label) examples."""
     training = defaultdict(list)
@@ -195,6 +210,28 @@ def test_review_risk_is_predicted_as_well_as_by_voids_and_supervisors(spark, mes
     assert fmean((probability - label) ** 2 for _, label, probability in scored) <= baseline_error(invoices) + 0.0025
 
 
+@pytest.mark.parametrize(
+    ("query", "features"),
+    [
+        (learning.learn_currency_state, ["companyno", "term_code"]),
+        (learning.learn_review_risk, ["has_void_line", "updated_by_supervisor"]),
+    ],
+)
+def test_two_features_that_explain_only_together_are_found(spark, tmp_path, query, features):
+    balances, lines = [], []
+    for doc_no in range(6000):
+        one, other = doc_no % 2, doc_no // 2 % 2
+        codes = {"companyno": one, "term_code": f"N{other}", "updated_usr": f"{'SUP' if other else 'U'}_{doc_no}_"}
+        balances.append(invoice(doc_no, **codes, curency_state=one ^ other, paid_total=95 + (one ^ other)))
+        lines.append(line(1, doc_no, doc_status=9 * one))
+    write_ledger(spark, tmp_path, account_ar_ap=balances, check_line=lines)
+
+    scored = rows(query(spark, str(tmp_path), str(tmp_path)))
+    assert len(scored) == 1200
+    assert fmean((probability - label) ** 2 for _, label, probability in scored) < 0.001
+    assert rows(spark.read.parquet(f"{tmp_path}/features").where("chosen"), "feature") == [(name,) for name in features]
+
+
 def test_decision_table_ignores_noise_and_needs_no_examples(spark):
     examples = spark.range(3000).selectExpr("id % 3 AS signal", "hash(id) % 4 AS noise", "id AS serial")
     assert fit_decision_table(examples, ["noise", "serial", "signal"], "signal = 0").features == ("signal",)
