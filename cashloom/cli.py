@@ -24,6 +24,7 @@ from cashloom.plans.plan import read_plan, write_plan
 from cashloom.plans.readiness import VERDICT
 from cashloom.plans.stamp import Stamp
 from cashloom.posting.post import Mode, post_plan
+from cashloom.posting.uploads import post_uploads
 from cashloom.posting.working_copy import as_ledger
 from cashloom.reconcile import scopes
 from cashloom.reconcile.report import reconcile_exports
@@ -41,6 +42,7 @@ _QUERY_OPTIONS = {
     "interval": (str, 'keep a streaming job running, for example "1 minute"'),
     "as_of": (date.fromisoformat, "the day on which invoices are aged"),
     "since": (datetime.fromisoformat, "the time from which the first revalidation starts"),
+    "look_back_days": (int, "how late a row may arrive and still be revalidated"),
     "count": (int, "the number of clean receipts"),
     "size": (int, "the number of receipts to sample per company and currency mode"),
     "seed": (int, "another seed gives another sample"),
@@ -67,8 +69,8 @@ def _plan(spark: SparkSession, options: Options) -> DataFrame:
     plan = write_plan(
         _ledger(spark, options),
         options.output,
-        Stamp(options.user, options.process_time) if options.process_time else Stamp(options.user),
-        payments=read_payments(spark, options.payments) if options.payments else None,
+        _stamp(options),
+        payments=read_payments(spark, options.payments, options.multi_line) if options.payments else None,
         overrides=read_file(spark, options.overrides) if options.overrides else None,
         strict=options.strict,
     )
@@ -88,11 +90,17 @@ def _post(spark: SparkSession, options: Options) -> DataFrame:
     return post_plan(_ledger(spark, options), options.plan, options.output, options.mode)
 
 
+def _post_uploads(spark: SparkSession, options: Options) -> DataFrame:
+    """Post each new upload file, completely or not at all, to the working copy in the output folder."""
+    notices = post_uploads(_ledger(spark, options), options.output, _stamp(options), options.mode)
+    return notices.groupBy("outcome").count()
+
+
 def _validate_exports(spark: SparkSession, options: Options) -> DataFrame:
     """Reconcile exported headers, lines and balances."""
     paths = (options.headers, options.lines, options.balances, options.output)
-    reports = reconcile_exports(spark, *paths, header_lines=options.header_lines, history_lines=options.history_lines)
-    return reports["overview"]
+    others = {name: getattr(options, name) for name in ("header_lines", "history_lines", "multi_line")}
+    return reconcile_exports(spark, *paths, **others)["overview"]
 
 
 def _validate(spark: SparkSession, options: Options) -> DataFrame:
@@ -126,7 +134,7 @@ def _changes(spark: SparkSession, options: Options) -> DataFrame:
         tables = base_tables(spark, options.database)
     else:
         ledger = _ledger(spark, options)
-        tables = {name: ledger[name] for name in options.tables or WATCHED_TABLES}
+        tables = {name: ledger.stored(name) for name in options.tables or WATCHED_TABLES}
     changed = export_changes(tables, TimeWindow(options.start, options.end), TableStore(spark, options.output))
     return changed.groupBy("table_name", "audit_column").count()
 
@@ -143,6 +151,10 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     return write_table(query(spark, options.data, **given), f"{options.output}/{options.name}")
 
 
+def _stamp(options: Options) -> Stamp:
+    return Stamp(options.user, options.process_time) if options.process_time else Stamp(options.user)
+
+
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
@@ -181,9 +193,7 @@ def _parser() -> argparse.ArgumentParser:
 
     plan = command("plan", _plan)
     plan.add_argument("--payments", help="payment file; by default the ledger's payments table")
-    plan.add_argument("--overrides", help="file of counter overrides: role, companyno, division, counter_before")
-    plan.add_argument("--user", required=True, help="user code for the audit columns")
-    plan.add_argument("--process-time", type=datetime.fromisoformat, help="by default now")
+    plan.add_argument("--overrides", help="counter overrides: role, companyno, division, counter_before[, place]")
     plan.add_argument("--strict", action="store_true", help="stop on ambiguous invoices and conflicting counters")
 
     export = command("export", _export, on_ledger=False)
@@ -191,13 +201,21 @@ def _parser() -> argparse.ArgumentParser:
 
     post = command("post", _post)
     post.add_argument("--plan", required=True, help="folder written by the plan command")
-    post.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.COMMIT)
+
+    uploads = command("post-uploads", _post_uploads)
+    for stamped in (plan, uploads):
+        stamped.add_argument("--user", required=True, help="user code for the audit columns")
+        stamped.add_argument("--process-time", type=datetime.fromisoformat, help="by default now")
+    for posting in (post, uploads):
+        posting.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.COMMIT)
 
     exports = command("validate-exports", _validate_exports, on_ledger=False)
     for name in ("--headers", "--lines", "--balances"):
         exports.add_argument(name, required=True)
     exports.add_argument("--header-lines", help="all lines of the receipts, if --lines is a selection")
     exports.add_argument("--history-lines", help="all payments of the invoices, if --lines is a selection")
+    for reader in (plan, exports):
+        reader.add_argument("--multi-line", action="store_true", help="allow line breaks in cells; one task per file")
 
     validate = command("validate", _validate)
     recency(validate, scopes.Recent.count)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.compare.cells import Tolerances, ledger_cells
 from cashloom.compare.counters import compare_counters
+from cashloom.compare.preflight import check_saved_headers, fit_cells, fit_summary
 from cashloom.compare.saved_plans import COUNTER_SHEET
 from cashloom.compare.summaries import COUNTER_REPORT, column_summary, row_summary, write_comparison
 from cashloom.sources.ledger import Ledger
+from cashloom.sources.outputs import write_tables
 from cashloom.sources.scratch import scratch_folder
 
 USUAL_TOLERANCES = Tolerances()
@@ -26,6 +28,19 @@ def compare_plan_to_ledger(
     return written["tables"].where(f"sheet <> '{COUNTER_SHEET}'")
 
 
+def validate_saved_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved header has its required fields, and totals and factors that agree with its lines."""
+    return check_saved_headers(Ledger.from_folder(spark, data_dir)["plan_rows"])
+
+
+def check_plan_against_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether each planned column fits its declared type and length. Cells that do not go to ``output/misfits``."""
+    ledger = Ledger.from_folder(spark, data_dir)
+    cells = fit_cells(ledger["plan_rows"], ledger["catalog_entries"])
+    reports = {"misfits": cells.where("reason IS NOT NULL"), "columns": fit_summary(cells)}
+    return write_tables(reports, output or scratch_folder(spark, "preflight"))["columns"]
+
+
 def compare_plan_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every planned cell."""
     cells = _cells(spark, data_dir).where("position IS NOT NULL")

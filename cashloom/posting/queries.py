@@ -8,6 +8,7 @@ from cashloom.plans.stamp import TRIAL, Stamp
 from cashloom.posting.balances import apply_payments
 from cashloom.posting.post import Mode, post_plan
 from cashloom.posting.resume import RESUMED_TABLES, resume_posting
+from cashloom.posting.uploads import RESULT_COLUMNS, post_uploads
 from cashloom.posting.working_copy import open_working_copy
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.scratch import scratch_folder
@@ -23,6 +24,14 @@ def post_receipt_plan(
     return post_plan(ledger, plan_folder, output or scratch_folder(spark, "ledger"), mode)
 
 
+def post_upload_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, stamp: Stamp = TRIAL, mode: Mode = Mode.COMMIT
+) -> DataFrame:
+    """Post each new upload to the copy at ``output``, completely or not at all, and say what became of every file."""
+    ledger = Ledger.from_folder(spark, data_dir)
+    return post_uploads(ledger, output or scratch_folder(spark, "ledger"), stamp, mode).select(*RESULT_COLUMNS)
+
+
 def apply_invoice_payments(
     spark: SparkSession, data_dir: str, output: str | None = None, stamp: Stamp = TRIAL
 ) -> DataFrame:

@@ -1,37 +1,58 @@
 """Keeping a table of header verdicts current by rechecking only what has changed."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import literal, named
 from cashloom.ledger.keys import RECEIPT_KEY, keyed_headers
-from cashloom.operators.joins import lookup, stack
+from cashloom.operators.joins import count_by, lookup, stack
 from cashloom.reconcile.headers import check_headers
 from cashloom.sources.ledger import Ledger
-from cashloom.sources.scratch import save_step
+from cashloom.sources.scratch import save, save_step
 from cashloom.sources.store import TableStore
 
 RESULTS = "header_verdicts"
+LOOK_BACK = timedelta(days=31)
 
+_SEEN = "seen_changes"
+# So many rows of a receipt bear this audit time.
+_CHANGE = (*RECEIPT_KEY, "changed_at", "row_count")
 
-def revalidate(ledger: Ledger, store: TableStore, first_since: datetime) -> DataFrame:
+
+def revalidate(
+    ledger: Ledger, store: TableStore, first_since: datetime, run_time: datetime, look_back: timedelta = LOOK_BACK
+) -> DataFrame:
     """Replace in the store's ``RESULTS`` the verdicts of receipts changed since the last run; return these.
 
-    A store without a run starts from ``first_since``. The saved time becomes that of the latest
-    change seen, in the same commit as the verdicts, so a stopped run loses and repeats nothing.
+    A store without a run starts from ``first_since``. Rows can arrive after others with later audit times, so
+    each run also remembers the changes that it saw within ``look_back`` of its start, and the next one rechecks
+    whatever is new among them.
+
+    The saved time becomes that of the latest change up to ``run_time``, so a row dated in the future hides
+    nothing. It is committed together with the verdicts, so a stopped run loses and repeats nothing.
     """
     since = datetime.fromisoformat(store.notes["last_run"]) if "last_run" in store.notes else first_since
-    is_changed = f"added_dte > {literal(since)} OR updated_dte > {literal(since)}"
+    ledger.require("check_hdr", "check_line")
     headers, lines = keyed_headers(ledger["check_hdr"]), keyed_headers(ledger["check_line"])
 
+    horizon = literal(since - look_back)
     touches = stack(rows.select(*RECEIPT_KEY, "added_dte", "updated_dte") for rows in (headers, lines))
-    last_change = named(last_change="max(greatest(added_dte, updated_dte))")
-    changed = touches.where(is_changed).groupBy(*RECEIPT_KEY).agg(*last_change)
-    changed, seen = save_step(changed, latest="string(max(last_change))")
-
+    dated = touches.where(f"added_dte > {horizon} OR updated_dte > {horizon}").select(
+        *RECEIPT_KEY, *named(changed_at="greatest(added_dte, updated_dte)")
+    )
+    latest = f"greatest(max(if(changed_at <= {literal(run_time)}, changed_at, NULL)), {literal(since)})"
+    recent, seen = save_step(count_by(dated, dated.columns, "row_count"), latest=f"string({latest})")
+    if _SEEN in store:
+        new = lookup(recent, store.read(_SEEN), _CHANGE, "left_anti")
+    else:
+        new = recent.where(f"changed_at > {literal(since)}")
+
+    last_changes = recent.groupBy(*RECEIPT_KEY).agg(*named(last_change="max(changed_at)"))
+    changed = save(last_changes.join(new.select(*RECEIPT_KEY).distinct(), list(RECEIPT_KEY)))
     verdicts = check_headers(*(lookup(rows, changed, RECEIPT_KEY, "left_semi") for rows in (headers, lines)))
-    dated = lookup(verdicts, changed, RECEIPT_KEY).select(*RECEIPT_KEY, "last_change", "status")
-    rechecked = store.upsert(RESULTS, dated, RECEIPT_KEY)
-    store.commit(last_run=seen["latest"] or since.isoformat(sep=" "))
+    results = lookup(verdicts, changed, RECEIPT_KEY).select(*RECEIPT_KEY, "last_change", "status")
+    rechecked = store.upsert(RESULTS, results, RECEIPT_KEY)
+    store.replace(_SEEN, recent)
+    store.commit(last_run=seen["latest"])
     return rechecked

@@ -3,7 +3,7 @@
 Jobs that write take an ``output`` folder; without one they write to the session's scratch space.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,8 @@ from cashloom.operators.ordered import top_per_group
 from cashloom.reconcile import scopes
 from cashloom.reconcile.balances import diagnose_balances, explain_differences
 from cashloom.reconcile.headers import LINE_SUMS, check_headers, explain_other_lines
-from cashloom.reconcile.incremental import RESULTS, revalidate
+from cashloom.reconcile.incremental import LOOK_BACK, RESULTS, revalidate
+from cashloom.reconcile.invoices import compare_invoice_tables
 from cashloom.reconcile.lines import adjusted_lines, check_lines
 from cashloom.reconcile.report import overview, reconcile, reconcile_exports, status_counts
 from cashloom.reconcile.scopes import Recent
@@ -89,11 +90,17 @@ def select_validation_scopes(spark: SparkSession, data_dir: str, recent: Recent
 
 
 def revalidate_changed_receipts(
-    spark: SparkSession, data_dir: str, output: str | None = None, since: datetime = LAST_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    since: datetime = LAST_RUN,
+    run_time: datetime | None = None,
+    look_back_days: int = LOOK_BACK.days,
 ) -> DataFrame:
     """Recheck the receipts changed since the last run, and return the table of verdicts kept at ``output``."""
     store = TableStore(spark, output or scratch_folder(spark, "verdicts"))
-    revalidate(Ledger.from_folder(spark, data_dir), store, since)
+    ledger = Ledger.from_folder(spark, data_dir)
+    revalidate(ledger, store, since, run_time or datetime.now(), timedelta(days=look_back_days))
     return store.read(RESULTS)
 
 
@@ -144,6 +151,12 @@ def diagnose_paid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_invoice_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each invoice's balance row and invoice header agree on its number, totals and currency."""
+    ledger = Ledger.from_folder(spark, data_dir)
+    return compare_invoice_tables(ledger["account_ar_ap"], ledger["inv_hdr"])
+
+
 def explain_review_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely cause of each invoice's disagreement with its payment history."""
     ledger = Ledger.from_folder(spark, data_dir)

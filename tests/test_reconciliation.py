@@ -6,8 +6,10 @@ from cashloom.errors import InvalidScope
 from cashloom.reconcile import queries, scopes
 from cashloom.reconcile.balances import diagnose_balances
 from cashloom.reconcile.headers import check_headers
+from cashloom.reconcile.incremental import revalidate
 from cashloom.reconcile.lines import check_lines
 from cashloom.reconcile.scopes import Recent
+from cashloom.sources.ledger import Ledger
 from cashloom.sources.store import TableStore
 from tests.builders import add_file, arrow_table, header, invoice, line, table, write_ledger
 from tests.comparing import rows
@@ -126,3 +128,16 @@ def test_revalidation_replaces_only_changed_receipts_and_survives_a_stop(spark,
         run()
     assert run() == run() == [(1, "MATCH"), (2, "MISMATCH")]
     assert TableStore(spark, f"{tmp_path}/store").notes == {"last_run": "2026-08-03 00:00:00"}
+
+
+def test_rows_dated_in_the_future_or_arriving_late_hide_no_change(spark, tmp_path):
+    def arrive_and_run(*headers: dict) -> list[tuple]:
+        add_file(tmp_path, "check_hdr", arrow_table("check_hdr", list(headers)))
+        ledger, store = Ledger.from_folder(spark, str(tmp_path)), TableStore(spark, f"{tmp_path}/store")
+        return rows(revalidate(ledger, store, datetime(2026, 8, 1), run_time=datetime(2026, 8, 10)), "doc_no")
+
+    write_ledger(spark, tmp_path, check_hdr=[header(9, added_dte=datetime(2026, 7, 30))])
+    future, usual, late = datetime(2099, 1, 1), datetime(2026, 8, 3), datetime(2026, 7, 24)
+    assert arrive_and_run(header(1, added_dte=future), header(2, added_dte=usual)) == [(1,), (2,)]
+    assert arrive_and_run(header(3, added_dte=usual), header(4, added_dte=late)) == [(3,), (4,)]
+    assert TableStore(spark, f"{tmp_path}/store").notes == {"last_run": "2026-08-03 00:00:00"}
