@@ -129,4 +129,5 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def keep_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """All columns of the documents in the mixture, whole, and once for each use."""
     uses = mix_sources(docs, recipe).select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(uses, "doc_id").select(list(map(quoted, docs.columns)))
+    distinct = docs.where("doc_id IS NOT NULL").repartition("doc_id").dropDuplicates(["doc_id"])
+    return distinct.join(uses, "doc_id").select(*map(quoted, docs.columns))

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 
 from cashloom.functions.expressions import named
 from cashloom.llm.arrays import bounds_of, owners
@@ -105,7 +105,7 @@ class _Encoder:
 
     def __call__(self, batch: pa.RecordBatch) -> Columns:
         texts = batch["text"].fill_null("")
-        normalised = self._normalise(texts)
+        normalised = self.model.normalise(texts)
         words, bounds = self._split(normalised)
         numbers = self._learn(words)
         per_word = self.word_ids.take(numbers)
@@ -120,19 +120,6 @@ class _Encoder:
             "round_trip": pc.equal(self.decode(ids), texts),
         }
 
-    def _normalise(self, texts: pa.Array) -> pa.Array:
-        """Apply the character map and the rules for spaces. The marker is left as a plain space."""
-        normalised = texts
-        if self.model.character_map:
-            mapping = normalizers.Precompiled(self.model.character_map)
-            normalised = pa.array(map(mapping.normalize_str, texts.tolist()), pa.string())
-        if self.model.remove_extra_whitespace:
-            trimmed = pc.utf8_rtrim(pc.utf8_ltrim(normalised, " "), " " + METASPACE)
-            texts = normalised = pc.replace_substring_regex(trimmed, "  +", " ")
-        if self.model.add_dummy_prefix:
-            normalised = pc.if_else(pc.equal(texts, ""), "", pc.utf8_replace_slice(normalised, 0, 0, " "))
-        return pc.replace_substring(normalised, METASPACE, " ")
-
     def _split(self, normalised: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Words with the spaces before them, or whole texts if pieces span words; and each text's first word."""
         bounds = bounds_of(pc.binary_length(normalised).to_numpy())
@@ -163,8 +150,7 @@ class _Encoder:
         for group in batched(words, _WORDS_PER_INPUT):
             separable = self.by_word and all(word[0] == SPACE != word[-1] for word in group)
             inputs += [b"".join(group).decode()] if separable else [word.decode() for word in group]
-        marked = [text.replace(" ", METASPACE) for text in inputs]
-        ours = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+        ours = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(inputs, add_special_tokens=False)]
         theirs = self.original_on_normalised.encode(inputs, num_threads=self.threads)
         ids = self._per_word(ours)
         if ours == theirs:

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
 
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 # Stands for a space inside pieces.
 METASPACE = "\u2581"
@@ -111,9 +113,23 @@ class PieceModel:
 
         return list(map(surface, self.pieces, self.kinds))
 
+    def normalise(self, texts: pa.Array) -> pa.Array:
+        """Apply the character map and the rules for spaces. The marker is left as a plain space."""
+        normalised = texts
+        if self.character_map:
+            mapping = normalizers.Precompiled(self.character_map)
+            normalised = pa.array(map(mapping.normalize_str, texts.tolist()), pa.string())
+        if self.remove_extra_whitespace:
+            trimmed = pc.utf8_rtrim(pc.utf8_ltrim(normalised, " "), " " + METASPACE)
+            texts = normalised = pc.replace_substring_regex(trimmed, "  +", " ")
+        if self.add_dummy_prefix:
+            normalised = pc.if_else(pc.equal(texts, ""), "", pc.utf8_replace_slice(normalised, 0, 0, " "))
+        return pc.replace_substring(normalised, METASPACE, " ")
+
     def tokenizer(self) -> Tokenizer:
-        """A tokenizer for normalised text whose spaces are marked. Names of special pieces are ordinary text."""
+        """A tokenizer for any part of a normalised text. Names of special pieces are ordinary text."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
+        tokenizer.normalizer = normalizers.Replace(" ", METASPACE)
         if self.algorithm == UNIGRAM and self.byte_fallback:
             # The fallback finds byte pieces by name, so a text that spells such a name is cut inside it.
             tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")

@@ -2,10 +2,10 @@ import random
 import struct
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from cashloom.llm.piece_codec import decode_documents, encode_documents
-from cashloom.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
+from cashloom.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
 from cashloom.llm.queries import load_piece_model
 from tests.comparing import rows
 from tests.llm.corpus import documents, frame, prose
@@ -66,6 +66,14 @@ def test_other_kinds_of_model_give_the_ids_of_sentencepiece(spark, model):
     assert_parity(spark, model, odd_texts())
 
 
+def test_character_map_and_pieces_defined_by_the_user(spark):
+    plain = small_model(UNIGRAM, byte_fallback=True, dummy_prefix=True, collapse=True)
+    marker = field(1, field(1, b"<sep>") + field(3, USER_DEFINED))
+    nfkc = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    wide = "\N{FULLWIDTH LATIN SMALL LETTER A}b\N{IDEOGRAPHIC SPACE} the<sep>a <sep> \N{LATIN SMALL LIGATURE FI}\t"
+    assert_parity(spark, PieceModel.parse(plain.serialized + marker + nfkc), [wide, *odd_texts()])
+
+
 def test_parity_check_names_the_documents_that_differ(spark):
     model = small_model(UNIGRAM, byte_fallback=True, dummy_prefix=True, collapse=True)
     model.scores[model.pieces.index("▁the")] = -99.0
