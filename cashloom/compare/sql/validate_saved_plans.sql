@@ -12,7 +12,7 @@ WITH cells AS (
 fields AS (
     SELECT plan_row_id, trim(sheet, $WS) AS kind, trim(plan_file, $WS) AS file, doc_no,
            list_append(list(name) FILTER (present), if(doc_no IS NULL, '', 'DOC_NO')) AS given,
-           map_from_entries(list((name, number)) FILTER (number IS NOT NULL)) AS v
+           map_from_entries(list((name, number)) FILTER (name IS NOT NULL AND number IS NOT NULL)) AS v
     FROM plan_rows LEFT JOIN cells USING (plan_row_id) GROUP BY plan_row_id, sheet, plan_file, doc_no),
 sums AS (
     SELECT file, doc_no, count(*) AS line_count, sum(v['AMOUNT']) AS applied, sum(v['NETAMOUNT']) AS amount,
