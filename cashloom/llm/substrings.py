@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import derive, named
-from cashloom.llm.arrays import bounds_of, covered, find, owners, places, runs, salted
+from cashloom.llm.arrays import bounds_of, covered, find, owners, places, salted
 from cashloom.llm.batches import Columns, id_and_text, map_slices
 from cashloom.llm.words import Words, hash_windows
 from cashloom.operators.joins import lookup
@@ -204,6 +204,7 @@ def remove_repeats(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataF
     found = find_repeats(docs, winnowing).repartition("doc_id").groupBy("doc_id")
     repeats = found.agg(*named(repeats="sort_array(collect_set(struct(start, stop, source_id)))"))
     marked = _identified(docs).join(repeats, "doc_id", "left")
-    every_row = marked.unionByName(id_and_text(docs).where("doc_id IS NULL"), allowMissingColumns=True)
+    # A union's first part keeps a projection of its own, which would give the texts a second shuffle.
+    every_row = id_and_text(docs).where("doc_id IS NULL").unionByName(marked, allowMissingColumns=True)
     columns = "text string, n_words bigint, n_removed bigint"
     return map_slices(derive(every_row, repeats="coalesce(repeats, array())"), _cut, columns, ["doc_id", "repeats"])

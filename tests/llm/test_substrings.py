@@ -1,9 +1,10 @@
 import random
+import re
 
 import pytest
 
 from cashloom.llm.substrings import Winnowing, find_repeats, remove_repeats
-from tests.comparing import rows
+from tests.comparing import physical_plan, rows
 from tests.llm.corpus import documents, prose, random_words
 
 
@@ -62,5 +63,11 @@ def test_odd_rows_and_the_layout_of_what_is_left(spark):
     ]
 
 
+def test_texts_are_shuffled_once(spark, small_dir, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(remove_repeats(spark.read.parquet(f"{small_dir}/documents.parquet")))
+    assert len(re.findall(r"FileScan parquet \S*text.*isnotnull\(doc_id", plan)) == 1
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark)).collect() == []
