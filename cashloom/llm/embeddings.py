@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from cashloom.functions.expressions import derive, named
 from cashloom.llm.arrays import salted, scramble
 from cashloom.llm.batches import Columns, map_slices
-from cashloom.llm.links import BLOCK_BYTES, describe_rows, distinct_items, link_items
+from cashloom.llm.links import BLOCK_BYTES, CORE_MARGIN, describe_rows, distinct_items, link_items
 from cashloom.sources.scratch import save
 
 # A hash looks at this many rotated coordinates, so its odds are the same for vectors of any length.
@@ -105,11 +105,26 @@ def _list_buckets(tables: HashTables, batch: pa.RecordBatch) -> Columns:
     return {"id": np.concatenate(ids), "bucket": np.concatenate(buckets)}
 
 
-def _close(threshold: float, payloads: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    rows, spaces = _matrix(payloads.field("vector")), payloads.field("space").to_numpy()
-    norms = np.linalg.norm(rows, axis=1)
-    cosines = rows[left] @ rows[right].T / (norms[left, None] * norms[right])
-    return (cosines >= threshold) & (spaces[left, None] == spaces[right])
+@dataclass(frozen=True)
+class Cosine:
+    """The ``Similarity`` of vectors by their cosine. The angle between them is a distance."""
+
+    threshold: float
+
+    def linked(self, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        rows = _matrix(payloads)
+        norms = np.linalg.norm(rows, axis=1)
+        return rows[left] @ rows[right].T / (norms[left, None] * norms[right]) >= self.threshold
+
+    def centre(self, payloads: pa.Array) -> bytes:
+        rows = _matrix(payloads)
+        return np.median(rows / np.linalg.norm(rows, axis=1, keepdims=True), axis=0).tobytes()
+
+    def near(self, payloads: pa.Array, centre: bytes) -> np.ndarray:
+        rows, middle = _matrix(payloads), np.frombuffer(centre)
+        products = rows[:, : len(middle)] @ middle[: rows.shape[1]]
+        half_angle_cosine = sqrt((1 + self.threshold) / 2)
+        return products > half_angle_cosine * np.linalg.norm(rows, axis=1) * np.linalg.norm(middle) + CORE_MARGIN
 
 
 def link_embeddings(
@@ -150,6 +165,6 @@ def link_embeddings(
         "id bigint, bucket bigint",
         slice_bytes=_ROTATED_BYTES // (tables.tables * tables.hashes),
     )
-    payloads = items.select("id", *named(payload="struct(space, vector)"))
-    linked = link_items(items, save(listings), payloads, partial(_close, threshold), block_bytes)
+    payloads = items.select("id", *named(payload="vector"))
+    linked = link_items(items, save(listings), payloads, Cosine(threshold), block_bytes)
     return describe_rows(rows, linked).withColumnRenamed("id", "vec_id")

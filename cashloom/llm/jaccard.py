@@ -2,7 +2,7 @@
 
 Each tree is a prefix trie of MinHash signatures. A document's path through a tree is packed into one
 number, first hashes highest, so paths sort as the trie does and a node is a path without its last bits.
-Candidates are the documents under one node, and every candidate pair is verified on the full shingle sets.
+Candidates are the documents under one node, and are verified exactly on their full shingle sets.
 """
 
 from collections.abc import Sequence
@@ -16,9 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import derive, literals, named
-from cashloom.llm.arrays import bounds_of, salted, scramble, tally
+from cashloom.llm.arrays import bounds_of, find, owners, salted, scramble, tally
 from cashloom.llm.batches import Columns, id_and_text, map_slices
-from cashloom.llm.links import BLOCK_BYTES, count_common, describe_rows, distinct_items, link_items
+from cashloom.llm.links import BLOCK_BYTES, CORE_MARGIN, count_common, describe_rows, distinct_items, link_items
 from cashloom.llm.words import Words, hash_windows
 from cashloom.operators.joins import lookup
 from cashloom.sources.scratch import save
@@ -139,11 +139,30 @@ def _matched_nodes(items: DataFrame, forest: Forest) -> DataFrame:
     return save(listed.select("id", *named(bucket=f"xxhash64(level, {path_node('level')})")))
 
 
-def _similar(forest: Forest, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    sets = shingle_sets(texts, forest.shingle_words)
-    sizes = np.array([len(shingles) for shingles in sets])
-    common = count_common(np.concatenate(sets), sizes, left, right)
-    return common / np.maximum(sizes[left, None] + sizes[right] - common, 1) >= forest.threshold
+@dataclass(frozen=True)
+class Jaccard:
+    """The ``Similarity`` of texts by their shingle sets. One minus the Jaccard similarity is a distance."""
+
+    threshold: float
+    shingle_words: int
+
+    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        sets = shingle_sets(texts, self.shingle_words)
+        return np.concatenate(sets), np.array([len(shingles) for shingles in sets])
+
+    def linked(self, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        shingles, sizes = self._sets(payloads)
+        common = count_common(shingles, sizes, left, right)
+        return common / np.maximum(sizes[left, None] + sizes[right] - common, 1) >= self.threshold
+
+    def centre(self, payloads: pa.Array) -> bytes:
+        shingles, holders = tally(self._sets(payloads)[0])
+        return shingles[2 * holders > len(payloads)].tobytes()
+
+    def near(self, payloads: pa.Array, centre: bytes) -> np.ndarray:
+        (shingles, sizes), usual = self._sets(payloads), np.frombuffer(centre, np.uint64)
+        common = np.bincount(owners(sizes), find(usual, shingles) < len(usual), len(sizes))
+        return common / np.maximum(sizes + len(usual) - common, 1) >= (1 + self.threshold) / 2 + CORE_MARGIN
 
 
 def jaccard_join(docs: DataFrame, forest: Forest = Forest(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -156,8 +175,8 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), block_bytes: int =
     """
     signed = save(sign_texts(id_and_text(docs), forest))
     items = distinct_items(signed)
-    payloads = id_and_text(docs).toDF("id", "payload")
-    linked = link_items(items, _matched_nodes(items, forest), payloads, partial(_similar, forest), block_bytes)
+    payloads, similarity = id_and_text(docs).toDF("id", "payload"), Jaccard(forest.threshold, forest.shingle_words)
+    linked = link_items(items, _matched_nodes(items, forest), payloads, similarity, block_bytes)
     return describe_rows(signed, linked).select(*named(doc_id="id", class_id="component_id"), "n_links", "kept")
 
 

@@ -1,15 +1,16 @@
 """Turning hash buckets into verified links and their connected components, without listing pairs.
 
-Exact copies are reduced to one item first. Buckets that hold much the same items then share a *home*, so
-that an item travels to its partners about once, however many buckets they meet in. A home's items are cut
-into blocks of bounded size, and a task compares two blocks as a matrix. It returns at most one row per item,
-with a count of links and a pointer that keeps the components connected.
-
-A crowd of *distinct* near copies still takes a quadratic number of comparisons, because every link is
-counted, but these spread over as many tasks as there are pairs of blocks.
+1. Exact copies are reduced to one item.
+2. Buckets that hold much the same items share a *home*, so that an item travels to its partners about once,
+   however many buckets they meet in.
+3. In a crowded home, the items within half the linking distance of its centre form a *core*. By the triangle
+   inequality they are all linked to each other, so their links are counted without comparing them.
+4. A home's items are cut into blocks of bounded size, and a task compares two blocks as a matrix, unless both lie
+   in the core. It returns at most one row per item: a count, and a pointer that keeps the components connected.
 """
 
-from collections.abc import Callable
+from functools import partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +18,37 @@ from pyspark.sql import DataFrame
 
 from cashloom.functions.expressions import derive, named
 from cashloom.llm.arrays import find, owners, tally
+from cashloom.llm.batches import Columns, map_slices
 from cashloom.operators.graphs import connected_components
 from cashloom.operators.joins import lookup
-from cashloom.sources.scratch import save
-
-# Given the payloads of some items and two lists of their positions, says which of the pairs are linked.
-Verifier = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+from cashloom.sources.scratch import save, save_step
 
-BLOCK_BYTES = 1 << 20
+# Keeps rounding errors from admitting an item to a core.
+CORE_MARGIN = 1e-9
+BLOCK_BYTES = 2 << 20
 # Counted on top of each payload, which bounds the side of a block's matrix.
 _ITEM_BYTES = 2048
+# A modest crowd is cut finer than memory demands, so that it too spreads over many tasks.
+_FINE_BLOCK_ITEMS, _FINE_BLOCKS = 128, 16
+# Small homes are compared several at a time, about this many bytes of them.
+_PACK_BYTES = 128 << 10
 _MATRIX_CELLS = 1 << 22
 _TILE_RESULT = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
 
 
+class Similarity(Protocol):
+    """A test for links between payloads, based on a distance that obeys the triangle inequality."""
+
+    def linked(self, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For two lists of positions, which of their pairs are linked."""
+
+    def centre(self, payloads: pa.Array) -> bytes:
+        """A point that lies close to most of the payloads."""
+
+    def near(self, payloads: pa.Array, centre: bytes) -> np.ndarray:
+        """Which payloads lie within half the linking distance of a centre."""
+
+
 def distinct_items(rows: DataFrame) -> DataFrame:
     """One row per ``fingerprint``, with its least ``id``, its number of ``copies`` and the other columns.
 
@@ -42,7 +60,7 @@ def distinct_items(rows: DataFrame) -> DataFrame:
 
 
 def link_items(
-    items: DataFrame, listings: DataFrame, payloads: DataFrame, verify: Verifier, block_bytes: int = BLOCK_BYTES
+    items: DataFrame, listings: DataFrame, payloads: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``fingerprint``, ``n_links`` and ``component_id`` of each of the ``distinct_items``.
 
@@ -50,17 +68,23 @@ def link_items(
     (id, bucket) has them in one bucket, and are verified once on their ``payloads`` (id, payload).
     ``n_links`` counts rows: the item's other copies, and all copies of the items that it is linked to.
     """
-    members = save(_gather_by_home(listings, items.select("id", "copies", "size")))
-    loaded = _cut_into_blocks(members, block_bytes).join(payloads, "id")
+    weighed = items.select("id", "copies", *named(size=f"least(size + {_ITEM_BYTES}, {block_bytes})"))
+    members, total = save_step(_gather_by_home(listings, weighed), size="coalesce(sum(size), 0)")
+    cores = _find_cores(members, payloads, similarity, block_bytes)
+
+    loaded = _cut_into_blocks(members.join(cores.drop("copies"), "id", "left"), block_bytes).join(payloads, "id")
     tiles = derive(
-        loaded.selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner"),
+        loaded.selectExpr("*", "explode(sequence(0, partners - 1)) AS partner"),
+        pack=f"if(crowded, xxhash64(home), pmod(xxhash64(home), {total['size'] // _PACK_BYTES + 1}))",
         low="least(block, partner)",
         high="greatest(block, partner)",
-    ).drop("size", "blocks", "partner")
-    compared = tiles.groupBy("home", "low", "high").applyInArrow(
-        lambda tile: _compare_tile(verify, tile), "id bigint, links bigint, root bigint"
+    ).drop("size", "crowded", "partners", "partner")
+    compared = tiles.groupBy("pack", "low", "high").applyInArrow(
+        lambda tile: _compare_tile(similarity, tile), "id bigint, links bigint, root bigint"
     )
-    found = save(compared.groupBy("id", "root").agg(*named(links="sum(links)")))
+    wholes = cores.groupBy("core").agg(*named(all_copies="sum(copies)", root="min(id)"))
+    implied = lookup(cores, wholes, ["core"], "inner").select("id", *named(links="all_copies - copies"), "root")
+    found = save(compared.union(implied).groupBy("id", "root").agg(*named(links="sum(links)")))
 
     totals = found.groupBy("id").agg(*named(links="sum(links)"))
     components = connected_components(found.select(*named(a="id", b="root"))).withColumnRenamed("node", "id")
@@ -96,17 +120,60 @@ def _gather_by_home(listings: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _cut_into_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Add the number of ``blocks`` of each member's home, and the member's own ``block``."""
-    needed = members.groupBy("home").agg(
-        *named(blocks=f"int(ceil(sum(least(size + {_ITEM_BYTES}, {block_bytes})) / {block_bytes}))")
+    """Add each member's ``block``, and the number of ``partners``: the blocks from 0 on that it must meet.
+
+    The blocks of a home's largest ``core`` come last, and meet only the others. Members that meet none are left out.
+    """
+
+    def blocks(items: str, size: str) -> str:
+        fine = f"least(({items}) / {_FINE_BLOCK_ITEMS}, {_FINE_BLOCKS})"
+        return f"int(ceil(greatest(({size}) / {block_bytes}, {fine})))"
+
+    parts = members.groupBy("home", "core").agg(*named(items="count(*)", size="sum(size)"))
+    homes = parts.groupBy("home").agg(
+        *named(items="sum(items)", size="sum(size)", main="max(if(core IS NULL, NULL, struct(items, size, core)))")
+    )
+    in_main = "coalesce(main.items, 0)", "coalesce(main.size, 0)"
+    sizes = named(inside=blocks(*in_main), outside=blocks(f"items - {in_main[0]}", f"size - {in_main[1]}"))
+    split = homes.select("home", *named(main_core="main.core"), *sizes).where("inside > 0 OR outside > 1")
+    placed = derive(
+        lookup(members, split, ["home"]).fillna({"inside": 0, "outside": 1}),
+        crowded="inside + outside > 1",
+        block="int(if(core = main_core, outside + pmod(xxhash64(id), inside), pmod(xxhash64(id), outside)))",
+        partners="if(core = main_core, outside, outside + inside)",
     )
-    counted = derive(lookup(members, needed.where("blocks > 1"), ["home"]), blocks="coalesce(blocks, 1)")
-    return derive(counted, block="int(pmod(xxhash64(id), blocks))")
+    return placed.where("partners > 0").drop("main_core", "inside", "outside")
+
+
+def _find_cores(members: DataFrame, payloads: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """``id``, ``copies`` and the one ``core`` of each item that has any. A home's first block gives its centre."""
+    placed = _cut_into_blocks(derive(members, core="bigint(NULL)"), block_bytes)
+    crowds, found = save_step(placed.where("crowded").select("id", "copies", "home", "block"), members="count(*)")
+    if not found["members"]:
+        return placed.select("id", "copies", "core").limit(0)
+
+    def find_centre(block: pa.Table) -> pa.Table:
+        return pa.table({"home": block["home"][:1], "centre": [similarity.centre(block["payload"].combine_chunks())]})
+
+    loaded = save(crowds.join(payloads, "id"))
+    centres = loaded.where("block = 0").groupBy("home").applyInArrow(find_centre, "home bigint, centre binary")
+    centred = lookup(loaded, save(centres), ["home"], "inner")
+    measured = map_slices(centred, partial(_measure, similarity), "near boolean", ["id", "copies", "home"])
+    return save(measured.where("near").groupBy("id", "copies").agg(*named(core="min(home)")))
+
+
+def _measure(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
+    homes, near = batch["home"].to_numpy(), np.zeros(batch.num_rows, bool)
+    for home in np.unique(homes):
+        own = batch.filter(homes == home)
+        near[homes == home] = similarity.near(own["payload"], own["centre"][0].as_py())
+    return {"near": near}
 
 
-def _compare_tile(verify: Verifier, tile: pa.Table) -> pa.Table:
-    """Verify the pairs of two blocks that meet in this home and in no earlier one."""
-    ids, first_rows = np.unique(tile["id"].to_numpy(), return_index=True)
+def _compare_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Verify the pairs of two blocks that meet in their home and in no earlier one, and that share no core."""
+    # A repeated row brings its payload more than once.
+    _, first_rows = np.unique(np.column_stack([tile["id"], tile["home"]]), axis=0, return_index=True)
     (members,) = tile.take(first_rows).combine_chunks().to_batches()
     block, low, high = members["block"].to_numpy(), members["low"][0].as_py(), members["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
@@ -114,14 +181,16 @@ def _compare_tile(verify: Verifier, tile: pa.Table) -> pa.Table:
     def meet(buckets: pa.ListArray) -> np.ndarray:
         return count_common(buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy(), left, right) > 0
 
-    linked = meet(members["here"]) & ~meet(members["earlier"])
+    # An item without a core gets NaN, which equals nothing.
+    cores = members["core"].dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    linked = meet(members["here"]) & ~meet(members["earlier"]) & (cores[left, None] != cores[right])
     if low == high:
         linked &= left[:, None] < right
     if not linked.any():
         return _TILE_RESULT.empty_table()
-    linked &= verify(members["payload"], left, right)
+    linked &= similarity.linked(members["payload"], left, right)
 
-    copies = members["copies"].to_numpy()
+    ids, copies = members["id"].to_numpy(), members["copies"].to_numpy()
     links = np.zeros(len(ids), np.int64)
     links[left] += linked @ copies[right]
     links[right] += copies[left] @ linked

@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from cashloom.llm.jaccard import Forest, drop_near_duplicates, jaccard_join, shingle_sets
+from cashloom.llm.jaccard import Forest, Jaccard, drop_near_duplicates, jaccard_join, shingle_sets
 from tests.comparing import rows
 from tests.llm.corpus import documents, least_reachable, prose, random_words
 
@@ -43,6 +43,21 @@ def test_links_and_classes_are_those_of_all_pairs(spark):
     assert rows(joined) == all_pairs(texts)
 
 
+def test_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    compared, linked = spark.sparkContext.accumulator(0), Jaccard.linked
+
+    def counting(self, payloads, left, right):
+        compared.add(len(left) * len(right))
+        return linked(self, payloads, left, right)
+
+    monkeypatch.setattr(Jaccard, "linked", counting)
+    # The last text is too far from the centre for the core, but still similar to each of the others.
+    texts = [f"{prose('base', 104)} {ending}" for ending in [*range(2000), prose("ending", 20)]]
+    joined = jaccard_join(documents(spark, enumerate(texts)))
+    assert rows(joined.groupBy("class_id", "n_links").count()) == [(0, 2000, 2001)]
+    assert 2000 <= compared.value < 10_000
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     words = random_words("a", 200)
     records = [(3, " ".join(words), "s"), (3, " ".join(words), "s"), (7, edited(words, 1, 1)), (9, " ".join(words))]
