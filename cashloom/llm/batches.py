@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from cashloom.functions.expressions import named
 
 Columns = Mapping[str, ArrayLike | pa.Array]
+Compute = Callable[[pa.RecordBatch], Columns]
 
 # The working arrays of a slice take some tens of times its size, and should stay in the processor's cache.
 SLICE_BYTES = 1 << 20
@@ -31,20 +32,28 @@ def slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
 
 
 def map_slices(
-    rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], Columns],
-    declaration: str,
-    keep: Sequence[str] = (),
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, compute: Compute, declaration: str, keep: Sequence[str] = (), slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """The columns that ``compute`` makes of each slice of rows, typed as in ``declaration``.
 
     If it makes one row per input row, the input columns named in ``keep`` can go before them.
     """
+    return map_slices_with_state(rows, lambda: compute, declaration, keep, slice_bytes)
+
+
+def map_slices_with_state(
+    rows: DataFrame,
+    start: Callable[[], Compute],
+    declaration: str,
+    keep: Sequence[str] = (),
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """``map_slices`` with a function that each task gets from ``start``, and frees as soon as it ends."""
     schema = StructType([*(rows.schema[name] for name in keep), *StructType.fromDDL(declaration)])
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start()
         for batch in batches:
             for piece in slices(batch, slice_bytes):
                 yield pa.RecordBatch.from_pydict({**{name: piece[name] for name in keep}, **compute(piece)}, layout)

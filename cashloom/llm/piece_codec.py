@@ -8,7 +8,7 @@ word's ids against the ``sentencepiece`` library.
 import os
 import re
 from collections.abc import Sequence
-from functools import cached_property
+from functools import partial
 from itertools import batched, chain
 
 import numpy as np
@@ -16,18 +16,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from cashloom.functions.expressions import named
 from cashloom.llm.arrays import bounds_of, owners
-from cashloom.llm.batches import SLICE_BYTES, Columns, id_and_text, map_slices
+from cashloom.llm.batches import Columns, id_and_text, map_slices, map_slices_with_state
 from cashloom.llm.piece_model import CONTROL, METASPACE, NO_NORMALISING, PieceModel
 from cashloom.llm.words import SPACE
 
 # A task forgets the words it has encoded once they are this many, or their ids take this many bytes.
-REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 32 << 20
+REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 16 << 20
 # The libraries spend longer on starting an input than on one word, and slow down again on long inputs.
-_WORDS_PER_INPUT, _INPUTS_PER_BATCH = 16, 1024
+_WORDS_PER_INPUT, _INPUTS_PER_BATCH = 16, 256
 _ID_LIST = pa.list_(pa.int32())
 _UNDECODABLE, _REPLACEMENT = re.compile("[\udc80-\udcff]"), "\ufffd"
 
@@ -74,35 +73,24 @@ class _Decoder:
 
 
 class _Encoder:
-    """Encodes one task's slices. The libraries' objects are built in the task that first needs them."""
+    """Encodes one task's slices."""
 
     def __init__(self, model: PieceModel, threads: int, remembered_words: int):
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         self.model, self.threads, self.remembered_words = model, threads, remembered_words
+        self.tokenizer, self.decode = model.tokenizer(), _Decoder(model)
+        self.original = SentencePieceProcessor(model_proto=model.serialized)
+        self.original_on_normalised = SentencePieceProcessor(model_proto=model.serialized + NO_NORMALISING)
         self.by_word = model.keeps_words_apart()
-        self.definition = model.tokenizer().to_str()
-        self.decode = _Decoder(model)
         self.opens_word = np.array([piece.startswith(METASPACE) for piece in model.pieces])
         self.only_spaces = np.array([piece.endswith(METASPACE) for piece in model.pieces])
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
+        self.words = pa.array([], pa.large_binary())
         self.word_ids = pa.array([], _ID_LIST)
         self.word_differs = np.zeros(0, bool)
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        os.environ.setdefault("RAYON_NUM_THREADS", str(self.threads))
-        return Tokenizer.from_str(self.definition)
-
-    @cached_property
-    def original(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.model.serialized)
-
-    @cached_property
-    def original_on_normalised(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.model.serialized + NO_NORMALISING)
-
     def __call__(self, batch: pa.RecordBatch) -> Columns:
         texts = batch["text"].fill_null("")
         normalised = self.model.normalise(texts)
@@ -133,13 +121,19 @@ class _Encoder:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode the words that are new, and return every word's number among the remembered ones."""
-        if len(self.numbers) > self.remembered_words or self.word_ids.nbytes > _REMEMBERED_BYTES:
+        if len(self.words) > self.remembered_words or self.word_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.array([self.numbers.setdefault(word, len(self.numbers)) for word in distinct], np.int64)
-        new = distinct[numbers >= len(self.word_ids)]
-        learned = [self._encode(group) for group in batched(new, _WORDS_PER_INPUT * _INPUTS_PER_BATCH)]
+        # The remembered words are looked up among the slice's, whose hash table is small enough for the cache.
+        places = pc.index_in(self.words, coded.dictionary)
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
+        new = coded.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self.words) + np.arange(len(new))
+
+        groups = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_INPUT * _INPUTS_PER_BATCH)
+        learned = list(map(self._encode, groups))
+        self.words = pa.concat_arrays([self.words, new])
         self.word_ids = pa.concat_arrays([self.word_ids, *(ids for ids, _ in learned)])
         self.word_differs = np.concatenate([self.word_differs, *(differs for _, differs in learned)])
         return numbers[coded.indices.to_numpy()]
@@ -178,9 +172,9 @@ def encode_documents(
     text holds the space marker. Null and empty texts have no ids. No start or end ids are added.
     ``threads`` is per task, and a Python worker keeps the first number that it is given.
     """
-    encoder = _Encoder(model, threads, remembered_words)
+    encoder = partial(_Encoder, model, threads, remembered_words)
     columns = "ids array<int>, n_tokens bigint, parity boolean, round_trip boolean"
-    return map_slices(id_and_text(docs), encoder, columns, ["doc_id"], 2 * SLICE_BYTES)
+    return map_slices_with_state(id_and_text(docs), encoder, columns, ["doc_id"])
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

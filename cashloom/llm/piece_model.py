@@ -160,6 +160,8 @@ class PieceModel:
         return models.BPE(
             {piece: place for place, piece in enumerate(self.pieces)},
             [merge[2:] for merge in ranked],
+            # Callers pass each word only once, and the cache would stay with the threads after the task.
+            cache_capacity=0,
             unk_token=self.pieces[self.kinds.index(UNKNOWN)],
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
