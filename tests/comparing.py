@@ -10,12 +10,18 @@ from pyspark.sql import DataFrame
 from cashloom.sources.schemas import SCHEMAS
 
 
+def open_tables(data_dir) -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB connection with a view of each table of a folder."""
+    connection = duckdb.connect()
+    for table in SCHEMAS:
+        path = Path(data_dir, f"{table}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    return connection
+
+
 def run_sql(sql: str, data_dir) -> pa.Table:
     """The result of a DuckDB statement over the tables of a folder."""
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    with open_tables(data_dir) as connection:
         return pa.table(connection.sql(sql))
 
 
