@@ -70,14 +70,12 @@ def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     known = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     labelled, sizes = save_step(
         known.groupBy(*named(doc_id="bigint(doc_id)")).agg(*named(is_toxic="max(int(toxic) = 1)")),
-        true="count_if(is_toxic)",
-        false="count_if(NOT is_toxic)",
+        toxic="count_if(is_toxic)",
+        ordinary="count_if(NOT is_toxic)",
     )
-    toxic, ordinary = (
-        labelled.where(f"is_toxic = {flag} AND pmod(xxhash64(doc_id), {max(size, 1)}) < {per_class}").limit(per_class)
-        for flag, size in sizes.items()
-    )
-    sample = save(toxic.union(ordinary))
+    class_size = f"if(is_toxic, {sizes['toxic']}, {sizes['ordinary']})"
+    drawn = labelled.where(f"pmod(xxhash64(doc_id), greatest({class_size}, 1)) < {per_class}")
+    sample = save(drawn.where("is_toxic").limit(per_class).union(drawn.where("NOT is_toxic").limit(per_class)))
 
     texts = id_and_text(docs)
     signed = sign_texts(texts.join(F.broadcast(sample), "doc_id"), _FAMILIES, keep=["is_toxic"])

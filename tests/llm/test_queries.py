@@ -1,13 +1,17 @@
 """The ready-made jobs on the sample corpus."""
 
+from hashlib import sha256
+
 import duckdb
 import pyarrow as pa
 import pytest
 
 from cashloom.llm import queries
+from cashloom.llm.__main__ import main
 from cashloom.llm.specs import statement
 from tests.comparing import assert_same_rows, rows
 from tests.concurrency import run_ahead
+from tests.llm.corpus import frame
 
 STATED = {
     "secret_counts": queries.secret_scans,
@@ -17,6 +21,25 @@ STATED = {
     "embedding_near_dedup": queries.embedding_near_dedup,
     "substring_dedup": queries.substring_dedup,
 }
+TABLES = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, toxic int",
+    "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+}
+EMPTY = sha256().hexdigest()
+ROW_OF_NULLS = {
+    "secret_scans": [(1, 0, 0, 0, EMPTY, "", "", 0, 0)],
+    "language_id": [(1, False, "und", 0, None)],
+    "ngram_jaccard_join": [(1, 1, 0, True)],
+    "quality_rules": [(1, 0, 0, 0, 0, 0, True, False, "too_few_words", None, None, "ordinary")],
+    "warc_revisits": [(1, 0, EMPTY, "response", None)],
+    "sentencepiece_tokens": [(1, [], 0, True, True)],
+    "embedding_near_dedup": [(1, 0, 1, True)],
+    "substring_dedup": [(1, 0, 0, EMPTY)],
+    "toxicity_scores": [(1, False, 0, 0, None)],
+    "source_mixture": [],
+}
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +51,7 @@ def corpus_dir(data_root):
 def outcomes(request, spark, corpus_dir):
     def run(name: str) -> tuple[pa.Table, pa.Table]:
         with duckdb.connect() as connection:
-            for table in ("documents", "pages", "embeddings"):
+            for table in TABLES:
                 connection.read_parquet(f"{corpus_dir}/{table}.parquet").create_view(table)
             expected = pa.table(connection.sql(statement(name)))
         return STATED[name](spark, corpus_dir).select(expected.column_names).toArrow(), expected
@@ -41,6 +64,20 @@ def test_job_returns_what_its_sql_states(outcomes, name):
     assert_same_rows(*outcomes[name].result())
 
 
+@pytest.fixture(scope="module")
+def of_nothing(request, spark, tmp_path_factory):
+    """Each job's result on tables whose only row holds nothing but an id."""
+    folder = tmp_path_factory.mktemp("nulls")
+    for table, columns in TABLES.items():
+        frame(spark, columns, [(1,)]).write.parquet(f"{folder}/{table}.parquet")
+    yield from run_ahead(request, lambda name: rows(getattr(queries, name)(spark, str(folder))))
+
+
+@pytest.mark.parametrize("name", ROW_OF_NULLS)
+def test_rows_of_nulls_have_a_defined_result(of_nothing, name):
+    assert of_nothing[name].result() == ROW_OF_NULLS[name]
+
+
 def test_held_out_languages_are_recognised(spark, corpus_dir):
     known = queries.read_table(spark, corpus_dir, "documents")
     held_out = queries.language_id(spark, corpus_dir).where("held_out").join(known, "doc_id")
@@ -54,6 +91,13 @@ def test_held_out_toxic_documents_are_found_and_others_left_alone(spark, corpus_
     assert flagged[1] >= 0.8 and flagged[0] <= 0.05
 
 
+def test_command_line_writes_the_result_and_the_archives(spark, small_dir, tmp_path):
+    main(["warc_revisits", "--data", small_dir, "--output", str(tmp_path)])
+    pages = queries.read_table(spark, small_dir, "pages")
+    assert rows(spark.read.parquet(f"{tmp_path}/warc_revisits"), "page_id") == rows(pages, "page_id")
+    assert list(tmp_path.glob("archives/*.warc.gz"))
+
+
 def test_mixture_is_as_large_as_the_corpus(spark, corpus_dir):
     words = rows(queries.read_table(spark, corpus_dir, "documents"), r"sum(size(regexp_extract_all(text, '\\S+', 0)))")
     assert rows(queries.source_mixture(spark, corpus_dir), "sum(tokens_used)") == words
