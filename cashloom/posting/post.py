@@ -111,9 +111,10 @@ def _refuse_unsound(plan: Tables, counter_rows: DataFrame) -> None:
 
 def _advance_counters(counter_rows: DataFrame, updates: DataFrame) -> DataFrame:
     """Numbers drawn by receipts that are not ready are passed over too, so that none is issued twice."""
-    keyed = derive(counter_rows, role=f"if({IS_LIVE}, {ROLE_OF_ROW}, NULL)", division_key=division_key("division"))
-    advanced = lookup(keyed, updates.select(*COUNTER_KEY, "counter_after"), COUNTER_KEY)
-    advanced = derive(advanced, counter="coalesce(counter_after, counter)", **{UPDATED: "counter_after IS NOT NULL"})
+    keyed = derive(counter_rows, _role=f"if({IS_LIVE}, {ROLE_OF_ROW}, NULL)", _division=division_key("division"))
+    targets = updates.select("companyno", *named(_role="role", _division="division_key", _after="counter_after"))
+    advanced = lookup(keyed, targets, ["_role", "companyno", "_division"])
+    advanced = derive(advanced, counter="coalesce(_after, counter)", **{UPDATED: "_after IS NOT NULL"})
     return advanced.select(*map(quoted, counter_rows.columns), UPDATED)
 
 
