@@ -4,9 +4,10 @@ A text is cut greedily into the longest phrases that occur in a language's sampl
 times the bits that point to one in the sample, estimates the cross-entropy; the least one wins.
 """
 
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from itertools import groupby
+from math import prod
 from typing import Self
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from cashloom.errors import JobRefused
 from cashloom.functions.expressions import named
 from cashloom.llm.arrays import owners, places
-from cashloom.llm.batches import SLICE_BYTES, Columns, id_and_text, map_slices
+from cashloom.llm.batches import SLICE_BYTES, Columns, id_and_text, map_slices, map_slices_with_state
 from cashloom.llm.words import hash_spans, letter_bytes
 from cashloom.operators.ordered import top_per_group
 
@@ -28,9 +29,9 @@ UNDETERMINED = "und"
 PASSAGE_BYTES = 256
 # Fills up a text's last passage. UTF-8 never uses this byte.
 _PADDING = 0xFF
-# The automata go to every task. One takes a few megabytes for an alphabetic script.
+# Every task holds all automata. The table of one has a few million cells for an alphabetic script.
 MAX_LANGUAGES = 256
-MAX_MODEL_BYTES = 256 << 20
+MAX_TABLE_CELLS = 1 << 26
 
 
 def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
@@ -62,33 +63,40 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
 
 @dataclass(frozen=True)
 class PhraseParser:
-    """A language's suffix automaton as a table, in which a byte that ends the longest match opens the next phrase.
-
-    Column 0 stands for bytes that the sample lacks and column 1 for padding. The first rows, one per
-    column, mean "a phrase has just opened with this byte"; the automaton's own states follow.
-    """
+    """A language's suffix automaton. It travels as a list of ``moves``, a tenth the size of its ``table``."""
 
     language: str
-    columns: np.ndarray
-    table: np.ndarray
+    columns: np.ndarray  # per byte, its column of the table: 0 if the sample lacks it, and 1 for padding
+    moves: np.ndarray  # rows of state, byte and next state
     phrase_bits: float
 
     @classmethod
     def of(cls, language: str, sample: bytes) -> Self:
         """Build the parser for a sample in the form of ``letter_bytes``."""
-        alphabet = sorted(set(sample))
-        width = len(alphabet) + 2
+        known = [_PADDING, *sorted(set(sample))]
         columns = np.zeros(256, np.uint8)
-        columns[[_PADDING, *alphabet]] = range(1, width)
-
-        moves = suffix_automaton(sample)
-        states, read, targets = np.array([(state, *move) for state, own in enumerate(moves) for move in own.items()]).T
-        height = width + len(moves)
+        columns[known] = range(1, len(known) + 1)
+        moves = [(state, *move) for state, own in enumerate(suffix_automaton(sample)) for move in own.items()]
+        return cls(language, columns, np.array(moves, np.int32), np.log2(len(sample) + 256))
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The height and the width of the table."""
+        width = int(self.columns.max()) + 1
+        return width + int(self.moves[:, 2].max()) + 1, width
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The next row for each row and column. A byte that ends the longest match opens the next phrase.
+
+        The first rows, one per column, mean "a phrase has just opened with this byte". The automaton's states follow.
+        """
+        (height, width), (states, read, targets) = self.shape, self.moves.T
         table = np.tile(np.arange(width, dtype=np.min_scalar_type(height)), (height, 1))
-        table[:, columns[_PADDING]] = width
-        table[width + states, columns[read]] = width + targets
+        table[:, self.columns[_PADDING]] = width
+        table[width + states, self.columns[read]] = width + targets
         table[2:width] = table[table[width, 2:]]
-        return cls(language, columns, table, np.log2(len(sample) + 256))
+        return table
 
     def count_phrases(self, passages: np.ndarray) -> np.ndarray:
         """The number of phrases in each passage, given as one column of bytes per passage."""
@@ -142,7 +150,7 @@ def learn_languages(labelled: DataFrame, sample_passages: int = 256) -> list[Phr
     parsers: list[PhraseParser] = []
     for language, own in groupby(rows, lambda row: row.lang):
         parsers.append(PhraseParser.of(language, b"".join(row.passage for row in own)))
-        if len(parsers) > MAX_LANGUAGES or sum(parser.table.nbytes for parser in parsers) > MAX_MODEL_BYTES:
+        if len(parsers) > MAX_LANGUAGES or sum(prod(parser.shape) for parser in parsers) > MAX_TABLE_CELLS:
             raise JobRefused("the language model is too large: use fewer languages or sample passages")
     return parsers
 
@@ -179,4 +187,7 @@ def identify_languages(docs: DataFrame, parsers: list[PhraseParser]) -> DataFram
     A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
     """
     columns = "lang_pred string, score double, bits_per_byte double"
-    return map_slices(id_and_text(docs), partial(_identify, parsers), columns, ["doc_id"], 4 * SLICE_BYTES)
+    # Each task builds the tables on copies of its own, so that they go when it ends.
+    return map_slices_with_state(
+        id_and_text(docs), lambda: partial(_identify, list(map(replace, parsers))), columns, ["doc_id"], 4 * SLICE_BYTES
+    )
