@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cashloom.errors import JobRefused
 from cashloom.functions.expressions import derive, named
 from cashloom.llm.batches import SLICE_BYTES, slices
 from cashloom.llm.warc_records import (
@@ -27,66 +28,92 @@ from cashloom.llm.warc_records import (
     REVISIT_PROFILE,
     format_record,
     http_head,
-    http_payload,
     read_records,
     record_id,
+    split_http,
+    standard_digest,
     target_uri,
 )
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import keep_matching, lookup
 from cashloom.sources.files import Folder
 from cashloom.sources.outputs import write_table
-from cashloom.sources.scratch import save
+from cashloom.sources.scratch import save, save_step
 
 RECORD_COLUMNS = (
     "archive string, record_id string, record_type string, page_id bigint, url string, captured_at string,"
-    " refers_to_record string, payload_digest string, payload_bytes bigint"
+    " refers_to_record string, stated_digest string, payload_digest string, payload_bytes bigint"
 )
+CONTENT_COLUMNS = "capture_headers map<string, string>, head binary, payload binary"
+# Headers that tell how a page was captured, and so cannot be made anew when its record is rewritten.
+CAPTURE_HEADERS = ("Content-Type", "WARC-IP-Address", "WARC-Identified-Payload-Type", "WARC-Truncated")
+
+# Names a capture, and sorts the one that keeps a shared payload first.
+_CAPTURE = "struct(page_id IS NULL AS unnumbered, page_id, captured_at, url)"
 _GZIP_LEVEL = 4
 
 
 def assign_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     """One capture per row of ``pages`` (page_id, url, html): ``page_id``, ``url`` and either side of a revisit.
 
-    Among equal payloads of at least ``min_bytes``, the least ``page_id`` keeps its ``payload``. The others get
-    a null one, and in ``revisit`` the original's id and address with the payload's digest and size. Null HTML
-    is an empty payload. Repeated rows are treated alike, and a row without an id always keeps its payload.
+    Among equal payloads of at least ``min_bytes``, the least ``page_id``, then ``url``, keeps its ``payload``. The
+    others get a null one, and in ``revisit`` the original's id and address with the payload's digest and size. Null
+    HTML is an empty payload. Repeated rows are treated alike, rows that share only an id are judged each on its
+    own payload, and a row without an id always keeps its payload.
     """
     captures = pages.select(
-        *named(page_id="bigint(page_id)", url="string(url)", payload="binary(coalesce(string(html), ''))")
+        *named(page_id="bigint(page_id)", url="string(url)", captured_at="string(NULL)"),
+        *named(payload="binary(coalesce(string(html), ''))"),
+    )
+    keyed = derive(captures, capture=_CAPTURE, content="xxhash64(payload)")
+    headers = keyed.where("page_id IS NOT NULL").select(
+        "capture", "content", *named(digest="sha2(payload, 256)", bytes="bigint(length(payload))", stored="true")
     )
-    measured = captures.select("page_id", "url", *named(digest="sha2(payload, 256)", bytes="bigint(length(payload))"))
-    headers = save(measured.where(f"bytes >= {min_bytes} AND page_id IS NOT NULL"))
-    originals = headers.groupBy("digest").agg(*named(original="min(struct(page_id, url))", last_id="max(page_id)"))
-    later = lookup(headers, originals.where("original.page_id < last_id"), ["digest"], "inner")
-    revisits = later.where("page_id > original.page_id").groupBy("page_id").agg(
-        *named(revisit="min(struct(original.page_id, original.url, digest, bytes))")
+    return _with_revisits(keyed, save(headers), min_bytes)
+
+
+def _with_revisits(captures: DataFrame, headers: DataFrame, min_bytes: int) -> DataFrame:
+    """Trade the ``payload`` of each later capture for a ``revisit``, which is decided on the ``headers`` alone.
+
+    ``capture`` and ``content`` lead from a header to its capture. Only one whose payload is ``stored`` with it can
+    be the original of a ``digest``.
+    """
+    originals = headers.groupBy("digest").agg(*named(original="min(if(stored, capture, NULL))", holders="count(*)"))
+    shared = lookup(headers, originals.where("holders > 1"), ["digest"], "inner")
+    later = shared.where(f"NOT stored OR (bytes >= {min_bytes} AND capture > original)")
+    revisits = later.groupBy("capture", "content").agg(
+        *named(revisit="min(struct(original.page_id, original.url, original.captured_at, digest, bytes))")
     )
-    return derive(captures.join(save(revisits), "page_id", "left"), payload="if(revisit IS NULL, payload, NULL)")
+    marked = captures.join(save(revisits), ["capture", "content"], "left").drop("capture", "content")
+    return derive(marked, payload="if(revisit IS NULL, payload, NULL)")
 
 
-def _capture_record(capture: dict, date: str) -> bytes:
-    """The response or revisit record of a capture, with all headers made anew."""
+def _capture_record(capture: dict, default_date: str) -> bytes:
+    """The response or revisit record of a capture, with its id, digests, lengths and references made anew."""
     payload, revisit = capture["payload"], capture["revisit"]
-    digest = revisit["digest"] if revisit else sha256(payload).hexdigest()
+    kind, date = "revisit" if revisit else "response", capture["captured_at"] or default_date
+    digest, size = (revisit["digest"], revisit["bytes"]) if revisit else (sha256(payload).hexdigest(), len(payload))
+    head = capture.get("head", http_head(size))
     headers = {
-        "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": record_id(capture["page_id"], capture["url"], digest, date),
+        "WARC-Type": kind,
+        "WARC-Record-ID": record_id(kind, capture["page_id"], capture["url"], digest, date),
         "WARC-Date": date,
         "WARC-Target-URI": target_uri(capture["url"]),
         "WARC-Page-ID": capture["page_id"],
         "WARC-Payload-Digest": DIGEST_LABEL + digest,
         "Content-Type": "application/http; msgtype=response",
+        **dict(capture.get("capture_headers", ())),
     }
     if not revisit:
-        return format_record(headers, http_head(len(payload)) + payload)
+        return format_record(headers, head + payload)
+    original_date = revisit["captured_at"] or default_date
     headers |= {
         "WARC-Profile": REVISIT_PROFILE,
-        "WARC-Refers-To": record_id(revisit["page_id"], revisit["url"], digest, date),
+        "WARC-Refers-To": record_id("response", revisit["page_id"], revisit["url"], digest, original_date),
         "WARC-Refers-To-Target-URI": target_uri(revisit["url"]),
-        "WARC-Refers-To-Date": date,
+        "WARC-Refers-To-Date": original_date,
         "WARC-Truncated": "length",
     }
-    return format_record(headers, http_head(revisit["bytes"]))
+    return format_record(headers, head)
 
 
 def _info_record(name: str, date: str) -> bytes:
@@ -127,7 +154,7 @@ def _write_files(folder: str, date: str, limit: int, batches: Iterable[pa.Record
 def write_archives(
     captures: DataFrame, folder: str, captured_at: datetime | None = None, archive_bytes: int = 256 << 20
 ) -> DataFrame:
-    """Write the result of ``assign_revisits`` as ``.warc.gz`` files, dated ``captured_at`` or else now.
+    """Write the result of ``assign_revisits`` as ``.warc.gz`` files. Undated captures get ``captured_at``, or now.
 
     Returns the table ``folder/manifest`` (archive, records, bytes), which Spark commits once all tasks have
     succeeded. Every attempt takes new file names, so a file that the manifest lacks is the remnant of a lost
@@ -142,7 +169,8 @@ def write_archives(
 
 def _describe(archive: str, headers: dict[str, str], block: bytes) -> dict:
     """A row of ``RECORD_COLUMNS``. A response's digest is computed, and held against a stated SHA-256 digest."""
-    stated = headers.get("warc-payload-digest", "")
+    stated = standard_digest(headers.get("warc-payload-digest"))
+    head, payload = split_http(block)
     row = {
         "archive": archive,
         "record_id": headers.get("warc-record-id"),
@@ -151,13 +179,14 @@ def _describe(archive: str, headers: dict[str, str], block: bytes) -> dict:
         "url": headers.get("warc-target-uri"),
         "captured_at": headers.get("warc-date"),
         "refers_to_record": headers.get("warc-refers-to"),
-        "payload_digest": stated.removeprefix(DIGEST_LABEL) if stated.startswith(DIGEST_LABEL) else None,
+        "stated_digest": stated,
+        "capture_headers": [(name, headers[name.lower()]) for name in CAPTURE_HEADERS if name.lower() in headers],
+        "head": head,
     }
     if row["record_type"] == "revisit":
         return row
-    payload = http_payload(block)
     digest = sha256(payload).hexdigest()
-    if row["payload_digest"] not in (None, digest):
+    if stated and stated.startswith(DIGEST_LABEL) and stated != DIGEST_LABEL + digest:
         raise ValueError(f"the payload of {row['record_id']} in {archive} does not have its stated digest")
     return row | {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload}
 
@@ -180,22 +209,52 @@ def _read_files(layout: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterato
 def read_archives(manifest: DataFrame, payloads: bool = True) -> DataFrame:
     """The ``RECORD_COLUMNS`` of the response and revisit records in each ``archive``, plain or gzipped.
 
-    With ``payloads`` each response also has its ``payload``. Either way it is checked against its digest.
-    A damaged archive fails the job.
+    With ``payloads`` each record also has its ``capture_headers`` and HTTP ``head``, and each response its
+    ``payload``. Either way that is checked against a stated SHA-256 digest. A damaged archive fails the job.
     """
-    schema = StructType.fromDDL(RECORD_COLUMNS + ", payload binary" * payloads)
+    schema = StructType.fromDDL(f"{RECORD_COLUMNS}, {CONTENT_COLUMNS}" if payloads else RECORD_COLUMNS)
     layout = to_arrow_schema(schema)
     archives = manifest.select("archive").repartition(max(manifest.count(), 1))
     return archives.mapInArrow(lambda batches: _read_files(layout, batches), schema)
 
 
+def _name_responses(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Point each ``refers_to_record`` that names none of the responses at the first one with the revisit's digest."""
+    at_hand = responses.select(*named(refers_to_record="record_id", named_record="record_id")).distinct()
+    firsts = responses.groupBy("stated_digest").agg(*named(first=f"min(struct({_CAPTURE}, record_id))"))
+    offered = lookup(lookup(revisits, firsts, ["stated_digest"]), at_hand, ["refers_to_record"])
+    chosen = derive(offered, refers_to_record="coalesce(named_record, first.record_id, refers_to_record)")
+    return chosen.drop("named_record", "first")
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The ``records`` with each revisit's payload columns filled from its response, whose page is ``refers_to``.
 
-    A revisit whose response is not among the records keeps nulls. ``records`` is read more than once.
+    That is the response which the revisit names. Many crawlers name none; it is then the first, by page, date and
+    address, that states the same payload digest, in whatever algorithm. A revisit whose response is not among the
+    records keeps nulls. ``records`` is read more than once.
     """
     borrowed = [name for name in ("payload_digest", "payload_bytes", "payload") if name in records.columns]
     responses, revisits = (records.where(f"record_type = '{kind}'") for kind in ("response", "revisit"))
+    directed = save(_name_responses(revisits.drop(*borrowed), responses))
     originals = responses.select(*named(refers_to_record="record_id", refers_to="page_id"), *borrowed)
-    resolved = lookup(revisits.drop(*borrowed), originals.dropDuplicates(["refers_to_record"]), ["refers_to_record"])
-    return responses.unionByName(resolved, allowMissingColumns=True)
+    revisited = keep_matching(originals, directed, ["refers_to_record"]).dropDuplicates(["refers_to_record"])
+    return responses.unionByName(lookup(directed, revisited, ["refers_to_record"]), allowMissingColumns=True)
+
+
+def deduplicate_archives(manifest: DataFrame, folder: str, min_bytes: int = 100) -> DataFrame:
+    """Rewrite the responses and revisits in each ``archive``, from any crawler, to ``folder``; returns its manifest.
+
+    Of responses with equal payloads of at least ``min_bytes``, the first by page, date and address stays. The
+    others, and all revisits of any of them, become revisits of that one. Dates, HTTP heads and ``CAPTURE_HEADERS``
+    are kept; records of other types, such as requests, are not copied. The archives are read twice and left as they
+    are. If a revisit's response is in none of them, the job is refused before it writes.
+    """
+    # Whatever decides which payload a record stands for.
+    keys = {"capture": _CAPTURE, "content": "xxhash64(record_type, payload_digest, refers_to_record, stated_digest)"}
+    resolved = resolve_revisits(derive(save(read_archives(manifest, payloads=False)), **keys))
+    facts = named(digest="payload_digest", bytes="payload_bytes", stored="record_type = 'response'")
+    headers, found = save_step(resolved.select(*keys, *facts), dangling="count_if(digest IS NULL)")
+    if found["dangling"]:
+        raise JobRefused(f"{found['dangling']} revisits lack their response: add the archives that they refer to")
+    return write_archives(_with_revisits(derive(read_archives(manifest), **keys), headers, min_bytes), folder)

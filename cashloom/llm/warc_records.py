@@ -1,6 +1,7 @@
 """Single records of the WARC 1.1 format (ISO 28500)."""
 
 import re
+from base64 import b32decode
 from collections.abc import Iterator, Mapping
 from hashlib import sha256
 from typing import BinaryIO
@@ -12,6 +13,8 @@ DIGEST_LABEL = "sha256:"
 
 _BLANK_LINE = b"\r\n\r\n"
 _UNSAFE_IN_URI = re.compile(r"[\s\x00-\x1f\x7f]")
+# A SHA-1 or SHA-256 digest in base 32, in lower case and without padding.
+_BASE32_DIGEST = re.compile(r"sha1:[a-z2-7]{32}|sha256:[a-z2-7]{52}")
 
 
 def record_id(*parts: object) -> str:
@@ -30,9 +33,19 @@ def http_head(payload_bytes: int) -> bytes:
     return "\r\n".join(lines).encode() + _BLANK_LINE
 
 
-def http_payload(block: bytes) -> bytes:
-    """What follows the headers of an HTTP message."""
-    return block.partition(_BLANK_LINE)[2]
+def split_http(block: bytes) -> tuple[bytes, bytes]:
+    """The head of an HTTP message, with the blank line that ends it, and the payload."""
+    head, blank_line, payload = block.partition(_BLANK_LINE)
+    return head + blank_line, payload
+
+
+def standard_digest(stated: str | None) -> str | None:
+    """A labelled digest in lower case. Crawlers write SHA digests in base 16 or 32; both come out in base 16."""
+    digest = (stated or "").lower().rstrip("=")
+    if not _BASE32_DIGEST.fullmatch(digest):
+        return digest or None
+    algorithm, _, value = digest.partition(":")
+    return f"{algorithm}:{b32decode(value + '=' * (-len(value) % 8), casefold=True).hex()}"
 
 
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:

@@ -1,12 +1,14 @@
 import gzip
 import io
+from base64 import b32encode
 from datetime import UTC, datetime
-from hashlib import sha256
+from hashlib import sha1, sha256
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
-from cashloom.llm.warc import assign_revisits, read_archives, resolve_revisits, write_archives
+from cashloom.errors import JobRefused
+from cashloom.llm.warc import assign_revisits, deduplicate_archives, read_archives, resolve_revisits, write_archives
 from cashloom.llm.warc_records import format_record, http_head, read_records
 from tests.comparing import rows
 from tests.llm.corpus import frame, prose
@@ -67,6 +69,82 @@ def test_files_are_plain_warc_in_which_revisits_carry_no_payload(archived):
         assert headers["warc-block-digest"] == f"sha256:{sha256(block).hexdigest()}" and len(block) < 100
 
 
+def test_rows_that_share_only_an_id_lose_no_payload(spark):
+    copied, own = prose(3), prose(4)
+    captures = assign_revisits(pages(spark, [(1, "a", copied), (2, "b", copied), (2, "b", own), (1, "c", copied)]))
+    assert set(rows(captures, "page_id", "url", "string(payload)", "revisit.url AS original")) == {
+        (1, "a", copied, None),
+        (1, "c", None, "a"),
+        (2, "b", None, "a"),
+        (2, "b", own, None),
+    }
+
+
+ARTICLE, NOTICE = prose(5).encode(), b"gone"
+HEAD = b"HTTP/1.1 404 Not Found\r\nServer: example\r\n\r\n"
+
+
+def crawled(kind, day, payload, algorithm=sha1, refers_to=None):
+    """A record as other crawlers write it, without a page id and with a digest in base 32. Made up for the tests."""
+    digest = algorithm and f"{algorithm().name}:{b32encode(algorithm(payload).digest()).decode()}"
+    headers = {
+        "WARC-Type": kind,
+        "WARC-Record-ID": f"<urn:day:{day}>",
+        "WARC-Date": f"2026-03-{day:02}T00:00:00Z",
+        "WARC-Target-URI": f"http://f.example/{day}",
+        "WARC-IP-Address": "192.0.2.1",
+        "WARC-Payload-Digest": digest,
+        "WARC-Refers-To": refers_to and f"<urn:day:{refers_to}>",
+    }
+    return format_record(headers, HEAD + payload if kind == "response" else HEAD)
+
+
+def crawl(spark, folder, *files):
+    for number, records in enumerate(files):
+        (folder / f"{number}.warc").write_bytes(b"".join(records))
+    return frame(spark, "archive string", [(f"{folder}/{number}.warc",) for number in range(len(files))])
+
+
+@pytest.fixture(scope="module")
+def foreign(spark, tmp_path_factory):
+    responses = [crawled("response", 3, ARTICLE), crawled("response", 2, ARTICLE)]
+    responses += [crawled("response", 4, ARTICLE, sha256), *(crawled("response", day, NOTICE) for day in (7, 8))]
+    revisits = [crawled("revisit", 1, ARTICLE), crawled("revisit", 5, ARTICLE, algorithm=None, refers_to=4)]
+    revisits += [crawled("revisit", 6, ARTICLE, refers_to=30), crawled("revisit", 9, NOTICE, refers_to=8)]
+    return crawl(spark, tmp_path_factory.mktemp("crawl"), responses, [*revisits, crawled("request", 10, b"")])
+
+
+def test_revisit_finds_the_record_it_names_or_else_the_first_with_its_digest(foreign):
+    revisits = resolve_revisits(read_archives(foreign)).where("record_type = 'revisit'")
+    assert rows(revisits, "record_id", "refers_to_record", "payload") == [
+        ("<urn:day:1>", "<urn:day:2>", ARTICLE),
+        ("<urn:day:5>", "<urn:day:4>", ARTICLE),
+        ("<urn:day:6>", "<urn:day:2>", ARTICLE),
+        ("<urn:day:9>", "<urn:day:8>", NOTICE),
+    ]
+
+
+def test_rewritten_archives_store_each_payload_once_and_keep_every_capture(foreign, tmp_path):
+    records = resolve_revisits(read_archives(deduplicate_archives(foreign, str(tmp_path)))).collect()
+    days = {record.record_id: int(record.captured_at[8:10]) for record in records}
+    assert sorted((days[record.record_id], days.get(record.refers_to_record), record.payload) for record in records) == [
+        (1, 2, ARTICLE),
+        (2, None, ARTICLE),
+        *((day, 2, ARTICLE) for day in (3, 4, 5, 6)),
+        (7, None, NOTICE),
+        (8, None, NOTICE),
+        (9, 7, NOTICE),
+    ]
+    assert all(record.head == HEAD and record.capture_headers["WARC-IP-Address"] == "192.0.2.1" for record in records)
+
+
+def test_rewriting_is_refused_if_a_response_is_missing(spark, tmp_path):
+    manifest = crawl(spark, tmp_path, [crawled("response", 1, NOTICE), crawled("revisit", 2, ARTICLE)])
+    with pytest.raises(JobRefused, match="1 revisits"):
+        deduplicate_archives(manifest, f"{tmp_path}/rewritten")
+    assert not (tmp_path / "rewritten").exists()
+
+
 def test_archives_are_never_overwritten(spark, archived):
     with pytest.raises(AnalysisException):
         write_archives(assign_revisits(pages(spark)), str(archived[0]))
@@ -86,3 +164,4 @@ def test_damage_is_noticed(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     manifest = write_archives(assign_revisits(pages(spark)), str(tmp_path))
     assert resolve_revisits(read_archives(manifest)).collect() == []
+    assert deduplicate_archives(manifest, f"{tmp_path}/rewritten").collect() == []
