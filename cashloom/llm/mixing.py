@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from math import inf
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashloom.functions.expressions import derive, literal, named, quoted
 from cashloom.llm.words import WORD_PATTERN
@@ -47,6 +48,11 @@ class Level:
             weight = f"if({' AND '.join(tests)}, {literal(float(own))}, {weight})"
         return weight
 
+    def exact_weight(self, path: Sequence[str]) -> str:
+        """A positive ``weight`` as a decimal fraction of the level's greatest, so that sums of it are exact."""
+        greatest = float(max([self.default, *self.weights.values()]))
+        return f"greatest(CAST(try_divide({self.weight(path)}, {literal(greatest)}) AS decimal(13, 12)), 1e-12BD)"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -68,40 +74,57 @@ class Recipe:
         return [level.name for level in self.levels]
 
 
-def _share_out(children: DataFrame, parent: Sequence[str], child: str) -> DataFrame:
-    """Replace ``budget``, the parent's, by each child's part of it in whole tokens.
+def _line_up(leaves: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each ``node`` that can supply tokens and its ``parent``, both as paths, with its ``weight`` and ``capacity``.
 
-    Children are filled to a common level of tokens per weight, or to their ``capacity``. Taken from the scarcest
-    on, each exhausted child raises the level of the others, so the final level is the greatest one reached.
+    Siblings take their ``place`` from the best supplied per weight on, and both figures are summed in that order.
+    None of this depends on a budget, so all levels are lined up at once.
+    """
+    ancestry = ", ".join(
+        f"struct({depth} AS depth, {level.exact_weight(recipe.path[:depth])} AS weight)"
+        for depth, level in enumerate(recipe.levels, 1)
+    )
+    lifted = leaves.where("capacity > 0").selectExpr("node", "capacity", f"inline(array({ancestry}))")
+    paths = named(parent="slice(node, 1, depth - 1)", node="slice(node, 1, depth)")
+    nodes = lifted.groupBy(*paths, "weight").agg(*named(capacity="sum(capacity)"))
+    order = [F.expr("capacity / double(weight)").desc(), "node"]
+    return save(running_totals(nodes, ["parent"], order, "place", capacity_so_far="capacity", weight_so_far="weight"))
+
+
+def _share_out(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """``node``, ``capacity`` and ``budget`` in whole tokens of each child, from the same columns of the parents.
+
+    The first children in line are filled to a common level of tokens per weight, and the others give all they have.
+    Each exhausted child raises that level, so the line is divided where the level is greatest.
     """
-    siblings = f"PARTITION BY {', '.join(parent)}"
-    order, reverse = (f"{siblings} ORDER BY capacity / weight {way}, {child} {way}" for way in ("ASC", "DESC"))
-    remaining = f"budget - sum(capacity) OVER ({order}) + capacity"
-    levelled = derive(children, level=f"({remaining}) / sum(weight) OVER ({reverse})")
-    shared = derive(levelled, share=f"least(capacity, weight * max(level) OVER ({siblings}))")
-    summed = derive(shared, so_far=f"bigint(round(sum(share) OVER ({order})))")
-    return summed.select(*parent, child, *named(budget=f"least(capacity, so_far - lag(so_far, 1, 0) OVER ({order}))"))
+    spares = parents.select(*named(parent="node", spare="capacity - budget"))
+    level = "(bigint(capacity_so_far) - spare) / double(weight_so_far)"
+    levelled = derive(lookup(children, spares, ["parent"], "inner"), level=level)
+    divides = levelled.groupBy("parent").agg(*named(level="max(level)", last="max_by(place, struct(level, -place))"))
+    share = "bigint(round(level * double(weight_so_far)) - round(level * double(weight_so_far - weight)))"
+    budget = f"if(place <= last, least({share}, capacity), capacity)"
+    return lookup(children, divides, ["parent"], "inner").select("node", "capacity", *named(budget=budget))
 
 
 def plan_budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per leaf of ``sized`` (path columns, n_tokens), with its ``available`` tokens and its ``budget``.
 
-    The budgets add up to the recipe's, or to all that the tree can supply if that is less. Only the totals of
-    one node's children meet in a task.
+    The budgets add up to the recipe's, or to all that the tree can supply if that is less. A node's children never
+    meet in one task, so a level may have as many nodes as the web has hosts.
     """
-    path = ["root", *recipe.path]
-    weights = {level.name: level.weight(path[1 : depth + 1]) for depth, level in enumerate(recipe.levels, 1)}
-    wanted = " AND ".join(f"{weight} > 0" for weight in weights.values())
-    totals = sized.groupBy(*recipe.path).agg(*named(available="sum(n_tokens)"))
-    leaves = save(derive(totals, root="0", capacity=f"if({wanted}, available * {recipe.max_epochs}, 0)"))
+    path = recipe.path
+    wanted = " AND ".join(f"{level.weight(path[:depth])} > 0" for depth, level in enumerate(recipe.levels, 1))
+    totals = sized.groupBy(*path).agg(*named(available="sum(n_tokens)"))
+    capacity = f"if({wanted}, available * {recipe.max_epochs}, 0)"
+    leaves = save(derive(totals, node=f"array({', '.join(f'string({name})' for name in path)})", capacity=capacity))
+    nodes = _line_up(leaves, recipe)
 
     asked = f"coalesce({literal(recipe.total_tokens)}, bigint(round(sum(available) * {literal(recipe.corpus_share)})))"
-    budgets = leaves.groupBy("root").agg(*named(budget=f"greatest(least({asked}, sum(capacity)), 0)"))
-    for depth, (child, weight) in enumerate(weights.items(), 1):
-        nodes = leaves.where("capacity > 0").groupBy(*path[: depth + 1]).agg(*named(capacity="sum(capacity)"))
-        children = lookup(derive(nodes, weight=weight), budgets, path[:depth], "inner", nulls_match=True)
-        budgets = _share_out(children, path[:depth], child)
-    return lookup(leaves, budgets, path, counts=["budget"], nulls_match=True).drop("root", "capacity")
+    granted = f"greatest(least({asked}, sum(capacity)), 0)"
+    budgets = leaves.select(*named(node="CAST(array() AS array<string>)", capacity="sum(capacity)", budget=granted))
+    for depth in range(len(path)):
+        budgets = _share_out(nodes.where(f"size(parent) = {depth}"), budgets)
+    return lookup(leaves, budgets.drop("capacity"), ["node"], counts=["budget"]).drop("node", "capacity")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:

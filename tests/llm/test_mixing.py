@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from dataclasses import replace
 
@@ -38,6 +39,37 @@ def test_shortage_goes_to_siblings_before_ancestors(spark, total, budgets):
     assert dict(rows(plan_budgets(sized, Recipe(LEVELS, total)), "source", "budget")) == budgets | {"f": 0}
 
 
+def fill(budget, capacities, weights):
+    """Share by weight, and share again among the others for as long as some child cannot supply its part."""
+    level = budget / sum(weights.get(child, 1) for child in capacities)
+    short = {child: tokens for child, tokens in capacities.items() if tokens < level * weights.get(child, 1)}
+    others = {child: tokens for child, tokens in capacities.items() if child not in short}
+    if short and others:
+        return short | fill(budget - sum(short.values()), others, weights)
+    return short or {child: level * weights.get(child, 1) for child in others}
+
+
+def test_thousands_of_siblings_spread_over_tasks_get_their_shares(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chance = random.Random(0)
+    supply = {
+        lang: {f"host{number}": int(50 * chance.paretovariate(1)) for number in range(hosts)}
+        for lang, hosts in {"en": 5000, "de": 2000, None: 3}.items()
+    }
+    by_lang, by_host = {"en": 0.7, "de": 0.1}, {f"host{number}": chance.uniform(0.001, 30) for number in range(20)}
+    leaves = [(lang, *host) for lang, hosts in supply.items() for host in hosts.items()]
+    recipe = Recipe([Level("lang", "lang", by_lang), Level("source", "source", by_host)], total_tokens=1_000_003)
+    planned = plan_budgets(frame(spark, "lang string, source string, n_tokens bigint", leaves), recipe).collect()
+
+    assert sum(leaf.budget for leaf in planned) == recipe.total_tokens
+    assert all(0 <= leaf.budget <= leaf.available for leaf in planned)
+    capacities = {lang: sum(hosts.values()) for lang, hosts in supply.items()}
+    for lang, share in fill(recipe.total_tokens, capacities, by_lang).items():
+        budgets = {leaf.source: leaf.budget for leaf in planned if leaf.lang == lang}
+        assert sum(budgets.values()) == pytest.approx(share, abs=1)
+        assert budgets == pytest.approx(fill(sum(budgets.values()), supply[lang], by_host), abs=1)
+
+
 BY_SOURCE = Recipe([Level("source", "source")], total_tokens=1500, max_epochs=3)
 RECORDS = [(doc_id, "word " * (1 + doc_id % 20), "hot") for doc_id in range(400)]
 RECORDS += [(doc_id, "word " * 30, "small") for doc_id in range(400, 410)]
