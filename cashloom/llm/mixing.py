@@ -121,7 +121,7 @@ def plan_budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
     asked = f"coalesce({literal(recipe.total_tokens)}, bigint(round(sum(available) * {literal(recipe.corpus_share)})))"
     granted = f"greatest(least({asked}, sum(capacity)), 0)"
-    budgets = leaves.select(*named(node="CAST(array() AS array<string>)", capacity="sum(capacity)", budget=granted))
+    budgets = leaves.groupBy(*named(node="slice(node, 1, 0)")).agg(*named(capacity="sum(capacity)", budget=granted))
     for depth in range(len(path)):
         budgets = _share_out(nodes.where(f"size(parent) = {depth}"), budgets)
     return lookup(leaves, budgets.drop("capacity"), ["node"], counts=["budget"]).drop("node", "capacity")

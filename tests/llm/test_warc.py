@@ -127,7 +127,8 @@ def test_revisit_finds_the_record_it_names_or_else_the_first_with_its_digest(for
 def test_rewritten_archives_store_each_payload_once_and_keep_every_capture(foreign, tmp_path):
     records = resolve_revisits(read_archives(deduplicate_archives(foreign, str(tmp_path)))).collect()
     days = {record.record_id: int(record.captured_at[8:10]) for record in records}
-    assert sorted((days[record.record_id], days.get(record.refers_to_record), record.payload) for record in records) == [
+    found = ((days[record.record_id], days.get(record.refers_to_record), record.payload) for record in records)
+    assert sorted(found) == [
         (1, 2, ARTICLE),
         (2, None, ARTICLE),
         *((day, 2, ARTICLE) for day in (3, 4, 5, 6)),
