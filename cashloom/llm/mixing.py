@@ -12,7 +12,8 @@ from math import inf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.functions.expressions import derive, literal, named, quoted
+from cashloom.functions.expressions import derive, literal, named
+from cashloom.llm.verdicts import keep_once
 from cashloom.llm.words import WORD_PATTERN
 from cashloom.operators.joins import lookup
 from cashloom.operators.ordered import running_totals
@@ -73,6 +74,15 @@ class Recipe:
         """The columns that name a leaf."""
         return [level.name for level in self.levels]
 
+    @property
+    def leaf(self) -> dict[str, str]:
+        """The SQL that gives a document those columns."""
+        return {level.name: f"string({level.value})" for level in self.levels}
+
+    def draw(self, epoch: str) -> str:
+        """The seeded number by which ``doc_id`` takes its turn within an epoch."""
+        return f"xxhash64({self.seed}, {epoch}, doc_id)"
+
 
 def _line_up(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Each ``node`` that can supply tokens and its ``parent``, both as paths, with its ``weight`` and ``capacity``.
@@ -134,15 +144,23 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     ``tokens_used`` adds up to the budgets exactly. The result depends on the seed, but not on row order or
     partitioning. Repeated rows count as one document, and rows without an id or without tokens are never used.
     """
-    places = {level.name: f"string({level.value})" for level in recipe.levels}
-    measured = docs.select(*named(doc_id="bigint(doc_id)", **places, n_tokens=f"bigint({recipe.tokens})"))
-    sized = save(measured.distinct()).where("doc_id IS NOT NULL AND n_tokens > 0")
+    return _select(_measure(docs, recipe), recipe)
+
+
+def _measure(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """``doc_id``, the leaf and ``n_tokens`` of every row. Saved, so that no later filter counts the tokens again."""
+    return save(docs.select(*named(doc_id="bigint(doc_id)", **recipe.leaf, n_tokens=f"bigint({recipe.tokens})")))
+
+
+def _select(measured: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each leaf's whole epochs, and the prefix of one more that makes up the rest of its budget."""
+    sized = save(measured.where("doc_id IS NOT NULL AND n_tokens > 0").distinct())
     quotas = derive(plan_budgets(sized, recipe), epochs="int(budget DIV available)", rest="budget % available")
     offered = lookup(sized, save(quotas.drop("budget", "available")), recipe.path, "inner", nulls_match=True)
 
     repeated = derive(offered.where("epochs > 0"), epoch="explode(sequence(0, epochs - 1))")
     whole = derive(repeated, tokens_used="n_tokens")
-    last = derive(offered.where("rest > 0"), epoch="epochs", draw=f"xxhash64({recipe.seed}, epochs, doc_id)")
+    last = derive(offered.where("rest > 0"), epoch="epochs", draw=recipe.draw("epochs"))
     lined_up = running_totals(last, recipe.path, ["draw", "doc_id"], "position", reached="n_tokens")
     prefix = derive(lined_up, tokens_used="least(n_tokens, rest - bigint(reached) + n_tokens)").where("tokens_used > 0")
     columns = ["doc_id", *recipe.path, "epoch", "n_tokens", "tokens_used"]
@@ -150,7 +168,17 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def keep_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """All columns of the documents in the mixture, whole, and once for each use."""
-    uses = mix_sources(docs, recipe).select("doc_id")
-    distinct = docs.where("doc_id IS NOT NULL").repartition("doc_id").dropDuplicates(["doc_id"])
-    return distinct.join(uses, "doc_id").select(*map(quoted, docs.columns))
+    """All columns of the documents that ``mix_sources`` uses, whole, and once for each use.
+
+    A leaf's uses are a prefix, so its last one decides all others. The texts are joined to that one row per leaf
+    instead of the list of uses, which is as long as the corpus.
+    """
+    measured = _measure(docs, recipe)
+    use = f"struct(epoch, struct({recipe.draw('epoch')} AS draw, doc_id) AS turn)"
+    ends = save(_select(measured, recipe).groupBy(*recipe.path).agg(*named(last_use=f"max({use})")))
+
+    usable = keep_once(docs.where("doc_id IS NOT NULL"), measured.select("doc_id", *named(kept="n_tokens > 0")))
+    placed = usable.select(*named(doc="struct(*)", doc_id="bigint(doc_id)", **recipe.leaf))
+    uses = f"last_use.epoch + int(struct({recipe.draw('last_use.epoch')} AS draw, doc_id) <= last_use.turn)"
+    offered = lookup(placed, ends, recipe.path, "inner", nulls_match=True)
+    return offered.selectExpr("doc", f"explode(array_repeat(0, {uses}))").select("doc.*")

@@ -109,6 +109,11 @@ def test_documents_come_whole_and_once_per_use(spark):
     assert rows(kept, "doc_id", "length(text)", "epoch") == [(500, 50, "decoy")] * 3 + [(600, 1_500_000, "decoy")]
 
 
+def test_kept_documents_are_exactly_the_listed_uses(spark, mixture):
+    kept = keep_mixture(documents(spark, RECORDS), BY_SOURCE)
+    assert rows(kept, "doc_id") == [(doc_id,) for doc_id, *_ in mixture]
+
+
 def test_empty_table(spark):
     assert mix_sources(documents(spark), replace(BY_SOURCE, total_tokens=None)).collect() == []
 
