@@ -15,6 +15,8 @@ Compute = Callable[[pa.RecordBatch], Columns]
 
 # The working arrays of a slice take some tens of times its size, and should stay in the processor's cache.
 SLICE_BYTES = 1 << 20
+# A batch on its way to Python is held several times outside the heap, so it should be no larger than a slice needs.
+BATCH_BYTES, _BATCH_SETTING = 8 * SLICE_BYTES, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def id_and_text(docs: DataFrame, **others: str) -> DataFrame:
@@ -48,7 +50,12 @@ def map_slices_with_state(
     keep: Sequence[str] = (),
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """``map_slices`` with a function that each task gets from ``start``, and frees as soon as it ends."""
+    """``map_slices`` with a function that each task gets from ``start``, and frees as soon as it ends.
+
+    The session's Arrow batches are limited to ``BATCH_BYTES``, unless it sets a limit of its own.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     schema = StructType([*(rows.schema[name] for name in keep), *StructType.fromDDL(declaration)])
     layout = to_arrow_schema(schema)
 
