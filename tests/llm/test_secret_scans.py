@@ -2,9 +2,11 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
+from cashloom.llm.queries import secret_scans
 from cashloom.llm.secret_scans import Ownership, find_secrets, redact_secrets, scan_documents
 from tests.comparing import rows
 from tests.llm.corpus import documents
@@ -21,7 +23,7 @@ BASE = {
 
 def base_spans(text: str | None) -> list[tuple]:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -41,6 +43,32 @@ def test_base_spans_are_those_of_a_plain_search(spark):
     assert sorted(found, key=str) == sorted(((doc_id, base_spans(text)) for doc_id, text in records), key=str)
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    spans = {
+        "password=abcdef": "assign:0:15",
+        "password=abcde": "",
+        f'😀 "API_Key" : "{HEX}"': "assign:3:39,hex:15:39",
+        f"{ACCESS} token=no secret:{ACCESS}": "access:0:20,assign:30:57,access:37:57",
+        f"{HEX}apikey=ghijkl": "hex:0:25,assign:24:37",
+    }
+    documents(spark, enumerate(spans)).write.parquet(f"{tmp_path}/documents.parquet")
+    scanned = secret_scans(spark, str(tmp_path))
+    assert rows(scanned, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans") == [
+        (doc_id, *map(listed.count, BASE), sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, listed in enumerate(spans.values())
+    ]
+
+
+def test_findings_say_where_their_value_starts(spark):
+    docs = documents(spark, [(1, f"😀 token = '{HEX}' db://admin:hunter22@host")])
+    [scanned] = scan_documents(docs, OWNERSHIP).collect()
+    assert [(found.kind, found.start, found.value_start, found.end) for found in scanned.findings] == [
+        ("assign", 2, 11, 35),
+        ("hex", 11, 11, 35),
+        ("url_password", 48, 48, 56),
+    ]
+
+
 def test_verdicts_follow_owners_and_repositories_not_copies(spark):
     holders = {
         "wide1234": [("a", "en"), ("a", "de"), ("b", "en"), (None, None)],
