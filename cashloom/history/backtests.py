@@ -9,7 +9,13 @@ from cashloom.functions.expressions import derive, literal, named
 from cashloom.functions.numbers import AMOUNT_TOLERANCE, FACTOR_TOLERANCE, beyond, finite, minus, ratio, usable
 from cashloom.functions.text import filled, standard, standard_currency
 from cashloom.history.clean import GROUP_OF_RECEIPT, payment_lines
-from cashloom.ledger.invoices import CURRENCY_COLUMNS, with_invoice, with_invoice_factor, with_invoice_header
+from cashloom.ledger.invoices import (
+    CURRENCY_COLUMNS,
+    with_invoice,
+    with_invoice_factor,
+    with_invoice_header,
+    with_stated_factor,
+)
 from cashloom.ledger.keys import (
     BALANCE_KEY,
     DEFAULT_CURRENCY,
@@ -115,7 +121,7 @@ def recompute_lines(ledger: Ledger) -> DataFrame:
     matched = derive(matched, home_currency=literal(DEFAULT_CURRENCY))
     known = ("inv_hdr.c_doc_total", "factor", "amount", "netamount", "c_netamount")
     return derive(
-        with_invoice_factor(matched, current_rates(ledger["tblconv"])),
+        with_invoice_factor(with_stated_factor(matched), current_rates(ledger["tblconv"])),
         testable=" AND ".join(f"{name} IS NOT NULL" for name in known),
         expected_amount=f"if(testable, {ratio('inv_hdr.c_doc_total', 'factor')}, NULL)",
         expected_netamount=f"if(testable, {ratio('c_netamount', 'factor')}, NULL)",

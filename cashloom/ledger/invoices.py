Shuffle only the columns that number_receipt_lines uses

Symptom: number_receipt_lines wrote 236 MB and read 271 MB of shuffle for 0.07 GB of tables.
Evidence: Invoice rows crossed every join as whole structs that Spark cannot prune (56 MB for the balances alone), and the wide payments went through the header and rate joins a second time only to find each receipt's scope.
Fix: Join invoice fields as plain columns, save only those that pricing and the scope need, and take the scope from that saved step without the joins whose columns it never used. Hot keys are split as before, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 968 -> 707 s, shuffle 2.17 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.39 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 252 -> 218 MB; at 6 GB of input CPU 2482 -> 1690 s, shuffle 15.00 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.32 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 1 GB of input CPU 868 -> 723 s, shuffle 1.82 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.38 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -1,16 +1,16 @@
 """Finding the invoice behind an invoice number, and the currency factor that applies to it.
 
 A row carries its invoice as two structs, each as stored: ``invoice`` from the balance table and
-``inv_hdr`` from the invoice headers. Either is null unless exactly one stored row matches.
+``inv_hdr`` from the invoice headers. The fields of either are null unless exactly one stored row matches.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cashloom.functions.expressions import derive, named
+from cashloom.functions.expressions import derive, named, quoted
 from cashloom.functions.findings import link_problem
-from cashloom.functions.numbers import usable
+from cashloom.functions.numbers import or_zero, usable
 from cashloom.functions.records import as_struct
 from cashloom.functions.text import filled_currency, invoice_number, is_filled, standard
 from cashloom.ledger.keys import INVOICE_KEY, IS_INVOICE_ROW
@@ -18,9 +18,35 @@ from cashloom.ledger.rates import with_rate
 from cashloom.operators.joins import keep_matching, lookup, only_row
 from cashloom.sources.ledger import Ledger
 
-CURRENCY_COLUMNS = ("curency_state", "curency_base", "curency_conv", "curency_factor", "curency_date")
+FACTOR_COLUMNS = ("curency_base", "curency_conv", "curency_factor")
+CURRENCY_COLUMNS = ("curency_state", *FACTOR_COLUMNS, "curency_date")
 MATCH_PROBLEMS = ("MISSING_ARAP", "ARAP_NOT_UNIQUE", "MISSING_INV_HDR", "INV_HDR_NOT_UNIQUE")
 
+_TOTAL_PROBLEM = """CASE WHEN doc_total IS NULL THEN 'MISSING_INV_DOC_TOTAL'
+                         WHEN c_doc_total IS NULL THEN 'MISSING_INV_C_DOC_TOTAL' END"""
+_FACTOR_DATE = """
+    CASE factor_source WHEN 'SAME_CURRENCY_PAIR' THEN coalesce(inv_hdr.curency_date, invoice.curency_date)
+                       WHEN 'INV_HDR' THEN inv_hdr.curency_date
+                       WHEN 'ARAP' THEN invoice.curency_date
+                       ELSE fallback_date END"""
+
+
+def _with_only_match(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], struct: str, count_name: str, selective: bool
+) -> DataFrame:
+    """Add how many rows ``table`` has for each row's key (null for none) and, if just one, its other columns.
+
+    Spark shuffles a struct whole, however little of it is used. So the fields of ``struct`` are
+    joined as columns of their own, and those that a job never uses are not even read.
+    """
+    fields = {f"_{struct}_{place}": quoted(name) for place, name in enumerate(table.schema[struct].dataType.names)}
+    table = derive(table, **{column: f"{struct}.{field}" for column, field in fields.items()}).drop(struct)
+    if selective:
+        table = keep_matching(table, rows, on)
+    matched = lookup(rows, only_row(table, on, count_name), on)
+    members = ", ".join(f"{column} AS {field}" for column, field in fields.items())
+    return derive(matched, **{struct: f"struct({members})"}).drop(*fields)
+
 
 def with_invoice(
     rows: DataFrame, balances: DataFrame, columns: Sequence[str] = (), *, selective: bool = True
@@ -37,27 +63,26 @@ def with_invoice(
             invoice=as_struct(["doc_no", *columns]),
         )
     )
-    if selective:
-        invoices = keep_matching(invoices, rows, INVOICE_KEY)
-    matched = lookup(rows, only_row(invoices, INVOICE_KEY, "match_count"), INVOICE_KEY)
+    matched = _with_only_match(rows, invoices, INVOICE_KEY, "invoice", "match_count", selective)
     return derive(matched, match_count="coalesce(match_count, 0)", pay_doc_no="invoice.doc_no")
 
 
 def with_invoice_header(rows: DataFrame, invoice_headers: DataFrame, *, selective: bool = True) -> DataFrame:
     """Add ``inv_hdr_count`` and ``inv_hdr`` to the result of ``with_invoice``.
 
-    ``match_problem`` is the first of ``MATCH_PROBLEMS`` that applies, or null if a row has both structs.
+    ``match_problem`` is the first of ``MATCH_PROBLEMS`` that applies, or null if a row has both stored rows.
+    ``total_problem`` says which total the header lacks, so that checking for them does not move the amounts.
     ``selective`` first cuts the headers down to the rows' invoices; the rows should then be a saved table.
     """
     headers = invoice_headers.select(
-        *named(pay_doc_no="doc_no", inv_hdr=as_struct(["doc_total", "c_doc_total", *CURRENCY_COLUMNS]))
+        *named(pay_doc_no="doc_no", inv_hdr=as_struct(["doc_total", "c_doc_total", *CURRENCY_COLUMNS])),
+        *named(total_problem=_TOTAL_PROBLEM),
     )
-    if selective:
-        headers = keep_matching(headers, rows, ["pay_doc_no"])
-    matched = lookup(rows, only_row(headers, ["pay_doc_no"], "inv_hdr_count"), ["pay_doc_no"], counts=["inv_hdr_count"])
+    matched = _with_only_match(rows, headers, ["pay_doc_no"], "inv_hdr", "inv_hdr_count", selective)
+    header_count = or_zero("inv_hdr_count")
     invoice_problem = link_problem("match_count", "MISSING_ARAP", "ARAP_NOT_UNIQUE")
-    header_problem = link_problem("inv_hdr_count", "MISSING_INV_HDR", "INV_HDR_NOT_UNIQUE")
-    return derive(matched, match_problem=f"coalesce({invoice_problem}, {header_problem})")
+    header_problem = link_problem(header_count, "MISSING_INV_HDR", "INV_HDR_NOT_UNIQUE")
+    return derive(matched, inv_hdr_count=header_count, match_problem=f"coalesce({invoice_problem}, {header_problem})")
 
 
 def stored_invoices(ledger: Ledger, rows: DataFrame) -> DataFrame:
@@ -74,32 +99,45 @@ def stored_invoices(ledger: Ledger, rows: DataFrame) -> DataFrame:
     return invoices.select(*key, *named(stored=as_struct(invoices.columns)))
 
 
-def with_invoice_factor(matched: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add each invoice's currencies and factor, with the factor's source and date.
+def with_stated_factor(matched: DataFrame) -> DataFrame:
+    """Add the currencies and the usable factor that each invoice states, from the ``FACTOR_COLUMNS`` of both structs.
 
-    The invoice header is trusted first, then the balance row, then the current rate. ``matched`` has
-    both structs with their ``CURRENCY_COLUMNS``, and a ``home_currency`` for invoices that name no base.
+    The invoice header is trusted first, then the balance row.
     """
 
     def stated(column: str) -> str:
         return f"if({is_filled(f'inv_hdr.{column}')}, inv_hdr.{column}, invoice.{column})"
 
+    header_factor, balance_factor = usable("inv_hdr.curency_factor"), usable("invoice.curency_factor")
+    return derive(
+        matched,
+        stated_base=stated("curency_base"),
+        stated_conv=stated("curency_conv"),
+        stated_factor=f"coalesce({header_factor}, {balance_factor})",
+        stated_source=f"""CASE WHEN {header_factor} IS NOT NULL THEN 'INV_HDR'
+                               WHEN {balance_factor} IS NOT NULL THEN 'ARAP' END""",
+    )
+
+
+def with_invoice_factor(stated: DataFrame, rates: DataFrame, *, dated: bool = True) -> DataFrame:
+    """Add each invoice's currencies and factor, with the factor's source and, if ``dated``, its date.
+
+    ``stated`` comes from ``with_stated_factor``. The current rate stands in for a factor that is not stated, and the
+    row's ``home_currency`` for a base. The date needs the ``curency_date`` of both structs.
+    """
     currencies = derive(
-        derive(matched, stated_base=stated("curency_base"), stated_conv=stated("curency_conv")),
+        stated,
         base_currency=f"coalesce({filled_currency('stated_base')}, home_currency)",
         invoice_currency=f"coalesce({filled_currency('stated_conv')}, base_currency)",
-        header_factor=usable("inv_hdr.curency_factor"),
-        balance_factor=usable("invoice.curency_factor"),
-    ).drop("stated_base", "stated_conv")
-    return derive(
+    )
+    rated = derive(
         with_rate(currencies, rates, "base_currency", "invoice_currency", "fallback"),
-        factor="if(fallback_status = 'SAME', 1D, coalesce(header_factor, balance_factor, fallback))",
-        factor_source="""CASE WHEN fallback_status = 'SAME' THEN 'SAME_CURRENCY_PAIR'
-                              WHEN header_factor IS NOT NULL THEN 'INV_HDR'
-                              WHEN balance_factor IS NOT NULL THEN 'ARAP'
-                              ELSE concat('TBLCONV_FALLBACK:', fallback_status) END""",
-        factor_date="""CASE WHEN fallback_status = 'SAME' THEN coalesce(inv_hdr.curency_date, invoice.curency_date)
-                            WHEN header_factor IS NOT NULL THEN inv_hdr.curency_date
-                            WHEN balance_factor IS NOT NULL THEN invoice.curency_date
-                            ELSE fallback_date END""",
-    ).drop("header_factor", "balance_factor", "fallback", "fallback_date", "fallback_status")
+        factor="if(fallback_status = 'SAME', 1D, coalesce(stated_factor, fallback))",
+        factor_source="""if(fallback_status = 'SAME', 'SAME_CURRENCY_PAIR',
+                            coalesce(stated_source, concat('TBLCONV_FALLBACK:', fallback_status)))""",
+    )
+    if dated:
+        rated = derive(rated, factor_date=_FACTOR_DATE)
+    return rated.drop(
+        "stated_base", "stated_conv", "stated_factor", "stated_source", "fallback", "fallback_date", "fallback_status"
+    )

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, TimestampNTZType
 
 from cashloom.functions.expressions import derive, literal, named
 from cashloom.functions.numbers import or_zero
@@ -54,7 +55,10 @@ def count_by(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame
 
 def only_row(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
     """One row per key, with its number of rows and, if that is 1, the other columns of that row."""
-    values = {name: f"if(count(*) = 1, first({name}), NULL)" for name in rows.columns if name not in keys}
+    # Either aggregate gives a single row's value. ``first`` takes any type, but shuffles a flag with each column.
+    ordered = (NumericType, StringType, TimestampNTZType)
+    picks = {field.name: "max" if isinstance(field.dataType, ordered) else "first" for field in rows.schema}
+    values = {name: f"if(count(*) = 1, {pick}({name}), NULL)" for name, pick in picks.items() if name not in keys}
     return rows.groupBy(*keys).agg(*named(**{count_name: "count(*)"}, **values))
 
 

@@ -1,5 +1,7 @@
 """Proposed receipt lines: which payments give one, and with which amounts and fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cashloom.functions.aggregates import code_list
@@ -8,12 +10,18 @@ from cashloom.functions.findings import SEPARATOR, details
 from cashloom.functions.numbers import as_amount, as_stored, minus, or_zero, plus, ratio
 from cashloom.functions.text import filled
 from cashloom.functions.times import midnight_after
-from cashloom.ledger.invoices import CURRENCY_COLUMNS, with_invoice_factor, with_invoice_header
+from cashloom.ledger.invoices import (
+    CURRENCY_COLUMNS,
+    FACTOR_COLUMNS,
+    with_invoice_factor,
+    with_invoice_header,
+    with_stated_factor,
+)
 from cashloom.ledger.rates import current_rates
 from cashloom.operators.joins import lookup, stack
 from cashloom.operators.ordered import join_in_order
 from cashloom.plans.payments import GROUP, IS_PAYMENT, invoiced_payments
-from cashloom.plans.receipts import FROM_INVOICES, group_receipts, with_account_rate
+from cashloom.plans.receipts import from_invoices, group_receipts, with_account_rate
 from cashloom.plans.stamp import Stamp
 from cashloom.sources.ledger import Ledger
 from cashloom.sources.scratch import materialize, save
@@ -25,14 +33,17 @@ DISCOUNT_ACCOUNT = "750201-00"
 FACTOR_PLACES = 9
 
 LINE_AMOUNTS = ("amount", "netamount", "discount", "c_amount", "c_netamount", "c_discount", "account_amount")
+BASE_AMOUNTS = {name: as_amount(ratio(f"c_{name}", "factor")) for name in ("amount", "netamount")}
 # What a line and its balance update need of the invoice's balance row.
 PRICING_COLUMNS = (*CURRENCY_COLUMNS, "doc_type", "doc_date", "paid_total", "c_paid_total")
+# What it takes to accept and convert an invoiced payment, besides its invoice's ``FACTOR_COLUMNS``.
+_PRICED_BY = ("input_row", "c_paid_amount", "paid_currency", "check_date", "invoice_base", "match_count", "pay_doc_no")
+_PRICING_TABLES = ("payments", "account_ar_ap", "inv_hdr", "tblconv")
 
+# The reasons for rejection that do not depend on the payment's receipt.
+_OWN_PROBLEM = "coalesce(match_problem, total_problem, if(c_paid_amount IS NULL, 'MISSING_C_PAID_AMOUNT', NULL))"
 _REJECT_REASON = """
-    CASE WHEN match_problem IS NOT NULL THEN match_problem
-         WHEN inv_hdr.doc_total IS NULL THEN 'MISSING_INV_DOC_TOTAL'
-         WHEN inv_hdr.c_doc_total IS NULL THEN 'MISSING_INV_C_DOC_TOTAL'
-         WHEN c_paid_amount IS NULL THEN 'MISSING_C_PAID_AMOUNT'
+    CASE WHEN own_problem IS NOT NULL THEN own_problem
          WHEN factor IS NULL THEN 'NO_LINE_CURENCY_FACTOR'
          WHEN account_factor IS NULL THEN 'NO_PAYMENT_ACCOUNT_FACTOR' END"""
 
@@ -52,40 +63,60 @@ _COMPUTED_AMOUNTS = ("amount", "netamount", "discount", "c_discount", *_PAID_TOT
 _OVERFLOWS = " OR ".join(f"{as_stored(amount)} IS NULL" for amount in _COMPUTED_AMOUNTS)
 
 
-def price_payments(matched: DataFrame, receipts: DataFrame, rates: DataFrame) -> DataFrame:
+def price_payments(matched: DataFrame, receipts: DataFrame, rates: DataFrame, *, annotated: bool = True) -> DataFrame:
     """Add to payments with both invoice structs their factor and their amounts in all three currencies.
 
     A payment is ``accepted``, and gives a line, unless it has a ``reject_reason``. The home currency,
     the account rate and the date belong to the whole receipt, and are taken from ``receipts``.
+    ``annotated`` adds ``factor_date`` and ``line_message``, which need the invoice's date and paid totals.
     """
     terms = receipts.select(
         GROUP, "home_currency", "account_currency", "account_factor", *named(receipt_date="check_date")
     )
+    # Taken out of the structs before the join, so that these only cross it for a job that reads them later.
+    stated = with_stated_factor(derive(matched, c_amount="inv_hdr.c_doc_total"))
+    checked = derive(stated, own_problem=_OWN_PROBLEM).drop("total_problem")
     priced = derive(
-        with_invoice_factor(lookup(matched, terms, [GROUP]), rates),
+        with_invoice_factor(lookup(checked, terms, [GROUP]), rates, dated=annotated),
         reject_reason=_REJECT_REASON,
-        c_amount="inv_hdr.c_doc_total",
         c_netamount="c_paid_amount",
-        c_discount=minus("inv_hdr.c_doc_total", "c_paid_amount"),
-        amount=as_amount(ratio("inv_hdr.c_doc_total", "factor")),
-        netamount=as_amount(ratio("c_paid_amount", "factor")),
+        c_discount=minus("c_amount", "c_paid_amount"),
+        **BASE_AMOUNTS,
         discount=minus("amount", "netamount"),
         account_amount=as_amount("netamount * account_factor"),
         accepted="reject_reason IS NULL",
         compared_factor=f"if(reject_reason IS NULL, round(factor, {FACTOR_PLACES}), NULL)",
         conversion_mode="""if(account_currency = invoice_currency,
                               'PAYMENT_EQUALS_INVOICE_CURRENCY', 'PAYMENT_DIFFERS_FROM_INVOICE_CURRENCY')""",
-    )
+    ).drop("own_problem")
+    if not annotated:
+        return priced
     overflow = "concat('AMOUNT_OUT_OF_RANGE_', pay_doc_no)"
     return derive(priced, line_message=f"if(accepted AND ({_OVERFLOWS}), {overflow}, {_LINE_MESSAGE})")
 
 
-def priced_payments(ledger: Ledger) -> DataFrame:
-    """The ledger's waiting payments after ``price_payments``. Each invoice table is scanned once."""
-    ledger.require("payments", "account_ar_ap", "inv_hdr", "tblconv")
-    invoiced, rates = save(invoiced_payments(ledger, PRICING_COLUMNS)), current_rates(ledger["tblconv"])
-    receipts = with_account_rate(group_receipts(invoiced, FROM_INVOICES), rates)
-    return price_payments(with_invoice_header(invoiced, ledger["inv_hdr"]), receipts, rates)
+def saved_for_pricing(ledger: Ledger, columns: Sequence[str] = (), invoice_columns: Sequence[str] = ()) -> DataFrame:
+    """Save what pricing needs of ``invoiced_payments``, with further ``columns`` and fields of the ``invoice``.
+
+    Spark cannot tell which columns of a saved table will be read, so it takes all of them through the joins before.
+    """
+    ledger.require(*_PRICING_TABLES)
+    fields = ", ".join(f"invoice.{name}" for name in (*FACTOR_COLUMNS, *invoice_columns))
+    invoiced = invoiced_payments(ledger, PRICING_COLUMNS)
+    return save(invoiced.select(GROUP, *_PRICED_BY, *columns, *named(invoice=f"struct({fields})")))
+
+
+def priced_payments(ledger: Ledger, saved: DataFrame | None = None) -> DataFrame:
+    """The ledger's waiting payments after ``price_payments``. Each invoice table is scanned once.
+
+    ``saved`` gives the payments from ``saved_for_pricing``, which are cheaper to join but are not ``annotated``.
+    """
+    ledger.require(*_PRICING_TABLES)
+    invoiced = save(invoiced_payments(ledger, PRICING_COLUMNS)) if saved is None else saved
+    rates = current_rates(ledger["tblconv"])
+    terms = from_invoices("home_currency", "account_currency", "check_date")
+    receipts = with_account_rate(group_receipts(invoiced, terms), rates)
+    return price_payments(with_invoice_header(invoiced, ledger["inv_hdr"]), receipts, rates, annotated=saved is None)
 
 
 def line_fields(stamp: Stamp) -> dict[str, str]:

@@ -57,6 +57,11 @@ FROM_INVOICES = FROM_INPUT | {
 }
 
 
+def from_invoices(*names: str) -> dict[str, str]:
+    """The named aggregates of ``FROM_INVOICES``, for payments that were saved without the columns of the others."""
+    return {name: FROM_INVOICES[name] for name in names}
+
+
 def group_receipts(payments: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     """One row per new receipt with the given aggregates over its payments."""
     return payments.groupBy(GROUP).agg(*named(**aggregates))
@@ -68,7 +73,11 @@ def with_account_rate(receipts: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def with_bank_account(receipts: DataFrame, bank_rows: DataFrame) -> DataFrame:
-    """Add the receiving account, and the company, division and department: the account's, else the invoices'."""
+    """Add the receiving account, and the company, division and department: the account's, else the invoices'.
+
+    Receipts that were grouped without ``invoice_depart`` get no department.
+    """
+    units = [name for name in ("division", "depart") if f"invoice_{name}" in receipts.columns]
     accounts = bank_accounts(bank_rows).withColumnsRenamed({"bank_id": "bank_key", "account_currency": "currency_key"})
     keyed = derive(receipts, bank_key="coalesce(bank_id, '')", currency_key="coalesce(account_currency, '')")
     return derive(
@@ -77,8 +86,7 @@ def with_bank_account(receipts: DataFrame, bank_rows: DataFrame) -> DataFrame:
         account_no="bank.account_no",
         gl_code="bank.gl_code",
         company="coalesce(nullif(bank.company, ''), string(companyno))",
-        division="coalesce(nullif(bank.division, ''), invoice_division, bank.division)",
-        depart="coalesce(nullif(bank.depart, ''), invoice_depart, bank.depart)",
+        **{name: f"coalesce(nullif(bank.{name}, ''), invoice_{name}, bank.{name})" for name in units},
         scope_division=division_key("if(bank.division <> '', bank.division, invoice_division)"),
     ).drop("bank", "bank_key", "currency_key", "invoice_division", "invoice_depart")
 

@@ -129,6 +129,12 @@ def test_lookups_keep_each_row_once_and_match_nulls_only_on_request(spark):
     assert rows(keep_matching(left, right, ["key"])) == [(1,), (1,), (2,)]
 
 
+def test_only_row_keeps_values_that_have_no_order(spark):
+    tagged = spark.range(3).selectExpr("least(id, 1) AS key", "id", "map('id', id) AS tags")
+    single = only_row(tagged, ["key"], "copies")
+    assert rows(single, "key", "copies", "id", "tags['id'] AS tag") == [(0, 1, 0, 0), (1, 2, None, None)]
+
+
 def test_a_hot_key_is_split_although_both_neighbours_aggregate_on_it(spark, settings):
     settings(
         {
