Keep header values out of the line joins of plan_missing_header_fields

Symptom: plan_missing_header_fields wrote and read 194 MB of shuffle for 0.07 GB of tables.
Evidence: Its saved step held every invoice column (53 MB for the balances alone), and each payment then carried them and its receipt's header values through the joins by invoice (24 MB) and by receipt (28 MB).
Fix: Save only the columns that the required fields depend on, take the header values from that step, and join them to the line sums once per receipt. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 783 -> 803 s, shuffle 1.98 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.41 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2111 -> 1951 s, shuffle 13.87 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.45 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 138 -> 168 MB; with hot keys, at 1 GB of input CPU 770 -> 728 s, shuffle 1.70 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -16,7 +16,14 @@ from cashloom.operators.joins import row_counts, stack
 from cashloom.plans import numbering
 from cashloom.plans.assessment import assess_payments
 from cashloom.plans.extracts import write_invoice_sheet, write_reference_extracts
-from cashloom.plans.headers import CURRENCY_STATE, FACTOR_COUNT, FAILED_AMOUNT_CHECKS, FROM_LINES, with_header_figures
+from cashloom.plans.headers import (
+    CURRENCY_STATE,
+    FACTOR_COUNT,
+    FAILED_AMOUNT_CHECKS,
+    FROM_LINES,
+    LINE_FIGURES,
+    with_header_figures,
+)
 from cashloom.plans.lines import (
     balance_fields,
     line_details,
@@ -62,8 +69,9 @@ def _receipts(ledger: Ledger) -> DataFrame:
     return group_receipts(invoiced_payments(ledger), FROM_INVOICES)
 
 
-def _totalled(ledger: Ledger, also: dict[str, str] | None = None) -> DataFrame:
-    return with_header_figures(group_receipts(priced_payments(ledger), FROM_LINES | (also or {})))
+def _totalled(ledger: Ledger, also: dict[str, str] | None = None, saved: DataFrame | None = None) -> DataFrame:
+    figures = FROM_LINES if saved is None else LINE_FIGURES
+    return with_header_figures(group_receipts(priced_payments(ledger, saved), figures | (also or {})))
 
 
 def _proposed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,8 +269,11 @@ def plan_header_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_missing_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required header fields that each new receipt cannot fill."""
     ledger = Ledger.from_folder(spark, data_dir)
-    receipts, _ = _scoped(_totalled(ledger, also=FROM_INVOICES), ledger)
-    return missing_header_fields(with_payee(receipts, paying_parties(ledger)))
+    columns = ["bank_id", "acctno", "invoice_subc", "invoice_division"]
+    invoiced = saved_for_pricing(ledger, columns, invoice_columns=["companyno"])
+    receipts = group_receipts(invoiced, from_invoices("acctno", "subc", "check_date", *_SCOPE_VALUES))
+    receipts, _ = _scoped(with_payee(receipts, paying_parties(ledger)), ledger)
+    return missing_header_fields(_totalled(ledger, saved=invoiced).join(receipts, GROUP))
 
 
 def number_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

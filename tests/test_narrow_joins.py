@@ -104,3 +104,23 @@ def test_line_numbering_reads_no_details_and_joins_the_invoice_headers_once(spar
     scans = scans_of(queries.number_receipt_lines, spark, odd_dir)
     assert set.union(*scans) & {*DETAILS, "subc"} == set()
     assert sum("doc_total" in scan for scan in scans) == 1
+
+
+def test_missing_header_fields_are_found_also_for_receipts_without_lines(spark, odd_dir, empty_dir):
+    assert rows(queries.plan_missing_header_fields(spark, odd_dir)) == [
+        ("east", "CHECK_COUNTER", "CORE"),
+        ("east", "CHECK_NO", "CORE"),
+        ("east", "DOC_NO", "CORE"),
+        ("rejected", "CURENCY_FACTOR", "OUT_OF_SCOPE"),
+        ("unrated", "ACCOUNT_CURRENCY", "CORE"),
+        ("unrated", "ACCOUNT_FACTOR", "OUT_OF_SCOPE"),
+        ("unrated", "ACCOUNT_NO", "CORE"),
+        ("unrated", "CURENCY_FACTOR", "OUT_OF_SCOPE"),
+        ("unrated", "GL_CODE", "CORE"),
+    ]
+    assert rows(queries.plan_missing_header_fields(spark, empty_dir)) == []
+
+
+def test_missing_header_fields_read_no_details(spark, odd_dir):
+    scans = scans_of(queries.plan_missing_header_fields, spark, odd_dir)
+    assert set.union(*scans) & DETAILS == set()
