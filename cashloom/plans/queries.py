Match only the currency columns for plan_header_factors

Symptom: plan_header_factors wrote and read 130 MB of shuffle for 0.07 GB of tables.
Evidence: Matching payments to invoices took 95 MB of that, because its saved step kept owners, dates, paid totals and notes that no header factor depends on.
Fix: Save only what pricing needs, so that the other columns are neither read nor shuffled. The joins and broadcasts are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 697 -> 664 s, shuffle 1.73 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 218 MB; at 6 GB of input CPU 1920 -> 1607 s, shuffle 12.20 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.08 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 701 -> 611 s, shuffle 1.48 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -262,7 +262,8 @@ def plan_header_totals(spark: SparkSession, data_dir: str, output: str | None =
 def plan_header_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currencies and the factor of each proposed header."""
     currencies = ("curency_base", "curency_conv", "mixed_base", "mixed_conv")
-    receipts = _totalled(Ledger.from_folder(spark, data_dir), also=FACTOR_COUNT)
+    ledger = Ledger.from_folder(spark, data_dir)
+    receipts = _totalled(ledger, also=FACTOR_COUNT, saved=saved_for_pricing(ledger))
     return receipts.select(GROUP, *currencies, "factor_count", "curency_factor", "rate_status")
 
 

@@ -124,3 +124,21 @@ def test_missing_header_fields_are_found_also_for_receipts_without_lines(spark,
 def test_missing_header_fields_read_no_details(spark, odd_dir):
     scans = scans_of(queries.plan_missing_header_fields, spark, odd_dir)
     assert set.union(*scans) & DETAILS == set()
+
+
+def test_header_factors_come_from_accepted_payments_only(spark, odd_dir, empty_dir):
+    unavailable = ("USD", "USD", False, False, 0, None, "UNAVAILABLE_ZERO_MIXED_FACTOR_AMOUNT")
+    assert rows(queries.plan_header_factors(spark, odd_dir)) == [
+        ("", "USD", "HKD", False, False, 1, 8.0, "COMMON_LINE_FACTOR"),
+        ("east", "USD", "HKD", False, False, 1, 8.0, "COMMON_LINE_FACTOR"),
+        ("mixed", "USD", "CNY", False, True, 2, 6.0, "EFFECTIVE_FROM_LINES"),
+        ("rated", "USD", "EUR", False, False, 1, 2.0, "COMMON_LINE_FACTOR"),
+        ("rejected", *unavailable),
+        ("unrated", *unavailable),
+    ]
+    assert rows(queries.plan_header_factors(spark, empty_dir)) == []
+
+
+def test_header_factors_read_neither_details_nor_owners(spark, odd_dir):
+    scans = scans_of(queries.plan_header_factors, spark, odd_dir)
+    assert set.union(*scans) & {*DETAILS, "bank_id", "subc", "companyno", "division"} == set()

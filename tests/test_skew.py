@@ -22,6 +22,7 @@ NAMES = (
     "classify_receipt_headers",
     "diagnose_paid_totals",
     "plan_header_totals",
+    "plan_header_factors",
     "plan_missing_header_fields",
     "plan_payment_traces",
     "number_receipt_lines",
